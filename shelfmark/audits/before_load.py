@@ -1,18 +1,20 @@
-"""Dry runs: what a load would do with the conformed ``feed`` rows, given the ``stored`` prices. Nothing is written."""
+"""Dry runs: what a load would do with the conformed ``feed`` rows, given the ``stored`` prices."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import calendar_days, file_name, in_own_file, month_of
 from shelfmark.functions.prices import has_null_key, sum_where
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import CONFLICT, INVALID_PRICE, NULL_KEY, VALID, file_offers, flag_stored, verdict
-from shelfmark.schema import DEFAULT_PREFIX, KEY, SERIES
+from shelfmark.schema import DEFAULT_PREFIX, JOIN_KEY, KEY, SERIES
 from shelfmark.session import union_all
 from shelfmark.sources.conform import keyed_rows
+from shelfmark.storage.scratch import materialize
 
 
 def backfill_blockers(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def incoming_price_jumps(feed: DataFrame, stored: DataFrame, factor: int = 3) ->
     priced = F.when(F.col("price") > 0, F.col("stored_date"))
     previous = F.col("previous_price")
 
-    def jumps(low: str, high: str):
+    def jumps(low: str, high: str) -> Column:
         return (F.col(high) >= previous * factor) | (F.col(low) * factor <= previous)
 
     suspects = (
@@ -107,14 +109,14 @@ def incoming_price_jumps(feed: DataFrame, stored: DataFrame, factor: int = 3) ->
         .select(*KEY, "previous_date", "previous_price")
     )
     return (
-        incoming.distinct()
-        .join(suspects, list(KEY))
+        lookup(incoming, materialize(suspects), KEY)
         .where(jumps("price", "price"))
+        .distinct()
         .withColumn("ratio", F.col("price").cast("double") / previous.cast("double"))
     )
 
 
 def _offers_in_context(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each file's offer for each key, with ``is_stored`` and ``in_earlier_file``. A key has one row per file."""
-    first_file = F.min("file_month").over(Window.partitionBy(*KEY))
+    first_file = F.min("file_month").over(Window.partitionBy(JOIN_KEY))
     return flag_stored(file_offers(feed), stored).withColumn("in_earlier_file", F.col("file_month") > first_file)

@@ -12,7 +12,7 @@ from shelfmark.functions.prices import comparable_cents
 from shelfmark.operators.keys import unstored
 from shelfmark.operators.load_log import read_mark, rows_per_date
 from shelfmark.operators.spans import merge_spans
-from shelfmark.schema import DEFAULT_START, KEY
+from shelfmark.schema import DEFAULT_START, JOIN_KEY, KEY
 from shelfmark.session import union_all
 from shelfmark.sources.conform import keyed_rows, usable_rows
 
@@ -22,7 +22,7 @@ def dropped_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     offered = usable_rows(feed).select("file_month", *KEY, F.col("price").alias("feed_price")).distinct()
     feed_price, kept_price = F.col("feed_price"), F.col("kept_price")
     return (
-        offered.join(stored.withColumnRenamed("price", "kept_price"), list(KEY))
+        offered.join(stored.withColumnRenamed("price", "kept_price"), JOIN_KEY)
         .where(~feed_price.eqNullSafe(kept_price))
         .select("file_month", *KEY, feed_price, kept_price, (feed_price - kept_price).alias("difference"))
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import day_series, month_of
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.load_log import rows_per_date
 from shelfmark.operators.median import median_prices
 from shelfmark.schema import KEY
+from shelfmark.storage.scratch import materialize
 
 
 def audit_log(stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def price_outliers(stored: DataFrame, factor: int = 5, min_observations: int = 5
         F.when(price <= 0, "not_positive").when(price > median * factor, "high").when(price * factor < median, "low")
     )
     return (
-        priced.join(medians, group, "left")
+        lookup(priced, materialize(medians), group, "left")
         .select(*KEY, price, median, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

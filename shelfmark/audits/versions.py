@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.schema import KEY, PRICES, VERSION, Table
+from shelfmark.operators.joins import lookup
+from shelfmark.schema import JOIN_KEY, KEY, PRICES, VERSION, Table
 from shelfmark.sources.conform import keyed_rows, usable_rows
+from shelfmark.storage.scratch import materialize
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
 REVISION_HISTORY = Table(
@@ -28,7 +30,7 @@ def version_changes(versions: DataFrame) -> DataFrame:
     timeline = _timeline(versions)
     sides = F.posexplode(F.array("next_fetched_at", "fetched_at")).alias("is_newer", "fetched_at")
     keys = (
-        _usable_on_timeline(versions, timeline)
+        lookup(usable_rows(versions), timeline, VERSION)
         .select("file_month", *KEY, "price", sides)
         .where(F.col("fetched_at").isNotNull())
         .groupBy(*VERSION, *KEY, "price")
@@ -57,16 +59,16 @@ def revision_history(versions: DataFrame) -> DataFrame:
 
     Within such a run, the version's number and the row's own count rise in step, so their difference names the run.
     """
-    row = ["file_month", *KEY, "price"]
+    row = [*JOIN_KEY, "price", "file_month"]
     appearance = F.row_number().over(Window.partitionBy(*row).orderBy("number"))
     return (
-        _usable_on_timeline(versions, _timeline(versions))
+        lookup(usable_rows(versions), _timeline(versions), VERSION)
         .select(*row, "number", "fetched_at", "next_fetched_at")
         .distinct()
         .withColumn("run", F.col("number") - appearance)
         .groupBy(*row, "run")
         .agg(F.min("fetched_at").alias("valid_from"), F.max_by("next_fetched_at", "number").alias("valid_to"))
-        .drop("run")
+        .select(REVISION_HISTORY.columns)
     )
 
 
@@ -102,7 +104,7 @@ def late_arrivals(versions: DataFrame) -> DataFrame:
 def _timeline(versions: DataFrame) -> DataFrame:
     """One row per version, with its number and its neighbours among the versions of its file."""
     in_order = Window.partitionBy("file_month").orderBy("fetched_at")
-    return (
+    return materialize(
         versions.select(*VERSION)
         .distinct()
         .withColumns(
@@ -113,7 +115,3 @@ def _timeline(versions: DataFrame) -> DataFrame:
             }
         )
     )
-
-
-def _usable_on_timeline(versions: DataFrame, timeline: DataFrame) -> DataFrame:
-    return usable_rows(versions).join(timeline, list(VERSION))

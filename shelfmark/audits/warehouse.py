@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import comparable_cents, price_sum
-from shelfmark.schema import KEY, LOAD_LOG, PRICES, TOTAL_TYPE
+from shelfmark.schema import JOIN_KEY, KEY, LOAD_LOG, PRICES, TOTAL_TYPE
 from shelfmark.session import union_all
 from shelfmark.storage.warehouse import Snapshot
 
@@ -53,7 +53,7 @@ def changes_by_month(before: Snapshot, after: Snapshot) -> DataFrame:
     old = before.read(PRICES, differing).select(*KEY, comparable_cents().alias("old"))
     new = after.read(PRICES, differing).withColumn("new", comparable_cents())
     shared = after.read(PRICES, set(after.folders(PRICES)) - differing)
-    rows = union_all([old.join(new, list(KEY), "full"), shared.withColumns({"old": F.lit(0), "new": F.lit(0)})])
+    rows = union_all([old.join(new, JOIN_KEY, "full"), shared.withColumns({"old": F.lit(0), "new": F.lit(0)})])
     return rows.groupBy(month_of("date").alias("month")).agg(
         F.count("old").alias("rows_before"),
         F.count("new").alias("rows_after"),

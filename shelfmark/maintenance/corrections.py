@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import in_own_file
-from shelfmark.operators.keys import CONFLICT, VALID, first_offers, last_offers, months_touched, unstored
-from shelfmark.schema import KEY, KEY_TYPES, PRICES, VERSION, Table
+from shelfmark.operators.keys import CONFLICT, VALID, first_offers, last_offers, months_touched
+from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICES, VERSION, Table
 from shelfmark.sources.conform import usable_rows
 from shelfmark.sources.feed import MonthlyFeed
-from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
+from shelfmark.storage.warehouse import Snapshot, Warehouse, each_route, retry_on_conflict
 
-# The keys that the last merge inserted or updated, and those that it set aside because their file gives several prices.
-LAST_MERGE = Table("last_merge", {**KEY_TYPES, "action": "string"}, dated_by="date")
-MERGE_QUARANTINE = Table("merge_quarantine", {"file_month": "date", **KEY_TYPES}, dated_by="date")
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-_DECISIONS = PRICES.with_columns(file_month="date", action="string")
+# The keys that the last merge set aside, each with the file that gives it several prices.
+MERGE_QUARANTINE = Table("merge_quarantine", {"file_month": "date", **KEY_TYPES}, dated_by="date")
 
 
 @dataclass(frozen=True)
@@ -33,24 +32,31 @@ class Replacement:
 
 
 @retry_on_conflict
-def merge_corrections(feed: MonthlyFeed, warehouse: Warehouse, start: date = date.min, end: date = date.max) -> Snapshot:
+def merge_corrections(
+    feed: MonthlyFeed, warehouse: Warehouse, start: date = date.min, end: date = date.max
+) -> DataFrame:
     """Upsert the feed into the keyed table so that each key has the price of the latest file that holds it.
 
     Rows with a null in the key or an invalid price are ignored, and nothing is deleted. A key with several prices
-    in its latest file goes to the quarantine and changes nothing. Only months with a change are rewritten.
+    in its latest file goes to the quarantine and changes nothing. A month in which no price changes keeps its files.
+
+    Returns the merged table with the ``action`` taken for each key.
     """
     rows = feed.read(start, end)
     with warehouse.draft("merge_corrections") as draft:
         stored = draft.base.read(PRICES, months_touched(rows))
-        routed = draft.stage_routed(_DECISIONS, _differences(last_offers(usable_rows(rows)), stored), "verdict")
-        changed_months = routed.get(VALID, {})
-        changes = warehouse.read_folders(PRICES, changed_months)
-        unchanged = unstored(draft.base.read(PRICES, changed_months), changes)
-        draft.replace(PRICES, unchanged.unionByName(changes), changed_months)
-        for table, folders in ((LAST_MERGE, changed_months), (MERGE_QUARANTINE, routed.get(CONFLICT, {}))):
-            draft.detach(table)
-            draft.attach(table, folders)
-        return draft.commit()
+        merged = _merge(last_offers(usable_rows(rows)), stored)
+        routed = draft.stage_routed(PRICES.with_columns(file_month="date"), merged, "action")
+        changes = {action: routed.get(action, {}) for action in (INSERTED, UPDATED)}
+        draft.detach(PRICES, changes[UPDATED])
+        draft.attach(PRICES, {month: kept for month, kept in routed.get(KEPT, {}).items() if month in changes[UPDATED]})
+        unchanged = draft.folders(PRICES)
+        for folders in changes.values():
+            draft.attach(PRICES, folders)
+        draft.detach(MERGE_QUARANTINE)
+        draft.attach(MERGE_QUARANTINE, routed.get(CONFLICT, {}))
+        draft.commit()
+    return warehouse.read_routes(PRICES, {KEPT: unchanged, **changes}, "action")
 
 
 @retry_on_conflict
@@ -75,12 +81,18 @@ def replace_months(versions: DataFrame, warehouse: Warehouse) -> Replacement:
         return Replacement(draft.base, draft.commit() if sound else draft.base, sorted(sound), refused)
 
 
-def _differences(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offers that conflict, insert a key or change its price."""
-    kept = stored.select(*KEY, F.col("price").alias("kept_price"), F.lit("updated").alias("action"))
-    is_new = F.col("action").isNull()
-    return (
-        offers.join(kept, list(KEY), "left")
-        .where((F.col("verdict") != VALID) | is_new | ~F.col("price").eqNullSafe(F.col("kept_price")))
-        .fillna({"action": "inserted"})
+def _merge(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key's final row with its ``action``, and one more row for each conflict."""
+    kept = stored.select(*KEY, F.col("price").alias("kept_price"), F.lit(True).alias("is_stored"))
+    wins, is_stored = F.col("verdict") == VALID, F.col("is_stored").isNotNull()
+    action = (
+        F.when(wins & ~is_stored, INSERTED)
+        .when(wins & ~F.col("price").eqNullSafe(F.col("kept_price")), UPDATED)
+        .when(is_stored, KEPT)
+    )
+    return offers.join(kept, JOIN_KEY, "full").select(
+        *KEY,
+        "file_month",
+        F.when(wins, F.col("price")).otherwise(F.col("kept_price")).alias("price"),
+        each_route(action, F.when(~wins, CONFLICT)).alias("action"),
     )

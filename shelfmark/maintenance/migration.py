@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import VerificationFailed
 from shelfmark.functions.prices import has_null_key, prices_differ
-from shelfmark.operators.keys import CONFLICT, NULL_KEY, VALID, distinct_rows, verdict
+from shelfmark.operators.joins import lookup
+from shelfmark.operators.keys import CONFLICT, NULL_KEY, VALID, verdict
 from shelfmark.schema import KEY, KEYED_NOTE, PRICES, Table
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
 MIGRATED_PRICES = PRICES.with_columns(copies="bigint")
-MIGRATION_QUARANTINE = Table(
-    "migration_quarantine", {**PRICES.types, "reason": "string", "copies": "bigint"}, dated_by="date"
-)
+MIGRATION_QUARANTINE = Table("migration_quarantine", {**PRICES.types, "reason": "string"}, dated_by="date")
 
 
 @retry_on_conflict
@@ -42,7 +41,8 @@ def add_primary_key(warehouse: Warehouse) -> Snapshot:
 
 
 def _set_aside(rows: DataFrame, conflicts: DataFrame) -> DataFrame:
-    flagged = rows.join(conflicts.select(*KEY, F.lit(CONFLICT).alias("reason")), list(KEY), "left").withColumn(
-        "reason", F.when(has_null_key(), NULL_KEY).otherwise(F.col("reason"))
+    return (
+        lookup(rows, conflicts.select(*KEY, F.lit(CONFLICT).alias("reason")), KEY, "left")
+        .withColumn("reason", F.when(has_null_key(), NULL_KEY).otherwise(F.col("reason")))
+        .where(F.col("reason").isNotNull())
     )
-    return distinct_rows(flagged.where(F.col("reason").isNotNull()), within=["reason"])

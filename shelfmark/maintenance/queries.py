@@ -19,7 +19,7 @@ from shelfmark.maintenance.summary import MONTHLY_SUMMARY, SUMMARY_GROUP, refres
 from shelfmark.operators.keys import VALID, first_offers, unstored
 from shelfmark.operators.load_log import mark
 from shelfmark.replay import NOW, Replay
-from shelfmark.schema import KEY, LOAD_LOG, PRICES
+from shelfmark.schema import LOAD_LOG, PRICES
 from shelfmark.session import union_all
 from shelfmark.sources.conform import usable_rows
 from shelfmark.sources.export import KEYLESS_PRICE, LOG_WRITES, PRICE_FEED, STORED_PRICE
@@ -43,8 +43,7 @@ def repair_load_log(spark: SparkSession, folder: str) -> DataFrame:
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The price table after the publisher's latest prices were merged in, with what happened to each key."""
     replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE)
-    merged = corrections.merge_corrections(replay.feed, replay.warehouse)
-    return merged.read(PRICES).join(merged.read(corrections.LAST_MERGE), list(KEY), "left").fillna({"action": "kept"})
+    return corrections.merge_corrections(replay.feed, replay.warehouse)
 
 
 def replace_months(spark: SparkSession, folder: str) -> DataFrame:

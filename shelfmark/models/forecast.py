@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.median import median_prices
 from shelfmark.schema import SERIES
+from shelfmark.storage.scratch import materialize
 
 # The premises that priced an item in this many of its last days are taken to go on doing so, equally often.
 RECENT_DAYS = 56
@@ -52,7 +53,7 @@ def _forecasts(earlier: DataFrame, weeks: int) -> DataFrame:
         (F.col("day") - F.lag("day").over(in_order)).alias("step_days"),
     ).withColumns({"last_level": F.last("regular").over(whole_series), "last_day": F.last("day").over(whole_series)})
     recent, plausible = F.col("day") > -RECENT_DAYS, F.abs("step") < MAX_STEP
-    items = rows.groupBy("item_code").agg(
+    summaries = rows.groupBy("item_code").agg(
         F.coalesce(
             F.percentile_approx(F.when(recent, F.col("last_level")), 0.5, MEDIAN_ACCURACY),
             F.percentile_approx("last_level", 0.5, MEDIAN_ACCURACY),
@@ -61,6 +62,7 @@ def _forecasts(earlier: DataFrame, weeks: int) -> DataFrame:
         F.sum(F.when(plausible, F.col("step"))).alias("change"),
         F.sum(F.when(plausible, F.col("step_days"))).alias("days"),
     )
+    items = materialize(summaries)
     drift = items.agg(F.zeroifnull(F.sum("change") / (F.sum("days") + 365))).scalar()
     days_ahead = F.col("week_number") * 7 - 3 - F.col("level_day")
     return items.withColumn("week_number", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).select(

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import lookup
 from shelfmark.schema import KEY, SERIES
+from shelfmark.storage.scratch import materialize
 
 MEDIAN_ACCURACY = 200
 
@@ -28,24 +30,24 @@ def impute_prices(stored: DataFrame, check_days: Sequence[int] = (10, 20, 30)) -
         .withColumn("role", role)
         .withColumn("known", F.when(F.col("role").isNull(), price.cast("double")))
     )
-    series = rows.where(F.col("role").isNull()).groupBy(*SERIES).agg(F.avg(F.log("known")).alias("level"))
-    items = series.groupBy("item_code").agg(_middle(F.col("level")).alias("item_level"))
-    premises = (
-        series.join(items, "item_code")
-        .groupBy("premise_code")
-        .agg((F.sum(F.col("level") - F.col("item_level")) / (F.count("*") + 1)).alias("markup"))
-    )
+    items, premises = _fit_levels(rows.where(F.col("role").isNull()))
     typical_level = items.agg(_middle(F.col("item_level"))).scalar()
     from_levels = F.exp(F.coalesce("item_level", typical_level) + F.zeroifnull("markup"))
-    return (
-        rows.withColumn("nearby", F.array(*(_neighbour(side, steps) for steps in (1, 2) for side in ("lag", "lead"))))
-        .where(F.col("role").isNotNull())
-        .join(items, "item_code", "left")
-        .join(premises, "premise_code", "left")
-        .select(*KEY, "price", "role", F.coalesce(_middle_of_nearest("nearby"), from_levels).alias("estimate"))
+    nearby = F.array(*(_neighbour(side, steps) for steps in (1, 2) for side in ("lag", "lead")))
+    wanted = rows.withColumn("nearby", nearby).where(F.col("role").isNotNull())
+    return lookup(lookup(wanted, items, ["item_code"], "left"), premises, ["premise_code"], "left").select(
+        *KEY, "price", "role", F.coalesce(_middle_of_nearest("nearby"), from_levels).alias("estimate")
     )
 
 
+def _fit_levels(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's median log price over its series, and each premise's shrunken mean distance from those."""
+    series = materialize(training.groupBy(*SERIES).agg(F.avg(F.log("known")).alias("level")))
+    items = materialize(series.groupBy("item_code").agg(_middle(F.col("level")).alias("item_level")))
+    markup = F.sum(F.col("level") - F.col("item_level")) / (F.count("*") + 1)
+    return items, lookup(series, items, ["item_code"]).groupBy("premise_code").agg(markup.alias("markup"))
+
+
 def _neighbour(side: str, steps: int) -> Column:
     return F.expr(f"{side}(known, {steps}) IGNORE NULLS OVER (PARTITION BY premise_code, item_code ORDER BY date)")
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmark.analytics.items import ITEM_MONTH, positive_prices
-from shelfmark.storage.paths import Location
-from shelfmark.storage.scratch import materialize, scratch_folder
+from shelfmark.operators.joins import lookup
+from shelfmark.storage.scratch import materialize
 
 PENALTY = 1.0
 TOLERANCE = 1e-11
@@ -32,22 +32,20 @@ PREMISES_PER_BLOCK = 2_000
 
 def premise_price_levels(stored: DataFrame, max_broadcast_effects: int = MAX_BROADCAST_EFFECTS) -> DataFrame:
     """Each premise's ``price_level``, which is above 1 if it is dearer than others for the same items and months."""
-    scratch = scratch_folder(stored.sparkSession, "price_levels")
     cells = materialize(
         positive_prices(stored)
         .groupBy("premise_code", *ITEM_MONTH)
-        .agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("total")),
-        scratch / "cells",
+        .agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("total"))
     )
-    equations = materialize(_equations(cells), scratch / "equations")
-    links = cells.join(equations.select(*ITEM_MONTH, "effect"), ITEM_MONTH).drop(*ITEM_MONTH)
+    equations = materialize(_equations(cells))
+    links = lookup(cells, equations.select(*ITEM_MONTH, "effect"), ITEM_MONTH).drop(*ITEM_MONTH)
     if equations.count() <= max_broadcast_effects:
         effects = _solve_with_broadcasts(links, equations)
     else:
-        effects = _solve_with_joins(materialize(links, scratch / "links"), equations, scratch)
+        effects = _solve_with_joins(materialize(links), equations)
     unexplained = F.sum(F.col("total") - F.col("rows") * F.col("solution"))
     return (
-        links.join(effects, "effect")
+        lookup(links, effects, ["effect"])
         .groupBy("premise_code")
         .agg(F.sum("rows").alias("observations"), F.exp(unexplained / (F.sum("rows") + PENALTY)).alias("price_level"))
     )
@@ -60,7 +58,7 @@ def _equations(cells: DataFrame) -> DataFrame:
     )
     share = F.col("rows") / F.col("premise_rows")
     return (
-        cells.join(premises, "premise_code")
+        lookup(cells, premises, ["premise_code"])
         .groupBy(ITEM_MONTH)
         .agg(
             F.sum("rows").alias("weight"),
@@ -123,7 +121,7 @@ def _through_premises(blocks: RDD, vector: np.ndarray) -> np.ndarray:
         shared.destroy()
 
 
-def _solve_with_joins(links: DataFrame, equations: DataFrame, scratch: Location) -> DataFrame:
+def _solve_with_joins(links: DataFrame, equations: DataFrame) -> DataFrame:
     """The same steps with the vectors as columns of a table that is written out after each one."""
     solution, residual, direction, product, diagonal = map(
         F.col, ("solution", "residual", "direction", "product", "diagonal")
@@ -133,10 +131,10 @@ def _solve_with_joins(links: DataFrame, equations: DataFrame, scratch: Location)
     )
     initial_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
     error = initial_error
-    for step in _steps():
+    for _ in _steps():
         if error <= TOLERANCE**2 * initial_error:
             break
-        state = materialize(_with_product(state, links), scratch / f"step-{step}")
+        state = materialize(_with_product(state, links))
         length = error / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns({"solution": solution + length * direction, "residual": residual - length * product})
         previous_error, error = error, state.agg(F.sum(residual * residual / diagonal)).first()[0]
@@ -146,11 +144,12 @@ def _solve_with_joins(links: DataFrame, equations: DataFrame, scratch: Location)
 
 def _with_product(state: DataFrame, links: DataFrame) -> DataFrame:
     means = (
-        links.join(state.select("effect", "direction"), "effect")
+        lookup(links, state.select("effect", "direction"), ["effect"])
         .groupBy("premise_code")
         .agg((F.sum(F.col("rows") * F.col("direction")) / (F.sum("rows") + PENALTY)).alias("mean"))
     )
-    returned = links.join(means, "premise_code").groupBy("effect").agg(F.sum(F.col("rows") * F.col("mean")).alias("back"))
+    back = F.sum(F.col("rows") * F.col("mean")).alias("back")
+    returned = lookup(links, means, ["premise_code"]).groupBy("effect").agg(back)
     product = F.col("weight") * F.col("direction") - F.col("back")
     return state.join(returned, "effect").withColumn("product", product).drop("back")
 

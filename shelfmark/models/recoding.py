@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.components import connected_components
+from shelfmark.operators.joins import lookup
 
 _FINGERPRINT = ["date", "pairs", "hash_0", "hash_1"]
 
@@ -19,14 +20,14 @@ def recoded_premise_groups(stored: DataFrame, min_pairs: int = 5) -> DataFrame:
     priced = stored.where(F.col("price").isNotNull())
     members = connected_components(_equal_reports(priced, min_pairs)).toDF("premise_code", "root")
     sizes = members.groupBy(F.col("root").alias("group_code")).agg(F.count("*").alias("others"))
-    return (
+    codes = (
         priced.select("premise_code")
         .distinct()
         .join(members, "premise_code", "left")
         .select("premise_code", F.coalesce("root", "premise_code").alias("group_code"))
-        .join(sizes, "group_code", "left")
-        .select("premise_code", "group_code", (F.zeroifnull("others") + 1).alias("group_size"))
     )
+    group_size = (F.zeroifnull("others") + 1).alias("group_size")
+    return lookup(codes, sizes, ["group_code"], "left").select("premise_code", "group_code", group_size)
 
 
 def _equal_reports(priced: DataFrame, min_pairs: int) -> DataFrame:
@@ -44,4 +45,4 @@ def _equal_reports(priced: DataFrame, min_pairs: int) -> DataFrame:
         .agg(F.min("premise_code").alias("smallest"), F.count("*").alias("premises"))
         .where(F.col("premises") > 1)
     )
-    return reports.join(shared, _FINGERPRINT).select("premise_code", "smallest")
+    return lookup(reports, shared, _FINGERPRINT).select("premise_code", "smallest")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import day_series
+from shelfmark.storage.scratch import materialize
 
 # A report loses half of its weight in 90 days.
 DAILY_DECAY = 0.5 ** (1 / 90)
@@ -24,7 +25,7 @@ def predict_reports(stored: DataFrame, horizon_days: int = 28) -> DataFrame:
     table_end = stored.agg(F.max("date")).first()[0]
     last_day = F.lit(table_end).cast("date")
     cut_off = F.date_sub(last_day, horizon_days)
-    reports = stored.select("premise_code", "date").distinct()
+    reports = materialize(stored.select("premise_code", "date").distinct())
     earlier = reports.where(F.col("date") <= cut_off).withColumn("age", F.datediff(cut_off, "date"))
     weekday_factors = earlier.agg(
         F.array(*((F.count_if(F.weekday("date") == day) + 1) * 7 / (F.count("*") + 7) for day in range(7)))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.storage.scratch import materialize, scratch_folder
+from shelfmark.operators.joins import lookup
+from shelfmark.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Each pass shortens chains by a constant factor, and a node's
     neighbours are only ever reduced to their minimum, so neither long chains nor huge stars are a problem.
     """
-    scratch = scratch_folder(links.sparkSession, "components")
-    edges = _descending(links)
-    for step in count():
-        edges = materialize(edges, scratch / f"step-{step}")
-        if _only_stars(edges):
-            break
-        edges = _small_star(_large_star(edges))
+    edges = materialize(_descending(links))
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
@@ -39,13 +34,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node that it knows."""
     known = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(known, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return lookup(edges, known, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return _descending(edges.join(_smallest_neighbours(edges), "high").select(moved.alias("moved"), "smallest"))
+    return _descending(lookup(edges, _smallest_neighbours(edges), ["high"]).select(moved.alias("moved"), "smallest"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import NO_PRICE_CENTS, comparable_cents, has_null_key, prices_differ
-from shelfmark.schema import KEY
+from shelfmark.schema import JOIN_KEY, KEY
 
 # What can be said of a key that a file offers. Only the first lets it into a keyed table.
 VALID = "valid"
@@ -32,13 +32,13 @@ def distinct_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose key is not stored. Prices play no role, and a key with a null matches nothing."""
-    return rows.join(stored.select(*KEY), list(KEY), "left_anti")
+    return rows.join(stored.select(*KEY), JOIN_KEY, "left_anti").select(rows.columns)
 
 
 def flag_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``is_stored`` to each row. ``stored`` must not hold a key twice."""
     known = stored.select(*KEY, F.lit(True).alias("is_stored"))
-    return rows.join(known, list(KEY), "left").withColumn("is_stored", F.col("is_stored").isNotNull())
+    return rows.join(known, JOIN_KEY, "left").withColumn("is_stored", F.col("is_stored").isNotNull())
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def deciding_offers(rows: DataFrame, rank: Column, origin: Sequence[str] = ("fil
     """
     band, cents, first_band = F.col("band"), F.col("cents"), F.min("band")
     banded = rows.withColumns({"band": rank.cast("bigint") * _FILE_STRIDE, "cents": comparable_cents()})
-    offers = banded.groupBy(*KEY).agg(
+    offers = banded.groupBy(JOIN_KEY).agg(
         *(F.min_by(column, band).alias(column) for column in origin),
         F.min_by("price", band + cents).alias("price"),
         (F.min(F.when(F.col("bad_price"), band)) == first_band).alias("invalid"),

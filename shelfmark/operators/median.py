@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.prices import has_null_key
+
 MEDIAN_TYPE = "decimal(11,3)"
 
-# A band this wide holds at most 100,000 different prices, and the price type spans 200,000 bands.
+# A band this wide holds about 100,000 different prices, and the price type spans 200,000 bands.
 BAND_WIDTH = 1000
 
 
@@ -18,13 +20,14 @@ def median_prices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Rows are first reduced to a count per price. Counts per price band then locate the one or two bands that hold
     the middle, and only those are put in order. No task sees more than one group's bands or one band's prices, so
-    a group may hold most of the table. The ``group`` columns must not be null.
+    a group may hold most of the table. Rows with a null in a ``group`` column are left out.
     """
+    # With nulls ruled out here, both uses of the counts have the same plan, and Spark runs its shuffle only once.
     counts = (
-        rows.where(F.col("price").isNotNull())
+        rows.where(~has_null_key([*group, "price"]))
         .groupBy(*group, "price")
         .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.floor(F.col("price") / BAND_WIDTH).cast("int"))
+        .withColumn("band", F.zeroifnull(F.floor(F.col("price").cast("bigint") / BAND_WIDTH)))
     )
     by_band = Window.partitionBy(*group).orderBy("band")
     whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -38,7 +38,7 @@ SELECT {KEY},
 FROM keyless_price GROUP BY {KEY} HAVING {NULL_KEY} OR count(*) > 1
 """
 
-ANTI_JOIN_NEW_KEYS = f"WITH {FEED}, {_offers('feed')} SELECT {KEY}, file_month, verdict FROM offers"
+ANTI_JOIN_NEW_KEYS = f"WITH {FEED}, {_offers('feed')} SELECT * FROM offers"
 
 FILTER_DAY = f"WITH {FEED}, {_DUE} SELECT {KEY}, price FROM due"
 

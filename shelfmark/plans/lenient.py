@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.prices import has_null_key, prices_differ
 from shelfmark.operators.keys import CONFLICT, NULL_KEY, months_touched, unstored
 from shelfmark.plans.publishing import LOADED_PRICES
-from shelfmark.schema import KEY, KEY_TYPES, PRICES, RAW_TYPES, Table
+from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICES, RAW_TYPES, Table
 from shelfmark.sources.feed import ORIGIN, MonthlyFeed, read_files
 from shelfmark.storage.warehouse import Warehouse, retry_on_conflict
 
@@ -63,7 +63,7 @@ def _decide_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_FILE_KEY)
         .agg(F.min("price").alias("price"), prices_differ().alias("rivals"))
     )
-    loaded_from = F.min(F.when(~F.col("rivals"), F.col("file_month"))).over(Window.partitionBy(*KEY))
+    loaded_from = F.min(F.when(~F.col("rivals"), F.col("file_month"))).over(Window.partitionBy(JOIN_KEY))
     return (
         unstored(offers, stored)
         .withColumn("loaded_from", loaded_from)

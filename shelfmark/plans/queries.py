@@ -37,14 +37,14 @@ logger = logging.getLogger(__name__)
 
 def append_month_keyless(spark: SparkSession, folder: str) -> DataFrame:
     """The keyless table after one monthly file was appended to it as it is."""
-    replay = Replay(spark, folder, PRICE_FEED, KEYLESS_PRICE)
+    replay = Replay(spark, folder, PRICE_FEED, KEYLESS_PRICE, file_month=APPENDED_MONTH)
     _attempt(append_file, replay.feed.path_of(APPENDED_MONTH), replay.warehouse, keyed=False)
     return replay.warehouse.read(PRICES)
 
 
 def append_month_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """The checks and totals of appending the same file to the keyed table twice; the key refuses the repeat."""
-    replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE)
+    replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE, file_month=APPENDED_MONTH)
     runs = []
     for run_number in (1, 2):
         outcome = _attempt(append_file, replay.feed.path_of(APPENDED_MONTH), replay.warehouse)

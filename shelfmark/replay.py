@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.maintenance.importing import import_tables
@@ -25,23 +27,22 @@ TODAY = NOW.date()
 
 
 class Replay:
-    """Scratch space in which the given tables of an export stand as monthly files and as a warehouse."""
+    """Scratch space in which the given ``tables`` of an export stand as monthly files and as a warehouse.
 
-    def __init__(self, spark: SparkSession, export_folder: str, *tables: Table):
+    No row is added or altered. For a job that takes a single file, ``file_month`` names the one to write out.
+    """
+
+    def __init__(self, spark: SparkSession, export_folder: str, *tables: Table, file_month: date | None = None):
         self.export = Export(spark, export_folder)
         self.scratch = scratch_folder(spark, "replay")
         self.feed = MonthlyFeed(spark, self.scratch / "files")
         self.text_feed = MonthlyFeed(spark, self.feed.folder, prefix="text")
         self.warehouse = Warehouse(spark, self.scratch / "warehouse")
         self.landing = Landing(spark, self.scratch / "landing", self.scratch / "checkpoints")
-        self._tables = {table.name: self.export.read(table) for table in tables}
         self._published_from: dict[date, Location] = {}
-        steps = (
-            lambda: self._write_files(PRICE_FEED, self.feed),
-            lambda: self._write_files(FEED_TEXT, self.text_feed),
-            self._fill_warehouse,
-        )
-        run_together(spark, steps)
+        outlets = ((PRICE_FEED, self.feed), (FEED_TEXT, self.text_feed))
+        steps = [partial(self._write_files, table, feed, file_month) for table, feed in outlets if table in tables]
+        run_together(spark, [*steps, partial(self._fill_warehouse, tables)])
 
     def downloads(self, stamped: bool = True) -> list[Download]:
         """Write out the export's downloads, none of which has landed yet."""
@@ -66,12 +67,12 @@ class Replay:
             for query in start():
                 query.awaitTermination()
 
-    def _write_files(self, table: Table, feed: MonthlyFeed) -> None:
-        if table.name in self._tables:
-            write_monthly_files(self._tables[table.name], feed)
+    def _write_files(self, table: Table, feed: MonthlyFeed, file_month: date | None) -> None:
+        rows = self.export.read(table)
+        write_monthly_files(rows.where(F.col("file_month") == file_month) if file_month else rows, feed)
 
-    def _fill_warehouse(self) -> None:
-        keyed, keyless, log = (self._tables.get(table.name) for table in (STORED_PRICE, KEYLESS_PRICE, LOAD_LOG))
-        prices = keyless if keyed is None else keyed
+    def _fill_warehouse(self, tables: Sequence[Table]) -> None:
+        prices = next((self.export.read(table) for table in (STORED_PRICE, KEYLESS_PRICE) if table in tables), None)
+        log = self.export.log() if LOAD_LOG in tables else None
         if prices is not None or log is not None:
-            import_tables(self.warehouse, prices, log, keyed=keyless is None)
+            import_tables(self.warehouse, prices, log, keyed=KEYLESS_PRICE not in tables)

@@ -10,6 +10,9 @@ SERIES = ("premise_code", "item_code")
 KEY = ("date", *SERIES)
 VERSION = ("fetched_at", "file_month")
 
+# The key as joins and windows name it. Sorts compare the first column fastest, and premises outnumber dates by far.
+JOIN_KEY = [*SERIES, "date"]
+
 PRICE_TYPE = "decimal(10,2)"
 TOTAL_TYPE = "decimal(20,2)"
 

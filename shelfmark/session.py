@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,13 @@ T = TypeVar("T")
 
 MAX_PARALLEL_ACTIONS = 8
 
+STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,6 +43,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+def strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on a corrupt or vanished file, even in a session that is set to skip such files."""
+    return spark.read.options(**STRICT_READING)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few Python values as a relation whose size the optimizer knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -43,9 +43,13 @@ def store_file_sketches(feed: DataFrame, warehouse: Warehouse) -> Snapshot:
 
 def cardinalities(sketches: DataFrame) -> DataFrame:
     """The estimated distinct keys, series and premises of each file and of ``all``, from file sketches alone."""
-    scopes = F.explode(F.array(year_month("file_month"), F.lit("all")))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COUNTED)
-    return sketches.withColumn("scope", scopes).groupBy("scope").agg(F.sum("row_count").alias("row_count"), *estimates)
+    overall = sketches.agg(
+        F.lit("all").alias("scope"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in _COUNTED),
+    )
+    scopes = union_all([sketches.withColumn("scope", year_month("file_month")), overall])
+    return scopes.select("scope", "row_count", *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in _COUNTED))
 
 
 def backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -22,19 +22,23 @@ from pyspark.sql.types import StructType
 from shelfmark.errors import LoadRefused, UnreadableFile
 from shelfmark.functions.periods import calendar_months, file_name
 from shelfmark.schema import DEFAULT_PREFIX, PRICES, RAW_TYPES
-from shelfmark.session import literal_rows, run_together, union_all
+from shelfmark.session import literal_rows, run_together, strict_reader, union_all
 from shelfmark.sources.conform import conform
 from shelfmark.storage.paths import Location
 
-FILE_NAME = re.compile(r"(?P<prefix>.+)_(?P<month>[0-9]{4}-(0[1-9]|1[0-2]))\.parquet")
+FILE_NAME = re.compile(r"(?P<prefix>.+)_(?P<month>(?!0000)[0-9]{4}-(0[1-9]|1[0-2]))\.parquet")
 ORIGIN = ("file_url", "file_month")
 
+_MONTH_IN_PATH = re.compile(rb".*_(?P<month>[0-9]{4}-[0-9]{2})\.parquet(/[^/]+)?")
+_MONTH_LENGTH = len("YYYY-MM")
+
 
 @dataclass(frozen=True)
 class FeedFile:
     """A monthly file that was found."""
 
     location: Location
+    prefix: str
     month: date
 
 
@@ -74,7 +78,7 @@ def find_files(folder: Location, prefix: str | None = None) -> list[FeedFile]:
     if not folder.exists():
         raise FileNotFoundError(f"there is no feed folder at {folder}")
     return [
-        FeedFile(folder / name, date.fromisoformat(f"{match['month']}-01"))
+        FeedFile(folder / name, match["prefix"], date.fromisoformat(f"{match['month']}-01"))
         for name in folder.names()
         if (match := FILE_NAME.fullmatch(name)) and prefix in (None, match["prefix"])
     ]
@@ -82,7 +86,7 @@ def find_files(folder: Location, prefix: str | None = None) -> list[FeedFile]:
 
 def read_file(file: Location) -> DataFrame:
     """The conformed rows of one Parquet file with any name."""
-    return conform(file.spark.read.schema(_schema_of(file)).parquet(str(file)))
+    return conform(strict_reader(file.spark).schema(_schema_of(file)).parquet(str(file)))
 
 
 def read_files(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
@@ -96,31 +100,29 @@ def read_files(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     schemas = run_together(spark, (partial(_schema_of, file.location, file.month) for file in files))
     layouts = defaultdict(list)
     for file, schema in zip(files, schemas, strict=True):
-        layouts[schema, file.location.is_folder()].append(str(file.location))
-    return union_all(_scan(spark, paths, schema, in_parts) for (schema, in_parts), paths in layouts.items())
-
-
-def name_of_file(in_parts: bool) -> Column:
-    """The name of the monthly file that a scanned row came from; for a file in parts, that of their folder."""
-    if in_parts:
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.col("_metadata.file_name")
+        layouts[schema, file.location.path.rpartition("_")[0]].append(file)
+    return union_all(_scan(spark, alike, schema) for (schema, _), alike in layouts.items())
 
 
-def month_in_name(name: Column) -> Column:
-    """The month that a file name stands for."""
-    return F.substring(name, -len("YYYY-MM.parquet"), len("YYYY-MM")).try_cast("date")
+def _scan(spark: SparkSession, files: Sequence[FeedFile], schema: StructType) -> DataFrame:
+    """Read files that share a schema, and whose paths differ only in their month."""
+    rows = strict_reader(spark).schema(schema).parquet(*(str(file.location) for file in files))
+    month = F.lit(files[0].month.isoformat()[:_MONTH_LENGTH]) if len(files) == 1 else _month_in_path(rows)
+    name = F.concat(F.lit(f"{files[0].prefix}_"), month, F.lit(".parquet"))
+    return conform(rows.select("*", name, month.cast("date")).toDF(*RAW_TYPES, *ORIGIN), ORIGIN)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType, in_parts: bool) -> DataFrame:
-    name = name_of_file(in_parts)
-    rows = spark.read.schema(schema).parquet(*paths).select("*", name, month_in_name(name))
-    return conform(rows.toDF(*RAW_TYPES, *ORIGIN), ORIGIN)
+def _month_in_path(rows: DataFrame) -> Column:
+    """Cut the month out of each row's path at the place it has in one of them; searching would cost more than the scan."""
+    path = F.col("_metadata.file_path")
+    sample = rows.select(path).first()
+    place = _MONTH_IN_PATH.fullmatch(sample[0].encode()).start("month") if sample else 0
+    return F.substring(path.cast("binary"), place + 1, _MONTH_LENGTH).cast("string")
 
 
 def _schema_of(file: Location, month: date | None = None) -> StructType:
     try:
-        schema = file.spark.read.option("ignoreCorruptFiles", False).parquet(str(file)).schema
+        schema = strict_reader(file.spark).parquet(str(file)).schema
     except (Py4JJavaError, PySparkException) as error:
         raise UnreadableFile(f"{file} is not readable as Parquet") from error
     if len(schema) != len(RAW_TYPES):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +40,14 @@ def write_downloads(versions: DataFrame, target: Location, stamped: bool) -> lis
 
     ``stamped`` files keep those two columns, as streams expect; other files hold only what was published.
     """
-    names = {"download": F.translate(F.col("fetched_at").cast("string"), " :", "T"), "file": F.col("file_month")}
+    names = {"download": F.col("fetched_at"), "file": F.col("file_month")}
     named = versions.hint("rebalance", *VERSION).withColumns(names)
     (named if stamped else named.drop(*VERSION)).write.partitionBy(*names).parquet(str(target))
-    downloads = [
-        Download(
-            datetime.fromisoformat(moment),
-            folder,
-            {date.fromisoformat(month): file for month, file in folder.partitions("file").items()},
-        )
-        for moment, folder in target.partitions("download").items()
-    ]
+    downloads = []
+    for moment, written in target.partitions("download").items():
+        fetched_at = datetime.fromisoformat(unquote(moment))
+        folder = target / f"{fetched_at:%Y%m%dT%H%M%S.%f}"
+        written.rename_to(folder)
+        files = {date.fromisoformat(month): file for month, file in folder.partitions("file").items()}
+        downloads.append(Download(fetched_at, folder, files))
     return sorted(downloads, key=lambda download: download.fetched_at)

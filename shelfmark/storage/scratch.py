@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.session import strict_reader
 from shelfmark.storage.paths import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,10 +19,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, target: Location) -> DataFrame:
-    """Write rows to a new path and read them back, which cuts their lineage and gives Spark their true size."""
-    rows.write.parquet(str(target))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(target))
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and read them back, which cuts their lineage and tells Spark their true size."""
+    target = str(scratch_folder(rows.sparkSession, "table") / "rows")
+    rows.write.parquet(target)
+    return strict_reader(rows.sparkSession).schema(rows.schema).parquet(target)
 
 
 def _shared_folder(spark: SparkSession) -> str:

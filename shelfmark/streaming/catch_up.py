@@ -15,6 +15,7 @@ from shelfmark.operators.keys import NULL_KEY, VALID, deciding_offers, month_set
 from shelfmark.operators.load_log import collapse_writes, logged_count, upsert_log
 from shelfmark.schema import DEFAULT_PREFIX, LOAD_LOG, PRICES, VERSION, Table
 from shelfmark.session import literal_rows
+from shelfmark.sources.export import FEED_VERSIONS
 from shelfmark.storage.warehouse import Draft, Folders, Warehouse
 from shelfmark.streaming.landing import Landing
 
@@ -30,7 +31,7 @@ def start_catch_up(landing: Landing, warehouse: Warehouse, prefix: str = DEFAULT
     A file whose new rows break the key or the price type is recorded as refused and changes nothing, and later files
     still load. The checkpoint takes the place of the mark, so rows behind the mark load as well.
     """
-    return landing.feed_into(warehouse, landing.read_versions(), "catch_up_stream", partial(load_versions, prefix=prefix))
+    return landing.feed_into(warehouse, FEED_VERSIONS, "catch_up_stream", partial(load_versions, prefix=prefix))
 
 
 def load_versions(draft: Draft, rows: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:

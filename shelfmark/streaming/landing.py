@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmark.schema import VERSION, Table
+from shelfmark.session import STRICT_READING
 from shelfmark.sources.conform import conform
-from shelfmark.sources.export import FEED_VERSIONS
 from shelfmark.storage.paths import Location
 from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
 
+Update = Callable[[Draft, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -37,27 +39,24 @@ class Landing:
 
     def read(self, layout: Table) -> DataFrame:
         """The rows of all files as they land, in a declared layout."""
-        return self.spark.readStream.schema(layout.ddl).parquet(str(self.folder), recursiveFileLookup=True)
-
-    def read_versions(self) -> DataFrame:
-        """The conformed rows of downloads, whose files are stamped with ``fetched_at`` and ``file_month``."""
-        return conform(self.read(FEED_VERSIONS), VERSION)
+        reader = self.spark.readStream.options(**STRICT_READING).schema(layout.ddl)
+        return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
     def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """A writer with this landing's trigger, and a checkpoint of its own under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.checkpoints}/{name}").trigger(**trigger)
 
-    def feed_into(
-        self, warehouse: Warehouse, stream: DataFrame, job: str, update: Callable[[Draft, DataFrame], None]
-    ) -> StreamingQuery:
-        """Start a stream that hands each micro-batch to ``update``."""
+    def feed_into(self, warehouse: Warehouse, layout: Table, job: str, update: Update) -> StreamingQuery:
+        """Start a stream that hands the conformed rows of each micro-batch to ``update``."""
+        stamps = [column for column in VERSION if column in layout.types]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply_once(warehouse, job, stream_id, batch_id, lambda draft: update(draft, batch))
+            # Converting here, not in the stream, lets Spark skip the conversions that a pass over the batch ignores.
+            apply_once(warehouse, job, stream_id, batch_id, lambda draft: update(draft, conform(batch, stamps)))
 
-        return self.writer(stream, job).foreachBatch(handle).start()
+        return self.writer(self.read(layout), job).foreachBatch(handle).start()
 
 
 @retry_on_conflict

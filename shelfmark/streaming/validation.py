@@ -14,7 +14,7 @@ from shelfmark.schema import PRICES, RAW_TYPES, SERIES, Table
 from shelfmark.session import union_all
 from shelfmark.sources.conform import conform
 from shelfmark.sources.export import TEXT_FILE
-from shelfmark.sources.feed import ORIGIN, month_in_name, name_of_file
+from shelfmark.sources.feed import ORIGIN
 from shelfmark.storage.paths import Location
 from shelfmark.streaming.landing import Landing
 
@@ -29,10 +29,7 @@ def start_text_validation(landing: Landing, output: str | PathLike | Location) -
 
     Both are file sinks, whose own commit log makes them exactly-once. Nothing is shuffled and no state is kept.
     """
-    folder_name = name_of_file(in_parts=True)
-    name = F.when(month_in_name(folder_name).isNull(), name_of_file(in_parts=False)).otherwise(folder_name)
-    published = landing.read(TEXT_FILE).withColumns({"file_url": name, "file_month": month_in_name(name)})
-    rows = conform(published, ORIGIN).withColumn("reason", _reason())
+    rows = conform(_with_origin(landing.read(TEXT_FILE)), ORIGIN).withColumn("reason", _reason())
     sinks = ((ACCEPTED, F.col("reason").isNull()), (REJECTED, F.col("reason").isNotNull()))
     return [
         landing.writer(rows.where(belongs).select(table.columns), table.name).start(f"{output}/{table.name}", "parquet")
@@ -54,6 +51,17 @@ def route_totals(spark: SparkSession, output: str | PathLike | Location) -> Data
     )
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the name and month of each row's monthly file, which is its folder if the file came in parts."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.when(F.col("file_url").like("%____-__.parquet"), F.col("file_url")).otherwise(F.col("_metadata.file_name"))
+    return rows.withColumn("file_url", folder).withColumns({"file_url": name, "file_month": _month_in(name)})
+
+
+def _month_in(name: Column) -> Column:
+    return F.substring(name, -len("YYYY-MM.parquet"), len("YYYY-MM")).try_cast("date")
+
+
 def _reason() -> Column:
     return (
         F.when(has_null_key(["raw_date", *SERIES]), NULL_KEY)

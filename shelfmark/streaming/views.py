@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.keys import months_touched
 from shelfmark.operators.spans import merge_spans
-from shelfmark.schema import KEY, KEY_TYPES, PRICE_TYPE, PRICES, SERIES, Table
+from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICE_TYPE, SERIES, Table
 from shelfmark.session import union_all
-from shelfmark.sources.conform import conform, keyed_rows, usable_rows
-from shelfmark.sources.export import TYPED_FILE
-from shelfmark.storage.warehouse import Draft, Warehouse
+from shelfmark.sources.conform import keyed_rows, usable_rows
+from shelfmark.sources.export import FEED_VERSIONS, TYPED_FILE
+from shelfmark.storage.warehouse import Draft, Warehouse, each_route
 from shelfmark.streaming.landing import Landing
 
 _TIME = "timestamp_ntz"
@@ -36,7 +36,7 @@ CORRECTION_ALERTS = Table(
     {**KEY_TYPES, "fetched_at": _TIME, "previous_fetched_at": _TIME, "old_price": PRICE_TYPE, "new_price": PRICE_TYPE},
     dated_by="date",
 )
-LAST_PUBLISHED = Table("last_published_prices", {**PRICES.types, "fetched_at": _TIME}, dated_by="date")
+LAST_PUBLISHED = Table("last_published", {**KEY_TYPES, "fetched_at": _TIME, "new_price": PRICE_TYPE}, dated_by="date")
 
 REPORTING_SESSIONS = Table(
     "reporting_sessions", {"premise_code": "string", "first_date": "date", "last_date": "date", "row_count": "bigint"}
@@ -45,13 +45,13 @@ REPORTING_SESSIONS = Table(
 
 def start_daily_totals(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``DAILY_TOTALS``: each date's rows and distinct keys, and when it got its first and its last new key."""
-    return landing.feed_into(warehouse, keyed_rows(landing.read_versions()), DAILY_TOTALS.name, update_daily_totals)
+    return landing.feed_into(warehouse, FEED_VERSIONS, DAILY_TOTALS.name, update_daily_totals)
 
 
 def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
     """Fold rows into the keys seen so far, and count the touched months again. Order does not matter."""
     months = months_touched(rows)
-    arrived = rows.select(*KEY, "fetched_at", F.lit(1).alias("rows_seen"))
+    arrived = keyed_rows(rows).select(*KEY, "fetched_at", F.lit(1).alias("rows_seen"))
     keys = union_all([draft.base.read(SEEN_KEYS, months), arrived]).groupBy(*KEY)
     draft.replace(
         SEEN_KEYS, keys.agg(F.min("fetched_at").alias("fetched_at"), F.sum("rows_seen").alias("rows_seen")), months
@@ -71,55 +71,55 @@ def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
 
 def start_current_prices(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``CURRENT_PRICES``: each series' price on its latest date, as the latest download gives it."""
-    priced = keyed_rows(landing.read_versions()).where(F.col("price").isNotNull())
-    return landing.feed_into(warehouse, priced.select(CURRENT_PRICES.columns), CURRENT_PRICES.name, update_current_prices)
+    return landing.feed_into(warehouse, FEED_VERSIONS, CURRENT_PRICES.name, update_current_prices)
 
 
 def update_current_prices(draft: Draft, rows: DataFrame) -> None:
     """Keep the greatest of date, download and price per series, so that order and repeats do not matter."""
     newest = F.max(F.struct("date", "fetched_at", "price")).alias("newest")
-    candidates = union_all([draft.base.read(CURRENT_PRICES), rows])
+    priced = rows.select(CURRENT_PRICES.columns).dropna()
+    candidates = draft.base.read(CURRENT_PRICES).unionByName(priced)
     draft.replace(CURRENT_PRICES, candidates.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*"))
 
 
 def start_correction_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Append to ``CORRECTION_ALERTS`` whenever a download changes a key's price. Downloads must land in order."""
-    rows = usable_rows(landing.read_versions()).select(LAST_PUBLISHED.columns)
-    return landing.feed_into(warehouse, rows, CORRECTION_ALERTS.name, update_correction_alerts)
+    return landing.feed_into(warehouse, FEED_VERSIONS, CORRECTION_ALERTS.name, update_correction_alerts)
 
 
 def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
     """Compare each key's highest price per download with the one before, which may come from an earlier batch."""
     months = months_touched(rows)
-    arrived = rows.groupBy(*KEY, "fetched_at").agg(F.max("price").alias("price"))
-    published = union_all([draft.base.read(LAST_PUBLISHED, months), arrived])
-    in_order = Window.partitionBy(*KEY).orderBy("fetched_at")
-    steps = published.select(
-        *KEY,
-        "fetched_at",
-        F.lag("fetched_at").over(in_order).alias("previous_fetched_at"),
-        F.lag("price").over(in_order).alias("old_price"),
-        F.col("price").alias("new_price"),
-    )
+    arrived = usable_rows(rows).groupBy(*KEY, "fetched_at").agg(F.max("price").alias("new_price"))
+    in_order = Window.partitionBy(JOIN_KEY).orderBy("fetched_at")
+    neighbours = {
+        "previous_fetched_at": F.lag("fetched_at").over(in_order),
+        "old_price": F.lag("new_price").over(in_order),
+        "is_latest": F.lead("fetched_at").over(in_order).isNull(),
+    }
     changed = F.col("previous_fetched_at").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("new_price"))
-    latest = published.groupBy(*KEY).agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("price", "fetched_at").alias("price")
+    steps = (
+        arrived.unionByName(draft.base.read(LAST_PUBLISHED, months))
+        .withColumns(neighbours)
+        .withColumn("route", each_route(F.when(changed, "alert"), F.when(F.col("is_latest"), "latest")))
     )
-    draft.append(CORRECTION_ALERTS, steps.where(changed))
-    draft.replace(LAST_PUBLISHED, latest, months)
+    routed = draft.stage_routed(CORRECTION_ALERTS, steps, "route")
+    draft.attach(CORRECTION_ALERTS, routed.get("alert", {}))
+    draft.detach(LAST_PUBLISHED, months)
+    draft.attach(LAST_PUBLISHED, routed.get("latest", {}))
 
 
 def start_reporting_sessions(landing: Landing, warehouse: Warehouse, max_step_days: int = 14) -> StreamingQuery:
     """Keep ``REPORTING_SESSIONS``: each premise's runs of report dates that are at most ``max_step_days`` apart."""
-    reports = conform(landing.read(TYPED_FILE)).select("premise_code", "date").dropna()
     update = partial(update_reporting_sessions, max_step_days=max_step_days)
-    return landing.feed_into(warehouse, reports, REPORTING_SESSIONS.name, update)
+    return landing.feed_into(warehouse, TYPED_FILE, REPORTING_SESSIONS.name, update)
 
 
 def update_reporting_sessions(draft: Draft, rows: DataFrame, max_step_days: int) -> None:
     """Merge newly reported days into the stored sessions; a late day may join two of them."""
     days = (
-        rows.groupBy("premise_code", F.col("date").alias("first_date"))
+        rows.dropna(subset=["premise_code", "date"])
+        .groupBy("premise_code", F.col("date").alias("first_date"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("last_date", F.col("first_date"))
     )
