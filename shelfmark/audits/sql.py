@@ -139,11 +139,14 @@ WITH empty_days AS (
     SELECT date, date - (row_number() OVER (ORDER BY date))::INTEGER AS gap
     FROM {calendar(START, MARK)} ANTI JOIN stored_price USING (date)
 ),
-gaps AS (SELECT min(date) AS first_date, max(date) AS last_date, count(*)::INTEGER AS day_count FROM empty_days GROUP BY gap),
+gaps AS (
+    SELECT min(date) AS first_date, max(date) AS last_date, count(*)::INTEGER AS day_count FROM empty_days GROUP BY gap
+),
 published AS (SELECT DISTINCT {KEY} FROM price_feed WHERE NOT {NULL_KEY})
 SELECT *,
     (SELECT count(*) FROM published WHERE date BETWEEN first_date AND last_date) AS recoverable_keys,
-    (SELECT count(*)::INTEGER FROM data_processing_log WHERE processed_date BETWEEN first_date AND last_date) AS logged_days
+    (SELECT count(*)::INTEGER FROM data_processing_log WHERE processed_date BETWEEN first_date AND last_date)
+        AS logged_days
 FROM gaps
 """
 
@@ -152,7 +155,8 @@ SELECT coalesce(date, processed_date) AS date, coalesce(held, 0) AS stored_rows,
     CASE WHEN processed_date IS NULL THEN 'unlogged' WHEN held IS NULL THEN 'no_rows'
         WHEN records_loaded IS NULL OR records_loaded < 0 THEN 'no_count'
         WHEN records_loaded = held THEN 'match' WHEN records_loaded > held THEN 'over' ELSE 'under' END AS status
-FROM (SELECT date, count(*) AS held FROM stored_price GROUP BY date) FULL JOIN data_processing_log ON date = processed_date
+FROM (SELECT date, count(*) AS held FROM stored_price GROUP BY date)
+FULL JOIN data_processing_log ON date = processed_date
 """
 
 DAILY_VOLUME_ALERTS = f"""
@@ -227,7 +231,9 @@ held AS (
     FROM (SELECT DISTINCT * FROM usable_versions) JOIN timeline USING (file_month, fetched_at)
     WINDOW same_row AS (PARTITION BY file_month, {KEY}, price ORDER BY fetched_at)
 ),
-runs AS (SELECT *, count_if(opens_run) OVER (PARTITION BY file_month, {KEY}, price ORDER BY fetched_at) AS run FROM held)
+runs AS (
+    SELECT *, count_if(opens_run) OVER (PARTITION BY file_month, {KEY}, price ORDER BY fetched_at) AS run FROM held
+)
 SELECT file_month, {KEY}, price, min(fetched_at) AS valid_from, last(next_fetched_at ORDER BY fetched_at) AS valid_to
 FROM runs GROUP BY file_month, {KEY}, price, run
 """

@@ -55,7 +55,7 @@ def version_changes(versions: DataFrame) -> DataFrame:
 
 
 def revision_history(versions: DataFrame) -> DataFrame:
-    """One row for each unbroken run of versions in which a price stood in its file, from ``valid_from`` to ``valid_to``.
+    """One row for each unbroken run of versions in which a price stood in its file, with its period of validity.
 
     Within such a run, the version's number and the row's own count rise in step, so their difference names the run.
     """

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import month_of
-from shelfmark.functions.prices import comparable_cents, price_sum
-from shelfmark.schema import JOIN_KEY, KEY, LOAD_LOG, PRICES, TOTAL_TYPE
-from shelfmark.session import union_all
-from shelfmark.storage.warehouse import Snapshot
+from shelfmark.functions.prices import price_sum
+from shelfmark.schema import JOIN_KEY, KEY, LOAD_LOG, PRICE_TYPE, PRICES, TOTAL_TYPE
+from shelfmark.session import literal_rows, union_all
+from shelfmark.storage.warehouse import Snapshot, Warehouse
+
+_TOTALS_INPUT = f"version int, is_price boolean, price {PRICE_TYPE}, processed_date date"
 
 
 def prices_with_log(snapshot: Snapshot) -> DataFrame:
@@ -33,32 +37,63 @@ def log_with_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def warehouse_totals(snapshot: Snapshot) -> DataFrame:
-    """One row: ``table_rows``, ``price_sum``, ``log_rows`` and the ``mark``, which is null if nothing is logged."""
-    both = union_all([snapshot.read(PRICES).select("price"), snapshot.read(LOAD_LOG).select("processed_date")])
-    return both.agg(
-        F.count_if(F.col("processed_date").isNull()).alias("table_rows"),
-        price_sum().alias("price_sum"),
-        F.count("processed_date").alias("log_rows"),
-        F.max("processed_date").alias("mark"),
+def version_totals(warehouse: Warehouse, versions: Iterable[int]) -> DataFrame:
+    """For each ``version``: ``table_rows``, ``price_sum``, ``log_rows`` and the ``mark``, null if nothing is logged."""
+    numbers = sorted(set(versions))
+    parts = [literal_rows(warehouse.spark, [(number, None, None, None) for number in numbers], _TOTALS_INPUT)]
+    for snapshot in map(warehouse.snapshot, numbers):
+        version = F.lit(snapshot.version).alias("version")
+        parts.append(snapshot.read(PRICES).select(version, F.lit(True).alias("is_price"), "price"))
+        parts.append(snapshot.read(LOAD_LOG).select(version, "processed_date"))
+    return (
+        union_all(parts)
+        .groupBy("version")
+        .agg(
+            F.count("is_price").alias("table_rows"),
+            price_sum().alias("price_sum"),
+            F.count("processed_date").alias("log_rows"),
+            F.max("processed_date").alias("mark"),
+        )
     )
 
 
-def changes_by_month(before: Snapshot, after: Snapshot) -> DataFrame:
-    """How the keyed price table differs between two versions, for each ``month`` of either.
+def changed_rows(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The keys that were added, removed or changed between two versions of the keyed table, with both prices.
 
-    Keys are compared only in the months whose folders differ; the other months are merely counted.
+    Only the folders that one version has and the other lacks are read, so a consumer can follow the table at the
+    cost of what changed, and a compaction shows up as no change.
     """
-    differing = {*before.folders_beyond(after, PRICES), *after.folders_beyond(before, PRICES)}
-    old = before.read(PRICES, differing).select(*KEY, comparable_cents().alias("old"))
-    new = after.read(PRICES, differing).withColumn("new", comparable_cents())
-    shared = after.read(PRICES, set(after.folders(PRICES)) - differing)
-    rows = union_all([old.join(new, JOIN_KEY, "full"), shared.withColumns({"old": F.lit(0), "new": F.lit(0)})])
-    return rows.groupBy(month_of("date").alias("month")).agg(
-        F.count("old").alias("rows_before"),
-        F.count("new").alias("rows_after"),
-        F.count_if(F.col("old").isNull()).alias("added"),
-        F.count_if(F.col("new").isNull()).alias("removed"),
-        F.count_if(F.col("old") != F.col("new")).alias("changed"),
-        price_sum().alias("price_sum"),
+    old, new = (
+        one.warehouse.read_folders(PRICES, one.folders_beyond(other, PRICES)).select(
+            *KEY, F.col("price").alias(f"{side}_price"), F.lit(True).alias(f"in_{side}")
+        )
+        for side, one, other in (("old", before, after), ("new", after, before))
+    )
+    change = (
+        F.when(F.col("in_old").isNull(), "added")
+        .when(F.col("in_new").isNull(), "removed")
+        .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "changed")
+    )
+    return (
+        old.join(new, JOIN_KEY, "full")
+        .select(*KEY, change.alias("change"), "old_price", "new_price")
+        .where(F.col("change").isNotNull())
+    )
+
+
+def changes_by_month(before: Snapshot, after: Snapshot) -> DataFrame:
+    """For each ``month`` of either version: its rows before and after, the changes, and the final ``price_sum``."""
+    added, removed, changed = (F.count_if(F.col("change") == kind) for kind in ("added", "removed", "changed"))
+    rows_after = F.count_if(F.col("change").isNull())
+    return (
+        union_all([after.read(PRICES), changed_rows(before, after)])
+        .groupBy(month_of("date").alias("month"))
+        .agg(
+            (rows_after - added + removed).alias("rows_before"),
+            rows_after.alias("rows_after"),
+            added.alias("added"),
+            removed.alias("removed"),
+            changed.alias("changed"),
+            price_sum().alias("price_sum"),
+        )
     )

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shelfmark.audits.warehouse import warehouse_totals
+from shelfmark.audits.warehouse import version_totals
 from shelfmark.errors import LoadRefused
 from shelfmark.maintenance.compaction import DEFAULT_TARGET_BYTES, compact
 from shelfmark.maintenance.corrections import merge_corrections
@@ -47,6 +47,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "start": {"type": date.fromisoformat, "default": DEFAULT_START, "help": "first date (default: %(default)s)"},
     "end": {"type": date.fromisoformat, "help": "last date (default: today)"},
     "now": {"type": datetime.fromisoformat, "help": "time of the run (default: the current time)"},
+    "look-back": {"type": int, "default": 0, "help": "days before the mark to read again, for late rows"},
     "landing": {"required": True, "help": "folder in which downloads land"},
     "checkpoints": {"required": True, "help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
@@ -123,10 +124,10 @@ def _backfill(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     return {"records_loaded": result.records_loaded}
 
 
-@_command("catch-up", "feed", "prefix", "start", "now")
+@_command("catch-up", "feed", "prefix", "start", "now", "look-back")
 def _catch_up(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the days since the last logged date, or since the start if nothing is logged."""
-    result = catch_up(_feed(warehouse, arguments), warehouse, arguments.start, arguments.now)
+    result = catch_up(_feed(warehouse, arguments), warehouse, arguments.start, arguments.now, arguments.look_back)
     return {"records_loaded": result.records_loaded}
 
 
@@ -197,7 +198,7 @@ def _refresh_summary(warehouse: Warehouse, arguments: Namespace) -> None:
 @_command("status")
 def _status(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Show the size of both tables and the mark."""
-    return warehouse_totals(warehouse.snapshot()).first().asDict()
+    return version_totals(warehouse, [warehouse.newest_version()]).first().asDict()
 
 
 @_command("history", "keep-versions")

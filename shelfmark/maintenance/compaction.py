@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from itertools import accumulate, chain
 
@@ -30,12 +29,13 @@ def month_files(snapshot: Snapshot) -> DataFrame:
 def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> Snapshot:
     """Rewrite each month that has more files than its size calls for into files of about ``target_bytes``.
 
-    The new files take the place of the old ones only after their row count and checksum are found equal.
+    The new files are in date order, so that readers can still skip days. They take the place of the old ones only
+    after their row count and checksum are found equal.
     """
     with warehouse.draft("compact") as draft:
-        sizes = month_files(draft.base).where(F.col("month").isNotNull()).collect()
-        wanted = {str(size.month): math.ceil(size.bytes / target_bytes) for size in sizes}
-        wanted = {str(size.month): wanted[str(size.month)] for size in sizes if size.files > wanted[str(size.month)]}
+        sizes = month_files(draft.base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+        fragmented = sizes.where(F.col("month").isNotNull() & (F.col("files") > F.col("wanted")))
+        wanted = dict(fragmented.select(F.col("month").cast("string"), "wanted").collect())
         if not wanted:
             return draft.base
         old_rows = draft.base.read(PRICES, wanted)
@@ -43,7 +43,7 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
         (
             old_rows.repartitionById(sum(wanted.values()), _file_number(wanted))
             .select(*PRICES.columns, month_of("date").alias(MONTH))
-            .sortWithinPartitions(MONTH, *KEY)
+            .sortWithinPartitions(MONTH, "date")
             .write.partitionBy(MONTH)
             .parquet(str(target))
         )
@@ -64,10 +64,10 @@ def verify_same_rows(expected: DataFrame, actual: DataFrame) -> None:
 
 def _file_number(files_per_month: Mapping[str, int]) -> Column:
     """Give each month a run of partitions, and deal its rows evenly among them, the same way on every retry."""
-
-    def of_month(values) -> Column:
-        pairs = zip((F.lit(month).cast("date") for month in files_per_month), map(F.lit, values), strict=False)
-        return F.create_map(*chain.from_iterable(pairs))[month_of("date")]
-
-    first, count = of_month(accumulate(files_per_month.values(), initial=0)), of_month(files_per_month.values())
-    return first + F.pmod(F.hash(*KEY, "_metadata.row_index"), count)
+    firsts = accumulate(files_per_month.values(), initial=0)
+    runs = (
+        (F.lit(month).cast("date"), F.lit([first, count]))
+        for (month, count), first in zip(files_per_month.items(), firsts, strict=False)
+    )
+    run = F.create_map(*chain.from_iterable(runs))[month_of("date")]
+    return run[0] + F.pmod(F.hash(*KEY, "_metadata.row_index"), run[1])

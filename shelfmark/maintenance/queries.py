@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.audits.warehouse import changes_by_month
+from shelfmark.audits.warehouse import changed_rows, changes_by_month, prices_with_log
 from shelfmark.functions.periods import month_of, year_month
 from shelfmark.functions.prices import price_sum
 from shelfmark.maintenance import corrections
 from shelfmark.maintenance.compaction import compact, month_files
+from shelfmark.maintenance.housekeeping import restore
 from shelfmark.maintenance.log import REPAIRED_LOG, apply_log_writes, repair_log
 from shelfmark.maintenance.migration import MIGRATED_PRICES, add_primary_key
 from shelfmark.maintenance.rewind import rewind
@@ -55,6 +56,13 @@ def replace_months(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select(year_month("month").alias("year_month"), replaced.alias("replaced"), *changes.columns[1:])
 
 
+def price_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a copy of the price table must add, remove or change to follow a replacement of months."""
+    replay = Replay(spark, folder, STORED_PRICE)
+    result = corrections.replace_months(replay.export.versions(), replay.warehouse)
+    return changed_rows(result.before, result.after)
+
+
 def migrate_keyless_table(spark: SparkSession, folder: str) -> DataFrame:
     """The keyless table after it was given the primary key, with the copies that each key had."""
     return add_primary_key(Replay(spark, folder, KEYLESS_PRICE).warehouse).read(MIGRATED_PRICES)
@@ -83,6 +91,13 @@ def rewind_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def restore_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price with its log entry after a rewind was taken back by restoring the version before it."""
+    warehouse = Replay(spark, folder, STORED_PRICE, LOAD_LOG).warehouse
+    rewound = rewind(warehouse, REWIND_TO)
+    return prices_with_log(restore(warehouse, rewound.version - 1))
+
+
 def compact_price_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's figures and number of files after a table that daily loads had fragmented was compacted."""
     replay = Replay(spark, folder)
@@ -112,7 +127,8 @@ def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
         draft.append(PRICES, offers.where(F.col("verdict") == VALID))
         draft.commit()
     after = refresh_summary(replay.warehouse).read(MONTHLY_SUMMARY)
-    return after.join(before.select(*SUMMARY_GROUP, F.col("row_count").alias("rows_before")), SUMMARY_GROUP, "left").select(
+    earlier_counts = before.select(*SUMMARY_GROUP, F.col("row_count").alias("rows_before"))
+    return after.join(earlier_counts, SUMMARY_GROUP, "left").select(
         year_month("month_start").alias("year_month"),
         *after.columns[1:],
         (F.col("row_count") - F.zeroifnull("rows_before")).alias("rows_added"),

@@ -25,7 +25,8 @@ WHERE processed_date IS NOT NULL GROUP BY processed_date
 REPAIR_LOAD_LOG = f"""
 WITH judged AS (
     SELECT *,
-        CASE WHEN processed_date IS NULL THEN 'added' WHEN records_loaded = held THEN 'kept' ELSE 'corrected' END AS action
+        CASE WHEN processed_date IS NULL THEN 'added' WHEN records_loaded = held THEN 'kept'
+            ELSE 'corrected' END AS action
     FROM (SELECT date, count(*)::INTEGER AS held FROM stored_price GROUP BY date)
     LEFT JOIN data_processing_log ON date = processed_date
 )
@@ -45,8 +46,8 @@ SELECT {KEY}, CASE WHEN offered.date IS NULL THEN kept.price ELSE offered.price
 FROM stored_price AS kept FULL JOIN offered USING ({KEY})
 """
 
-REPLACE_MONTHS = f"""
-WITH {VERSIONS},
+_REPLACED = f"""
+{VERSIONS},
 newest AS (FROM versions QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY file_month)),
 offered AS (SELECT DISTINCT * FROM newest WHERE {MONTH} = file_month),
 sound AS (
@@ -58,7 +59,11 @@ afterwards AS (
     SELECT * FROM stored_price WHERE {MONTH} NOT IN (FROM sound)
     UNION ALL
     SELECT {KEY}, price FROM offered WHERE file_month IN (FROM sound)
-),
+)
+"""
+
+REPLACE_MONTHS = f"""
+WITH {_REPLACED},
 compared AS (
     SELECT {YEAR_MONTH} AS year_month, {MONTH} IN (FROM sound) AS replaced, stored_price.date IS NOT NULL AS was_there,
         afterwards.date IS NOT NULL AS is_there, stored_price.price AS old_price, afterwards.price
@@ -70,6 +75,15 @@ SELECT year_month, replaced, count(*) FILTER (was_there) AS rows_before, count(*
 FROM compared GROUP BY year_month, replaced
 """
 
+PRICE_CHANGE_FEED = f"""
+WITH {_REPLACED}
+SELECT {KEY},
+    CASE WHEN stored_price.date IS NULL THEN 'added' WHEN afterwards.date IS NULL THEN 'removed'
+        WHEN stored_price.price IS DISTINCT FROM afterwards.price THEN 'changed' END AS change,
+    stored_price.price AS old_price, afterwards.price AS new_price
+FROM stored_price FULL JOIN afterwards USING ({KEY}) WHERE change IS NOT NULL
+"""
+
 MIGRATE_KEYLESS_TABLE = f"""
 SELECT {KEY}, min(price) AS price, count(*) AS copies
 FROM keyless_price WHERE NOT {NULL_KEY} GROUP BY {KEY} HAVING {PRICE_COUNT} = 1
@@ -92,6 +106,10 @@ SELECT {YEAR_MONTH} AS year_month, count(*) FILTER (NOT is_log AND NOT stays) AS
 FROM dated GROUP BY year_month
 """
 
+RESTORE_WAREHOUSE = """
+SELECT * EXCLUDE (processed_date) FROM stored_price LEFT JOIN data_processing_log ON date = processed_date
+"""
+
 REFRESH_MONTHLY_SUMMARY = f"""
 WITH {FEED},
 earliest AS (

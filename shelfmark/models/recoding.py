@@ -38,7 +38,9 @@ def _equal_reports(priced: DataFrame, min_pairs: int) -> DataFrame:
     """
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item_code", "price")).alias(f"hash_{seed}") for seed in (0, 1))
     reports = (
-        priced.groupBy("date", "premise_code").agg(F.count("*").alias("pairs"), *hashes).where(F.col("pairs") >= min_pairs)
+        priced.groupBy("date", "premise_code")
+        .agg(F.count("*").alias("pairs"), *hashes)
+        .where(F.col("pairs") >= min_pairs)
     )
     shared = (
         reports.groupBy(_FINGERPRINT)

@@ -68,7 +68,14 @@ def collapse_writes(writes: DataFrame) -> DataFrame:
 
 def upsert_log(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The log after one entry per date: time and count are replaced, and a logged ``file_url`` stays, even null."""
-    return collapse_writes(log.withColumn("write_id", F.lit(0)).unionByName(entries.withColumn("write_id", F.lit(1))))
+    writes = log.withColumn("write_id", F.lit(0)).unionByName(entries.withColumn("write_id", F.lit(1)))
+    # Both sides have one row per calendar day at most, which is not worth a shuffle.
+    return collapse_writes(writes.coalesce(1))
+
+
+def logged_count(count: Column) -> Column:
+    """A count in the log's 32-bit column. One that does not fit is logged as unknown and does not stop the load."""
+    return count.try_cast("int")
 
 
 def _log_rows(counts: DataFrame, now: datetime, file_url: Column) -> DataFrame:
@@ -78,8 +85,3 @@ def _log_rows(counts: DataFrame, now: datetime, file_url: Column) -> DataFrame:
         file_url.alias("file_url"),
         logged_count(F.col("records_loaded")).alias("records_loaded"),
     )
-
-
-def logged_count(count: Column) -> Column:
-    """A count in the log's 32-bit column. One that does not fit is logged as unknown and does not stop the load."""
-    return count.try_cast("int")

@@ -1,6 +1,18 @@
 """What the operator queries return, restated in DuckDB SQL for the tests."""
 
-from shelfmark.functions.sql import FEED, KEY, MARK, MONTH, NOW, NULL_KEY, PRICE_COUNT, START, TODAY, calendar, file_name
+from shelfmark.functions.sql import (
+    FEED,
+    KEY,
+    MARK,
+    MONTH,
+    NOW,
+    NULL_KEY,
+    PRICE_COUNT,
+    START,
+    TODAY,
+    calendar,
+    file_name,
+)
 
 _DUE = f"due AS (SELECT * FROM feed WHERE date BETWEEN {MARK} AND {TODAY} AND {MONTH} = file_month)"
 
@@ -53,7 +65,8 @@ COUNT_LOADED_PER_FILE = f"WITH {FEED}, {_offers('feed')} SELECT * FROM per_file"
 
 COUNT_LOADED_PER_DAY = f"""
 WITH {FEED}, {_DUE}, {_offers("due")}
-SELECT date, count(verdict) AS records_loaded FROM {calendar(MARK, TODAY)} LEFT JOIN insertable USING (date) GROUP BY date
+SELECT date, count(verdict) AS records_loaded
+FROM {calendar(MARK, TODAY)} LEFT JOIN insertable USING (date) GROUP BY date
 """
 
 TOTAL_LOADED = f"WITH {FEED}, {_offers('feed')} SELECT count(*) AS total_loaded FROM insertable"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +17,39 @@ from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
 
 @retry_on_conflict
 def catch_up(
-    feed: MonthlyFeed, warehouse: Warehouse, default_start: date = DEFAULT_START, now: datetime | None = None
+    feed: MonthlyFeed,
+    warehouse: Warehouse,
+    default_start: date = DEFAULT_START,
+    now: datetime | None = None,
+    look_back_days: int = 0,
 ) -> LoadResult:
     """Load the unstored keys dated from the mark through today, and log each day that gained rows.
 
     The mark is the latest logged date, or ``default_start`` while nothing is logged. Its own day is read again,
     because it may have been loaded only in part. Only the files and stored months of that range are read, so the
-    cost follows the backlog and not the size of the warehouse.
+    cost follows the backlog and not the size of the warehouse. Rows that are published after the mark has passed
+    their date are missed, unless ``look_back_days`` reaches back to them.
 
     Raises :class:`~shelfmark.errors.LoadRefused` for the same reasons as a backfill, and then changes nothing.
     """
     finish_interrupted(warehouse)
     with warehouse.draft("catch_up") as draft:
-        return publish(draft, stage_catch_up(draft, feed, default_start, read_clock(now)))
+        return publish(draft, stage_catch_up(draft, feed, default_start, read_clock(now), look_back_days))
 
 
-def stage_catch_up(draft: Draft, feed: MonthlyFeed, default_start: date, now: datetime) -> StagedLoad:
+def stage_catch_up(
+    draft: Draft, feed: MonthlyFeed, default_start: date, now: datetime, look_back_days: int = 0
+) -> StagedLoad:
     """Validate and write a catch-up's new rows, for all days in one plan."""
-    mark, today = read_mark(draft.base.read(LOAD_LOG), default_start), now.date()
-    files = feed.files(mark, today) if mark <= today else []
+    if look_back_days < 0:
+        raise ValueError("a catch-up cannot start after the mark")
+    look_back = timedelta(days=look_back_days)
+    first, today = read_mark(draft.base.read(LOAD_LOG), default_start + look_back) - look_back, now.date()
+    files = feed.files(first, today) if first <= today else []
     prices = {}
     if files:
-        rows = due_rows(read_files(feed.spark, files), mark, today)
-        stored = draft.base.read(PRICES, [file.month for file in files]).where(F.col("date").between(mark, today))
+        rows = due_rows(read_files(feed.spark, files), first, today)
+        stored = draft.base.read(PRICES, [file.month for file in files]).where(F.col("date").between(first, today))
         prices = stage_new_keys(draft, feed, rows, stored)
     return StagedLoad(draft.job, draft.folder.name, now.isoformat(), feed.prefix, prices)
 

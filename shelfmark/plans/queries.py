@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
 from typing import TypeVar
@@ -12,12 +11,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.audits.warehouse import log_with_totals, prices_with_log, warehouse_totals
+from shelfmark.audits.warehouse import log_with_totals, prices_with_log, version_totals
 from shelfmark.cli import parse_arguments, run_command
 from shelfmark.errors import LoadRefused
 from shelfmark.functions.periods import wall_time, year_month
 from shelfmark.functions.prices import price_sum
-from shelfmark.operators.load_log import rows_per_date
+from shelfmark.operators.load_log import read_mark, rows_per_date
 from shelfmark.plans.append import AppendRefused, append_file
 from shelfmark.plans.backfill import backfill, stage_backfill
 from shelfmark.plans.catch_up import catch_up, stage_catch_up
@@ -25,8 +24,9 @@ from shelfmark.plans.lenient import load_leniently
 from shelfmark.plans.publishing import LOADED_PRICES, LoadResult, hand_over, publish
 from shelfmark.replay import NOW, TODAY, Replay
 from shelfmark.schema import DEFAULT_START, LOAD_LOG, PRICES, SERIES, TOTAL_TYPE
-from shelfmark.session import run_together, union_all
+from shelfmark.session import literal_rows, run_together, union_all
 from shelfmark.sources.export import FEED_TEXT, KEYLESS_PRICE, PRICE_FEED, STORED_PRICE
+from shelfmark.storage.warehouse import Warehouse
 
 T = TypeVar("T")
 
@@ -45,15 +45,13 @@ def append_month_keyless(spark: SparkSession, folder: str) -> DataFrame:
 def append_month_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """The checks and totals of appending the same file to the keyed table twice; the key refuses the repeat."""
     replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE, file_month=APPENDED_MONTH)
-    runs = []
+    counts = ("file_rows", "null_key_rows", "invalid_price_rows", "repeated_keys", "stored_keys")
+    runs = _Runs(replay.warehouse, "run_number int", "accepted boolean", *(f"{count} bigint" for count in counts))
     for run_number in (1, 2):
         outcome = _attempt(append_file, replay.feed.path_of(APPENDED_MONTH), replay.warehouse)
         check = outcome.check if isinstance(outcome, AppendRefused) else outcome
-        runs.append(_run_report(replay, run_number=run_number, accepted=not check.problems, **asdict(check)))
-    counts = ("file_rows", "null_key_rows", "invalid_price_rows", "repeated_keys", "stored_keys", "table_rows")
-    return union_all(runs).select(
-        "run_number", "accepted", *(F.col(count).cast("bigint") for count in counts), "price_sum"
-    )
+        runs.add(run_number, not check.problems, *(getattr(check, count) for count in counts))
+    return runs.with_totals().drop("log_rows", "mark")
 
 
 def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,19 +96,12 @@ def backfill_rerun(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """The state of both tables after a backfill through July 2023, and after one that stops a month short of it."""
     replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE, LOAD_LOG)
-    runs = []
+    runs = _Runs(replay.warehouse, "run_number int", "accepted boolean", "failed_month date")
     for run_number, end in enumerate((date(2023, 7, 31), date(2023, 6, 30)), start=1):
         outcome = _attempt(backfill, replay.feed, replay.warehouse, end=end, now=NOW)
-        failed_month = outcome.month if isinstance(outcome, LoadRefused) else None
-        runs.append(
-            _run_report(
-                replay,
-                run_number=run_number,
-                accepted=isinstance(outcome, LoadResult),
-                failed_month=year_month(F.lit(failed_month).cast("date")),
-            )
-        )
-    return union_all(runs)
+        accepted = isinstance(outcome, LoadResult)
+        runs.add(run_number, accepted, None if accepted else outcome.month)
+    return runs.with_totals().withColumn("failed_month", year_month("failed_month"))
 
 
 def catch_up_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,33 +134,40 @@ def catch_up_restart(spark: SparkSession, folder: str) -> DataFrame:
 def catch_up_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """One row per scheduled catch-up, each run right after a download has replaced files under their old names."""
     replay = Replay(spark, folder, STORED_PRICE, LOAD_LOG)
-    states = [_run_report(replay, run_at=F.lit(None).cast("timestamp_ntz"), accepted=False)]
-    logged = [replay.warehouse.read(LOAD_LOG).limit(0)]
+    first_mark = read_mark(replay.warehouse.read(LOAD_LOG))
+    runs = _Runs(replay.warehouse, "run_at timestamp_ntz", "accepted boolean")
+    inserted = [literal_rows(spark, [], "run_at timestamp_ntz, date date")]
     for download in replay.downloads(stamped=False):
         replay.republish(download)
         outcome = _attempt(catch_up, replay.feed, replay.warehouse, now=download.fetched_at)
-        accepted = isinstance(outcome, LoadResult)
-        states.append(_run_report(replay, run_at=wall_time(download.fetched_at), accepted=accepted))
-        if accepted:
-            logged.append(outcome.logged)
-    gains = union_all(logged).groupBy(F.col("processed_at").alias("run_at"))
+        runs.add(download.fetched_at, isinstance(outcome, LoadResult))
+        if isinstance(outcome, LoadResult):
+            inserted.append(outcome.inserted.select(wall_time(download.fetched_at).alias("run_at"), "date"))
+    by_run = union_all(inserted).groupBy("run_at")
+    gains = by_run.agg(F.count("*").alias("rows"), F.count_distinct("date").alias("days"))
     mark = F.coalesce("mark", F.lit(DEFAULT_START))
     return (
-        union_all(states)
-        .join(gains.agg(F.sum("records_loaded").alias("rows"), F.count("*").alias("days")), "run_at", "left")
+        runs.with_totals()
+        .join(gains, "run_at", "left")
         .select(
             "run_at",
             "accepted",
-            F.lag(mark).over(Window.orderBy("run_at")).alias("mark_before"),
+            F.coalesce(F.lag(mark).over(Window.orderBy("run_at")), F.lit(first_mark)).alias("mark_before"),
             mark.alias("mark_after"),
             F.zeroifnull("rows").alias("records_loaded"),
             F.zeroifnull("days").alias("days_logged"),
             "table_rows",
         )
-        .where(F.col("run_at").isNotNull())
     )
 
 
+def catch_up_with_look_back(spark: SparkSession, folder: str) -> DataFrame:
+    """The log, with each date's totals, after a catch-up that looks three weeks behind the mark for late rows."""
+    replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE, LOAD_LOG)
+    _attempt(catch_up, replay.feed, replay.warehouse, now=NOW, look_back_days=21)
+    return log_with_totals(replay.warehouse.snapshot())
+
+
 def load_commands_in_turn(spark: SparkSession, folder: str) -> DataFrame:
     """One row per command after an append, a backfill and a catch-up on one new warehouse, from the command line."""
     replay = Replay(spark, folder, PRICE_FEED)
@@ -178,18 +176,11 @@ def load_commands_in_turn(spark: SparkSession, folder: str) -> DataFrame:
         ["backfill", "--feed", replay.feed.folder, "--end", date(2022, 12, 31), "--now", NOW],
         ["catch-up", "--feed", replay.feed.folder, "--now", NOW],
     )
-    runs = []
+    runs = _Runs(replay.warehouse, "command string", "accepted boolean", "records_loaded bigint")
     for command in commands:
         outcome = run_command(spark, parse_arguments([*map(str, command), "--warehouse", str(replay.warehouse.root)]))
-        runs.append(
-            _run_report(
-                replay,
-                command=outcome["command"].replace("-", "_"),
-                accepted=outcome["accepted"],
-                records_loaded=F.lit(outcome["records_loaded"]).cast("bigint"),
-            )
-        )
-    return union_all(runs).drop("price_sum", "log_rows").withColumn("mark", F.coalesce("mark", F.lit(DEFAULT_START)))
+        runs.add(outcome["command"].replace("-", "_"), outcome["accepted"], outcome["records_loaded"])
+    return runs.with_totals().drop("price_sum", "log_rows").withColumn("mark", F.coalesce("mark", F.lit(DEFAULT_START)))
 
 
 def overlapping_load_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +225,18 @@ def _attempt(load: Callable[..., T], *args, **kwargs) -> T | LoadRefused:
         return refusal
 
 
-def _run_report(replay: Replay, **facts) -> DataFrame:
-    """One row with the given facts, followed by the totals of the warehouse as it stands now."""
-    totals = warehouse_totals(replay.warehouse.snapshot())
-    return totals.select(*(F.lit(fact).alias(name) for name, fact in facts.items()), "*")
+class _Runs:
+    """Facts about successive runs, each noted together with the version of the warehouse that the run left."""
+
+    def __init__(self, warehouse: Warehouse, *typed_columns: str):
+        self._warehouse = warehouse
+        self._ddl = ", ".join(["version int", *typed_columns])
+        self._rows: list[tuple] = []
+
+    def add(self, *facts: object) -> None:
+        self._rows.append((self._warehouse.newest_version(), *facts))
+
+    def with_totals(self) -> DataFrame:
+        """One row per run: its facts, and the totals of both tables afterwards."""
+        totals = version_totals(self._warehouse, [row[0] for row in self._rows])
+        return literal_rows(self._warehouse.spark, self._rows, self._ddl).join(totals, "version").drop("version")

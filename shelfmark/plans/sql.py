@@ -64,15 +64,16 @@ def _publish(run: str, onto: str, entries: str) -> str:
 
 def _backfill(run: str, before: str, end: str = TODAY, now: str = NOW, onto: str | None = None) -> str:
     entries = f"""
-        SELECT date, {now}, {file_name("first_file")}, (SELECT count(*) FROM {run}_inserted WHERE file_month = last_file)
+        SELECT date, {now}, {file_name("first_file")},
+            (SELECT count(*) FROM {run}_inserted WHERE file_month = last_file)
         FROM (SELECT date, min(file_month) AS first_file, max(file_month) AS last_file FROM {run}_read GROUP BY date)
         WHERE date IS NOT NULL AND NOT EXISTS (FROM {run}_offending)
     """
     return f"{_load(run, before, f'file_month BETWEEN {START} AND {end}')}, {_publish(run, onto or before, entries)}"
 
 
-def _catch_up(run: str, before: str) -> str:
-    due = f"{MONTH} = file_month AND date BETWEEN {_mark(before)} AND {TODAY}"
+def _catch_up(run: str, before: str, look_back_days: int = 0) -> str:
+    due = f"{MONTH} = file_month AND date BETWEEN {_mark(before, look_back_days)} AND {TODAY}"
     entries = f"SELECT date, {NOW}, {file_name('date')}, count(*) FROM {run}_inserted GROUP BY date"
     return f"{_load(run, before, due)}, {_publish(run, before, entries)}"
 
@@ -95,8 +96,8 @@ def _append(run: str, before: str) -> str:
     """
 
 
-def _mark(run: str) -> str:
-    return f"(SELECT coalesce(max(processed_date), {START}) FROM {run}_log)"
+def _mark(run: str, less_days: int = 0) -> str:
+    return f"(SELECT coalesce(max(processed_date) - {less_days}, {START}) FROM {run}_log)"
 
 
 def _accepted(run: str) -> str:
@@ -175,6 +176,8 @@ CATCH_UP_WITHOUT_LOG = f"WITH {_start(log=False)}, {_catch_up('last', 'start')}
 
 CATCH_UP_RESTART = f"WITH {_start()}, {_catch_up('last', 'start')} {_LOG_WITH_ROWS}"
 
+CATCH_UP_WITH_LOOK_BACK = f"WITH {_start()}, {_catch_up('last', 'start', 21)} {_LOG_WITH_TOTALS}"
+
 LOAD_COMMANDS_IN_TURN = f"""
 WITH {_start(prices=False, log=False)}, {_APPENDED}, {_append("append", "start")},
 {_backfill("backfill", "append", "DATE '2022-12-31'")}, {_catch_up("catch_up", "backfill")}
@@ -198,7 +201,9 @@ LOAD_WITH_QUARANTINE = f"""
 WITH {TEXT},
 loaded AS (
     SELECT {KEY}, min(file_month) AS loaded_from
-    FROM (SELECT file_month, {KEY} FROM text_rows WHERE NOT bad_price GROUP BY file_month, {KEY} HAVING {PRICE_COUNT} = 1)
+    FROM (
+        SELECT file_month, {KEY} FROM text_rows WHERE NOT bad_price GROUP BY file_month, {KEY} HAVING {PRICE_COUNT} = 1
+    )
     GROUP BY ALL
 )
 SELECT file_month, {KEY}, price,
@@ -206,6 +211,7 @@ SELECT file_month, {KEY}, price,
         WHEN is_stored OR file_month > loaded_from THEN 'known'
         WHEN file_month = loaded_from THEN 'loaded' ELSE 'conflict' END AS outcome,
     count(*) AS row_count
-FROM text_rows LEFT JOIN loaded USING ({KEY}) LEFT JOIN (SELECT {KEY}, true AS is_stored FROM stored_price) USING ({KEY})
+FROM text_rows LEFT JOIN loaded USING ({KEY})
+LEFT JOIN (SELECT {KEY}, true AS is_stored FROM stored_price) USING ({KEY})
 GROUP BY ALL
 """

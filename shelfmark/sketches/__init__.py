@@ -1 +1 @@
-"""Approximate answers from summaries of a fixed or compact size, for questions that would otherwise shuffle every key."""
+"""Approximate answers from small summaries, for questions that would otherwise shuffle every key."""

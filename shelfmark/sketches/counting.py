@@ -20,7 +20,9 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 _COUNTED = {"keys": KEY, "series": SERIES, "premises": ("premise_code",)}
 
-FILE_SKETCHES = Table("file_sketches", {"file_month": "date", "row_count": "bigint", **dict.fromkeys(_COUNTED, "binary")})
+FILE_SKETCHES = Table(
+    "file_sketches", {"file_month": "date", "row_count": "bigint", **dict.fromkeys(_COUNTED, "binary")}
+)
 
 
 def sketch_files(feed: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def cardinalities(sketches: DataFrame) -> DataFrame:
         *(F.hll_union_agg(name).alias(name) for name in _COUNTED),
     )
     scopes = union_all([sketches.withColumn("scope", year_month("file_month")), overall])
-    return scopes.select("scope", "row_count", *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in _COUNTED))
+    estimates = (F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in _COUNTED)
+    return scopes.select("scope", "row_count", *estimates)
 
 
 def backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -59,6 +62,7 @@ def backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     only one sketch per month and task is shuffled.
     """
     published = keyed_rows(feed).select(*KEY, F.lit(False).alias("is_stored"))
+    missing = F.least(F.greatest(F.col("keys") - F.col("stored_rows"), F.lit(0)), "feed_rows")
     return (
         union_all([published, stored.select(*KEY, F.lit(True).alias("is_stored"))])
         .groupBy(month_of("date").alias("month"))
@@ -68,11 +72,7 @@ def backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(_sketch(*KEY)).alias("keys"),
         )
         .where(F.col("feed_rows") > 0)
-        .select(
-            year_month("month").alias("year_month"),
-            "stored_rows",
-            F.least(F.greatest(F.col("keys") - F.col("stored_rows"), F.lit(0)), "feed_rows").alias("approx_missing_keys"),
-        )
+        .select(year_month("month").alias("year_month"), "stored_rows", missing.alias("approx_missing_keys"))
     )
 
 

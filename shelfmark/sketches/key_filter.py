@@ -38,9 +38,8 @@ def store_key_filter(stored: DataFrame, warehouse: Warehouse) -> Snapshot:
 
 def screen_keys(feed: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The distinct keys of a feed with ``maybe_stored``, from the filter alone. False always means new."""
-    all_set = reduce(
-        operator.and_, (F.col(word).bitwiseAND(_bits(index)).eqNullSafe(_bits(index)) for index, word in enumerate(WORDS))
-    )
+    is_set = (F.col(word).bitwiseAND(_bits(index)).eqNullSafe(_bits(index)) for index, word in enumerate(WORDS))
+    all_set = reduce(operator.and_, is_set)
     keys = _hashed(keyed_rows(feed).select(*KEY).distinct(), snapshot.notes[BLOCKS_NOTE])
     return keys.join(snapshot.read(KEY_FILTER), "block", "left").select(*KEY, all_set.alias("maybe_stored"))
 

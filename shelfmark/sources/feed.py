@@ -113,7 +113,7 @@ def _scan(spark: SparkSession, files: Sequence[FeedFile], schema: StructType) ->
 
 
 def _month_in_path(rows: DataFrame) -> Column:
-    """Cut the month out of each row's path at the place it has in one of them; searching would cost more than the scan."""
+    """Cut the month out of each row's path at the place it has in one; searching would cost more than the scan."""
     path = F.col("_metadata.file_path")
     sample = rows.select(path).first()
     place = _MONTH_IN_PATH.fullmatch(sample[0].encode()).start("month") if sample else 0

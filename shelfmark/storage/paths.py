@@ -31,9 +31,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._hadoop_path).isDirectory()
-
     def names(self) -> list[str]:
         """The entries of this folder that Spark would not treat as hidden; none if the folder is absent."""
         if not self.exists():

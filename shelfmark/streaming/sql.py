@@ -17,7 +17,8 @@ STREAM_DAILY_TOTALS = f"""
 SELECT date, sum(copies)::BIGINT AS rows_seen, count(*) AS key_count, min(arrived_at) AS first_seen_at,
     max(arrived_at) AS completed_at
 FROM (
-    SELECT date, count(*) AS copies, min(fetched_at) AS arrived_at FROM feed_versions WHERE NOT {NULL_KEY} GROUP BY {KEY}
+    SELECT date, count(*) AS copies, min(fetched_at) AS arrived_at
+    FROM feed_versions WHERE NOT {NULL_KEY} GROUP BY {KEY}
 )
 GROUP BY date
 """

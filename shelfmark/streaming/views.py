@@ -88,9 +88,13 @@ def start_correction_alerts(landing: Landing, warehouse: Warehouse) -> Streaming
 
 
 def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
-    """Compare each key's highest price per download with the one before, which may come from an earlier batch."""
+    """Compare each key's highest price per download with the one before, which may come from an earlier batch.
+
+    A download that is no newer than what is remembered of a key says nothing about it, so a replay raises no alert.
+    """
     months = months_touched(rows)
     arrived = usable_rows(rows).groupBy(*KEY, "fetched_at").agg(F.max("price").alias("new_price"))
+    remembered = draft.base.read(LAST_PUBLISHED, months).withColumn("remembered_at", F.col("fetched_at"))
     in_order = Window.partitionBy(JOIN_KEY).orderBy("fetched_at")
     neighbours = {
         "previous_fetched_at": F.lag("fetched_at").over(in_order),
@@ -99,7 +103,9 @@ def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
     }
     changed = F.col("previous_fetched_at").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("new_price"))
     steps = (
-        arrived.unionByName(draft.base.read(LAST_PUBLISHED, months))
+        union_all([arrived, remembered])
+        .withColumn("known_until", F.max("remembered_at").over(Window.partitionBy(JOIN_KEY)))
+        .where(F.col("remembered_at").eqNullSafe(F.col("known_until")) | (F.col("fetched_at") > F.col("known_until")))
         .withColumns(neighbours)
         .withColumn("route", each_route(F.when(changed, "alert"), F.when(F.col("is_latest"), "latest")))
     )

@@ -43,7 +43,8 @@ def write_table(path, rows, types):
 
 def read_table(folder, table):
     """The rows of an export's table as tuples, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def write_export(folder, rows_by_table):
@@ -82,7 +83,8 @@ def awkward_tables(seed):
     feed = [(month, *row) for month in months[1:-1] for row in file_rows(month, strays=month.month != 2)]
     for month in (months[0], months[-1]):
         feed += [(month, *row) for _ in range(2) for row in file_rows(month, damaged=True) + null_keys(month)]
-    fetches = [datetime(2022, 11, 17, 0, 0, 0, 1), *(datetime(2022, 11, 20) + timedelta(hours=100 * n) for n in range(8))]
+    fetches = [datetime(2022, 11, 17, 0, 0, 0, 1)]
+    fetches += [datetime(2022, 11, 20) + timedelta(hours=100 * turn) for turn in range(8)]
     versions = [
         (fetched_at, month, *row)
         for turn, fetched_at in enumerate(fetches)
@@ -109,11 +111,17 @@ def awkward_tables(seed):
         ],
         STORED_PRICE.name: [(*key, price) for key, price in stored.items()],
         KEYLESS_PRICE.name: [
-            (pick([None, *days[:9]]), pick([None, *STORED_PREMISES]), pick([None, "1", "1", ""]), pick(STORED_PRICES[:3]))
+            (
+                pick([None, *days[:9]]),
+                pick([None, *STORED_PREMISES]),
+                pick([None, "1", "1", ""]),
+                pick(STORED_PRICES[:3]),
+            )
             for _ in range(500)
         ],
         LOAD_LOG.name: [(day, *log_entry()) for day in [date(2022, 2, 2), *stored_days[2:]]],
         LOG_WRITES.name: [
-            (write_id, pick([None, *days[:20]]), *log_entry()) for write_id in [-(2**63), *chance.sample(range(999), 80)]
+            (write_id, pick([None, *days[:20]]), *log_entry())
+            for write_id in [-(2**63), *chance.sample(range(999), 80)]
         ],
     }

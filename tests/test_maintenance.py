@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.audits.warehouse import changed_rows
 from shelfmark.errors import VerificationFailed
 from shelfmark.maintenance import compaction
 from shelfmark.maintenance.compaction import compact, month_files, verify_same_rows
@@ -109,7 +110,7 @@ def test_log_writes_take_effect_in_the_order_of_their_ids(spark, warehouse):
 def test_a_failed_log_write_leaves_the_old_log_readable(spark, warehouse):
     fill(warehouse, log=[(day("2022-01-01"), EARLIER, "old", 5)])
     writes = literal_rows(spark, [(1, day("2022-01-01"), NOW, "a", 1)], LOG_WRITES.ddl).repartition(1)
-    failing = writes.withColumn("records_loaded", F.raise_error(F.concat("file_url", F.lit(" disk is full"))).cast("int"))
+    failing = writes.withColumn("records_loaded", F.expr("int(raise_error(file_url || ': disk is full'))"))
     with unchanged(warehouse), pytest.raises(Exception, match="disk is full"):
         apply_log_writes(failing, warehouse)
     assert log_of(warehouse) == {"2022-01-01": ("old", 5)}
@@ -143,6 +144,15 @@ def test_restoring_undoes_a_load_and_lists_its_folders_as_unused(warehouse):
     assert unused_folders(warehouse, keep_versions=2) == []
 
 
+def test_following_changes_reads_only_new_folders_and_ignores_a_compaction(warehouse):
+    first = fill(warehouse, [JANUARY, FEBRUARY])
+    added = ("2022-02-11", 1, 1, None)
+    changes = changed_rows(first, append(warehouse, [added]))
+    assert len(changes.inputFiles()) == 1
+    assert rows_of(changes) == {(*price_row(*added)[:3], "added", None, None): 1}
+    assert rows_of(changed_rows(first, compact(warehouse))) == rows_of(changes)
+
+
 def test_the_summary_follows_additions_and_removals_and_counts_nothing_twice(warehouse):
     fill(warehouse, [JANUARY, FEBRUARY, ("2022-03-01", 1, 1, None), MARCH, ("2022-04-01", 1, 1, 4.0)])
     before = refresh_summary(warehouse)

@@ -31,7 +31,8 @@ def dense_price_levels(prices):
         return {}
     premises = pd.get_dummies(rows.premise_code, dtype=float)
     effects = pd.get_dummies(rows.item_code + "/" + rows.date.astype(str).str[:7], dtype=float)
-    design = np.vstack([np.hstack([premises, effects]), np.eye(premises.shape[1], premises.shape[1] + effects.shape[1])])
+    penalty = np.eye(premises.shape[1], premises.shape[1] + effects.shape[1])
+    design = np.vstack([np.hstack([premises, effects]), penalty])
     solution = np.linalg.lstsq(design, np.concatenate([np.log(rows.price), np.zeros(premises.shape[1])]))[0]
     return dict(zip(premises.columns, np.exp(solution), strict=False))
 

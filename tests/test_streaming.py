@@ -94,9 +94,10 @@ def test_totals_and_current_prices_do_not_depend_on_the_order_of_arrival(landing
     assert rows_of(warehouse.read(views.CURRENT_PRICES)) == {("1", "1", day(C[0]), Decimal(2), hour(3)): 1}
 
 
-def test_alerts_remember_prices_across_restarts_and_absences(landing, warehouse):
-    for fetched, rows in ((1, [(*A, 1.0)]), (2, [(*B, 1.0)]), (3, [(*A, None), (*B, 1.001)]), (4, [(*A, 1.0)])):
-        land(landing, fetched, rows)
+def test_alerts_remember_prices_across_restarts_absences_and_replays(landing, warehouse):
+    downloads = {1: [(*A, 1.0)], 2: [(*B, 1.0)], 3: [(*A, None), (*B, 1.001)], 4: [(*A, 1.0)]}
+    for fetched in (1, 2, 3, 4, 3):
+        land(landing, fetched, downloads[fetched])
         views.start_correction_alerts(landing, warehouse).awaitTermination()
     key = price_row(*A, None)[:3]
     assert rows_of(warehouse.read(views.CORRECTION_ALERTS)) == Counter(
