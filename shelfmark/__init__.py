@@ -1 +1,24 @@
 """Load monthly files of shelf prices into a keyed, logged warehouse on Spark, and audit and analyse them."""
+
+from shelfmark.errors import LoadRefused
+from shelfmark.plans.append import append_file
+from shelfmark.plans.backfill import backfill
+from shelfmark.plans.catch_up import catch_up
+from shelfmark.plans.lenient import load_leniently
+from shelfmark.schema import LOAD_LOG, PRICES
+from shelfmark.session import get_session
+from shelfmark.sources.feed import MonthlyFeed
+from shelfmark.storage.warehouse import Warehouse
+
+__all__ = [
+    "LOAD_LOG",
+    "PRICES",
+    "LoadRefused",
+    "MonthlyFeed",
+    "Warehouse",
+    "append_file",
+    "backfill",
+    "catch_up",
+    "get_session",
+    "load_leniently",
+]

@@ -18,12 +18,25 @@ from shelfmark.storage.scratch import materialize
 
 
 def backfill_blockers(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every key that would refuse a backfill, with its file and the reason, so that all can be fixed in one go."""
+    """Every key that would refuse a backfill, with its file and the reason, so that all can be fixed in one go.
+
+    Unsound offers are found first, and are usually few. Only their keys are then looked up in the price table and
+    in earlier files, where being present would make them harmless.
+    """
+    reason = verdict(F.col("invalid_rows") > 0, F.col("rivals")).alias("reason")
+    unsound = materialize(
+        file_offers(feed).select("file_month", *KEY, reason, "row_count").where(F.col("reason") != VALID)
+    )
+    sightings = union_all([feed.select(*KEY, "file_month"), stored.select(*KEY)])
+    context = (
+        lookup(sightings, unsound.select(*KEY), KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.bool_or(F.col("file_month").isNull()).alias("is_stored"), F.min("file_month").alias("first_file"))
+    )
     return (
-        _offers_in_context(feed, stored)
-        .where(has_null_key() | ~(F.col("is_stored") | F.col("in_earlier_file")))
-        .select("file_month", *KEY, verdict(F.col("invalid_rows") > 0, F.col("rivals")).alias("reason"), "row_count")
-        .where(F.col("reason") != VALID)
+        unsound.join(context, JOIN_KEY, "left")
+        .where(has_null_key() | (~F.col("is_stored") & (F.col("file_month") == F.col("first_file"))))
+        .select(unsound.columns)
     )
 
 
@@ -32,7 +45,7 @@ def row_fates(feed: DataFrame, stored: DataFrame) -> DataFrame:
     passed_over = (
         F.when(has_null_key(), NULL_KEY)
         .when(F.col("is_stored"), "stored")
-        .when(F.col("in_earlier_file"), "earlier_file")
+        .when(F.col("file_month") > F.min("file_month").over(Window.partitionBy(JOIN_KEY)), "earlier_file")
     )
     examined, rivals = F.col("passed_over").isNull(), F.col("rivals")
     new_keys = F.count_if(examined & ~rivals & (F.col("valid_rows") > 0))
@@ -44,7 +57,7 @@ def row_fates(feed: DataFrame, stored: DataFrame) -> DataFrame:
         "repeat": sum_where(examined & ~rivals, "valid_rows") - new_keys,
     }
     return (
-        _offers_in_context(feed, stored)
+        flag_stored(file_offers(feed), stored)
         .withColumns({"passed_over": passed_over, "valid_rows": F.col("row_count") - F.col("invalid_rows")})
         .groupBy("file_month")
         .agg(*(rows.alias(fate) for fate, rows in fates.items()))
@@ -114,9 +127,3 @@ def incoming_price_jumps(feed: DataFrame, stored: DataFrame, factor: int = 3) ->
         .distinct()
         .withColumn("ratio", F.col("price").cast("double") / previous.cast("double"))
     )
-
-
-def _offers_in_context(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each file's offer for each key, with ``is_stored`` and ``in_earlier_file``. A key has one row per file."""
-    first_file = F.min("file_month").over(Window.partitionBy(JOIN_KEY))
-    return flag_stored(file_offers(feed), stored).withColumn("in_earlier_file", F.col("file_month") > first_file)

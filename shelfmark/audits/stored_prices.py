@@ -38,8 +38,15 @@ def daily_volume_alerts(stored: DataFrame, factor: float = 2.0) -> DataFrame:
 
     A day far below that baseline was probably loaded in part, and one far above it more than once.
     """
-    counts = rows_per_date(stored, "row_count")
-    days = counts.agg(day_series(F.min("date"), F.max("date")).alias("days")).select(F.explode("days").alias("date"))
+    # From here on there is one row per day. Each stored date also emits the empty days that follow it.
+    day_before_next = F.coalesce(F.date_sub(F.lead("date").over(Window.orderBy("date")), 1), "date")
+    own_count = F.when(F.col("day") == F.col("date"), F.col("stored_rows")).otherwise(0)
+    days = (
+        rows_per_date(stored)
+        .withColumn("until", day_before_next)
+        .withColumn("day", F.explode(day_series(F.col("date"), F.col("until"))))
+        .select(F.col("day").alias("date"), own_count.alias("row_count"))
+    )
     last_four = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-4, -1)
     rows, baseline = F.col("row_count"), F.col("baseline")
     middle_two = F.sum(rows).over(last_four) - F.min(rows).over(last_four) - F.max(rows).over(last_four)
@@ -49,12 +56,8 @@ def daily_volume_alerts(stored: DataFrame, factor: float = 2.0) -> DataFrame:
         .when(rows > baseline * factor, "high")
         .otherwise("ok")
     )
-    return (
-        days.join(counts, "date", "left")
-        .fillna({"row_count": 0})
-        .withColumn("baseline", F.when(F.count("*").over(last_four) == 4, middle_two / 2))
-        .withColumn("alert", alert)
-    )
+    has_history = F.count("*").over(last_four) == 4
+    return days.withColumn("baseline", F.when(has_history, middle_two / 2)).withColumn("alert", alert)
 
 
 def premise_freshness(stored: DataFrame, mark: date) -> DataFrame:

@@ -5,7 +5,7 @@ A version is all rows of one ``fetched_at`` and ``file_month``: a full copy of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
@@ -21,54 +21,39 @@ REVISION_HISTORY = Table(
 )
 
 
+def revision_history(versions: DataFrame) -> DataFrame:
+    """One row for each unbroken run of versions in which a price stood in its file, with its period of validity."""
+    return _runs(versions, _timeline(versions))
+
+
 def version_changes(versions: DataFrame) -> DataFrame:
     """For each version, the keys added, removed, changed and unchanged since the previous version of its file.
 
-    A key's value is its set of prices. The sets are compared price by price and never collected: each row takes
-    part once as the newer side of its own version's comparison, and once as the older side of the next one's.
+    A key's value is its set of prices, and that differs from the version before exactly where one of its runs
+    begins or ends. So only those events are looked at, and no set of prices is ever collected.
     """
     timeline = _timeline(versions)
-    sides = F.posexplode(F.array("next_fetched_at", "fetched_at")).alias("is_newer", "fetched_at")
-    keys = (
-        lookup(usable_rows(versions), timeline, VERSION)
-        .select("file_month", *KEY, "price", sides)
+    prices_after = F.sum("gain").over(Window.partitionBy(*JOIN_KEY, "file_month").orderBy("fetched_at"))
+    change = F.when(prices_after == 0, "removed").when(prices_after == F.col("gain"), "added").otherwise("changed")
+    kinds = ("added", "removed", "changed")
+    counts = (
+        _runs(versions, timeline)
+        .select("file_month", *KEY, F.posexplode(F.array("valid_to", "valid_from")).alias("begins", "fetched_at"))
         .where(F.col("fetched_at").isNotNull())
-        .groupBy(*VERSION, *KEY, "price")
-        .agg((F.max("is_newer") == 1).alias("in_newer"), (F.min("is_newer") == 0).alias("in_older"))
         .groupBy(*VERSION, *KEY)
-        .agg(
-            F.when(~F.bool_or("in_older"), "added")
-            .when(~F.bool_or("in_newer"), "removed")
-            .when(F.bool_and(F.col("in_older") & F.col("in_newer")), "unchanged")
-            .otherwise("changed")
-            .alias("change")
-        )
+        .agg(F.sum(2 * F.col("begins") - 1).alias("gain"))
+        .withColumn("change", change)
+        .groupBy(*VERSION)
+        .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds))
     )
-    kinds = ("added", "removed", "changed", "unchanged")
-    counts = keys.groupBy(*VERSION).agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds))
-    differences = F.col("added") + F.col("removed") + F.col("changed")
+    added, removed, changed = map(F.col, kinds)
+    keys_in_version = F.sum(added - removed).over(_by_file())
     return (
         timeline.join(counts, list(VERSION), "left")
-        .select("file_month", "fetched_at", "previous_fetched_at", *(F.zeroifnull(kind).alias(kind) for kind in kinds))
-        .withColumn("identical", F.col("previous_fetched_at").isNotNull() & (differences == 0))
-    )
-
-
-def revision_history(versions: DataFrame) -> DataFrame:
-    """One row for each unbroken run of versions in which a price stood in its file, with its period of validity.
-
-    Within such a run, the version's number and the row's own count rise in step, so their difference names the run.
-    """
-    row = [*JOIN_KEY, "price", "file_month"]
-    appearance = F.row_number().over(Window.partitionBy(*row).orderBy("number"))
-    return (
-        lookup(usable_rows(versions), _timeline(versions), VERSION)
-        .select(*row, "number", "fetched_at", "next_fetched_at")
-        .distinct()
-        .withColumn("run", F.col("number") - appearance)
-        .groupBy(*row, "run")
-        .agg(F.min("fetched_at").alias("valid_from"), F.max_by("next_fetched_at", "number").alias("valid_to"))
-        .select(REVISION_HISTORY.columns)
+        .fillna(0, list(kinds))
+        .select("file_month", "fetched_at", "previous_fetched_at", *kinds)
+        .withColumn("unchanged", keys_in_version - added - changed)
+        .withColumn("identical", F.col("previous_fetched_at").isNotNull() & (added + removed + changed == 0))
     )
 
 
@@ -101,17 +86,32 @@ def late_arrivals(versions: DataFrame) -> DataFrame:
     )
 
 
+def _by_file() -> WindowSpec:
+    return Window.partitionBy("file_month").orderBy("fetched_at")
+
+
 def _timeline(versions: DataFrame) -> DataFrame:
-    """One row per version, with its number and its neighbours among the versions of its file."""
-    in_order = Window.partitionBy("file_month").orderBy("fetched_at")
-    return materialize(
-        versions.select(*VERSION)
-        .distinct()
-        .withColumns(
-            {
-                "number": F.row_number().over(in_order),
-                "previous_fetched_at": F.lag("fetched_at").over(in_order),
-                "next_fetched_at": F.lead("fetched_at").over(in_order),
-            }
+    """One row per version, with its neighbours among the versions of its file."""
+    neighbours = {
+        "previous_fetched_at": F.lag("fetched_at").over(_by_file()),
+        "next_fetched_at": F.lead("fetched_at").over(_by_file()),
+    }
+    return materialize(versions.select(*VERSION).distinct().withColumns(neighbours))
+
+
+def _runs(versions: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Find the runs of each row in one aggregation, from the versions that hold it and the versions after those.
+
+    A run begins at a version that is only among the former, and ends at one that is only among the latter. Neither
+    set can outgrow the number of downloads of one file, however many copies the row has.
+    """
+    holding, following = F.collect_set("fetched_at"), F.collect_set("next_fetched_at")
+    return (
+        lookup(usable_rows(versions), timeline, VERSION)
+        .groupBy(*JOIN_KEY, "price", "file_month")
+        .agg(
+            F.sort_array(F.array_except(holding, following)).alias("valid_from"),
+            F.sort_array(F.array_except(following, holding)).alias("valid_to"),
         )
+        .select("file_month", *KEY, "price", F.inline(F.arrays_zip("valid_from", "valid_to")))
     )

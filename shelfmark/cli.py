@@ -28,6 +28,7 @@ from shelfmark.plans.append import append_file
 from shelfmark.plans.backfill import backfill
 from shelfmark.plans.catch_up import catch_up
 from shelfmark.plans.lenient import load_leniently
+from shelfmark.reports import REPORTS, run_report
 from shelfmark.schema import DEFAULT_PREFIX, DEFAULT_START
 from shelfmark.session import get_session
 from shelfmark.sources.feed import MonthlyFeed
@@ -56,6 +57,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "cut-off": {"type": date.fromisoformat, "required": True, "help": "last date to keep"},
     "version": {"type": int, "required": True, "help": "the version to go back to"},
     "target-bytes": {"type": int, "default": DEFAULT_TARGET_BYTES, "help": "file size to aim for"},
+    "name": {"choices": REPORTS, "metavar": "NAME", "required": True, "help": "one of %(choices)s"},
+    "output": {"required": True, "help": "folder to create for the result"},
+    "against": {"metavar": "FEED", "help": "folder of the monthly files, for a report that compares with them"},
     "keep-versions": {"type": int, "default": 1, "help": "how many of the newest versions must stay readable"},
 }
 
@@ -195,6 +199,15 @@ def _refresh_summary(warehouse: Warehouse, arguments: Namespace) -> None:
     refresh_summary(warehouse)
 
 
+@_command("report", "name", "output", "against", "prefix", "now")
+def _report(warehouse: Warehouse, arguments: Namespace) -> Outcome:
+    """Write an audit, a price report or a model's result as Parquet."""
+    feed = MonthlyFeed(warehouse.spark, arguments.against, arguments.prefix) if arguments.against else None
+    report = run_report(arguments.name, warehouse.snapshot(), feed, arguments.now)
+    report.write.parquet(arguments.output)
+    return {"output": arguments.output, "columns": report.columns}
+
+
 @_command("status")
 def _status(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Show the size of both tables and the mark."""

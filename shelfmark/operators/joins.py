@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a ``table`` with one row per key, without leaving a hot key to a single task.
+    """Join rows to a ``table`` with few rows per key, without leaving a hot key to a single task.
 
     Spark broadcasts the table if its measured size allows, and otherwise splits oversized partitions. But it only
     splits a join that shares its partitioning with no aggregation before or after it. The key's hash as a further

@@ -41,9 +41,9 @@ def flag_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, JOIN_KEY, "left").withColumn("is_stored", F.col("is_stored").isNotNull())
 
 
-def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of a conformed batch whose key is not stored, leaving out invalid prices."""
-    return unstored(batch.where(~F.col("bad_price")).select(*KEY, "price").distinct(), stored)
+def new_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of a conformed feed whose key is not stored, leaving out invalid prices."""
+    return unstored(feed.where(~F.col("bad_price")).select(*KEY, "price").distinct(), stored)
 
 
 def file_offers(rows: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def verdict(invalid: Column, rivals: Column) -> Column:
     return F.when(has_null_key(), NULL_KEY).when(invalid, INVALID_PRICE).when(rivals, CONFLICT).otherwise(VALID)
 
 
-def key_violations(prices: DataFrame) -> DataFrame:
+def key_violations(stored: DataFrame) -> DataFrame:
     """Every null or repeated key of a price table. The result is empty exactly if the table can take the key."""
     keys = (
-        distinct_rows(prices)
+        distinct_rows(stored)
         .groupBy(*KEY)
         .agg(
             F.sum("copies").alias("row_count"),

@@ -18,7 +18,7 @@ def mark(logged: Column | str = "processed_date", default: date = DEFAULT_START)
 
 def read_mark(log: DataFrame, default: date = DEFAULT_START) -> date:
     """The mark as a value, which filters can push into scans. An unreadable log raises and is not taken for empty."""
-    return log.coalesce(1).agg(mark(default=default)).first()[0]
+    return log.coalesce(1).agg(F.least(mark(default=default), F.lit(date.max))).first()[0]
 
 
 def file_dates(rows: DataFrame) -> DataFrame:

@@ -17,10 +17,13 @@ from shelfmark.maintenance.queries import compact_price_table
 from shelfmark.maintenance.rewind import rewind
 from shelfmark.maintenance.summary import MONTHLY_SUMMARY, refresh_summary, summarise
 from shelfmark.plans.append import AppendRefused, append_file
+from shelfmark.plans.backfill import backfill
+from shelfmark.plans.catch_up import catch_up
 from shelfmark.schema import LOAD_LOG, PRICES, VERSION
 from shelfmark.session import literal_rows
 from shelfmark.sources.conform import conform
 from shelfmark.sources.export import FEED_VERSIONS, LOG_WRITES
+from shelfmark.sources.layout import write_monthly_files
 from tests.support import (
     assert_nothing_staged,
     assert_prices,
@@ -134,6 +137,17 @@ def test_rewinding_keeps_the_cut_off_day_and_leaves_earlier_months_alone(warehou
     assert rewind(warehouse, day("2022-02-10")).folders(PRICES) == first.folders(PRICES)
 
 
+def test_rewinding_frees_a_mark_that_a_five_digit_year_has_stuck(spark, feed, warehouse):
+    mistyped = spark.sql("SELECT DATE '2022-01-01' AS file_month, DATE '+20222-01-05', 1 AS premise, 1 AS item, 1D")
+    write_monthly_files(mistyped, feed)
+    backfill(feed, warehouse, now=NOW)
+    publish_file(feed, "2022-02", [FEBRUARY])
+    assert catch_up(feed, warehouse, now=NOW).records_loaded == 0
+    rewind(warehouse, NOW.date())
+    catch_up(feed, warehouse, now=NOW)
+    assert_prices(warehouse, [FEBRUARY])
+
+
 def test_restoring_undoes_a_load_and_lists_its_folders_as_unused(warehouse):
     fill(warehouse, [JANUARY])
     mistake = append(warehouse, [FEBRUARY])
