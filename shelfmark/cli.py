@@ -1,6 +1,7 @@
 """The command line: ``python -m shelfmark <command> --warehouse <folder> ...``.
 
-Each command prints one line of JSON. It exits with 0 if it was accepted and with 1 if its input was refused.
+Each command prints one line of JSON. It exits with 0 if it was accepted, and with 3 if its input was refused, which
+unlike other failures is not worth a retry.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from shelfmark.plans.append import append_file
 from shelfmark.plans.backfill import backfill
 from shelfmark.plans.catch_up import catch_up
 from shelfmark.plans.lenient import load_leniently
+from shelfmark.plans.publishing import LoadResult
 from shelfmark.reports import REPORTS, run_report
 from shelfmark.schema import DEFAULT_PREFIX, DEFAULT_START
 from shelfmark.session import get_session
@@ -39,8 +41,13 @@ from shelfmark.streaming.landing import Landing
 Outcome = dict[str, Any]
 Handler = Callable[[Warehouse, Namespace], Outcome | None]
 
+EXIT_REFUSED = 3
+
+# Only these commands create a warehouse. For the others, a missing one means a mistyped path.
+LOADING_COMMANDS = ("append", "backfill", "catch-up", "stream", "load-leniently", "import")
+
 OPTIONS: dict[str, dict[str, Any]] = {
-    "warehouse": {"required": True, "help": "folder of the price table and its log; created if absent"},
+    "warehouse": {"required": True, "help": "folder of the price table and its log"},
     "feed": {"required": True, "help": "folder of the monthly files"},
     "prefix": {"default": DEFAULT_PREFIX, "help": "files are named PREFIX_YYYY-MM.parquet (default: %(default)s)"},
     "file": {"required": True, "help": "the Parquet file to append"},
@@ -73,7 +80,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     outcome = run_command(spark or get_session(), arguments)
     print(json.dumps(outcome, default=str))
-    return 0 if outcome["accepted"] else 1
+    return 0 if outcome["accepted"] else EXIT_REFUSED
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
@@ -90,6 +97,8 @@ def run_command(spark: SparkSession, arguments: Namespace) -> Outcome:
     """Run a parsed command. A refusal becomes part of the outcome; any other error is raised."""
     handler, _ = _COMMANDS[arguments.command]
     warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.command not in LOADING_COMMANDS and not warehouse.newest_version():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse.root}")
     try:
         details = {"accepted": True, **(handler(warehouse, arguments) or {})}
     except LoadRefused as refusal:
@@ -115,6 +124,11 @@ def _feed(warehouse: Warehouse, arguments: Namespace) -> MonthlyFeed:
     return MonthlyFeed(warehouse.spark, arguments.feed, arguments.prefix)
 
 
+def _load_outcome(result: LoadResult) -> Outcome:
+    resumed = {"records_resumed": result.resumed.records_loaded} if result.resumed else {}
+    return {"records_loaded": result.records_loaded, **resumed}
+
+
 @_command("append", "file", "keyless")
 def _append(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Add one file as it is, without a log entry."""
@@ -125,14 +139,14 @@ def _append(warehouse: Warehouse, arguments: Namespace) -> Outcome:
 def _backfill(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the new keys of every monthly file in a range."""
     result = backfill(_feed(warehouse, arguments), warehouse, arguments.start, arguments.end, arguments.now)
-    return {"records_loaded": result.records_loaded}
+    return _load_outcome(result)
 
 
 @_command("catch-up", "feed", "prefix", "start", "now", "look-back")
 def _catch_up(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the days since the last logged date, or since the start if nothing is logged."""
     result = catch_up(_feed(warehouse, arguments), warehouse, arguments.start, arguments.now, arguments.look_back)
-    return {"records_loaded": result.records_loaded}
+    return _load_outcome(result)
 
 
 @_command("stream", "landing", "checkpoints", "prefix", "interval")

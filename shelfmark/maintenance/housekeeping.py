@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shelfmark.schema import KEYED_NOTE, LOAD_LOG, PRICES
+from shelfmark.storage.paths import Location
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
 
@@ -14,12 +15,14 @@ def history(warehouse: Warehouse) -> list[Snapshot]:
 @retry_on_conflict
 def restore(warehouse: Warehouse, version: int) -> Snapshot:
     """Publish the prices and the log of an earlier version again. No row is read or written."""
+    if not 1 <= version <= warehouse.newest_version():
+        raise ValueError(f"{warehouse.root} has no version {version}")
     earlier = warehouse.snapshot(version)
     with warehouse.draft("restore") as draft:
         for table in (PRICES, LOAD_LOG):
-            for folders in earlier.folders(table).values():
-                if gone := [folder for folder in folders if not (warehouse.root / folder).exists()]:
-                    raise FileNotFoundError(f"version {version} needs folders that no longer exist: {gone}")
+            for path in warehouse.paths_of(earlier.folders(table)):
+                if not Location(warehouse.spark, path).exists():
+                    raise FileNotFoundError(f"version {version} needs {path}, which has been expired")
             draft.detach(table)
             draft.attach(table, earlier.folders(table))
         draft.notes[KEYED_NOTE] = earlier.notes.get(KEYED_NOTE, True)

@@ -6,24 +6,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfmark.operators.keys import verify_key
 from shelfmark.schema import KEYED_NOTE, LOAD_LOG, PRICES
 from shelfmark.session import run_together
 from shelfmark.storage.warehouse import Snapshot, Warehouse
 
 
 def import_tables(
-    warehouse: Warehouse, prices: DataFrame | None = None, log: DataFrame | None = None, keyed: bool = True
+    warehouse: Warehouse,
+    prices: DataFrame | None = None,
+    log: DataFrame | None = None,
+    keyed: bool = True,
+    verify: bool = True,
 ) -> Snapshot:
     """Make an existing price table and log the first version of an empty warehouse, row for row.
 
-    ``keyed`` states that the source enforced the primary key, which is not checked again. If in doubt, import the
-    table as keyless and let :func:`~shelfmark.maintenance.migration.add_primary_key` sort it out.
+    The primary keys are checked first; turn ``verify`` off if the source enforced them. A table that fails can be
+    imported as not ``keyed``, and then sorted out by :func:`~shelfmark.maintenance.migration.add_primary_key`.
     """
     given = [(table, rows) for table, rows in ((PRICES, prices), (LOAD_LOG, log)) if rows is not None]
     with warehouse.draft("import") as draft:
         if draft.base.version:
             raise FileExistsError(f"{warehouse.root} already holds tables")
         run_together(warehouse.spark, (partial(draft.append, table, rows) for table, rows in given))
+        if verify:
+            verify_key(draft.read(LOAD_LOG), ["processed_date"])
+        if verify and keyed:
+            verify_key(draft.read(PRICES))
         if prices is not None:
             draft.notes[KEYED_NOTE] = keyed
         return draft.commit()

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.errors import VerificationFailed
 from shelfmark.functions.prices import has_null_key, prices_differ
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.keys import CONFLICT, NULL_KEY, VALID, verdict
+from shelfmark.operators.keys import CONFLICT, NULL_KEY, VALID, verdict, verify_key
 from shelfmark.schema import KEY, KEYED_NOTE, PRICES, Table
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
@@ -34,8 +33,7 @@ def add_primary_key(warehouse: Warehouse) -> Snapshot:
         draft.detach(PRICES)
         draft.attach(PRICES, routed.get(VALID, {}))
         draft.append(MIGRATION_QUARANTINE, _set_aside(rows, warehouse.read_folders(PRICES, routed.get(CONFLICT, {}))))
-        if not draft.read(PRICES).groupBy(*KEY).count().where(has_null_key() | (F.col("count") > 1)).isEmpty():
-            raise VerificationFailed("the migrated table breaks its primary key")
+        verify_key(draft.read(PRICES))
         draft.notes[KEYED_NOTE] = True
         return draft.commit()
 

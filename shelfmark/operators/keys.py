@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.errors import VerificationFailed
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import NO_PRICE_CENTS, comparable_cents, has_null_key, prices_differ
 from shelfmark.schema import JOIN_KEY, KEY
@@ -109,6 +110,13 @@ def key_violations(stored: DataFrame) -> DataFrame:
     )
 
 
+def verify_key(rows: DataFrame, key: Sequence[str] = KEY) -> None:
+    """Raise if a key is null or comes twice."""
+    offender = rows.groupBy(*key).count().where(has_null_key(key) | (F.col("count") > 1)).first()
+    if offender is not None:
+        raise VerificationFailed(f"the primary key does not hold, for example in {offender.asDict()}")
+
+
 def month_set() -> Column:
     """Aggregate: the months that rows are dated in, spelled as the warehouse names its month folders."""
     return F.collect_set(month_of("date")).cast("array<string>")

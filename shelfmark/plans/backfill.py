@@ -7,20 +7,12 @@ from datetime import date, datetime
 from shelfmark.functions.periods import read_clock
 from shelfmark.operators.keys import months_touched
 from shelfmark.operators.load_log import file_dates
-from shelfmark.plans.publishing import (
-    BACKFILLED_DATES,
-    LoadResult,
-    StagedLoad,
-    finish_interrupted,
-    publish,
-    stage_new_keys,
-)
+from shelfmark.plans.publishing import BACKFILLED_DATES, LoadResult, StagedLoad, run_load, stage_new_keys
 from shelfmark.schema import DEFAULT_START, PRICES
 from shelfmark.sources.feed import MonthlyFeed
-from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
+from shelfmark.storage.warehouse import Draft, Warehouse
 
 
-@retry_on_conflict
 def backfill(
     feed: MonthlyFeed,
     warehouse: Warehouse,
@@ -37,10 +29,8 @@ def backfill(
     Raises :class:`~shelfmark.errors.LoadRefused`, and changes nothing, if a row to insert has a null in its key
     or an invalid price, or if a new key has two prices in its file.
     """
-    finish_interrupted(warehouse)
     now = read_clock(now)
-    with warehouse.draft("backfill") as draft:
-        return publish(draft, stage_backfill(draft, feed, start, end or now.date(), now))
+    return run_load(warehouse, "backfill", lambda draft: stage_backfill(draft, feed, start, end or now.date(), now))
 
 
 def stage_backfill(draft: Draft, feed: MonthlyFeed, start: date, end: date, now: datetime) -> StagedLoad:

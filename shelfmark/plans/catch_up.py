@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import in_own_file, read_clock
 from shelfmark.operators.load_log import read_mark
-from shelfmark.plans.publishing import LoadResult, StagedLoad, finish_interrupted, publish, stage_new_keys
+from shelfmark.plans.publishing import LoadResult, StagedLoad, run_load, stage_new_keys
 from shelfmark.schema import DEFAULT_START, LOAD_LOG, PRICES
 from shelfmark.sources.feed import MonthlyFeed, read_files
-from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
+from shelfmark.storage.warehouse import Draft, Warehouse
 
 
-@retry_on_conflict
 def catch_up(
     feed: MonthlyFeed,
     warehouse: Warehouse,
@@ -32,9 +31,10 @@ def catch_up(
 
     Raises :class:`~shelfmark.errors.LoadRefused` for the same reasons as a backfill, and then changes nothing.
     """
-    finish_interrupted(warehouse)
-    with warehouse.draft("catch_up") as draft:
-        return publish(draft, stage_catch_up(draft, feed, default_start, read_clock(now), look_back_days))
+    now = read_clock(now)
+    return run_load(
+        warehouse, "catch_up", lambda draft: stage_catch_up(draft, feed, default_start, now, look_back_days)
+    )
 
 
 def stage_catch_up(

@@ -7,6 +7,7 @@ had staged, and a run that is overtaken by another load only takes out the keys
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -21,7 +22,7 @@ from shelfmark.operators.keys import VALID, first_offers, unstored
 from shelfmark.operators.load_log import log_gained_days, log_seen_dates, upsert_log
 from shelfmark.schema import KEY, LOAD_LOG, PRICES, Table
 from shelfmark.sources.feed import MonthlyFeed
-from shelfmark.storage.warehouse import MAX_ATTEMPTS, Draft, Folders, Snapshot, Warehouse
+from shelfmark.storage.warehouse import MAX_ATTEMPTS, Draft, Folders, Snapshot, Warehouse, retry_on_conflict
 
 # Loaded rows carry the month of their file, so that counts per file can be taken from what was really written.
 LOADED_PRICES = PRICES.with_columns(file_month="date")
@@ -49,17 +50,29 @@ class StagedLoad:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """An accepted load: the tables afterwards, the rows it ``inserted`` and the rows it offered to the log."""
+    """An accepted load: the tables afterwards, the rows it ``inserted`` and the rows it offered to the log.
+
+    ``resumed`` is the load of a stopped run that this one published first, if there was one.
+    """
 
     snapshot: Snapshot
     inserted: DataFrame
     logged: DataFrame
+    resumed: LoadResult | None = None
 
     @cached_property
     def records_loaded(self) -> int:
         return self.inserted.count()
 
 
+@retry_on_conflict
+def run_load(warehouse: Warehouse, job: str, stage: Callable[[Draft], StagedLoad]) -> LoadResult:
+    """Finish what a stopped run has left, then stage a load on the resulting tables and publish it."""
+    resumed = finish_interrupted(warehouse)
+    with warehouse.draft(job) as draft:
+        return replace(publish(draft, stage(draft)), resumed=resumed)
+
+
 def stage_new_keys(draft: Draft, feed: MonthlyFeed, rows: DataFrame, stored: DataFrame) -> Folders:
     """Write each unstored key once, as its earliest file has it, or refuse the run if one of them is unsound."""
     routed = draft.stage_routed(LOADED_PRICES, unstored(first_offers(rows), stored), "verdict")

@@ -75,4 +75,4 @@ class Replay:
         prices = next((self.export.read(table) for table in (STORED_PRICE, KEYLESS_PRICE) if table in tables), None)
         log = self.export.log() if LOAD_LOG in tables else None
         if prices is not None or log is not None:
-            import_tables(self.warehouse, prices, log, keyed=KEYLESS_PRICE not in tables)
+            import_tables(self.warehouse, prices, log, keyed=KEYLESS_PRICE not in tables, verify=False)

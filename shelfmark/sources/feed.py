@@ -5,6 +5,7 @@ A monthly file may itself be a folder of part files, which is how a month too la
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -32,6 +33,8 @@ ORIGIN = ("file_url", "file_month")
 _MONTH_IN_PATH = re.compile(rb".*_(?P<month>[0-9]{4}-[0-9]{2})\.parquet(/[^/]+)?")
 _MONTH_LENGTH = len("YYYY-MM")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedFile:
@@ -56,8 +59,12 @@ class MonthlyFeed:
 
     def files(self, start: date = date.min, end: date = date.max) -> list[FeedFile]:
         """The files from the month of ``start`` through ``end``, oldest first. Missing months are skipped."""
-        found = find_files(self.folder, self.prefix)
-        return [file for file in found if start.replace(day=1) <= file.month <= end]
+        found = [file for file in find_files(self.folder, self.prefix) if start.replace(day=1) <= file.month <= end]
+        if found:
+            logger.info("found %s", ", ".join(file.location.name for file in found))
+        else:
+            logger.warning("%s has no %s_YYYY-MM.parquet from %s through %s", self.folder, self.prefix, start, end)
+        return found
 
     def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The conformed rows of the files in a range; see :func:`read_files`."""

@@ -42,7 +42,7 @@ def fill(warehouse, prices=(), log=None, keyed=True):
     """Give a new warehouse its first rows."""
     spark = warehouse.spark
     log = None if log is None else literal_rows(spark, log, LOAD_LOG.ddl)
-    return import_tables(warehouse, prices_frame(spark, prices), log, keyed)
+    return import_tables(warehouse, prices_frame(spark, prices), log, keyed, verify=False)
 
 
 def rows_of(frame):
