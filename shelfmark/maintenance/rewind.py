@@ -20,9 +20,8 @@ def rewind(warehouse: Warehouse, cut_off: date) -> Snapshot:
     """
     last_month = cut_off.replace(day=1).isoformat()
     with warehouse.draft("rewind") as draft:
-        # A year of five digits or more is written with a plus sign.
-        candidates = [month for month in draft.base.folders(PRICES) if month >= last_month or month.startswith("+")]
-        affected = months_touched(draft.base.read(PRICES, candidates).where(F.col("date") > cut_off))
+        candidates = draft.base.read(PRICES, draft.base.months_from(PRICES, last_month))
+        affected = months_touched(candidates.where(F.col("date") > cut_off))
         remainder = draft.base.read(PRICES, {last_month} & set(affected)).where(F.col("date") <= cut_off)
         draft.replace(PRICES, remainder, affected)
         draft.replace(LOAD_LOG, draft.base.read(LOAD_LOG).where(F.col("processed_date") <= cut_off))

@@ -68,9 +68,15 @@ def collapse_writes(writes: DataFrame) -> DataFrame:
 
 def upsert_log(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The log after one entry per date: time and count are replaced, and a logged ``file_url`` stays, even null."""
-    writes = log.withColumn("write_id", F.lit(0)).unionByName(entries.withColumn("write_id", F.lit(1)))
-    # Both sides have one row per calendar day at most, which is not worth a shuffle.
-    return collapse_writes(writes.coalesce(1))
+    entry = F.struct("processed_at", "file_url", "records_loaded")
+    old, new = log.select("processed_date", entry.alias("old")), entries.select("processed_date", entry.alias("new"))
+    first, last = F.coalesce("old", "new"), F.coalesce("new", "old")
+    return old.join(new, "processed_date", "full").select(
+        "processed_date",
+        last["processed_at"].alias("processed_at"),
+        first["file_url"].alias("file_url"),
+        last["records_loaded"].alias("records_loaded"),
+    )
 
 
 def logged_count(count: Column) -> Column:

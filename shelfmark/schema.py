@@ -17,6 +17,7 @@ PRICE_TYPE = "decimal(10,2)"
 TOTAL_TYPE = "decimal(20,2)"
 
 KEY_TYPES = {"date": "date", "premise_code": "string", "item_code": "string"}
+VERSION_TYPES = {"fetched_at": "timestamp_ntz", "file_month": "date"}
 RAW_TYPES = {"raw_date": "string", "raw_premise": "string", "raw_item": "string", "raw_price": "string"}
 
 # Where a backfill starts, and where a catch-up starts while nothing is logged.
@@ -52,5 +53,10 @@ LOAD_LOG = Table(
     {"processed_date": "date", "processed_at": "timestamp_ntz", "file_url": "string", "records_loaded": "int"},
 )
 
+# The layouts that streams declare. A download is a typed file that is stamped with its time and month.
+TYPED_FILE = Table("typed_file", {"date": "date", "premise_code": "bigint", "item_code": "bigint", "price": "double"})
+TEXT_FILE = Table("text_file", {"day_text": "string", "premise": "string", "item": "string", "amount": "string"})
+DOWNLOADED_FILE = Table("downloaded_file", {**VERSION_TYPES, **TYPED_FILE.types})
+
 # The warehouse note that says whether the price table enforces its key. Without the note it does.
 KEYED_NOTE = "price_is_keyed"

@@ -9,17 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.schema import LOAD_LOG, PRICES, VERSION, Table
+from shelfmark.schema import DOWNLOADED_FILE, LOAD_LOG, PRICES, TEXT_FILE, TYPED_FILE, VERSION, Table
 from shelfmark.sources.conform import conform
 
-_TYPED_COLUMNS = {"date": "date", "premise_code": "bigint", "item_code": "bigint", "price": "double"}
-_TEXT_COLUMNS = {"day_text": "string", "premise": "string", "item": "string", "amount": "string"}
-
-PRICE_FEED = Table("price_feed", {"file_month": "date", **_TYPED_COLUMNS})
-FEED_VERSIONS = Table("feed_versions", {"fetched_at": "timestamp_ntz", "file_month": "date", **_TYPED_COLUMNS})
-FEED_TEXT = Table("feed_text", {"file_month": "date", **_TEXT_COLUMNS})
-TYPED_FILE = Table("typed_file", _TYPED_COLUMNS)
-TEXT_FILE = Table("text_file", _TEXT_COLUMNS)
+PRICE_FEED = Table("price_feed", {"file_month": "date", **TYPED_FILE.types})
+FEED_VERSIONS = Table("feed_versions", DOWNLOADED_FILE.types)
+FEED_TEXT = Table("feed_text", {"file_month": "date", **TEXT_FILE.types})
 STORED_PRICE = Table("stored_price", PRICES.types)
 KEYLESS_PRICE = Table("keyless_price", PRICES.types)
 LOG_WRITES = Table("log_writes", {"write_id": "bigint", **LOAD_LOG.types})

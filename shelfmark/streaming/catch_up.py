@@ -13,16 +13,15 @@ from shelfmark.functions.periods import file_name
 from shelfmark.functions.prices import has_null_key
 from shelfmark.operators.keys import NULL_KEY, VALID, deciding_offers, month_set, unstored
 from shelfmark.operators.load_log import collapse_writes, logged_count, upsert_log
-from shelfmark.schema import DEFAULT_PREFIX, LOAD_LOG, PRICES, VERSION, Table
+from shelfmark.schema import DEFAULT_PREFIX, DOWNLOADED_FILE, LOAD_LOG, PRICES, VERSION, VERSION_TYPES, Table
 from shelfmark.session import literal_rows
-from shelfmark.sources.export import FEED_VERSIONS
 from shelfmark.storage.warehouse import Draft, Folders, Warehouse
 from shelfmark.streaming.landing import Landing
 
 # Every version that has landed, and the reason if it was refused.
-LANDED_FILES = Table("landed_files", {"fetched_at": "timestamp_ntz", "file_month": "date", "refusal": "string"})
+LANDED_FILES = Table("landed_files", {**VERSION_TYPES, "refusal": "string"})
 
-_STREAMED_PRICES = PRICES.with_columns(fetched_at="timestamp_ntz", file_month="date")
+_STREAMED_PRICES = PRICES.with_columns(**VERSION_TYPES)
 
 
 def start_catch_up(landing: Landing, warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> StreamingQuery:
@@ -31,12 +30,11 @@ def start_catch_up(landing: Landing, warehouse: Warehouse, prefix: str = DEFAULT
     A file whose new rows break the key or the price type is recorded as refused and changes nothing, and later files
     still load. The checkpoint takes the place of the mark, so rows behind the mark load as well.
     """
-    return landing.feed_into(warehouse, FEED_VERSIONS, "catch_up_stream", partial(load_versions, prefix=prefix))
+    return landing.feed_into(warehouse, DOWNLOADED_FILE, "catch_up_stream", partial(load_versions, prefix=prefix))
 
 
 def load_versions(draft: Draft, rows: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
     """Load any number of versions with the same result as one after another. Versions seen before are skipped."""
-    spark = draft.warehouse.spark
     files = sorted(
         rows.groupBy(*VERSION)
         .agg(F.bool_or(has_null_key()).alias("has_null_key"), month_set().alias("months"))
@@ -45,10 +43,11 @@ def load_versions(draft: Draft, rows: DataFrame, prefix: str = DEFAULT_PREFIX) -
     )
     prices, refusals = _stage_sound_files(draft, rows, files)
     logged = _log_rows(draft.warehouse.read_folders(_STREAMED_PRICES, prices), prefix)
-    landed = [(*_version(file), refusals.get(_version(file))) for file in files]
+    verdicts = [(*_version(file), refusals.get(_version(file))) for file in files]
+    landed = draft.base.read(LANDED_FILES).union(literal_rows(draft.warehouse.spark, verdicts, LANDED_FILES.ddl))
     draft.attach(PRICES, prices)
     draft.replace(LOAD_LOG, upsert_log(draft.base.read(LOAD_LOG), logged))
-    draft.replace(LANDED_FILES, draft.base.read(LANDED_FILES).union(literal_rows(spark, landed, LANDED_FILES.ddl)))
+    draft.replace(LANDED_FILES, landed.coalesce(1))
 
 
 def _stage_sound_files(draft: Draft, rows: DataFrame, files: Sequence[Row]) -> tuple[Folders, dict[tuple, str]]:

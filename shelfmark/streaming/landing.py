@@ -24,6 +24,9 @@ from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
 
 Update = Callable[[Draft, DataFrame], None]
 
+# By default Spark passes over a file that was last modified a week before the newest one it has seen.
+_ANY_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -39,7 +42,7 @@ class Landing:
 
     def read(self, layout: Table) -> DataFrame:
         """The rows of all files as they land, in a declared layout."""
-        reader = self.spark.readStream.options(**STRICT_READING).schema(layout.ddl)
+        reader = self.spark.readStream.options(**STRICT_READING, maxFileAge=_ANY_AGE).schema(layout.ddl)
         return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
     def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:

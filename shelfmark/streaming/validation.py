@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.prices import has_null_key, price_sum
 from shelfmark.operators.keys import NULL_KEY
-from shelfmark.schema import PRICES, RAW_TYPES, SERIES, Table
+from shelfmark.schema import PRICES, RAW_TYPES, SERIES, TEXT_FILE, Table
 from shelfmark.session import union_all
 from shelfmark.sources.conform import conform
-from shelfmark.sources.export import TEXT_FILE
 from shelfmark.sources.feed import ORIGIN
 from shelfmark.storage.paths import Location
 from shelfmark.streaming.landing import Landing

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.functions.periods import month_of
 from shelfmark.operators.keys import months_touched
 from shelfmark.operators.spans import merge_spans
-from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICE_TYPE, SERIES, Table
+from shelfmark.schema import DOWNLOADED_FILE, JOIN_KEY, KEY, KEY_TYPES, PRICE_TYPE, SERIES, TYPED_FILE, Table
 from shelfmark.session import union_all
 from shelfmark.sources.conform import keyed_rows, usable_rows
-from shelfmark.sources.export import FEED_VERSIONS, TYPED_FILE
 from shelfmark.storage.warehouse import Draft, Warehouse, each_route
 from shelfmark.streaming.landing import Landing
 
@@ -39,13 +39,15 @@ CORRECTION_ALERTS = Table(
 LAST_PUBLISHED = Table("last_published", {**KEY_TYPES, "fetched_at": _TIME, "new_price": PRICE_TYPE}, dated_by="date")
 
 REPORTING_SESSIONS = Table(
-    "reporting_sessions", {"premise_code": "string", "first_date": "date", "last_date": "date", "row_count": "bigint"}
+    "reporting_sessions",
+    {"premise_code": "string", "first_date": "date", "last_date": "date", "row_count": "bigint"},
+    dated_by="last_date",
 )
 
 
 def start_daily_totals(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``DAILY_TOTALS``: each date's rows and distinct keys, and when it got its first and its last new key."""
-    return landing.feed_into(warehouse, FEED_VERSIONS, DAILY_TOTALS.name, update_daily_totals)
+    return landing.feed_into(warehouse, DOWNLOADED_FILE, DAILY_TOTALS.name, update_daily_totals)
 
 
 def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
@@ -71,11 +73,14 @@ def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
 
 def start_current_prices(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``CURRENT_PRICES``: each series' price on its latest date, as the latest download gives it."""
-    return landing.feed_into(warehouse, FEED_VERSIONS, CURRENT_PRICES.name, update_current_prices)
+    return landing.feed_into(warehouse, DOWNLOADED_FILE, CURRENT_PRICES.name, update_current_prices)
 
 
 def update_current_prices(draft: Draft, rows: DataFrame) -> None:
-    """Keep the greatest of date, download and price per series, so that order and repeats do not matter."""
+    """Keep the greatest of date, download and price per series, so that order and repeats do not matter.
+
+    The table is written anew each time: it has one row per series, and a monthly file touches most of them.
+    """
     newest = F.max(F.struct("date", "fetched_at", "price")).alias("newest")
     priced = rows.select(CURRENT_PRICES.columns).dropna()
     candidates = draft.base.read(CURRENT_PRICES).unionByName(priced)
@@ -84,7 +89,7 @@ def update_current_prices(draft: Draft, rows: DataFrame) -> None:
 
 def start_correction_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Append to ``CORRECTION_ALERTS`` whenever a download changes a key's price. Downloads must land in order."""
-    return landing.feed_into(warehouse, FEED_VERSIONS, CORRECTION_ALERTS.name, update_correction_alerts)
+    return landing.feed_into(warehouse, DOWNLOADED_FILE, CORRECTION_ALERTS.name, update_correction_alerts)
 
 
 def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
@@ -122,12 +127,17 @@ def start_reporting_sessions(landing: Landing, warehouse: Warehouse, max_step_da
 
 
 def update_reporting_sessions(draft: Draft, rows: DataFrame, max_step_days: int) -> None:
-    """Merge newly reported days into the stored sessions; a late day may join two of them."""
+    """Merge newly reported days into the stored sessions; a late day may join two of them.
+
+    Sessions that ended too long before the batch's earliest day cannot change, and their months are not read.
+    """
+    reports = rows.dropna(subset=["premise_code", "date"])
+    reach = reports.agg(month_of(F.date_sub(F.min("date"), max_step_days)).cast("string")).first()[0]
+    months = draft.base.months_from(REPORTING_SESSIONS, reach) if reach else []
     days = (
-        rows.dropna(subset=["premise_code", "date"])
-        .groupBy("premise_code", F.col("date").alias("first_date"))
+        reports.groupBy("premise_code", F.col("date").alias("first_date"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("last_date", F.col("first_date"))
     )
-    spans = union_all([draft.base.read(REPORTING_SESSIONS), days])
-    draft.replace(REPORTING_SESSIONS, merge_spans(spans, ["premise_code"], max_step_days, totals=["row_count"]))
+    spans = union_all([draft.base.read(REPORTING_SESSIONS, months), days])
+    draft.replace(REPORTING_SESSIONS, merge_spans(spans, ["premise_code"], max_step_days, ["row_count"]), months)

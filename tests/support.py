@@ -10,9 +10,8 @@ from pathlib import Path
 import duckdb
 
 from shelfmark.maintenance.importing import import_tables
-from shelfmark.schema import LOAD_LOG, PRICES
+from shelfmark.schema import LOAD_LOG, PRICES, TYPED_FILE
 from shelfmark.session import literal_rows
-from shelfmark.sources.export import TYPED_FILE
 from tests.exports import TABLES, write_table
 
 

@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -8,8 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark.schema import LOAD_LOG
-from shelfmark.sources.export import FEED_VERSIONS, TEXT_FILE, TYPED_FILE
+from shelfmark.schema import DOWNLOADED_FILE, LOAD_LOG, TEXT_FILE, TYPED_FILE
 from shelfmark.storage.warehouse import Draft
 from shelfmark.streaming import views
 from shelfmark.streaming.catch_up import LANDED_FILES, start_catch_up
@@ -35,7 +35,9 @@ def landing(spark, tmp_path):
 
 def land(landing, fetched, rows):
     stamped = [(hour(fetched), day("2022-01"), day(dated), *rest) for dated, *rest in rows]
-    write_table(landing.folder / f"{next(_file_numbers)}.parquet", stamped, FEED_VERSIONS.types)
+    file = landing.folder / f"{next(_file_numbers)}.parquet"
+    write_table(file, stamped, DOWNLOADED_FILE.types)
+    return file
 
 
 @pytest.mark.parametrize("one_at_a_time", [False, True])
@@ -67,6 +69,14 @@ def test_late_rows_load_and_replayed_files_change_nothing(landing, warehouse):
         assert rows_of(warehouse.read(LOAD_LOG)) == Counter([logged, (day(A[0]), hour(2), "feed_2022-01.parquet", 1)])
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_still_read(landing, warehouse):
+    land(landing, 1, [(*A, 1.0)])
+    start_catch_up(landing, warehouse).awaitTermination()
+    os.utime(land(landing, 2, [(*B, 2.0)]), (86_400, 86_400))
+    start_catch_up(landing, warehouse).awaitTermination()
+    assert_prices(warehouse, [(*A, 1.0), (*B, 2.0)])
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_that_fails_around_its_commit_counts_once(landing, warehouse, monkeypatch, committed):
     commit = Draft.commit
