@@ -62,7 +62,7 @@ def rolling_item_prices(stored: DataFrame, days: int = 28) -> DataFrame:
 
 
 def cheapest_premises(stored: DataFrame, places: int = 5) -> DataFrame:
-    """The cheapest premises for each item and month, each judged by its last price of that month.
+    """The cheapest premises for each item and month, each with its last price of that month.
 
     Ties go to the later date and then to the smaller code. Spark applies the limit within every task before the
     shuffle, so only ``places`` rows per task and group travel.

@@ -1,4 +1,4 @@
-"""What the published files hold, judged on their own."""
+"""What the published files hold, without regard to what is stored."""
 
 from __future__ import annotations
 

@@ -47,8 +47,7 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
             .write.partitionBy(MONTH)
             .parquet(str(target))
         )
-        draft.detach(PRICES, wanted)
-        draft.attach(PRICES, draft.months_in(target))
+        draft.swap(PRICES, draft.months_in(target), wanted)
         verify_same_rows(old_rows, draft.read(PRICES, wanted))
         return draft.commit()
 

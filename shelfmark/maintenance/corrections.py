@@ -48,13 +48,12 @@ def merge_corrections(
         merged = _merge(last_offers(usable_rows(rows)), stored)
         routed = draft.stage_routed(PRICES.with_columns(file_month="date"), merged, "action")
         changes = {action: routed.get(action, {}) for action in (INSERTED, UPDATED)}
-        draft.detach(PRICES, changes[UPDATED])
-        draft.attach(PRICES, {month: kept for month, kept in routed.get(KEPT, {}).items() if month in changes[UPDATED]})
+        rewritten = {month: kept for month, kept in routed.get(KEPT, {}).items() if month in changes[UPDATED]}
+        draft.swap(PRICES, rewritten, months=changes[UPDATED])
         unchanged = draft.folders(PRICES)
         for folders in changes.values():
             draft.attach(PRICES, folders)
-        draft.detach(MERGE_QUARANTINE)
-        draft.attach(MERGE_QUARANTINE, routed.get(CONFLICT, {}))
+        draft.swap(MERGE_QUARANTINE, routed.get(CONFLICT, {}))
         draft.commit()
     return warehouse.read_routes(PRICES, {KEPT: unchanged, **changes}, "action")
 
@@ -76,8 +75,7 @@ def replace_months(versions: DataFrame, warehouse: Warehouse) -> Replacement:
             month: [reason for reason in routed if month in routed[reason]] for month in set().union(*routed.values())
         }
         sound = {month: folders for month, folders in valid.items() if month not in refused}
-        draft.detach(PRICES, sound)
-        draft.attach(PRICES, sound)
+        draft.swap(PRICES, sound, months=sound)
         return Replacement(draft.base, draft.commit() if sound else draft.base, sorted(sound), refused)
 
 

@@ -23,8 +23,7 @@ def restore(warehouse: Warehouse, version: int) -> Snapshot:
             for path in warehouse.paths_of(earlier.folders(table)):
                 if not Location(warehouse.spark, path).exists():
                     raise FileNotFoundError(f"version {version} needs {path}, which has been expired")
-            draft.detach(table)
-            draft.attach(table, earlier.folders(table))
+            draft.swap(table, earlier.folders(table))
         draft.notes[KEYED_NOTE] = earlier.notes.get(KEYED_NOTE, True)
         return draft.commit()
 

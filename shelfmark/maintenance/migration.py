@@ -30,8 +30,7 @@ def add_primary_key(warehouse: Warehouse) -> Snapshot:
             verdict(invalid=F.lit(False), rivals=prices_differ()).alias("verdict"),
         )
         routed = draft.stage_routed(MIGRATED_PRICES, keys, "verdict")
-        draft.detach(PRICES)
-        draft.attach(PRICES, routed.get(VALID, {}))
+        draft.swap(PRICES, routed.get(VALID, {}))
         draft.append(MIGRATION_QUARANTINE, _set_aside(rows, warehouse.read_folders(PRICES, routed.get(CONFLICT, {}))))
         verify_key(draft.read(PRICES))
         draft.notes[KEYED_NOTE] = True

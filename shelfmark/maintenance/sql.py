@@ -23,7 +23,7 @@ WHERE processed_date IS NOT NULL GROUP BY processed_date
 """
 
 REPAIR_LOAD_LOG = f"""
-WITH judged AS (
+WITH compared AS (
     SELECT *,
         CASE WHEN processed_date IS NULL THEN 'added' WHEN records_loaded = held THEN 'kept'
             ELSE 'corrected' END AS action
@@ -32,7 +32,7 @@ WITH judged AS (
 )
 SELECT date AS processed_date, CASE action WHEN 'kept' THEN processed_at ELSE {NOW} END AS processed_at,
     CASE action WHEN 'added' THEN {file_name("date")} ELSE file_url END AS file_url, held AS records_loaded, action
-FROM judged
+FROM compared
 """
 
 MERGE_CORRECTIONS = f"""

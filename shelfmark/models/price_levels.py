@@ -9,12 +9,11 @@ multiplying by it is one pass over the premises.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.analytics.items import ITEM_MONTH, positive_prices
@@ -27,7 +26,6 @@ MAX_STEPS = 10_000
 
 # Up to this many item-months, a vector over them takes at most 8 MB and is broadcast. Beyond, it stays a table.
 MAX_BROADCAST_EFFECTS = 1_000_000
-PREMISES_PER_BLOCK = 2_000
 
 
 def premise_price_levels(stored: DataFrame, max_broadcast_effects: int = MAX_BROADCAST_EFFECTS) -> DataFrame:
@@ -70,7 +68,10 @@ def _equations(cells: DataFrame) -> DataFrame:
 
 
 def _solve_with_broadcasts(links: DataFrame, equations: DataFrame) -> DataFrame:
-    """Each step broadcasts one vector and sums the tasks' answers up a tree; the cells are shuffled only once."""
+    """Each step broadcasts one vector and sums the tasks' answers up a tree; the cells are shuffled only once.
+
+    A step is a single stage over cached arrays, which a lost executor rebuilds from the written cells.
+    """
     table = equations.select("effect", "weight", "diagonal", "target").toArrow().sort_by("effect")
     ids, weight, diagonal, residual = (column.to_numpy() for column in table.columns)
     solution, direction = np.zeros(len(ids)), residual / diagonal
@@ -96,21 +97,22 @@ def _premise_blocks(links: DataFrame, ids: np.ndarray) -> RDD:
     A premise has at most one cell per effect, so the limit on the effects bounds its share of a block too.
     """
 
-    def to_blocks(premises: Iterable[Row]) -> Iterator[tuple[np.ndarray, ...]]:
-        for block in batched(premises, PREMISES_PER_BLOCK):
-            effects, rows = zip(*block, strict=True)
-            places = np.repeat(np.arange(len(block)), list(map(len, effects)))
-            yield places, np.searchsorted(ids, np.concatenate(effects)), np.concatenate(rows)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            effects, rows = batch.columns
+            arrays = effects.value_parent_indices(), np.searchsorted(ids, effects.flatten()), rows.flatten()
+            yield pa.record_batch({"block": [np.stack(arrays, dtype=np.int64).tobytes()]})
 
-    cells = links.groupBy("premise_code").agg(F.collect_list("effect"), F.collect_list("rows"))
-    return cells.drop("premise_code").rdd.mapPartitions(to_blocks)
+    premises = links.groupBy("premise_code").agg(*(F.collect_list(name).alias(name) for name in ("effect", "rows")))
+    packed = premises.drop("premise_code").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: np.frombuffer(row.block, np.int64).reshape(3, -1))
 
 
 def _through_premises(blocks: RDD, vector: np.ndarray) -> np.ndarray:
     """Average a vector within each premise, and hand the averages back to that premise's effects."""
     shared = blocks.context.broadcast(vector)
 
-    def answer(block: tuple[np.ndarray, ...]) -> np.ndarray:
+    def answer(block: np.ndarray) -> np.ndarray:
         premises, effects, rows = block
         means = np.bincount(premises, rows * shared.value[effects]) / (np.bincount(premises, rows) + PENALTY)
         return np.bincount(effects, rows * means[premises], minlength=len(shared.value))

@@ -43,8 +43,7 @@ def load_leniently(feed: MonthlyFeed, warehouse: Warehouse, start: date = date.m
         stored = draft.base.read(PRICES, months_touched(rows))
         routed = draft.stage_routed(LOADED_PRICES, _decide_keys(rows, stored), "decision")
         draft.attach(PRICES, routed.get(LOADED, {}))
-        draft.detach(LAST_CONFLICTS)
-        draft.attach(LAST_CONFLICTS, routed.get(CONFLICT, {}))
+        draft.swap(LAST_CONFLICTS, routed.get(CONFLICT, {}))
         quarantined = draft.base.read(QUARANTINE, [file.month for file in files])
         draft.append(QUARANTINE, _not_in(_unsound_rows(rows, draft.read(LAST_CONFLICTS)), quarantined))
         draft.commit()
@@ -58,10 +57,12 @@ def _flaw() -> Column:
 
 def _decide_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """For each unstored key, the files in which it conflicts up to the one from which it is loaded."""
+    # Filtering the rows instead of the groups would make Spark parse each text twice.
+    sound = F.col("flaw").isNull()
     offers = (
-        rows.where(F.col("flaw").isNull())
-        .groupBy(*_FILE_KEY)
-        .agg(F.min("price").alias("price"), prices_differ().alias("rivals"))
+        rows.groupBy(*_FILE_KEY)
+        .agg(F.min("price").alias("price"), prices_differ(among=sound).alias("rivals"), F.bool_or(sound).alias("sound"))
+        .where(F.col("sound"))
     )
     loaded_from = F.min(F.when(~F.col("rivals"), F.col("file_month"))).over(Window.partitionBy(JOIN_KEY))
     return (

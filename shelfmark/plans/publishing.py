@@ -139,8 +139,7 @@ def _commit(draft: Draft, staged: StagedLoad) -> LoadResult:
     draft.attach(PRICES, staged.prices)
     draft.replace(LOAD_LOG, upsert_log(draft.base.read(LOAD_LOG), logged))
     if staged.seen_dates:
-        draft.detach(BACKFILLED_DATES)
-        draft.attach(BACKFILLED_DATES, staged.seen_dates)
+        draft.swap(BACKFILLED_DATES, staged.seen_dates)
     return LoadResult(draft.commit(on_behalf_of=staged.run), inserted, logged)
 
 

@@ -17,10 +17,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | PathLike | Location):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        if not self.path:
+            raise ValueError("a path must name a file or folder below the root")
 
     def __str__(self) -> str:
         return self.path
 
+    def __repr__(self) -> str:
+        return f"{type(self).__name__}({self.path!r})"
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

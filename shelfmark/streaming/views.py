@@ -116,8 +116,7 @@ def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
     )
     routed = draft.stage_routed(CORRECTION_ALERTS, steps, "route")
     draft.attach(CORRECTION_ALERTS, routed.get("alert", {}))
-    draft.detach(LAST_PUBLISHED, months)
-    draft.attach(LAST_PUBLISHED, routed.get("latest", {}))
+    draft.swap(LAST_PUBLISHED, routed.get("latest", {}), months)
 
 
 def start_reporting_sessions(landing: Landing, warehouse: Warehouse, max_step_days: int = 14) -> StreamingQuery:

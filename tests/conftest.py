@@ -10,10 +10,12 @@ from shelfmark.sources.feed import MonthlyFeed
 from shelfmark.storage.warehouse import Warehouse
 from tests.exports import awkward_tables, write_export
 
+SMALL_INPUTS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = get_session("local[*]", SMALL_INPUTS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
