@@ -17,7 +17,7 @@ from shelfmark.storage.warehouse import Snapshot, Warehouse, each_route, retry_o
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# The keys that the last merge set aside, each with the file that gives it several prices.
+# The keys that the last merge of their month set aside, each with the file that gives it several prices.
 MERGE_QUARANTINE = Table("merge_quarantine", {"file_month": "date", **KEY_TYPES}, dated_by="date")
 
 
@@ -43,9 +43,9 @@ def merge_corrections(
     Returns the merged table with the ``action`` taken for each key.
     """
     rows = feed.read(start, end)
+    months = months_touched(rows)
     with warehouse.draft("merge_corrections") as draft:
-        stored = draft.base.read(PRICES, months_touched(rows))
-        merged = _merge(last_offers(usable_rows(rows)), stored)
+        merged = _merge(last_offers(usable_rows(rows)), draft.base.read(PRICES, months))
         routed = draft.stage_routed(PRICES.with_columns(file_month="date"), merged, "action")
         changes = {action: routed.get(action, {}) for action in (INSERTED, UPDATED)}
         rewritten = {month: kept for month, kept in routed.get(KEPT, {}).items() if month in changes[UPDATED]}
@@ -53,7 +53,7 @@ def merge_corrections(
         unchanged = draft.folders(PRICES)
         for folders in changes.values():
             draft.attach(PRICES, folders)
-        draft.swap(MERGE_QUARANTINE, routed.get(CONFLICT, {}))
+        draft.swap(MERGE_QUARANTINE, routed.get(CONFLICT, {}), months)
         draft.commit()
     return warehouse.read_routes(PRICES, {KEPT: unchanged, **changes}, "action")
 

@@ -127,8 +127,9 @@ def catch_up_restart(spark: SparkSession, folder: str) -> DataFrame:
             hand_over(draft, stage_catch_up(draft, replay.feed, DEFAULT_START, NOW))
 
     _attempt(stop_before_log)
-    _attempt(catch_up, replay.feed, replay.warehouse, now=NOW)
-    return log_with_totals(replay.warehouse.snapshot()).drop("price_sum")
+    reopened = Warehouse(spark, replay.warehouse.root)
+    _attempt(catch_up, replay.feed, reopened, now=NOW)
+    return log_with_totals(reopened.snapshot()).drop("price_sum")
 
 
 def catch_up_schedule(spark: SparkSession, folder: str) -> DataFrame:

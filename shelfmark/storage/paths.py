@@ -36,17 +36,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder that Spark would not treat as hidden; none if the folder is absent."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The entries of this folder that start with ``prefix`` and are not hidden; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path, wanted))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def partitions(self, column: str) -> dict[str, Location]:
         """The ``column=value`` subfolders that a partitioned write left here, by value."""
-        prefix = f"{column}="
-        return {name.removeprefix(prefix): self / name for name in self.names() if name.startswith(prefix)}
+        return {name.partition("=")[2]: self / name for name in self.names(f"{column}=")}
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._hadoop_path):
