@@ -8,10 +8,10 @@ from itertools import accumulate, chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.errors import VerificationFailed
+from shelfmark.errors import VerificationFailed, WriteConflict
 from shelfmark.functions.periods import month_of
 from shelfmark.schema import KEY, PRICES
-from shelfmark.storage.warehouse import MONTH, Snapshot, Warehouse, retry_on_conflict
+from shelfmark.storage.warehouse import MONTH, Draft, Folders, Snapshot, Warehouse, retry_on_conflict
 
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
 
@@ -30,7 +30,7 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
     """Rewrite each month that has more files than its size calls for into files of about ``target_bytes``.
 
     The new files are in date order, so that readers can still skip days. They take the place of the old ones only
-    after their row count and checksum are found equal.
+    after their row count and checksum are found equal. Loads may go on meanwhile.
     """
     with warehouse.draft("compact") as draft:
         sizes = month_files(draft.base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
@@ -47,9 +47,9 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
             .write.partitionBy(MONTH)
             .parquet(str(target))
         )
-        draft.swap(PRICES, draft.months_in(target), wanted)
-        verify_same_rows(old_rows, draft.read(PRICES, wanted))
-        return draft.commit()
+        compacted = draft.months_in(target)
+        verify_same_rows(old_rows, warehouse.read_folders(PRICES, compacted))
+        return _publish(draft, compacted)
 
 
 def verify_same_rows(expected: DataFrame, actual: DataFrame) -> None:
@@ -61,6 +61,17 @@ def verify_same_rows(expected: DataFrame, actual: DataFrame) -> None:
         raise VerificationFailed("the rewritten files do not hold the same rows as the old ones")
 
 
+def _publish(draft: Draft, compacted: Folders) -> Snapshot:
+    """Swap the compacted files into the newest version, beside whatever loads have added since they were read."""
+    original, newest = draft.base, draft.warehouse.snapshot()
+    if original.folders_beyond(newest, PRICES, months=compacted):
+        raise WriteConflict("a month was rewritten while it was being compacted")
+    draft.start_from(newest)
+    draft.swap(PRICES, compacted, months=compacted)
+    draft.attach(PRICES, newest.folders_beyond(original, PRICES, months=compacted))
+    return draft.commit()
+
+
 def _file_number(files_per_month: Mapping[str, int]) -> Column:
     """Give each month a run of partitions, and deal its rows evenly among them, the same way on every retry."""
     firsts = accumulate(files_per_month.values(), initial=0)

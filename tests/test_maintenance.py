@@ -209,6 +209,22 @@ def test_compaction_publishes_nothing_that_fails_verification(warehouse, fragmen
         compact(warehouse)
 
 
+@pytest.mark.parametrize(
+    ("meanwhile", "rows"),
+    [
+        (lambda warehouse: append(warehouse, [JANUARY]), 18_002),
+        (lambda warehouse: rewind(warehouse, day("2022-01-04")), 0),
+    ],
+    ids=["load", "rewind"],
+)
+def test_compaction_respects_what_another_job_does_meanwhile(warehouse, fragmented, monkeypatch, meanwhile, rows):
+    verified = []
+    monkeypatch.setattr(compaction, "verify_same_rows", lambda old, new: verified.append(meanwhile(warehouse)))
+    assert compact(warehouse).read(PRICES).count() == rows
+    assert len(verified) == 1
+    assert_nothing_staged(warehouse)
+
+
 @pytest.mark.parametrize("altered", [("2022-01-01", 7, None, 1.01), ("2022-01-01", None, 7, 1.0)])
 def test_verification_sees_a_changed_value_and_a_moved_null(spark, altered):
     with pytest.raises(VerificationFailed):
