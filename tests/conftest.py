@@ -1,7 +1,9 @@
 """One Spark session for all tests, the exports they run on, and a fresh feed folder and warehouse for each."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,6 +14,13 @@ from tests.exports import awkward_tables, write_export
 
 SMALL_INPUTS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
 
+# Queries read the awkward rows in a session that differs from the usual one wherever that could change a result.
+UNUSUAL_SESSION = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,6 +40,29 @@ def exports(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, exports):
+    """The queries of a module's selected tests, started a few at a time: on small inputs each uses only one core."""
+    unusual = spark.newSession()
+    for name, value in UNUSUAL_SESSION.items():
+        unusual.conf.set(name, value)
+
+    def run(query, export, **_):
+        frame = query(unusual if export == "awkward" else spark, exports[export])
+        return SimpleNamespace(columns=frame.columns, rows=frame.collect())
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, query, export):
+    """The ``columns`` and ``rows`` of a test's ``query`` on its ``export``."""
+    return running_queries.pop(request.node).result()
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     folder = tmp_path / "feed"

@@ -43,8 +43,8 @@ def write_table(path, rows, types):
 
 def read_table(folder, table):
     """The rows of an export's table as tuples, read without Spark."""
-    rows = pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns).to_pylist()
-    return [tuple(row.values()) for row in rows]
+    columns = pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns).columns
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def write_export(folder, rows_by_table):

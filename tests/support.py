@@ -113,5 +113,7 @@ def assert_same_rows(actual, expected):
         return math.isclose(left, right, rel_tol=1e-9) if floats else left == right
 
     assert len(actual) == len(expected)
+    if Counter(actual) == Counter(expected):
+        return
     pairs = zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part), strict=True)
     assert [(left, right) for left, right in pairs if not all(map(agree, left, right))][:3] == []

@@ -1,6 +1,5 @@
 """Every query that has an SQL statement beside it must return exactly what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from inspect import getmembers, isfunction
 
@@ -10,13 +9,6 @@ from tests.support import assert_same_rows, run_sql
 
 PACKAGES = ("sources", "operators", "plans", "audits", "maintenance", "streaming", "analytics", "models")
 
-# The awkward rows are read in a session that differs from the usual one wherever that could change a result.
-UNUSUAL_SESSION = {
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 def queries_with_sql():
     for package in PACKAGES:
@@ -26,28 +18,9 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, exports):
-    """The selected cases, started a few at a time: on inputs this small, one query keeps only one core busy."""
-    unusual = spark.newSession()
-    for name, value in UNUSUAL_SESSION.items():
-        unusual.conf.set(name, value)
-
-    def run(export, query):
-        result = query(unusual if export == "awkward" else spark, exports[export])
-        return result.columns, result.collect()
-
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    cases = [(params["export"], params["query"]) for params in selected]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
 @pytest.mark.parametrize("export", ["sf0.01", "awkward", "empty"])
-def test_query_matches_its_sql(results, exports, export, query, statement):
-    expected_columns, expected_rows = run_sql(exports[export], statement)
-    columns, rows = results.pop((export, query)).result()
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+def test_query_matches_its_sql(result, exports, export, statement):
+    columns, rows = run_sql(exports[export], statement)
+    assert result.columns == columns
+    assert_same_rows(result.rows, rows)

@@ -24,7 +24,7 @@ def folder(request, exports):
 def published(folder):
     """The month of the file and the key, for every feed row whose key is complete."""
     rows = (row for row in read_table(folder, PRICE_FEED) if None not in row[:4])
-    return [(f"{month:%Y-%m}", (dated, str(premise), str(item))) for month, dated, premise, item, _ in rows]
+    return [(str(month)[:7], (dated, str(premise), str(item))) for month, dated, premise, item, _ in rows]
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +47,9 @@ def test_cardinalities_are_within_five_percent(spark, folder, published):
 
 def test_the_backlog_is_within_five_percent_of_the_keys_of_its_month(spark, folder, published, stored):
     keys = {key for _, key in published}
-    missing, held = (Counter(f"{key[0]:%Y-%m}" for key in part) for part in (keys - stored.keys(), stored))
+    missing, held = (Counter(str(key[0])[:7] for key in part) for part in (keys - stored.keys(), stored))
     result = queries.approx_backlog(spark, folder).collect()
-    assert sorted(row.year_month for row in result) == sorted({f"{key[0]:%Y-%m}" for key in keys})
+    assert sorted(row.year_month for row in result) == sorted({str(key[0])[:7] for key in keys})
     for month, stored_rows, estimate in result:
         assert stored_rows == held[month]
         assert estimate >= 0
