@@ -41,7 +41,7 @@ class Landing:
     interval: str | None = None
 
     def read(self, layout: Table) -> DataFrame:
-        """The rows of all files as they land, in a declared layout."""
+        """The rows of all files as they land. Columns are found by the layout's names, and must have its types."""
         reader = self.spark.readStream.options(**STRICT_READING, maxFileAge=_ANY_AGE).schema(layout.ddl)
         return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
