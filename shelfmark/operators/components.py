@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
-from shelfmark.storage.scratch import materialize
+from shelfmark.storage.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Each pass shortens chains by a constant factor, and a node's
     neighbours are only ever reduced to their minimum, so neither long chains nor huge stars are a problem.
     """
-    edges = materialize(_descending(links))
+    scratch = Scratch(links.sparkSession, "components")
+    edges = scratch.table(_descending(links))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch.replace(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

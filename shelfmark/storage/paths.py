@@ -33,6 +33,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its file system, such as ``hdfs://host/feed``."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -59,13 +64,16 @@ class Location:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self} to {target}")
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def write_json(self, content: Any) -> None:
         """Create a small record. It appears under its name only once it is complete."""
         partial = Location(self.spark, f"{self.path}.partial")

@@ -7,11 +7,43 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.session import strict_reader
-from shelfmark.storage.paths import Location, OwnFolder
+from shelfmark.storage.paths import Location, OwnFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """The intermediate tables of one job. Used in a ``with`` block, they are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.folder = scratch_folder(spark, label)
+        self._tables: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.folder.remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back, which cuts their lineage and tells Spark their true size."""
+        target = self.folder / unique_name("rows")
+        rows.write.parquet(str(target))
+        table = strict_reader(rows.sparkSession).schema(rows.schema).parquet(str(target))
+        self._tables[table] = target
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that nothing will read again."""
+        self.folder.remove_part(self._tables.pop(table))
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write the next state of an iteration, and release the previous one."""
+        following = self.table(rows)
+        self.release(table)
+        return following
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. It lasts until the application ends, as results are lazy."""
     folder = OwnFolder(Location(spark, _shared_folder(spark)), label)
@@ -20,10 +52,8 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back, which cuts their lineage and tells Spark their true size."""
-    target = str(scratch_folder(rows.sparkSession, "table") / "rows")
-    rows.write.parquet(target)
-    return strict_reader(rows.sparkSession).schema(rows.schema).parquet(target)
+    """A scratch table that a lazy result is built on, and that therefore lasts until the application ends."""
+    return Scratch(rows.sparkSession, "table").table(rows)
 
 
 def _shared_folder(spark: SparkSession) -> str:
