@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfmark.llm.documents import document, put_back, set_aside, text_or_empty
 from shelfmark.llm.suffix_array import SuffixArray
-from shelfmark.llm.tables import with_sum_before
 from shelfmark.llm.tasks import per_row
 from shelfmark.operators.joins import lookup
 from shelfmark.storage.scratch import Scratch, materialize
@@ -34,11 +36,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         lines = lines.select("document", "position", "line.*")
         repeated = scratch.table(lines.groupBy("symbol").count().where(F.col("count") > 1).drop("count"))
         stretches = _stretches(lookup(lines, repeated, ["symbol"], "left_semi"), min_lines, min_chars)
-        copies = _later_copies(SuffixArray(scratch.table(stretches), scratch), scratch)
-        cuts = materialize(copies.groupBy("document").agg(F.collect_list(F.struct("position", "lines")).alias("runs")))
+        matches = SuffixArray(scratch.table(stretches), scratch).earlier_matches()
+        runs = F.collect_list(F.struct("position", "matched")).alias("runs")
+        cuts = materialize(matches.where(F.col("matched") >= min_lines).groupBy("document").agg(runs))
 
     marked = set_aside(docs, document=document(), text=F.col("text")).join(cuts, "document", "left")
-    cut = per_row(_without_runs, "text string, lines bigint, runs bigint")
+    cut = per_row(partial(_without_runs, min_chars=min_chars), "text string, lines bigint, runs bigint")
     marked = marked.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), F.col("text")), "runs"))
     outputs = {
         "text": F.coalesce("cut.text", "text"),
@@ -49,68 +52,36 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
 
 def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The unbroken stretches of repeated lines that are long enough to hold a run. No run crosses a unique line.
-
-    ``needed`` is the number of lines in the shortest run that counts from each position, or null if none does.
-    """
-    in_order = Window.partitionBy("document").orderBy("position")
-    lines = lines.withColumns(
-        {
-            "stretch": F.col("position") - F.row_number().over(in_order),
-            "offset": F.sum("chars").over(in_order) - F.col("chars"),
-        }
-    )
-    stretch = Window.partitionBy("document", "stretch").orderBy("offset")
-    whole = stretch.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines = lines.withColumns(
-        {
-            "length": F.count("*").over(whole),
-            "remaining": F.max("position").over(whole) - F.col("position") + 1,
-            "all_chars": F.sum("chars").over(whole),
-            "remaining_chars": F.max(F.col("offset") + F.col("chars")).over(whole) - F.col("offset"),
-            "needed": F.greatest(F.count("*").over(stretch.rangeBetween(0, min_chars - 1)), F.lit(min_lines)),
-        }
-    )
-    needed = F.when((F.col("remaining") >= min_lines) & (F.col("remaining_chars") >= min_chars), F.col("needed"))
-    long_enough = lines.where((F.col("length") >= min_lines) & (F.col("all_chars") >= min_chars))
-    return long_enough.select("document", "position", "remaining", "length", "symbol", needed.alias("needed"))
-
-
-def _later_copies(array: SuffixArray, scratch: Scratch) -> DataFrame:
-    """The ``document``, ``position`` and number of ``lines`` of every occurrence of a repeated run but the first.
-
-    An interval of the array in which each suffix shares enough lines with the one before holds all occurrences of a
-    run. The shortest common prefix in it is the longest run that they all share.
-    """
-    opens = ~F.coalesce(F.col("shared") >= F.col("first.needed"), F.lit(False))
-    ranks = array.distinct_suffixes("needed").where(F.col("first.needed").isNotNull()).withColumn("opens", opens)
-    ranks = with_sum_before(ranks, "opened", F.col("opens"), [], array.stripe("rank"), ["rank"])
-    ranks = scratch.table(ranks.withColumn("interval", F.col("opened") + F.col("opens").cast("bigint")))
-    intervals = ranks.groupBy("interval").agg(
-        F.min(F.struct("first.document", "first.position")).alias("earliest"),
-        F.min(F.when(F.col("opens"), F.col("first.remaining")).otherwise(F.col("shared"))).alias("lines"),
-        F.sum("copies").alias("copies"),
-    )
-    runs = lookup(ranks.select("rank", "interval"), intervals.where(F.col("copies") > 1), ["interval"])
-    occurrences = lookup(array.suffixes(), runs, ["rank"])
-    return occurrences.where(F.struct("document", "position") != F.col("earliest"))
+    """The unbroken stretches of repeated lines that are long enough to hold a run. No run crosses a unique line."""
+    gaps = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
+    stretch = Window.partitionBy("document", "gaps")
+    measures = {
+        "length": F.count("*").over(stretch),
+        "remaining": F.max("position").over(stretch) - F.col("position") + 1,
+        "chars": F.sum("chars").over(stretch),
+    }
+    measured = lines.withColumn("gaps", gaps).withColumns(measures)
+    return measured.where((F.col("length") >= min_lines) & (F.col("chars") >= min_chars)).drop("gaps", "chars")
 
 
 def _line_ids(text: str) -> list[tuple[bytes, int]]:
     return [(xxh3_128_digest(line.encode()), len(line)) for line in map(str.strip, text.split("\n")) if line]
 
 
-def _without_runs(text: str | None, runs: list[dict] | None) -> tuple[str, int, int] | None:
+def _without_runs(text: str | None, runs: list[dict] | None, min_chars: int) -> tuple[str, int, int] | None:
     if text is None:
         return None
+    lines = text.split("\n")
+    number_at = [number for number, line in enumerate(lines) if line.strip()]
+    chars_before = [0, *accumulate(len(lines[number].strip()) for number in number_at)]
     maximal: list[list[int]] = []
-    for start, stop in sorted((run["position"], run["position"] + run["lines"]) for run in runs):
+    for start, stop in sorted((run["position"], run["position"] + run["matched"]) for run in runs):
+        if chars_before[stop] - chars_before[start] < min_chars:
+            continue
         if maximal and start <= maximal[-1][1]:
             maximal[-1][1] = max(maximal[-1][1], stop)
         else:
             maximal.append([start, stop])
-    lines = text.split("\n")
-    number_at = [number for number, line in enumerate(lines) if line.strip()]
     cut = {number for start, stop in maximal for number in range(number_at[start], number_at[stop - 1] + 1)}
     rest = "\n".join(line for number, line in enumerate(lines) if number not in cut)
     return rest, sum(stop - start for start, stop in maximal), len(maximal)

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from shelfmark.storage.scratch import Scratch
 
 END = -1
 
+# Intervals are closed within stretches of this many ranks, then in ever larger groups of what those leave open.
+STRETCH_RANKS = 50_000
+FAN_IN = 64
+
 
 class SuffixArray:
     """The sorted suffixes of a stored table that has the four columns of a suffix and its first ``symbol``, a hash.
@@ -29,10 +36,9 @@ class SuffixArray:
 
     def __init__(self, symbols: DataFrame, scratch: Scratch):
         self.scratch = scratch
-        total, longest = symbols.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
-        self._stripe_ranks = math.isqrt(total) + 1
-        leading_byte = F.substring("symbol", 1, 1 + total.bit_length() // 24)
-        self.levels = {1: self._refine(symbols.withColumn("rank", F.lit(0)), "symbol", leading_byte)}
+        self.size, longest = symbols.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+        leading_bytes = F.substring("symbol", 1, 1 + self.size.bit_length() // 24)
+        self.levels = {1: self._refine(symbols.withColumn("rank", F.lit(0)), "symbol", leading_bytes)}
         while (width := max(self.levels)) < longest:
             self.levels[2 * width] = self._double(self.levels[width], width)
 
@@ -41,23 +47,38 @@ class SuffixArray:
         *earlier, last = self.levels
         return union_all([*(self.levels[width].where(F.col("length") < width) for width in earlier), self.levels[last]])
 
-    def stripe(self, rank: str) -> Column:
-        """Cuts the array into about as many stretches as each of them has places."""
-        return F.floor(F.col(rank) / self._stripe_ranks)
-
-    def distinct_suffixes(self, *carried: str) -> DataFrame:
+    def distinct_suffixes(self) -> DataFrame:
         """For each ``rank`` its ``copies``, the ``first`` of them, and the symbols ``shared`` with the rank before."""
-        first = F.min(F.struct("document", "position", "remaining", *carried)).alias("first")
+        first = F.min(F.struct("document", "position", "remaining")).alias("first")
         ranks = self.scratch.table(self.suffixes().groupBy("rank").agg(F.count("*").alias("copies"), first))
         before = ranks.select((F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("before"))
         neighbours = self.scratch.table(ranks.join(before, "rank", "left"))
         return self.scratch.table(self._measure(neighbours).drop("before"))
 
+    def earlier_matches(self, stretch_ranks: int = STRETCH_RANKS) -> DataFrame:
+        """Each ``document`` and ``position`` where symbols repeat from an earlier place, and the most ``matched``.
+
+        Suffixes with a common prefix form an interval of the array, and intervals nest. A suffix's longest earlier
+        match is the common prefix of the innermost interval in which it is not the earliest.
+        """
+        ranks = self.distinct_suffixes()
+        copies = lookup(self.suffixes(), ranks.where(F.col("copies") > 1), ["rank"])
+        later = copies.where(F.struct("document", "position", "remaining") != F.col("first"))
+        matches = [later.select("document", "position", F.col("remaining").alias("matched"))]
+        undecided = ranks.select("rank", "shared", "first", F.lit(None).cast("int").alias("matched"))
+        while True:
+            whole = stretch_ranks >= self.size
+            closed = self.scratch.table(_close_intervals(undecided, stretch_ranks, whole))
+            matches.append(closed.where(F.col("matched") > 0).select("first.document", "first.position", "matched"))
+            if whole:
+                return union_all(matches)
+            undecided, stretch_ranks = closed.where(F.col("matched").isNull()), stretch_ranks * FAN_IN
+
     def _double(self, level: DataFrame, width: int) -> DataFrame:
         ahead = F.lead("rank", width).over(Window.partitionBy("document").orderBy("position"))
         second_half = F.when(F.col("remaining") > width, ahead).otherwise(END)
         paired = self.scratch.table(level.where(F.col("length") >= width).withColumn("ahead", second_half))
-        doubled = self._refine(paired, "ahead", self.stripe("ahead"))
+        doubled = self._refine(paired, "ahead", F.floor(F.col("ahead") / math.isqrt(self.size)))
         self.scratch.release(paired)
         return doubled
 
@@ -83,3 +104,32 @@ class SuffixArray:
             step = F.when(F.col("first_rank") == F.col("before_rank"), width).otherwise(0)
             pairs = [active.withColumn("shared", F.col("shared") + step).drop("first_rank", "before_rank")]
         return union_all([*pairs, waiting])
+
+
+def _close_intervals(ranks: DataFrame, stretch_ranks: int, whole: bool) -> DataFrame:
+    stretches = ranks.withColumn("stretch", F.floor(F.col("rank") / stretch_ranks)).groupBy("stretch")
+    return stretches.applyInArrow(lambda stretch: _traverse(stretch.sort_by("rank"), whole), ranks.schema)
+
+
+def _traverse(stretch: pa.Table, whole: bool) -> pa.Table:
+    """Walk the intervals of a stretch from the inside out (Abouelhoda, Kurtz and Ohlebusch, 2004).
+
+    Two neighbours that share at least as much with each other as with their outer neighbours are siblings. The later
+    one has then found its match, and the earlier one stands for both from there on. What is left over, with a null
+    ``matched``, are about two rows for each depth of nesting, which the longest sequence bounds.
+    """
+    places = stretch.select(["first"]).flatten().flatten()
+    in_order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names], null_placement="at_start")
+    turn, shared = np.argsort(in_order.to_numpy()).tolist(), stretch["shared"].to_pylist()
+    edges, earliest, losers, matched = [], [], [], []
+    for row, shared_after in enumerate([*shared[1:], 0 if whole else math.inf]):
+        edges.append(row)
+        earliest.append(row)
+        while len(edges) > 1 and shared[edges[-1]] >= max(shared[edges[-2]], shared_after):
+            winner, loser = sorted(earliest[-2:], key=turn.__getitem__)
+            earliest[-2:] = [winner]
+            losers.append(loser)
+            matched.append(shared[edges.pop()])
+    result = stretch.select(["rank", "shared"]).take(losers + edges)
+    result = result.append_column("first", stretch["first"].take(losers + earliest))
+    return result.append_column("matched", pa.array(matched + [None] * len(edges), pa.int32()))
