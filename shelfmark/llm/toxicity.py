@@ -68,24 +68,19 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     return materialize(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")).select("text", "grade"))
 
 
-def grade_flags(examples: DataFrame, cut_points: Sequence[int] = (3, 6)) -> DataFrame:
-    """Turn yes-or-no examples into graded ones, for lack of graded labels.
+def grade_flags(examples: DataFrame, cut_points: Sequence[float] = (2.5, 5.0)) -> DataFrame:
+    """Turn yes-or-no examples into graded ones, for lack of graded labels. The grades measure the amount of abuse.
 
-    A model of the flags finds the abusive words: those that alone bring a text half-way to being flagged. A flagged
-    text has grade 1, and one more for each of the ``cut_points`` that its number of different abusive words reaches.
+    A model of the flags weighs the abusive words in each text. A flagged text has grade 1, and one more for each of
+    the ``cut_points`` that it reaches, in multiples of the weight that it takes to be flagged.
     """
     flags = fit_severity(examples)
+    steps = [point * threshold for threshold in flags.thresholds[:1] if threshold > 0 for point in cut_points]
+    grade = per_row(lambda text, flag: flag and 1 + bisect_right(steps, flags.score(text)), "int")
+    return materialize(examples.withColumn("grade", grade("text", "grade")))
 
-    def grade(text: str, flag: int) -> int:
-        if not flag or not flags.thresholds:
-            return flag
-        abusive = sum(flags.score(word) > max(flags.thresholds[0], 0) / 2 for word in _words(text))
-        return 1 + bisect_right(cut_points, abusive)
 
-    return materialize(examples.withColumn("grade", per_row(grade, "int")("text", "grade")))
-
-
-def fit_severity(examples: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 0.3) -> SeverityModel:
+def fit_severity(examples: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 1.0) -> SeverityModel:
     """Fit a model to :func:`labelled_examples`.
 
     Spark picks the ``max_features`` features that go most clearly with toxicity. Only their values are collected, so
@@ -192,11 +187,11 @@ def _words(text: str) -> set[str]:
 
 
 def _features(text: str) -> list[str]:
-    """Each different word, closed by a space, and its beginnings."""
+    """Each different word, closed by a space, and its beginnings, which may mean something else on their own."""
     words = _words(text)
     features = [word + " " for word in words]
     for length in PREFIX_LENGTHS:
-        words = [word for word in words if len(word) >= length]
+        words = [word for word in words if len(word) > length]
         features += [word[:length] for word in words]
     return features
 
