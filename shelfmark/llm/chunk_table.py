@@ -4,7 +4,7 @@ A *chunk* is a stretch of text that no token reaches out of, as a rule a word. T
 
 1. Documents are read in *blocks*. A block numbers its distinct chunks, and keeps each text as a list of such *slots*.
 2. Its chunks are sent to the *shards* of the table, by hash. A shard segments a chunk when it first meets it.
-3. The ids go back to the block, and are joined to each text's slots in order.
+3. The ids go back to the block, and are joined to each text's slots by position.
 
 So the most common word is shuffled once per block and not once per use, and texts are not shuffled at all. What one
 block sends to one shard travels as a single compressed *parcel*.
@@ -13,10 +13,10 @@ block sends to one shard travels as a single compressed *parcel*.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate, count, pairwise
+from itertools import count
 from typing import Protocol
 
 import numpy as np
@@ -28,81 +28,89 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import doc_id, text_or_empty
 from shelfmark.llm.tables import BucketedFolder
-from shelfmark.llm.tasks import ROWS_AT_A_TIME, arrow_schema, batch_of, rows_of, share, shuffle_partitions
+from shelfmark.llm.tasks import arrow_schema, batch_of, rows_of, share, shuffle_partitions, slices_of
 from shelfmark.storage.scratch import scratch_folder
 
-BLOCK_CHARS = 32_000_000
-ROW_CHARS = 64
+BLOCK_BYTES = 16_000_000
 
 # A shard that outgrows this starts afresh, which costs time but changes no result.
 SHARD_BYTES = 200_000_000
 ENTRY_BYTES = 150
 
-BLOCK_ROW = "block bigint, doc_id bigint, slots binary, shard int, chunks binary"
+BLOCK_ROW = "block bigint, doc_ids array<bigint>, slots binary, shard int, chunks binary"
 ANSWER = "block bigint, shard int, ids binary"
-ENCODED = "doc_id bigint, ids array<int>"
 
 
 class Segmenter(Protocol):
     """A tokenizer whose ids for a text are those of the text's chunks, one after the other."""
 
-    def split(self, text: str) -> list[bytes]: ...
+    def split(self, texts: pa.StringArray) -> pa.ListArray: ...
 
-    def segment(self, chunks: list[bytes]) -> Iterable[list[int]]: ...
+    def segment(self, chunks: list[str]) -> Iterable[list[int]]: ...
 
 
-def encode_by_chunks(docs: DataFrame, segmenter: Segmenter, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_by_chunks(
+    docs: DataFrame, segmenter: Segmenter, as_bytes: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row of ``doc_id`` and token ``ids`` for each row of ``docs``. A null text is empty.
 
-    The table has as many shards as the session has shuffle partitions. The segmenter is broadcast; its size is that of
-    a vocabulary and does not depend on the corpus.
+    The ids are an array, or with ``as_bytes`` little-endian 32-bit integers. The table has as many shards as the
+    session has shuffle partitions. The segmenter is broadcast; it is as large as a vocabulary, whatever the corpus.
     """
     spark = docs.sparkSession
     shared, shards = share(spark, segmenter), shuffle_partitions(spark)
-    block_row, answer, encoded = map(arrow_schema, (BLOCK_ROW, ANSWER, ENCODED))
+    result = f"doc_id bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    block_row, answer = (partial(batch_of, arrow_schema(ddl)) for ddl in (BLOCK_ROW, ANSWER))
 
     def read_blocks(batches):
-        return _blocks(rows_of(batches), shared.value, shards, block_chars, partial(batch_of, block_row))
+        return _blocks(slices_of(batches), shared.value, shards, block_bytes, block_row)
 
     def answer_parcels(batches):
-        return _answers(rows_of(batches), shared.value, partial(batch_of, answer))
+        return _answers(rows_of(batches), shared.value, answer)
 
     def join_ids(texts, answers):
-        return pa.Table.from_batches(_encoded(texts, answers, partial(batch_of, encoded)), encoded)
+        return pa.Table.from_batches(_encoded(texts, answers, as_bytes))
 
     folder = BucketedFolder(scratch_folder(spark, "blocks"), BLOCK_ROW, "block", shards)
     folder.append(docs.select(doc_id(), text_or_empty().alias("text")).mapInArrow(read_blocks, BLOCK_ROW))
     parcels = folder.read().where(F.col("shard").isNotNull()).select("shard", "block", "chunks")
     answers = parcels.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(answer_parcels, ANSWER)
-    texts = folder.read().where(F.col("shard").isNull()).select("block", "doc_id", "slots")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join_ids, ENCODED)
+    texts = folder.read().where(F.col("shard").isNull()).select("block", "doc_ids", "slots")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join_ids, result)
 
 
-def _blocks(rows: Iterator[tuple], segmenter: Segmenter, shards: int, block_chars: int, batch: Callable) -> Iterator:
-    """For each block, a row for every text and a row for every parcel."""
+def _blocks(parts: Iterator, segmenter: Segmenter, shards: int, block_bytes: int, batch: Callable) -> Iterator:
     for block in count(TaskContext.get().partitionId() << 32):
-        numbers, ids, texts, chars = defaultdict(count().__next__), [], [], 0
-        for row_id, text in rows:
-            ids.append(row_id)
-            texts.append(np.fromiter(map(numbers.__getitem__, segmenter.split(text)), np.int32))
-            chars += len(text) + ROW_CHARS
-            if chars >= block_chars:
+        doc_ids, texts, size = [], [], 0
+        for part in parts:
+            doc_ids.append(part["doc_id"].to_pylist())
+            texts.append(segmenter.split(part["text"]))
+            if (size := size + part.nbytes) >= block_bytes:
                 break
-        if not ids:
+        if not texts:
             return
-        slot_of, parcels = _deal(list(numbers), shards)
-        yield batch(block=[block] * len(ids), doc_id=ids, slots=[slot_of[text].tobytes() for text in texts])
+        slots, parcels = _number_chunks(texts, shards)
+        yield batch(block=[block] * len(slots), doc_ids=doc_ids, slots=slots)
         yield batch(block=[block] * len(parcels), shard=list(parcels), chunks=list(parcels.values()))
 
 
-def _deal(chunks: list[bytes], shards: int) -> tuple[np.ndarray, dict[int, bytes]]:
-    """Each chunk's slot, which is its place when the parcels are laid end to end, and the parcel for each shard."""
-    shard_of = np.fromiter(map(zlib.crc32, chunks), np.int64) % shards
+def _number_chunks(texts: list[pa.ListArray], shards: int) -> tuple[list[bytes], dict[int, bytes]]:
+    """The texts as slots, and the parcel for each shard. A chunk's slot is its place in the parcels, end to end."""
+    coded = pa.chunked_array([part.flatten() for part in texts]).dictionary_encode().combine_chunks()
+    hashes = map(zlib.crc32, coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    shard_of = np.fromiter(hashes, np.int64) % shards
     order = np.argsort(shard_of, kind="stable")
+    slots = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+    lengths = [part.value_lengths().to_numpy() for part in texts]
+    packed_slots = list(map(_pack, lengths, np.split(slots, np.cumsum([part.sum() for part in lengths]))))
+
     used, starts = np.unique(shard_of[order], return_index=True)
-    members = zip(used.tolist(), np.split(order, starts[1:]), strict=False)
-    parcels = {shard: _pack([chunks[number] for number in numbers.tolist()]) for shard, numbers in members}
-    return np.argsort(order).astype("<i4"), parcels
+    parcels = {}
+    for shard, members in zip(used.tolist(), np.split(order, starts[1:]), strict=False):
+        _, offsets, data = coded.dictionary.take(members).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(members) + 1)
+        parcels[shard] = _pack(np.diff(bounds), np.frombuffer(data, np.uint8, bounds[-1]))
+    return packed_slots, parcels
 
 
 def _answers(parcels: Iterator[tuple], segmenter: Segmenter, batch: Callable) -> Iterator:
@@ -111,28 +119,44 @@ def _answers(parcels: Iterator[tuple], segmenter: Segmenter, batch: Callable) ->
     for shard, block, parcel in parcels:
         if shard != current or size > SHARD_BYTES:
             table, size, current = {}, 0, shard
-        chunks = _unpack(parcel)
+        chunks = _as_bytes(_unpack(parcel, np.uint8)).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         fresh = [chunk for chunk in chunks if chunk not in table]
         for chunk, ids in zip(fresh, segmenter.segment(fresh), strict=True):
-            table[chunk] = np.array(ids, "<i4").tobytes()
+            table[chunk] = array("i", ids).tobytes()
             size += len(chunk) + 4 * len(ids) + ENTRY_BYTES
-        yield batch(block=[block], shard=[shard], ids=[_pack([table[chunk] for chunk in chunks])])
-
-
-def _encoded(texts: pa.Table, answers: pa.Table, batch: Callable) -> Iterator:
-    table = [ids for parcel in answers.sort_by("shard")["ids"].to_pylist() for ids in _unpack(parcel)]
-    for part in texts.to_batches(ROWS_AT_A_TIME):
-        slots = (np.frombuffer(text, "<i4").tolist() for text in part["slots"].to_pylist())
-        ids = [np.frombuffer(b"".join(map(table.__getitem__, text)), "<i4") for text in slots]
-        yield batch(doc_id=part["doc_id"].to_pylist(), ids=ids)
-
-
-def _pack(items: list[bytes]) -> bytes:
-    header = np.array([len(items), *map(len, items)], "<i4")
-    return zstandard.compress(header.tobytes() + b"".join(items), 1)
-
-
-def _unpack(parcel: bytes) -> list[bytes]:
-    data = zstandard.decompress(parcel)
-    lengths = np.frombuffer(data, "<i4", int.from_bytes(data[:4], "little"), offset=4).tolist()
-    return [data[start:stop] for start, stop in pairwise(accumulate(lengths, initial=4 + 4 * len(lengths)))]
+        known = [table[chunk] for chunk in chunks]
+        reply = _pack(np.fromiter(map(len, known), np.int32) // 4, np.frombuffer(b"".join(known), np.int32))
+        yield batch(block=[block], shard=[shard], ids=[reply])
+
+
+def _encoded(texts: pa.Table, answers: pa.Table, as_bytes: bool) -> Iterator[pa.RecordBatch]:
+    parcels = (_unpack(parcel, np.int32) for parcel in answers.sort_by("shard")["ids"].to_pylist())
+    table = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parcels])
+    for _, doc_ids, packed in rows_of(texts.to_batches()):
+        slots = _unpack(packed, np.int32)
+        chunks = table.take(slots.values)
+        ids = pa.ListArray.from_arrays(chunks.offsets.take(slots.offsets), chunks.values)
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": _as_bytes(ids) if as_bytes else ids})
+
+
+def _pack(lengths: np.ndarray, values: np.ndarray) -> bytes:
+    """Compress lists of numbers. The bytes of equal weight are put together, as they are the most alike."""
+    head, body = (
+        zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+        for numbers in (lengths, values)
+    )
+    return len(head).to_bytes(4) + head + body
+
+
+def _unpack(packed: bytes, value_type: type) -> pa.ListArray:
+    middle = 4 + int.from_bytes(packed[:4])
+    lengths, values = (
+        np.frombuffer(zstandard.decompress(part), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
+        for part, kind in ((packed[4:middle], np.int32), (packed[middle:], value_type))
+    )
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)
+
+
+def _as_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+    offsets = pa.py_buffer(lists.offsets.to_numpy() * lists.type.value_type.byte_width)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, lists.values.buffers()[1]])

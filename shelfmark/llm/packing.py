@@ -1,7 +1,7 @@
 """Packing documents into sequences of a fixed length, shortest pack first (Krell et al., 2021).
 
 The plan is made from the histogram of piece lengths alone. It handles all packs of one pattern at once, so its size
-and cost depend on the sequence length and not on the corpus.
+and cost depend on the sequence length and not on the corpus. Token ``ids`` are little-endian 32-bit integers.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import doc_id, named, put_back, set_aside
@@ -21,6 +21,7 @@ from shelfmark.session import literal_rows
 from shelfmark.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
+ID_BYTES = 4
 PLACES = "length bigint, first_rank bigint, pieces bigint, first_sequence bigint, first_offset bigint, repeats bigint"
 
 
@@ -43,15 +44,15 @@ def cut_pieces(encoded: DataFrame, end_id: int, sequence_length: int = SEQUENCE_
     The columns are ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids``. Null or empty ids give
     one piece with the end id alone. Every row is cut, whatever its id, and other columns are ignored.
     """
-    ids = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
-    closed = encoded.select(doc_id(), ids.alias("ids")).withColumn("doc_tokens", F.size("ids").cast("bigint"))
+    closed = encoded.select(doc_id(), F.concat(F.coalesce("ids", F.lit(b"")), _id_bytes(end_id)).alias("ids"))
+    closed = closed.withColumn("doc_tokens", F.floor(F.length("ids") / ID_BYTES))
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("doc_tokens") - 1, F.lit(sequence_length))
     return closed.select("*", F.explode(starts).alias("start")).select(
         "doc_id",
         "start",
         F.least(F.col("doc_tokens") - F.col("start"), F.lit(sequence_length)).alias("length"),
         "doc_tokens",
-        F.slice("ids", F.col("start").cast("int") + 1, sequence_length).alias("ids"),
+        F.substring("ids", F.col("start").cast("int") * ID_BYTES + 1, sequence_length * ID_BYTES).alias("ids"),
     )
 
 
@@ -87,10 +88,11 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
 def assemble_sequences(packed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """For each ``sequence_id`` its padded ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for masking."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces")).withColumn("ids", F.flatten("pieces.ids"))
+    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return sequences.select(
         "sequence_id",
-        F.concat("ids", F.array_repeat(F.lit(pad_id), sequence_length - F.size("ids"))).alias("ids"),
+        F.rpad(ids, sequence_length * ID_BYTES, _id_bytes(pad_id)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
@@ -118,6 +120,10 @@ def plan_patterns(histogram: Mapping[int, int], sequence_length: int) -> list[Pa
     return sorted(patterns, reverse=True)
 
 
+def _id_bytes(token_id: int) -> Column:
+    return F.lit(token_id.to_bytes(ID_BYTES, "little"))
+
+
 def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the ranks of the pieces that go there and where the first of them goes."""
     taken, sequence = Counter(), 0

@@ -6,7 +6,6 @@ Files go to scratch space, and bulky results are reported by their digests.
 from __future__ import annotations
 
 import os
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from shelfmark.llm.quality import MEASURES, apply_quality_rules
 from shelfmark.llm.sentence_spans import remove_repeated_spans
 from shelfmark.llm.sharding import write_shuffled_shards
 from shelfmark.llm.simhash import near_duplicate_groups
-from shelfmark.llm.tasks import per_ids
 from shelfmark.llm.tokenizing import decode_pieces, encode_pieces, encode_tokens
 from shelfmark.llm.toxicity import fit_severity, grade_flags, labelled_examples, score_severity
 from shelfmark.llm.warc import read_archives, resolve_revisits, write_archives
@@ -39,8 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the packed sequences, with the CRC-32 of its ids."""
     pieces = cut_pieces(encode_tokens(docs, tokenizer_path or _vocabulary(PACKING_TOKENIZER)), END_OF_DOCUMENT)
-    checksum = per_ids(lambda ids: zlib.crc32(ids.astype("<u4")), "bigint")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql.types import DataType, StructType
 ROWS_AT_A_TIME = 256
 
 
-def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` with the values of each row.
+def per_row(function: Callable, result_type: str, unpack: Callable = pa.Array.to_pylist) -> Callable[..., Column]:
+    """A column function that calls ``function`` with the values of each row, as ``unpack`` takes them out of Arrow.
 
     It is declared nondeterministic only so that the optimizer does not copy it into filters and run it twice.
     """
@@ -27,29 +27,21 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     def apply(*columns):
         parts = [pa.array([], arrow_type)]
         for start in range(0, len(columns[0]), ROWS_AT_A_TIME):
-            values = (column.slice(start, ROWS_AT_A_TIME).to_pylist() for column in columns)
+            values = (unpack(column.slice(start, ROWS_AT_A_TIME)) for column in columns)
             parts.append(pa.array(list(map(function, *values)), arrow_type))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
-def per_ids(function: Callable, result_type: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` with each array of token ids as a NumPy view. Null gives null."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(column):
-        return pa.array([function(ids.values.to_numpy()) if ids.is_valid else None for ids in column], arrow_type)
-
-    return F.arrow_udf(apply, spark_type)
+def slices_of(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch], at_a_time: int = ROWS_AT_A_TIME) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, at_a_time):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, at_a_time).columns), strict=True)
+    for part in slices_of(batches, at_a_time):
+        yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
 def batch_of(schema: pa.Schema, **columns: Iterable) -> pa.RecordBatch:

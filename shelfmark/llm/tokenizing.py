@@ -8,21 +8,23 @@ from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfmark.llm.chunk_table import BLOCK_CHARS, encode_by_chunks
+from shelfmark.llm.chunk_table import BLOCK_BYTES, encode_by_chunks
 from shelfmark.llm.documents import put_back, set_aside
-from shelfmark.llm.tasks import per_ids, share
+from shelfmark.llm.tasks import per_row, share
 from shelfmark.storage.paths import Location
 
 MARKER = "▁"
-MARKED_WORD = re.compile(rb" +[^ ]*")
+MARKED_WORD = re.compile(r" +[^ ]*")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row its ``doc_id`` and the ``ids`` that SentencePiece gives its whole text, without begin or end ids.
 
     The model must mark the start of every word, and none of its pieces may reach across a marker; other models are
@@ -31,19 +33,22 @@ def encode_pieces(docs: DataFrame, model_path: str, block_chars: int = BLOCK_CHA
     """
     model = PieceModel(_read(docs.sparkSession, model_path))
     model.require_word_pieces()
-    return encode_by_chunks(docs, model, block_chars)
+    return encode_by_chunks(docs, model, block_bytes=block_bytes)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for, in place of any column of that name. Null ids give null."""
     model = share(encoded.sparkSession, PieceModel(_read(encoded.sparkSession, model_path)))
-    decode = per_ids(lambda ids: model.value.processor.decode(ids.tolist()) if len(ids) else "", "string")
+    decode = per_row(lambda ids: model.value.decode(ids), "string", unpack=_id_lists)
     return put_back(set_aside(encoded, ids=F.col("ids")), encoded, {"text": decode("ids")})
 
 
-def encode_tokens(docs: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Like :func:`encode_pieces`, for a file of the ``tokenizers`` library. No special tokens are added."""
-    return encode_by_chunks(docs, TokenizerFile(_read(docs.sparkSession, tokenizer_path)), block_chars)
+def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Like :func:`encode_pieces`, for a file of the ``tokenizers`` library, and with ``ids`` ready for packing.
+
+    They are little-endian 32-bit integers, as training loaders read them. No special tokens are added.
+    """
+    return encode_by_chunks(docs, TokenizerFile(_read(docs.sparkSession, tokenizer_path)), as_bytes=True)
 
 
 class VocabularyFile:
@@ -70,13 +75,19 @@ class PieceModel(VocabularyFile):
         if MARKER not in pieces or self.processor.normalize("a b") != f"{MARKER}a{MARKER}b":
             raise ValueError("the model does not mark the start of every word")
 
-    def split(self, text: str) -> list[bytes]:
-        return MARKED_WORD.findall(self.processor.normalize(text).replace(MARKER, " ").encode())
+    def decode(self, ids: list[int] | None) -> str | None:
+        if ids is None:
+            return None
+        return self.processor.decode(ids) if ids else ""
+
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        marked = (self.processor.normalize(text).replace(MARKER, " ") for text in texts.to_pylist())
+        return pa.array(list(map(MARKED_WORD.findall, marked)), pa.list_(pa.string()))
 
-    def segment(self, chunks: list[bytes]) -> list[list[int]]:
+    def segment(self, chunks: list[str]) -> list[list[int]]:
         """The processor puts a marker in front of any text that is not empty, so each chunk's first is left out."""
         lone_marker = [self.processor.piece_to_id(MARKER)]
-        words = [chunk[1:].decode() for chunk in chunks]
+        words = [chunk[1:] for chunk in chunks]
         return [ids or lone_marker for ids in self.processor.encode(words, num_threads=1)] if words else []
 
 
@@ -93,18 +104,25 @@ class TokenizerFile(VocabularyFile):
 
     @cached_property
     def drops_white_space(self) -> bool:
-        probe = b" One  two,\n\n3\t\v\ffour's \r\n(five) "
+        probe = " One  two,\n\n3\t\v\ffour's \r\n(five) "
         whole, *words = self.segment([probe, *probe.split()])
         return whole == list(chain.from_iterable(words))
 
-    def split(self, text: str) -> list[bytes]:
-        return text.encode().split() if self.drops_white_space else [text.encode()]
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        if self.drops_white_space:
+            return pc.ascii_split_whitespace(texts)
+        return pa.ListArray.from_arrays(range(len(texts) + 1), texts)
 
-    def segment(self, chunks: list[bytes]) -> Iterator[list[int]]:
-        for some in batched(map(bytes.decode, chunks), 1024):
+    def segment(self, chunks: list[str]) -> Iterator[list[int]]:
+        for some in batched(chunks, 1024):
             yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
 
+def _id_lists(column: pa.ListArray) -> Iterator[list[int] | None]:
+    """By way of NumPy, which converts a whole list at once where Arrow would make an object of each id."""
+    return (ids.values.to_numpy().tolist() if ids.is_valid else None for ids in column)
+
+
 def _read(spark: SparkSession, path: str) -> bytes:
     """A vocabulary from the submitting machine's disk, or else from any file system that Spark can reach."""
     if os.path.isfile(path):
