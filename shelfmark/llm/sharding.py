@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfmark.llm.documents import document, put_back, set_aside, text_or_empty
 from shelfmark.llm.tables import with_sum_before
-from shelfmark.session import strict_reader
+from shelfmark.session import strict_reader, union_all
 from shelfmark.storage.paths import Location
 from shelfmark.storage.scratch import Scratch
 
@@ -46,12 +46,16 @@ def write_shuffled_shards(
         buckets = max(MIN_BUCKETS, math.ceil(size / bucket_bytes))
         bucket = F.pmod(F.xxhash64(F.lit(seed), "document", "copy"), F.lit(buckets)).alias("bucket")
 
-        copies = census.select("document", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
-        counts = scratch.table(copies.groupBy(bucket).count())
+        keys, numbered = (side.withColumn("copy", F.lit(0).cast("bigint")) for side in (census, rows))
+        if most_copies > 1:
+            repeated = census.where(F.col("copies") > 1).select("document")
+            copies = _number_copies(scratch.table(rows.join(repeated, "document", "left_semi")))
+            keys = union_all([keys.where(F.col("copies") == 1), copies])
+            numbered = numbered.join(repeated, "document", "left_anti").unionByName(copies)
         stripe = F.floor(F.col("bucket") / math.isqrt(buckets))
+        counts = scratch.table(keys.groupBy(bucket).count())
         starts = with_sum_before(counts, "start", F.col("count"), [], stripe, ["bucket"])
 
-        numbered = _number_copies(rows, census, scratch) if most_copies > 1 else rows.withColumn("copy", _first_copy())
         scattered = numbered.select("*", bucket)
         schema = StructType([*scattered.schema, StructField("position", LongType())])
         shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
@@ -61,18 +65,11 @@ def write_shuffled_shards(
     return strict_reader(spark).schema(result.schema).parquet(str(path))
 
 
-def _first_copy() -> Column:
-    return F.lit(1).cast("bigint")
-
-
-def _number_copies(rows: DataFrame, census: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the rows of each document from 1. Repeated ones are stored first, which fixes an order among them."""
-    repeated = census.where(F.col("copies") > 1).select("document")
-    stored = scratch.table(rows.join(repeated, "document", "left_semi"))
-    stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    numbered = with_sum_before(stored, "copy", F.lit(1), ["document"], F.col("file_name"), ["row_index"])
-    numbered = numbered.withColumn("copy", F.col("copy") + 1).drop("file_name", "row_index")
-    return rows.join(repeated, "document", "left_anti").withColumn("copy", _first_copy()).unionByName(numbered)
+def _number_copies(stored: DataFrame) -> DataFrame:
+    """Number the rows of each document from 0. Their places in a stored table fix an order among equal rows."""
+    placed = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    numbered = with_sum_before(placed, "copy", F.lit(1), ["document"], F.col("file_name"), ["row_index"])
+    return numbered.drop("file_name", "row_index")
 
 
 def _shuffle(records: pa.Table, start: pa.Table, seed: int) -> pa.Table:

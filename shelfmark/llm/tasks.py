@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-# Python objects take several times the room of Arrow data, so only this many rows are converted at a time.
+# Python objects take several times the room of Arrow data, so only about this much is converted at a time.
 ROWS_AT_A_TIME = 256
+BYTES_AT_A_TIME = 2_000_000
 
 
 def per_row(function: Callable, result_type: str, unpack: Callable = pa.Array.to_pylist) -> Callable[..., Column]:
@@ -26,21 +27,22 @@ def per_row(function: Callable, result_type: str, unpack: Callable = pa.Array.to
 
     def apply(*columns):
         parts = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), ROWS_AT_A_TIME):
-            values = (unpack(column.slice(start, ROWS_AT_A_TIME)) for column in columns)
-            parts.append(pa.array(list(map(function, *values)), arrow_type))
+        for part in slices_of([pa.record_batch(list(columns), names=["argument"] * len(columns))]):
+            parts.append(pa.array(list(map(function, *map(unpack, part.columns))), arrow_type))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
-def slices_of(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+def slices_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = min(ROWS_AT_A_TIME, 1 + batch.num_rows * BYTES_AT_A_TIME // (1 + batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def rows_of(batches: Iterable[pa.RecordBatch], at_a_time: int = ROWS_AT_A_TIME) -> Iterator[tuple]:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
-    for part in slices_of(batches, at_a_time):
+    for part in slices_of(batches):
         yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 

@@ -62,8 +62,9 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     id, the greatest counts.
     """
     given = labels.select(doc_id(), F.col(label).cast("int").alias("grade")).dropna()
-    given = given.join(docs.select(doc_id()), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = given.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    grades = given.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    drawn = grades.join(docs.select(doc_id()), "doc_id", "left_semi")
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select(doc_id(), text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     return materialize(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")).select("text", "grade"))
 

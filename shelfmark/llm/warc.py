@@ -195,7 +195,7 @@ def _write_files(batches: Iterator, address: str, dictionary: bytes, batch: Call
 
 
 def _records(batches: Iterator, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for name, content in rows_of(batches, at_a_time=1):
+    for name, content in rows_of(batches):
         for frames in batched(decompress_records(content), ROWS_AT_A_TIME):
             yield pa.RecordBatch.from_pylist([_parse(name, *frame) for frame in frames], schema)
 
