@@ -9,18 +9,19 @@ from shelfmark.operators.median import median_prices
 from shelfmark.schema import SERIES
 from shelfmark.storage.scratch import materialize
 
-# The premises that priced an item in this many of its last days are taken to go on doing so, equally often.
-RECENT_DAYS = 56
-# Changes between two observations beyond this log ratio are typing errors rather than drift.
-MAX_STEP = 0.5
 MEDIAN_ACCURACY = 1000
 
 
-def forecast_weekly_prices(stored: DataFrame, weeks: int = 4) -> DataFrame:
+def forecast_weekly_prices(
+    stored: DataFrame, weeks: int = 4, recent_days: int = 56, max_step: float = 0.5
+) -> DataFrame:
     """For the table's last ``weeks``, each item's ``forecast`` from earlier rows beside its ``actual_price``.
 
     The forecast is the median of what each premise last charged, weighted by how often it reports, moved on by the
     drift that all series share. An item's own recent trend is mostly noise at this range, and is not used.
+
+    The premises that priced an item in the ``recent_days`` are taken to go on doing so, equally often. A change between
+    two observations beyond the log ratio ``max_step`` is taken for a typing error and not for drift.
     """
     table_end = stored.agg(F.max("date")).first()[0]
     cut_off = F.date_sub(F.lit(table_end).cast("date"), 7 * weeks)
@@ -28,7 +29,7 @@ def forecast_weekly_prices(stored: DataFrame, weeks: int = 4) -> DataFrame:
     by_week = ["item_code", "week_number"]
     later = prices.where(F.col("date") > cut_off).withColumn("week_number", F.ceil(F.col("day") / 7).cast("int"))
     return (
-        _forecasts(prices.where(F.col("date") <= cut_off), weeks)
+        _forecasts(prices.where(F.col("date") <= cut_off), weeks, recent_days, max_step)
         .join(median_prices(later, by_week), by_week, "left")
         .select(
             *by_week,
@@ -39,7 +40,7 @@ def forecast_weekly_prices(stored: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def _forecasts(earlier: DataFrame, weeks: int) -> DataFrame:
+def _forecasts(earlier: DataFrame, weeks: int, recent_days: int, max_step: float) -> DataFrame:
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level = F.log("price")
@@ -52,13 +53,13 @@ def _forecasts(earlier: DataFrame, weeks: int) -> DataFrame:
         (level - before).alias("step"),
         (F.col("day") - F.lag("day").over(in_order)).alias("step_days"),
     ).withColumns({"last_level": F.last("regular").over(whole_series), "last_day": F.last("day").over(whole_series)})
-    recent, plausible = F.col("day") > -RECENT_DAYS, F.abs("step") < MAX_STEP
+    recent, plausible = F.col("day") > -recent_days, F.abs("step") < max_step
     summaries = rows.groupBy("item_code").agg(
         F.coalesce(
             F.percentile_approx(F.when(recent, F.col("last_level")), 0.5, MEDIAN_ACCURACY),
             F.percentile_approx("last_level", 0.5, MEDIAN_ACCURACY),
         ).alias("level"),
-        F.coalesce(F.avg(F.when(recent, F.col("last_day"))), F.lit(-RECENT_DAYS)).alias("level_day"),
+        F.coalesce(F.avg(F.when(recent, F.col("last_day"))), F.lit(-recent_days)).alias("level_day"),
         F.sum(F.when(plausible, F.col("step"))).alias("change"),
         F.sum(F.when(plausible, F.col("step_days"))).alias("days"),
     )

@@ -8,154 +8,88 @@ multiplying by it is one pass over the premises.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfmark.analytics.items import ITEM_MONTH, positive_prices
 from shelfmark.operators.joins import lookup
-from shelfmark.storage.scratch import materialize
+from shelfmark.storage.scratch import Scratch, materialize
 
 PENALTY = 1.0
 TOLERANCE = 1e-11
 MAX_STEPS = 10_000
 
-# Up to this many item-months, a vector over them takes at most 8 MB and is broadcast. Beyond, it stays a table.
-MAX_BROADCAST_EFFECTS = 1_000_000
 
-
-def premise_price_levels(stored: DataFrame, max_broadcast_effects: int = MAX_BROADCAST_EFFECTS) -> DataFrame:
+def premise_price_levels(stored: DataFrame) -> DataFrame:
     """Each premise's ``price_level``, which is above 1 if it is dearer than others for the same items and months."""
-    cells = materialize(
-        positive_prices(stored)
-        .groupBy("premise_code", *ITEM_MONTH)
-        .agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("total"))
-    )
-    equations = materialize(_equations(cells))
-    links = lookup(cells, equations.select(*ITEM_MONTH, "effect"), ITEM_MONTH).drop(*ITEM_MONTH)
-    if equations.count() <= max_broadcast_effects:
-        effects = _solve_with_broadcasts(links, equations)
-    else:
-        effects = _solve_with_joins(materialize(links), equations)
-    unexplained = F.sum(F.col("total") - F.col("rows") * F.col("solution"))
-    return (
-        lookup(links, effects, ["effect"])
-        .groupBy("premise_code")
-        .agg(F.sum("rows").alias("observations"), F.exp(unexplained / (F.sum("rows") + PENALTY)).alias("price_level"))
-    )
+    with Scratch(stored.sparkSession, "price_levels") as scratch:
+        by_cell = positive_prices(stored).groupBy("premise_code", *ITEM_MONTH)
+        cells = scratch.table(by_cell.agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("total")))
+        equations = scratch.table(_equations(cells))
+        # A premise has at most one cell per item and month. A lost executor rebuilds its share from the written cells.
+        links = lookup(cells, equations.select(*ITEM_MONTH, "effect"), ITEM_MONTH).drop(*ITEM_MONTH)
+        links = links.repartition("premise_code").sortWithinPartitions("premise_code").persist()
+        try:
+            solved = lookup(links, _solve(equations.drop(*ITEM_MONTH), links, scratch), ["effect"])
+            level = F.exp(F.sum(F.col("total") - F.col("rows") * F.col("solution")) / (F.sum("rows") + PENALTY))
+            premises = solved.groupBy("premise_code")
+            return materialize(premises.agg(F.sum("rows").alias("observations"), level.alias("price_level")))
+        finally:
+            links.unpersist()
 
 
 def _equations(cells: DataFrame) -> DataFrame:
-    """One row per item and month: its ``effect`` id, its ``weight`` in rows, and its ``diagonal`` and ``target``."""
-    premises = cells.groupBy("premise_code").agg(
-        (F.sum("rows") + PENALTY).alias("premise_rows"), F.sum("total").alias("premise_total")
-    )
-    share = F.col("rows") / F.col("premise_rows")
-    return (
-        lookup(cells, premises, ["premise_code"])
-        .groupBy(ITEM_MONTH)
-        .agg(
-            F.sum("rows").alias("weight"),
-            F.sum(F.col("rows") * (1 - share)).alias("diagonal"),
-            F.sum(F.col("total") - share * F.col("premise_total")).alias("target"),
-        )
-        .withColumn("effect", F.monotonically_increasing_id())
-    )
-
-
-def _solve_with_broadcasts(links: DataFrame, equations: DataFrame) -> DataFrame:
-    """Each step broadcasts one vector and sums the tasks' answers up a tree; the cells are shuffled only once.
-
-    A step is a single stage over cached arrays, which a lost executor rebuilds from the written cells.
-    """
-    table = equations.select("effect", "weight", "diagonal", "target").toArrow().sort_by("effect")
-    ids, weight, diagonal, residual = (column.to_numpy() for column in table.columns)
-    solution, direction = np.zeros(len(ids)), residual / diagonal
-    error = initial_error = residual @ direction
-    blocks = _premise_blocks(links, ids).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in _steps():
-            if error <= TOLERANCE**2 * initial_error:
-                break
-            product = weight * direction - _through_premises(blocks, direction)
-            length = error / (direction @ product)
-            solution, residual = solution + length * direction, residual - length * product
-            previous_error, error = error, residual @ (residual / diagonal)
-            direction = residual / diagonal + error / previous_error * direction
-    finally:
-        blocks.unpersist()
-    return links.sparkSession.createDataFrame(pa.table({"effect": ids, "solution": solution}))
-
-
-def _premise_blocks(links: DataFrame, ids: np.ndarray) -> RDD:
-    """Blocks of whole premises as three arrays over their cells: place of the premise, place of the effect, rows.
-
-    A premise has at most one cell per effect, so the limit on the effects bounds its share of a block too.
-    """
+    """One row per item and month: its ``effect`` id, and its ``diagonal`` and ``target`` in the system."""
+    rows = F.col("rows")
+    terms = {
+        "diagonal": rows * (1 - rows / _premise_weight()),
+        "target": F.col("total") - rows * _premise_mean(F.col("total")),
+    }
+    sums = cells.withColumns(terms).groupBy(ITEM_MONTH).agg(*(F.sum(name).alias(name) for name in terms))
+    return sums.withColumn("effect", F.monotonically_increasing_id())
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            effects, rows = batch.columns
-            arrays = effects.value_parent_indices(), np.searchsorted(ids, effects.flatten()), rows.flatten()
-            yield pa.record_batch({"block": [np.stack(arrays, dtype=np.int64).tobytes()]})
-
-    premises = links.groupBy("premise_code").agg(*(F.collect_list(name).alias(name) for name in ("effect", "rows")))
-    packed = premises.drop("premise_code").mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row.block, np.int64).reshape(3, -1))
-
-
-def _through_premises(blocks: RDD, vector: np.ndarray) -> np.ndarray:
-    """Average a vector within each premise, and hand the averages back to that premise's effects."""
-    shared = blocks.context.broadcast(vector)
-
-    def answer(block: np.ndarray) -> np.ndarray:
-        premises, effects, rows = block
-        means = np.bincount(premises, rows * shared.value[effects]) / (np.bincount(premises, rows) + PENALTY)
-        return np.bincount(effects, rows * means[premises], minlength=len(shared.value))
-
-    try:
-        return blocks.map(answer).treeReduce(np.add)
-    finally:
-        shared.destroy()
-
-
-def _solve_with_joins(links: DataFrame, equations: DataFrame) -> DataFrame:
-    """The same steps with the vectors as columns of a table that is written out after each one."""
-    solution, residual, direction, product, diagonal = map(
-        F.col, ("solution", "residual", "direction", "product", "diagonal")
-    )
-    state = equations.withColumns(
-        {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
-    )
-    initial_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
-    error = initial_error
-    for _ in _steps():
-        if error <= TOLERANCE**2 * initial_error:
-            break
-        state = materialize(_with_product(state, links))
-        length = error / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns({"solution": solution + length * direction, "residual": residual - length * product})
-        previous_error, error = error, state.agg(F.sum(residual * residual / diagonal)).first()[0]
-        state = state.withColumn("direction", residual / diagonal + error / previous_error * direction)
-    return state.select("effect", "solution")
 
+def _solve(equations: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Conjugate gradients in the form of Chronopoulos and Gear (1989), which needs both its sums at the same point.
 
-def _with_product(state: DataFrame, links: DataFrame) -> DataFrame:
-    means = (
-        lookup(links, state.select("effect", "direction"), ["effect"])
-        .groupBy("premise_code")
-        .agg((F.sum(F.col("rows") * F.col("direction")) / (F.sum("rows") + PENALTY)).alias("mean"))
-    )
-    back = F.sum(F.col("rows") * F.col("mean")).alias("back")
-    returned = lookup(links, means, ["premise_code"]).groupBy("effect").agg(back)
-    product = F.col("weight") * F.col("direction") - F.col("back")
-    return state.join(returned, "effect").withColumn("product", product).drop("back")
-
-
-def _steps() -> Iterator[int]:
-    yield from range(MAX_STEPS)
+    So a step is a single action. It writes the vectors in place of those of the step before, and observes the sums.
+    """
+    solution, residual, direction, image = map(F.col, ("solution", "residual", "direction", "image"))
+    guess, product = F.col("guess"), F.col("product")
+    zeros = dict.fromkeys(("solution", "direction", "image"), F.lit(0.0))
+    state = written = scratch.table(equations.withColumnRenamed("target", "residual").withColumns(zeros))
+    if state.isEmpty():
+        return state
+    first_error, error, length = None, math.inf, 1.0
+    for _ in range(MAX_STEPS):
+        sums = Observation()
+        state = _with_product(state.withColumn("guess", residual / F.col("diagonal")), links)
+        state = state.observe(sums, F.sum(guess * residual).alias("error"), F.sum(guess * product).alias("curvature"))
+        written = scratch.replace(written, state)
+        inertia, error = sums.get["error"] / error, sums.get["error"]
+        first_error = first_error or error
+        if error <= TOLERANCE**2 * first_error:
+            return written.select("effect", "solution")
+        length = error / (sums.get["curvature"] - inertia * error / length)
+        state = written.withColumns({"direction": guess + inertia * direction, "image": product + inertia * image})
+        state = state.withColumns({"solution": solution + length * direction, "residual": residual - length * image})
     raise ArithmeticError(f"the price levels did not converge in {MAX_STEPS} steps")
+
+
+def _with_product(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Multiply ``guess`` by the matrix. While Spark finds the vector small enough to broadcast, no cell moves."""
+    weighted = F.col("rows") * F.col("guess")
+    terms = lookup(links, state.select("effect", "guess"), ["effect"])
+    terms = terms.withColumn("term", weighted - F.col("rows") * _premise_mean(weighted))
+    return state.drop("product").join(terms.groupBy("effect").agg(F.sum("term").alias("product")), "effect")
+
+
+def _premise_weight() -> Column:
+    return F.sum("rows").over(Window.partitionBy("premise_code")) + PENALTY
+
+
+def _premise_mean(total: Column) -> Column:
+    """The shrunken mean per row, over a premise's cells."""
+    return F.sum(total).over(Window.partitionBy("premise_code")) / _premise_weight()

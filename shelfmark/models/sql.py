@@ -30,3 +30,25 @@ reached (premise_code, other) AS (
 )
 SELECT premise_code, min(other) AS group_code, count(*) AS group_size FROM reached GROUP BY premise_code
 """
+
+# The exact columns of the queries whose last column is an estimate.
+_LAST_DAY = "(SELECT max(date) FROM stored_price)"
+
+ROWS_TO_IMPUTE = """
+SELECT *, CASE WHEN price IS NULL THEN 'missing' ELSE 'check' END FROM stored_price
+WHERE price IS NULL OR (price > 0 AND day(date) IN (10, 20, 30))
+"""
+
+OBSERVED_REPORTS = f"""
+WITH known AS (SELECT DISTINCT premise_code FROM stored_price WHERE date <= {_LAST_DAY} - 28),
+days AS (SELECT premise_code, {_LAST_DAY} - unnest(range(28))::INTEGER AS date FROM known)
+SELECT premise_code, date, count(item_code) > 0
+FROM days LEFT JOIN stored_price USING (premise_code, date) GROUP BY ALL
+"""
+
+ACTUAL_WEEKLY_PRICES = f"""
+WITH prices AS (SELECT *, 4 - ({_LAST_DAY} - date) // 7 AS week FROM stored_price WHERE price > 0),
+weeks AS (SELECT DISTINCT item_code, unnest([1, 2, 3, 4]) AS week FROM prices WHERE prices.week < 1)
+SELECT item_code, week, count(price), median(price::DECIMAL(11,3))
+FROM weeks LEFT JOIN prices USING (item_code, week) GROUP BY ALL
+"""

@@ -8,18 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.models import queries
+from shelfmark.models import queries, sql
 from shelfmark.models.forecast import forecast_weekly_prices
 from shelfmark.models.imputation import impute_prices
 from shelfmark.models.price_levels import premise_price_levels
 from shelfmark.models.reporting import predict_reports
 from shelfmark.sources.export import Export
-from tests.support import assert_same_rows, prices_frame, run_sql
+from tests.support import assert_same_rows, prices_frame, run_sql, settings
 
 any_export = pytest.mark.parametrize("export", ["sf0.001", "awkward", "empty"])
 
-LAST_DAY = "(SELECT max(date) FROM stored_price)"
-
 
 def positive_rows(prices):
     return prices.where(F.col("price") > 0).withColumn("price", F.col("price").cast("double")).toPandas()
@@ -48,19 +46,14 @@ def test_price_levels_equal_the_dense_least_squares_solution(spark, exports, exp
 def test_price_levels_are_the_same_when_nothing_may_be_broadcast(spark):
     cells = [(1, 1, 2.0), (1, 2, 5.0), (2, 2, 6.5), (2, 3, 1.0), (3, 3, 0.8), (3, 1, 1.5), (4, 4, 9.0), (5, 1, 0)]
     prices = prices_frame(spark, [("2022-01-02", 1, 1, 2.2), *(("2022-01-01", *cell) for cell in cells)])
-    result = premise_price_levels(prices, max_broadcast_effects=0).collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = premise_price_levels(prices).collect()
     assert {code: level for code, _, level in result} == pytest.approx(dense_price_levels(prices), rel=1e-7)
 
 
 @any_export
 def test_every_null_and_held_out_price_gets_a_positive_estimate(spark, exports, export):
-    _, expected = run_sql(
-        exports[export],
-        """
-        SELECT *, CASE WHEN price IS NULL THEN 'missing' ELSE 'check' END FROM stored_price
-        WHERE price IS NULL OR (price > 0 AND day(date) IN (10, 20, 30))
-        """,
-    )
+    _, expected = run_sql(exports[export], sql.ROWS_TO_IMPUTE)
     result = queries.impute_missing_prices(spark, exports[export]).collect()
     assert_same_rows([row[:-1] for row in result], expected)
     assert all(0 < row.estimate < math.inf for row in result)
@@ -84,15 +77,7 @@ def test_unseen_codes_get_an_estimate_unless_there_is_nothing_to_learn_from(spar
 
 @any_export
 def test_every_known_premise_gets_a_probability_for_each_day(spark, exports, export):
-    _, expected = run_sql(
-        exports[export],
-        f"""
-        WITH known AS (SELECT DISTINCT premise_code FROM stored_price WHERE date <= {LAST_DAY} - 28),
-        days AS (SELECT premise_code, {LAST_DAY} - unnest(range(28))::INTEGER AS date FROM known)
-        SELECT premise_code, date, count(item_code) > 0
-        FROM days LEFT JOIN stored_price USING (premise_code, date) GROUP BY ALL
-        """,
-    )
+    _, expected = run_sql(exports[export], sql.OBSERVED_REPORTS)
     result = queries.predict_premise_reports(spark, exports[export]).collect()
     assert_same_rows([row[:-1] for row in result], expected)
     assert all(0 <= row.probability <= 1 for row in result)
@@ -107,15 +92,7 @@ def test_report_probabilities_beat_the_true_overall_rate(spark, exports, export)
 
 @any_export
 def test_every_known_item_gets_a_forecast_beside_its_exact_weekly_median(spark, exports, export):
-    _, expected = run_sql(
-        exports[export],
-        f"""
-        WITH prices AS (SELECT *, 4 - ({LAST_DAY} - date) // 7 AS week FROM stored_price WHERE price > 0),
-        weeks AS (SELECT DISTINCT item_code, unnest([1, 2, 3, 4]) AS week FROM prices WHERE prices.week < 1)
-        SELECT item_code, week, count(price), median(price::DECIMAL(11,3))
-        FROM weeks LEFT JOIN prices USING (item_code, week) GROUP BY ALL
-        """,
-    )
+    _, expected = run_sql(exports[export], sql.ACTUAL_WEEKLY_PRICES)
     result = queries.forecast_item_prices(spark, exports[export]).collect()
     assert_same_rows([row[:-1] for row in result], expected)
     assert all(0 < row.forecast < math.inf for row in result)
