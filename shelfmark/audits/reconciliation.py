@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import calendar_days, in_own_file
 from shelfmark.functions.prices import comparable_cents
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import unstored
 from shelfmark.operators.load_log import read_mark, rows_per_date
 from shelfmark.operators.spans import merge_spans
@@ -19,11 +20,12 @@ from shelfmark.sources.conform import keyed_rows, usable_rows
 
 def dropped_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The published prices that first-write-wins drops without a word, because their key is stored with another."""
-    offered = usable_rows(feed).select("file_month", *KEY, F.col("price").alias("feed_price")).distinct()
+    offered = usable_rows(feed).select("file_month", *KEY, F.col("price").alias("feed_price"))
     feed_price, kept_price = F.col("feed_price"), F.col("kept_price")
     return (
-        offered.join(stored.withColumnRenamed("price", "kept_price"), JOIN_KEY)
+        lookup(offered, stored.withColumnRenamed("price", "kept_price"), JOIN_KEY)
         .where(~feed_price.eqNullSafe(kept_price))
+        .distinct()
         .select("file_month", *KEY, feed_price, kept_price, (feed_price - kept_price).alias("difference"))
     )
 

@@ -5,9 +5,10 @@ A version is all rows of one ``fetched_at`` and ``file_month``: a full copy of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfmark.functions.prices import sum_where
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import JOIN_KEY, KEY, PRICES, VERSION, Table
 from shelfmark.sources.conform import keyed_rows, usable_rows
@@ -20,6 +21,10 @@ REVISION_HISTORY = Table(
     dated_by="file_month",
 )
 
+# A row's presence in successive versions of its file is kept as bits, in words of this many versions. The lowest bit
+# of a word repeats the last version of the word before.
+_WORD_VERSIONS = 62
+
 
 def revision_history(versions: DataFrame) -> DataFrame:
     """One row for each unbroken run of versions in which a price stood in its file, with its period of validity."""
@@ -29,31 +34,35 @@ def revision_history(versions: DataFrame) -> DataFrame:
 def version_changes(versions: DataFrame) -> DataFrame:
     """For each version, the keys added, removed, changed and unchanged since the previous version of its file.
 
-    A key's value is its set of prices, and that differs from the version before exactly where one of its runs
-    begins or ends. So only those events are looked at, and no set of prices is ever collected.
+    A key's value is its set of prices, and that differs from the version before exactly where one of them comes or
+    goes. So the copies of a row in all versions shrink to one bit mask before they are shuffled, a key's prices shrink
+    to two, and no set of prices is ever collected.
     """
-    timeline = _timeline(versions)
-    prices_after = F.sum("gain").over(Window.partitionBy(*JOIN_KEY, "file_month").orderBy("fetched_at"))
-    change = F.when(prices_after == 0, "removed").when(prices_after == F.col("gain"), "added").otherwise("changed")
-    kinds = ("added", "removed", "changed")
-    counts = (
-        _runs(versions, timeline)
-        .select("file_month", *KEY, F.posexplode(F.array("valid_to", "valid_from")).alias("begins", "fetched_at"))
-        .where(F.col("fetched_at").isNotNull())
-        .groupBy(*VERSION, *KEY)
-        .agg(F.sum(2 * F.col("begins") - 1).alias("gain"))
-        .withColumn("change", change)
-        .groupBy(*VERSION)
-        .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds))
+    turn = F.row_number().over(_by_file()) - 1
+    place = {"word": F.floor(turn / _WORD_VERSIONS), "bit": turn % _WORD_VERSIONS + 1}
+    timeline = _timeline(versions, **place)
+    carried = timeline.where(F.col("bit") == _WORD_VERSIONS).withColumns({"word": F.col("word") + 1, "bit": F.lit(0)})
+    patterns = (
+        lookup(usable_rows(versions), timeline.unionByName(carried), VERSION)
+        .groupBy(*JOIN_KEY, "price", "file_month", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS held"))
+        .groupBy(*JOIN_KEY, "file_month", "word")
+        .agg(F.expr("bit_or(held) AS present"), F.expr("bit_or(held ^ shiftleft(held, 1)) AS differs"))
+        .groupBy("file_month", "word", "present", "differs")
+        .count()
     )
-    added, removed, changed = map(F.col, kinds)
-    keys_in_version = F.sum(added - removed).over(_by_file())
-    return (
-        timeline.join(counts, list(VERSION), "left")
-        .fillna(0, list(kinds))
-        .select("file_month", "fetched_at", "previous_fetched_at", *kinds)
-        .withColumn("unchanged", keys_in_version - added - changed)
-        .withColumn("identical", F.col("previous_fetched_at").isNotNull() & (added + removed + changed == 0))
+    now, before = (F.getbit("present", F.col("bit") - back) == 1 for back in (0, 1))
+    differs = F.getbit("differs", "bit") == 1
+    kinds = {
+        "added": now & ~before,
+        "removed": before & ~now,
+        "changed": now & before & differs,
+        "unchanged": now & ~differs,
+    }
+    identical = F.col("previous_fetched_at").isNotNull() & (sum_where(differs, "count") == 0)
+    by_version = lookup(patterns, timeline, ["file_month", "word"]).unionByName(timeline, allowMissingColumns=True)
+    return by_version.groupBy("file_month", "fetched_at", "previous_fetched_at").agg(
+        *(sum_where(applies, "count").alias(kind) for kind, applies in kinds.items()), identical.alias("identical")
     )
 
 
@@ -62,7 +71,7 @@ def store_revision_history(versions: DataFrame, warehouse: Warehouse) -> Snapsho
     """Write :func:`revision_history` as a table, from which every version can be rebuilt."""
     with warehouse.draft("revision_history") as draft:
         draft.replace(REVISION_HISTORY, revision_history(versions))
-        return draft.commit()
+        return draft.publish()
 
 
 def late_arrivals(versions: DataFrame) -> DataFrame:
@@ -90,13 +99,13 @@ def _by_file() -> WindowSpec:
     return Window.partitionBy("file_month").orderBy("fetched_at")
 
 
-def _timeline(versions: DataFrame) -> DataFrame:
+def _timeline(versions: DataFrame, **more: Column) -> DataFrame:
     """One row per version, with its neighbours among the versions of its file."""
     neighbours = {
         "previous_fetched_at": F.lag("fetched_at").over(_by_file()),
         "next_fetched_at": F.lead("fetched_at").over(_by_file()),
     }
-    return materialize(versions.select(*VERSION).distinct().withColumns(neighbours))
+    return materialize(versions.select(*VERSION).distinct().withColumns(neighbours | more))
 
 
 def _runs(versions: DataFrame, timeline: DataFrame) -> DataFrame:

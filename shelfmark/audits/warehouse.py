@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import price_sum
-from shelfmark.schema import JOIN_KEY, KEY, LOAD_LOG, PRICE_TYPE, PRICES, TOTAL_TYPE
+from shelfmark.schema import JOIN_KEY, KEY, LOAD_LOG, PRICE_TYPE, PRICES, TOTAL_TYPE, Table
 from shelfmark.session import literal_rows, union_all
-from shelfmark.storage.warehouse import Snapshot, Warehouse
+from shelfmark.storage.warehouse import WHOLE_TABLE, Snapshot, Warehouse
 
-_TOTALS_INPUT = f"version int, is_price boolean, price {PRICE_TYPE}, processed_date date"
+_TOTALS_INPUT = f"version int, table_rows bigint, price {PRICE_TYPE}, log_rows bigint, mark date"
 
 
 def prices_with_log(snapshot: Snapshot) -> DataFrame:
@@ -38,21 +40,28 @@ def log_with_totals(snapshot: Snapshot) -> DataFrame:
 
 
 def version_totals(warehouse: Warehouse, versions: Iterable[int]) -> DataFrame:
-    """For each ``version``: ``table_rows``, ``price_sum``, ``log_rows`` and the ``mark``, null if nothing is logged."""
-    numbers = sorted(set(versions))
-    parts = [literal_rows(warehouse.spark, [(number, None, None, None) for number in numbers], _TOTALS_INPUT)]
-    for snapshot in map(warehouse.snapshot, numbers):
-        version = F.lit(snapshot.version).alias("version")
-        parts.append(snapshot.read(PRICES).select(version, F.lit(True).alias("is_price"), "price"))
-        parts.append(snapshot.read(LOAD_LOG).select(version, "processed_date"))
+    """For each ``version``: ``table_rows``, ``price_sum``, ``log_rows`` and the ``mark``, null if nothing is logged.
+
+    Folders that the same versions share are read and added up together, so no row is read twice.
+    """
+    snapshots = [warehouse.snapshot(number) for number in sorted(set(versions))]
+    figures = (
+        (PRICES, (F.count("*").alias("table_rows"), F.sum("price").alias("price"))),
+        (LOAD_LOG, (F.count("processed_date").alias("log_rows"), F.max("processed_date").alias("mark"))),
+    )
+    parts = [literal_rows(warehouse.spark, [(each.version, 0, None, 0, None) for each in snapshots], _TOTALS_INPUT)]
+    for table, aggregates in figures:
+        for holders, folders in _by_holders(snapshots, table).items():
+            totals = warehouse.read_folders(table, {WHOLE_TABLE: folders}).agg(*aggregates)
+            parts.append(totals.withColumn("version", F.explode(F.lit(list(holders)))))
     return (
         union_all(parts)
         .groupBy("version")
         .agg(
-            F.count("is_price").alias("table_rows"),
+            F.sum("table_rows").alias("table_rows"),
             price_sum().alias("price_sum"),
-            F.count("processed_date").alias("log_rows"),
-            F.max("processed_date").alias("mark"),
+            F.sum("log_rows").alias("log_rows"),
+            F.max("mark").alias("mark"),
         )
     )
 
@@ -97,3 +106,14 @@ def changes_by_month(before: Snapshot, after: Snapshot) -> DataFrame:
             price_sum().alias("price_sum"),
         )
     )
+
+
+def _by_holders(snapshots: Iterable[Snapshot], table: Table) -> dict[tuple[int, ...], list[str]]:
+    """A table's folders, grouped by the versions that hold them."""
+    holders, groups = defaultdict(tuple), defaultdict(list)
+    for snapshot in snapshots:
+        for folder in chain.from_iterable(snapshot.folders(table).values()):
+            holders[folder] += (snapshot.version,)
+    for folder, versions in holders.items():
+        groups[versions].append(folder)
+    return groups

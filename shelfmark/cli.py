@@ -19,16 +19,18 @@ from shelfmark.audits.warehouse import version_totals
 from shelfmark.errors import LoadRefused
 from shelfmark.maintenance.compaction import DEFAULT_TARGET_BYTES, compact
 from shelfmark.maintenance.corrections import merge_corrections
+from shelfmark.maintenance.csv_export import export_price_files
 from shelfmark.maintenance.housekeeping import history, restore, unused_folders
 from shelfmark.maintenance.importing import import_tables
 from shelfmark.maintenance.log import repair_log
 from shelfmark.maintenance.migration import add_primary_key
+from shelfmark.maintenance.respelling import unify_code_spellings
 from shelfmark.maintenance.rewind import rewind
 from shelfmark.maintenance.summary import refresh_summary
 from shelfmark.plans.append import append_file
 from shelfmark.plans.backfill import backfill
 from shelfmark.plans.catch_up import catch_up
-from shelfmark.plans.lenient import load_leniently
+from shelfmark.plans.lenient import load_leniently, release_quarantine
 from shelfmark.plans.publishing import LoadResult
 from shelfmark.reports import REPORTS, run_report
 from shelfmark.schema import DEFAULT_PREFIX, DEFAULT_START
@@ -50,6 +52,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse": {"required": True, "help": "folder of the price table and its log"},
     "feed": {"required": True, "help": "folder of the monthly files"},
     "prefix": {"default": DEFAULT_PREFIX, "help": "files are named PREFIX_YYYY-MM.parquet (default: %(default)s)"},
+    "mirror": {"action": "append", "default": [], "help": "folder to try next for a missing month; may be repeated"},
+    "full-addresses": {"action": "store_true", "help": "log the place that each file was read from, not only its name"},
     "file": {"required": True, "help": "the Parquet file to append"},
     "keyless": {"action": "store_true", "help": "a price table that has to be created gets no primary key"},
     "start": {"type": date.fromisoformat, "default": DEFAULT_START, "help": "first date (default: %(default)s)"},
@@ -66,10 +70,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "target-bytes": {"type": int, "default": DEFAULT_TARGET_BYTES, "help": "file size to aim for"},
     "name": {"choices": REPORTS, "metavar": "NAME", "required": True, "help": "one of %(choices)s"},
     "output": {"required": True, "help": "folder to create for the result"},
+    "destination": {"required": True, "help": "folder in which each export gets a numbered folder"},
     "against": {"metavar": "FEED", "help": "folder of the monthly files, for a report that compares with them"},
     "keep-versions": {"type": int, "default": 1, "help": "how many of the newest versions must stay readable"},
 }
 
+FEED_OPTIONS = ("feed", "prefix", "mirror")
+
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -121,12 +128,14 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 
 def _feed(warehouse: Warehouse, arguments: Namespace) -> MonthlyFeed:
-    return MonthlyFeed(warehouse.spark, arguments.feed, arguments.prefix)
+    full_addresses = getattr(arguments, "full_addresses", False)
+    return MonthlyFeed(warehouse.spark, arguments.feed, arguments.prefix, arguments.mirror, full_addresses)
 
 
 def _load_outcome(result: LoadResult) -> Outcome:
     resumed = {"records_resumed": result.resumed.records_loaded} if result.resumed else {}
-    return {"records_loaded": result.records_loaded, **resumed}
+    large = {"log_rows_with_large_count": result.large_counts} if result.large_counts else {}
+    return {"records_loaded": result.records_loaded, **resumed, **large}
 
 
 @_command("append", "file", "keyless")
@@ -135,35 +144,53 @@ def _append(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     return {"records_loaded": append_file(arguments.file, warehouse, keyed=not arguments.keyless).file_rows}
 
 
-@_command("backfill", "feed", "prefix", "start", "end", "now")
+@_command("backfill", *FEED_OPTIONS, "full-addresses", "start", "end", "now")
 def _backfill(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the new keys of every monthly file in a range."""
     result = backfill(_feed(warehouse, arguments), warehouse, arguments.start, arguments.end, arguments.now)
     return _load_outcome(result)
 
 
-@_command("catch-up", "feed", "prefix", "start", "now", "look-back")
+@_command("catch-up", *FEED_OPTIONS, "full-addresses", "start", "now", "look-back")
 def _catch_up(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the days since the last logged date, or since the start if nothing is logged."""
     result = catch_up(_feed(warehouse, arguments), warehouse, arguments.start, arguments.now, arguments.look_back)
     return _load_outcome(result)
 
 
-@_command("stream", "landing", "checkpoints", "prefix", "interval")
+@_command("stream", "landing", "checkpoints", "prefix", "full-addresses", "interval")
 def _stream(warehouse: Warehouse, arguments: Namespace) -> None:
     """Load downloads as they land, late rows included."""
     landing = Landing(warehouse.spark, arguments.landing, arguments.checkpoints, arguments.interval)
-    start_catch_up(landing, warehouse, arguments.prefix).awaitTermination()
+    start_catch_up(landing, warehouse, arguments.prefix, arguments.full_addresses).awaitTermination()
 
 
-@_command("load-leniently", "feed", "prefix", "start")
+@_command("load-leniently", *FEED_OPTIONS, "start")
 def _load_leniently(warehouse: Warehouse, arguments: Namespace) -> Outcome:
     """Load the good rows of dirty files and quarantine the rest."""
     outcomes = load_leniently(_feed(warehouse, arguments), warehouse, arguments.start)
     return {"rows": dict(outcomes.groupBy("outcome").sum("row_count").collect())}
 
 
-@_command("merge-corrections", "feed", "prefix", "start")
+@_command("release-quarantine")
+def _release_quarantine(warehouse: Warehouse, arguments: Namespace) -> Outcome:
+    """Load the quarantined rows that can be repaired without doubt."""
+    return {"records_loaded": release_quarantine(warehouse).count()}
+
+
+@_command("unify-codes")
+def _unify_codes(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Give each numeric code one spelling, and merge the keys that then coincide."""
+    unify_code_spellings(warehouse)
+
+
+@_command("export-csv", "destination")
+def _export_csv(warehouse: Warehouse, arguments: Namespace) -> Outcome:
+    """Publish the price table as verified monthly CSV files with a manifest."""
+    return {"output": export_price_files(warehouse, arguments.destination)}
+
+
+@_command("merge-corrections", *FEED_OPTIONS, "start")
 def _merge_corrections(warehouse: Warehouse, arguments: Namespace) -> None:
     """Let the publisher's latest price win for every key."""
     merge_corrections(_feed(warehouse, arguments), warehouse, arguments.start)

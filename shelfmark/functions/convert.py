@@ -10,7 +10,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from shelfmark.schema import PRICE_TYPE
 
@@ -21,6 +30,9 @@ PRICE_SHAPE = r"\A *[+-]?[0-9]+([.][0-9]+)? *\z"
 # The smallest magnitude that no longer fits the price column once it is rounded to cents.
 PRICE_LIMIT = 99_999_999.995
 
+# From these magnitudes on, a floating-point number may stand for several whole numbers.
+EXACT_BELOW = {FloatType(): 2**24, DoubleType(): 2**53}
+
 
 class Converted(NamedTuple):
     """A value in its stored type, and whether the source held something that this type cannot take."""
@@ -47,6 +59,17 @@ def to_date(raw: Column, kind: DataType) -> Converted:
     return _flag_losses(raw, date_from_text(raw.cast("string")))
 
 
+def to_code(raw: Column, kind: DataType) -> Converted:
+    """Convert a column of any type to a code, so that 2.0 is ``'2'``. Fractions and inexact numbers are invalid."""
+    if kind in EXACT_BELOW:
+        whole = F.when((F.abs(raw) < EXACT_BELOW[kind]) & (raw == F.rint(raw)), raw.cast("bigint"))
+    elif isinstance(kind, DecimalType):
+        whole = F.when(raw % 1 == 0, raw.cast("decimal(38,0)"))
+    else:
+        return Converted(raw.cast("string"), F.lit(False))
+    return _flag_losses(raw, whole.cast("string"))
+
+
 def to_price(raw: Column, kind: DataType) -> Converted:
     """Convert a column of any type to a price. NaN, infinities and overflowing values are invalid."""
     if isinstance(kind, DoubleType):

@@ -28,25 +28,48 @@ versions AS (SELECT fetched_at, file_month, {_TYPED_COLUMNS} FROM feed_versions)
 usable_versions AS (SELECT * FROM versions WHERE NOT {NULL_KEY} AND NOT bad_price)
 """
 
-TEXT = """
-shaped_text AS (
-    SELECT *,
-        regexp_full_match(day_text, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *') AS date_shaped,
-        regexp_full_match(amount, ' *[+-]?[0-9]+([.][0-9]+)? *') AS price_shaped
-    FROM feed_text
-),
-text_rows AS (
-    SELECT *, premise AS premise_code, item AS item_code,
-        CASE WHEN date_shaped AND trim(day_text) >= '0001' THEN try_cast(trim(day_text) AS DATE) END AS date,
-        CASE WHEN price_shaped THEN try_cast(
-            round(try_cast(regexp_extract(amount, '[+-]?[0-9]+([.][0-9]{1,3})?') AS DECIMAL(38,3)), 2)
-            AS DECIMAL(10,2)
-        ) END AS price,
-        day_text IS NOT NULL AND date IS NULL AS bad_date,
-        amount IS NOT NULL AND price IS NULL AS bad_price
-    FROM shaped_text
-)
-"""
+
+def parsed_text(name: str, source: str) -> str:
+    """A common table expression with the converted values beside the columns of a text table."""
+    return f"""
+    {name}_shaped AS (
+        SELECT *,
+            regexp_full_match(day_text, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} *') AS date_shaped,
+            regexp_full_match(amount, ' *[+-]?[0-9]+([.][0-9]+)? *') AS price_shaped
+        FROM {source}
+    ),
+    {name} AS (
+        SELECT *, premise AS premise_code, item AS item_code,
+            CASE WHEN date_shaped AND trim(day_text) >= '0001' THEN try_cast(trim(day_text) AS DATE) END AS date,
+            CASE WHEN price_shaped THEN try_cast(
+                round(try_cast(regexp_extract(amount, '[+-]?[0-9]+([.][0-9]{{1,3}})?') AS DECIMAL(38,3)), 2)
+                AS DECIMAL(10,2)
+            ) END AS price,
+            day_text IS NOT NULL AND date IS NULL AS bad_date,
+            amount IS NOT NULL AND price IS NULL AS bad_price
+        FROM {name}_shaped
+    )
+    """
+
+
+TEXT = parsed_text("text_rows", "feed_text")
+
+
+def lenient_load(name: str, rows: str, stored: str) -> str:
+    """A common table expression with each unstored key from the oldest file in which its valid rows agree."""
+    return f"""
+    {name} AS (
+        SELECT file_month, {KEY}, min(price) AS price
+        FROM {rows} ANTI JOIN {stored} USING ({KEY}) WHERE NOT {NULL_KEY} AND NOT bad_price
+        GROUP BY file_month, {KEY} HAVING {PRICE_COUNT} = 1
+        QUALIFY file_month = min(file_month) OVER (PARTITION BY {KEY})
+    )
+    """
+
+
+def plain(text: str) -> str:
+    """A text expression without outer spaces, and with ASCII digits for full-width ones."""
+    return f"translate(trim({text}, ' '), '０１２３４５６７８９', '0123456789')"
 
 
 def file_name(day: str, prefix: str = "feed") -> str:

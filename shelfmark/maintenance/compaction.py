@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import VerificationFailed, WriteConflict
 from shelfmark.functions.periods import month_of
-from shelfmark.schema import KEY, PRICES
+from shelfmark.schema import KEY, PRICES, WHOLE_PRICES
 from shelfmark.storage.warehouse import MONTH, Draft, Folders, Snapshot, Warehouse, retry_on_conflict
 
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
@@ -30,7 +30,8 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
     """Rewrite each month that has more files than its size calls for into files of about ``target_bytes``.
 
     The new files are in date order, so that readers can still skip days. They take the place of the old ones only
-    after their row count and checksum are found equal. Loads may go on meanwhile.
+    after their row count and checksum are found equal. Loads may publish meanwhile. One that is still running when
+    a month that it has read is swapped starts over.
     """
     with warehouse.draft("compact") as draft:
         sizes = month_files(draft.base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
@@ -38,17 +39,17 @@ def compact(warehouse: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> S
         wanted = dict(fragmented.select(F.col("month").cast("string"), "wanted").collect())
         if not wanted:
             return draft.base
-        old_rows = draft.base.read(PRICES, wanted)
+        old_rows = draft.base.read(WHOLE_PRICES, wanted)
         target = draft.new_path(PRICES)
         (
             old_rows.repartitionById(sum(wanted.values()), _file_number(wanted))
-            .select(*PRICES.columns, month_of("date").alias(MONTH))
+            .select(*WHOLE_PRICES.columns, month_of("date").alias(MONTH))
             .sortWithinPartitions(MONTH, "date")
             .write.partitionBy(MONTH)
             .parquet(str(target))
         )
         compacted = draft.months_in(target)
-        verify_same_rows(old_rows, warehouse.read_folders(PRICES, compacted))
+        verify_same_rows(old_rows, warehouse.read_folders(WHOLE_PRICES, compacted))
         return _publish(draft, compacted)
 
 
@@ -69,7 +70,7 @@ def _publish(draft: Draft, compacted: Folders) -> Snapshot:
     draft.start_from(newest)
     draft.swap(PRICES, compacted, months=compacted)
     draft.attach(PRICES, newest.folders_beyond(original, PRICES, months=compacted))
-    return draft.commit()
+    return draft.publish()
 
 
 def _file_number(files_per_month: Mapping[str, int]) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import in_own_file
-from shelfmark.operators.keys import CONFLICT, VALID, first_offers, last_offers, months_touched
-from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICES, VERSION, Table
+from shelfmark.operators.keys import CONFLICT, VALID, first_offers, last_offers, months_touched, unstored
+from shelfmark.plans.publishing import LOADED_PRICES
+from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICES, VERSION, WHOLE_PRICES, Table
 from shelfmark.sources.conform import usable_rows
 from shelfmark.sources.feed import MonthlyFeed
-from shelfmark.storage.warehouse import Snapshot, Warehouse, each_route, retry_on_conflict
+from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -38,24 +39,25 @@ def merge_corrections(
     """Upsert the feed into the keyed table so that each key has the price of the latest file that holds it.
 
     Rows with a null in the key or an invalid price are ignored, and nothing is deleted. A key with several prices
-    in its latest file goes to the quarantine and changes nothing. A month in which no price changes keeps its files.
+    in its latest file goes to the quarantine and changes nothing. Only months in which a price changes are rewritten.
 
     Returns the merged table with the ``action`` taken for each key.
     """
     rows = feed.read(start, end)
     months = months_touched(rows)
     with warehouse.draft("merge_corrections") as draft:
-        merged = _merge(last_offers(usable_rows(rows)), draft.base.read(PRICES, months))
-        routed = draft.stage_routed(PRICES.with_columns(file_month="date"), merged, "action")
+        differences = _differences(last_offers(usable_rows(rows)), draft.consult(PRICES, months))
+        routed = draft.stage_routed(LOADED_PRICES, differences, "action")
         changes = {action: routed.get(action, {}) for action in (INSERTED, UPDATED)}
-        rewritten = {month: kept for month, kept in routed.get(KEPT, {}).items() if month in changes[UPDATED]}
-        draft.swap(PRICES, rewritten, months=changes[UPDATED])
-        unchanged = draft.folders(PRICES)
+        if updated := changes[UPDATED]:
+            uncorrected = unstored(draft.base.read(WHOLE_PRICES, updated), warehouse.read_folders(PRICES, updated))
+            draft.replace(WHOLE_PRICES, uncorrected, months=updated)
+        kept = draft.folders(PRICES)
         for folders in changes.values():
             draft.attach(PRICES, folders)
         draft.swap(MERGE_QUARANTINE, routed.get(CONFLICT, {}), months)
-        draft.commit()
-    return warehouse.read_routes(PRICES, {KEPT: unchanged, **changes}, "action")
+        draft.publish()
+    return warehouse.read_routes(PRICES, {KEPT: kept, **changes}, "action")
 
 
 @retry_on_conflict
@@ -76,21 +78,15 @@ def replace_months(versions: DataFrame, warehouse: Warehouse) -> Replacement:
         }
         sound = {month: folders for month, folders in valid.items() if month not in refused}
         draft.swap(PRICES, sound, months=sound)
-        return Replacement(draft.base, draft.commit() if sound else draft.base, sorted(sound), refused)
+        return Replacement(draft.base, draft.publish() if sound else draft.base, sorted(sound), refused)
 
 
-def _merge(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each key's final row with its ``action``, and one more row for each conflict."""
+def _differences(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offers that call for an ``action``. Those that only confirm the stored price are dropped."""
     kept = stored.select(*KEY, F.col("price").alias("kept_price"), F.lit(True).alias("is_stored"))
-    wins, is_stored = F.col("verdict") == VALID, F.col("is_stored").isNotNull()
     action = (
-        F.when(wins & ~is_stored, INSERTED)
-        .when(wins & ~F.col("price").eqNullSafe(F.col("kept_price")), UPDATED)
-        .when(is_stored, KEPT)
-    )
-    return offers.join(kept, JOIN_KEY, "full").select(
-        *KEY,
-        "file_month",
-        F.when(wins, F.col("price")).otherwise(F.col("kept_price")).alias("price"),
-        each_route(action, F.when(~wins, CONFLICT)).alias("action"),
+        F.when(F.col("verdict") != VALID, CONFLICT)
+        .when(F.col("is_stored").isNull(), INSERTED)
+        .when(~F.col("price").eqNullSafe(F.col("kept_price")), UPDATED)
     )
+    return offers.join(kept, JOIN_KEY, "left").withColumn("action", action).where(F.col("action").isNotNull())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shelfmark.schema import KEYED_NOTE, LOAD_LOG, PRICES
+from shelfmark.plans.publishing import fate_of, stopped_loads
+from shelfmark.schema import KEYED_NOTE, LANDED_FILES, LOAD_LOG, PRICES
 from shelfmark.storage.paths import Location
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
@@ -14,12 +15,12 @@ def history(warehouse: Warehouse) -> list[Snapshot]:
 
 @retry_on_conflict
 def restore(warehouse: Warehouse, version: int) -> Snapshot:
-    """Publish the prices and the log of an earlier version again. No row is read or written."""
+    """Publish the prices, the log and the record of streamed files of an earlier version again."""
     if not 1 <= version <= warehouse.newest_version():
         raise ValueError(f"{warehouse.root} has no version {version}")
     earlier = warehouse.snapshot(version)
     with warehouse.draft("restore") as draft:
-        for table in (PRICES, LOAD_LOG):
+        for table in (PRICES, LOAD_LOG, LANDED_FILES):
             for path in warehouse.paths_of(earlier.folders(table)):
                 if not Location(warehouse.spark, path).exists():
                     raise FileNotFoundError(f"version {version} needs {path}, which has been expired")
@@ -39,8 +40,10 @@ def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
     versions = history(warehouse)
     ever_used = set().union(*(version.all_folders() for version in versions))
     still_used = set().union(*(version.all_folders() for version in versions[-keep_versions:]))
+    stopped = list(stopped_loads(warehouse))
     published_runs = {version.run for version in versions} | {folder.split("/")[1] for folder in ever_used}
-    resumable_runs = {run.name for run in warehouse.runs_based_on(warehouse.newest_version())}
+    resumable_runs = {load.run for load in stopped if not fate_of(load, warehouse.snapshot())}
     killed_runs = set(warehouse.runs.names()) - published_runs - resumable_runs
-    replaced = [warehouse.root / folder for folder in ever_used - still_used]
+    taken_up = (folders for load in stopped if load.run in published_runs for folders in load.prices.values())
+    replaced = [warehouse.root / folder for folder in ever_used.union(*taken_up) - still_used]
     return sorted(map(str, [*replaced, *(warehouse.runs / run for run in killed_runs)]))

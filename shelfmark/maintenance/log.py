@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import file_name, read_clock, wall_time
-from shelfmark.operators.load_log import collapse_writes, logged_count, rows_per_date, upsert_log
+from shelfmark.operators.load_log import add_to_log, collapse_writes, read_log, rows_per_date, write_log
 from shelfmark.schema import DEFAULT_PREFIX, LOAD_LOG, PRICES
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
-REPAIRED_LOG = LOAD_LOG.with_columns(action="string")
+REPAIRED_LOG = LOAD_LOG.including("action")
 
 logger = logging.getLogger(__name__)
 
@@ -23,8 +23,8 @@ def apply_log_writes(writes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply log rows in the order of their ``write_id``, and return those rejected for having no date."""
     has_date = F.col("processed_date").isNotNull()
     with warehouse.draft("apply_log_writes") as draft:
-        draft.replace(LOAD_LOG, upsert_log(draft.base.read(LOAD_LOG), collapse_writes(writes.where(has_date))))
-        draft.commit()
+        add_to_log(draft, collapse_writes(writes.where(has_date)))
+        draft.publish()
     rejected = writes.where(~has_date)
     if count := rejected.count():
         logger.warning("%d log writes were rejected because they have no date", count)
@@ -38,12 +38,12 @@ def repair_log(warehouse: Warehouse, now: datetime | None = None, prefix: str =
     Until the next load rewrites it, the log also tells the ``action`` taken for each date; see ``REPAIRED_LOG``.
     """
     unlogged = F.col("processed_date").isNull()
-    true_count = logged_count(F.col("stored_rows"))
+    true_count = F.col("stored_rows")
     is_true = ~unlogged & F.col("records_loaded").eqNullSafe(true_count)
     with warehouse.draft("repair_log") as draft:
         repaired = (
-            rows_per_date(draft.base.read(PRICES).where(F.col("date").isNotNull()))
-            .join(draft.base.read(LOAD_LOG), F.col("date") == F.col("processed_date"), "left")
+            rows_per_date(draft.consult(PRICES).where(F.col("date").isNotNull()))
+            .join(read_log(draft.base), F.col("date") == F.col("processed_date"), "left")
             .select(
                 F.col("date").alias("processed_date"),
                 F.when(is_true, F.col("processed_at")).otherwise(wall_time(read_clock(now))).alias("processed_at"),
@@ -52,5 +52,5 @@ def repair_log(warehouse: Warehouse, now: datetime | None = None, prefix: str =
                 F.when(unlogged, "added").when(is_true, "kept").otherwise("corrected").alias("action"),
             )
         )
-        draft.replace(REPAIRED_LOG, repaired)
-        return draft.commit()
+        write_log(draft, repaired, REPAIRED_LOG)
+        return draft.publish()

@@ -11,7 +11,7 @@ from shelfmark.operators.keys import CONFLICT, NULL_KEY, VALID, verdict, verify_
 from shelfmark.schema import KEY, KEYED_NOTE, PRICES, Table
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
-MIGRATED_PRICES = PRICES.with_columns(copies="bigint")
+MIGRATED_PRICES = PRICES.including("copies")
 MIGRATION_QUARANTINE = Table("migration_quarantine", {**PRICES.types, "reason": "string"}, dated_by="date")
 
 
@@ -34,7 +34,7 @@ def add_primary_key(warehouse: Warehouse) -> Snapshot:
         draft.append(MIGRATION_QUARANTINE, _set_aside(rows, warehouse.read_folders(PRICES, routed.get(CONFLICT, {}))))
         verify_key(draft.read(PRICES))
         draft.notes[KEYED_NOTE] = True
-        return draft.commit()
+        return draft.publish()
 
 
 def _set_aside(rows: DataFrame, conflicts: DataFrame) -> DataFrame:

@@ -7,23 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.audits.warehouse import changed_rows, changes_by_month, prices_with_log
+from shelfmark.audits.warehouse import changed_rows, changes_by_month
 from shelfmark.functions.periods import month_of, year_month
 from shelfmark.functions.prices import price_sum
-from shelfmark.maintenance import corrections
+from shelfmark.maintenance import corrections, csv_export, respelling
 from shelfmark.maintenance.compaction import compact, month_files
-from shelfmark.maintenance.housekeeping import restore
 from shelfmark.maintenance.log import REPAIRED_LOG, apply_log_writes, repair_log
 from shelfmark.maintenance.migration import MIGRATED_PRICES, add_primary_key
 from shelfmark.maintenance.rewind import rewind
 from shelfmark.maintenance.summary import MONTHLY_SUMMARY, SUMMARY_GROUP, refresh_summary
 from shelfmark.operators.keys import VALID, first_offers, unstored
 from shelfmark.operators.load_log import mark
+from shelfmark.plans.lenient import load_leniently
 from shelfmark.replay import NOW, Replay
 from shelfmark.schema import LOAD_LOG, PRICES
 from shelfmark.session import union_all
 from shelfmark.sources.conform import usable_rows
-from shelfmark.sources.export import KEYLESS_PRICE, LOG_WRITES, PRICE_FEED, STORED_PRICE
+from shelfmark.sources.export import FEED_TEXT, KEYLESS_PRICE, LOG_WRITES, PRICE_FEED, STORED_PRICE
 from shelfmark.storage.warehouse import MONTH, Snapshot, Warehouse
 
 REWIND_TO = date(2022, 9, 15)
@@ -91,11 +91,18 @@ def rewind_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def restore_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every price with its log entry after a rewind was taken back by restoring the version before it."""
-    warehouse = Replay(spark, folder, STORED_PRICE, LOAD_LOG).warehouse
-    rewound = rewind(warehouse, REWIND_TO)
-    return prices_with_log(restore(warehouse, rewound.version - 1))
+def unify_code_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after the text files were loaded and its codes respelled, with the rows merged into each."""
+    replay = Replay(spark, folder, FEED_TEXT, STORED_PRICE)
+    load_leniently(replay.text_feed, replay.warehouse)
+    merged = respelling.unify_code_spellings(replay.warehouse).read(MIGRATED_PRICES)
+    return merged.select(*PRICES.columns, F.coalesce("copies", F.lit(1)).alias("spellings"))
+
+
+def export_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of the monthly CSV files to which the price table was exported."""
+    replay = Replay(spark, folder, STORED_PRICE)
+    return csv_export.read_manifest(csv_export.export_price_files(replay.warehouse, replay.scratch / "csv"))
 
 
 def compact_price_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from shelfmark.operators.keys import months_touched
-from shelfmark.schema import LOAD_LOG, PRICES
+from shelfmark.operators.load_log import read_log, write_log
+from shelfmark.schema import LANDED_FILES, PRICES, WHOLE_PRICES
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
 
@@ -16,13 +17,19 @@ def rewind(warehouse: Warehouse, cut_off: date) -> Snapshot:
     """Take every row dated after ``cut_off`` out of the prices and the log, so that the next catch-up starts there.
 
     This undoes bad loads, and frees a mark that a mistyped year has moved into the future. Later months are dropped
-    whole, the month of the cut-off is rewritten, and earlier months are not even read.
+    whole, the month of the cut-off is rewritten, and earlier months are not even read. Streamed files that reach
+    past the cut-off are forgotten, so that they load when they land again.
     """
     last_month = cut_off.replace(day=1).isoformat()
     with warehouse.draft("rewind") as draft:
         candidates = draft.base.read(PRICES, draft.base.months_from(PRICES, last_month))
         affected = months_touched(candidates.where(F.col("date") > cut_off))
-        remainder = draft.base.read(PRICES, {last_month} & set(affected)).where(F.col("date") <= cut_off)
-        draft.replace(PRICES, remainder, affected)
-        draft.replace(LOAD_LOG, draft.base.read(LOAD_LOG).where(F.col("processed_date") <= cut_off))
-        return draft.commit()
+        remainder = draft.base.read(WHOLE_PRICES, {last_month} & set(affected)).where(F.col("date") <= cut_off)
+        draft.replace(WHOLE_PRICES, remainder, affected)
+        write_log(draft, read_log(draft.base).where(F.col("processed_date") <= cut_off))
+        if draft.base.has(LANDED_FILES):
+            unaffected = F.col("last_date").isNull() | (F.col("last_date") <= cut_off)
+            draft.replace(LANDED_FILES, draft.base.read(LANDED_FILES).where(unaffected))
+        # A run in the meantime could add rows to any later month, also to one that does not exist yet.
+        draft.rely_on(PRICES)
+        return draft.publish()

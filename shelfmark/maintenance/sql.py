@@ -9,11 +9,19 @@ from shelfmark.functions.sql import (
     PRICE_COUNT,
     PRICE_SUM,
     START,
+    TEXT,
     VERSIONS,
     YEAR_MONTH,
     file_name,
+    lenient_load,
+    plain,
 )
 
+
+def _shortest(code: str) -> str:
+    return f"coalesce(nullif(regexp_extract({plain(code)}, '^0*([0-9]+)([.]0+)?$', 1), ''), {code})"
+
+
 UPSERT_LOAD_LOG = """
 SELECT processed_date, last(processed_at ORDER BY write_id NULLS FIRST) AS processed_at,
     first(file_url ORDER BY write_id NULLS FIRST) AS file_url,
@@ -106,8 +114,13 @@ SELECT {YEAR_MONTH} AS year_month, count(*) FILTER (NOT is_log AND NOT stays) AS
 FROM dated GROUP BY year_month
 """
 
-RESTORE_WAREHOUSE = """
-SELECT * EXCLUDE (processed_date) FROM stored_price LEFT JOIN data_processing_log ON date = processed_date
+UNIFY_CODE_SPELLINGS = f"""
+WITH {TEXT}, {lenient_load("loaded", "text_rows", "stored_price")},
+originals (date, premise, item, price) AS (FROM stored_price UNION ALL SELECT {KEY}, price FROM loaded)
+SELECT date, {_shortest("premise")} AS premise_code, {_shortest("item")} AS item_code, price,
+    count(*) OVER (PARTITION BY {KEY}) AS spellings
+FROM originals
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY premise <> premise_code OR item <> item_code, premise, item) = 1
 """
 
 REFRESH_MONTHLY_SUMMARY = f"""
@@ -124,3 +137,17 @@ SELECT {YEAR_MONTH} AS year_month, item_code, count(*) AS row_count, count(price
     {PRICE_SUM} AS price_sum, min(price) AS min_price, max(price) AS max_price, count(*) FILTER (is_added) AS rows_added
 FROM loaded GROUP BY year_month, item_code
 """
+
+# The number of files is not fixed by the rows, so these two statements leave it out.
+MONTHLY_EXPORT_FIGURES = f"""
+SELECT {YEAR_MONTH} AS year_month, count(*) AS row_count, count(*) - count(price) AS null_prices,
+    {PRICE_SUM} AS price_sum, count(DISTINCT premise_code) AS premise_count, count(DISTINCT item_code) AS item_count,
+    sum(strlen(premise_code || item_code))::BIGINT AS code_bytes
+FROM stored_price GROUP BY year_month
+"""
+
+MONTHLY_TABLE_FIGURES = f"""
+SELECT {YEAR_MONTH} AS year_month, count(*) AS row_count, count(DISTINCT date) AS date_count,
+    count(*) - count(price) AS null_prices, {PRICE_SUM} AS price_sum
+FROM stored_price GROUP BY year_month
+"""

@@ -57,7 +57,7 @@ def refresh_summary(warehouse: Warehouse) -> Snapshot:
         parts = still_true.unionByName(summarise(warehouse.read_folders(PRICES, unseen)))
         draft.replace(MONTHLY_SUMMARY, _combine(parts), rewritten | set(unseen))
         draft.notes[SUMMARISED_NOTE] = now.version
-        return draft.commit()
+        return draft.publish()
 
 
 def _combine(parts: DataFrame) -> DataFrame:

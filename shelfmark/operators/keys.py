@@ -1,6 +1,6 @@
 """Deduplication and primary key checks.
 
-Every operator here reduces copies with a partial aggregate before they are shuffled, and keeps a fixed amount
+Every aggregation here reduces copies with a partial aggregate before they are shuffled, and keeps a fixed amount
 of state per group. A key that makes up a third of a file therefore reaches its reducer as one row per task.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import VerificationFailed
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import NO_PRICE_CENTS, comparable_cents, has_null_key, prices_differ
+from shelfmark.operators.joins import lookup
 from shelfmark.schema import JOIN_KEY, KEY
 
 # What can be said of a key that a file offers. Only the first lets it into a keyed table.
@@ -43,8 +44,12 @@ def flag_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def new_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of a conformed feed whose key is not stored, leaving out invalid prices."""
-    return unstored(feed.where(~F.col("bad_price")).select(*KEY, "price").distinct(), stored)
+    """The distinct rows of a conformed feed whose key is not stored, leaving out invalid prices.
+
+    Most keys are stored as a rule, so the join comes first, and only what it leaves is shuffled a second time.
+    """
+    offered = feed.where(~F.col("bad_price")).select(*KEY, "price")
+    return lookup(offered, stored.select(*KEY), JOIN_KEY, "left_anti").select(*KEY, "price").distinct()
 
 
 def file_offers(rows: DataFrame) -> DataFrame:

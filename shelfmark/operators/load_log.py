@@ -1,14 +1,44 @@
-"""The load log: one row per data date, which is both the audit trail and the place where a catch-up resumes."""
+"""The load log: one row per data date, which is both the audit trail and the place where a catch-up resumes.
+
+Counts are 64 bits wide here. The stored ``records_loaded`` has 32, so :func:`write_log` puts a count that does not
+fit in ``large_count`` instead, and :func:`read_log` takes it from there.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import file_name, wall_time
-from shelfmark.schema import DEFAULT_PREFIX, DEFAULT_START
+from shelfmark.schema import DEFAULT_START, LOAD_LOG, Table
+from shelfmark.storage.warehouse import Draft, Snapshot
+
+LARGEST_LOGGED_COUNT = 2**31 - 1
+
+# Gives the address of the monthly file that a date column falls in.
+FileUrls = Callable[[str], Column]
+
+
+def read_log(snapshot: Snapshot) -> DataFrame:
+    """The stored log, with its true counts as a ``bigint``."""
+    stored = snapshot.read(LOAD_LOG.including("large_count"))
+    return stored.withColumn("records_loaded", F.coalesce("large_count", "records_loaded")).drop("large_count")
+
+
+def write_log(draft: Draft, log: DataFrame, table: Table = LOAD_LOG) -> None:
+    """Replace the stored log, losing no count however large."""
+    count = F.col("records_loaded")
+    is_large = count > LARGEST_LOGGED_COUNT
+    parted = log.withColumns({"records_loaded": F.when(~is_large, count), "large_count": F.when(is_large, count)})
+    draft.replace(table.including("large_count"), parted)
+
+
+def add_to_log(draft: Draft, entries: DataFrame) -> None:
+    """Apply one entry per date to the stored log; see :func:`upsert_log`."""
+    write_log(draft, upsert_log(read_log(draft.base), entries))
 
 
 def mark(logged: Column | str = "processed_date", default: date = DEFAULT_START) -> Column:
@@ -36,12 +66,12 @@ def rows_per_file(rows: DataFrame, name: str = "records_loaded") -> DataFrame:
     return rows.groupBy("file_month").agg(F.count("*").alias(name))
 
 
-def log_gained_days(inserted: DataFrame, now: datetime, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def log_gained_days(inserted: DataFrame, now: datetime, url_of: FileUrls = file_name) -> DataFrame:
     """The log rows of a catch-up: each day that gained rows, with its own count and its own month's file."""
-    return _log_rows(rows_per_date(inserted, "records_loaded"), now, file_name("date", prefix))
+    return _log_rows(rows_per_date(inserted, "records_loaded"), now, url_of("date"))
 
 
-def log_seen_dates(seen: DataFrame, inserted: DataFrame, now: datetime, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def log_seen_dates(seen: DataFrame, inserted: DataFrame, now: datetime, url_of: FileUrls = file_name) -> DataFrame:
     """The log rows of a backfill: every date of every file, with the count that the whole file inserted.
 
     Files take effect oldest first, so a date in several files has the first one's name and the last one's count.
@@ -54,7 +84,7 @@ def log_seen_dates(seen: DataFrame, inserted: DataFrame, now: datetime, prefix:
             F.max_by(F.zeroifnull("records_loaded"), "file_month").alias("records_loaded"),
         )
     )
-    return _log_rows(per_date, now, file_name("first_file", prefix))
+    return _log_rows(per_date, now, url_of("first_file"))
 
 
 def collapse_writes(writes: DataFrame) -> DataFrame:
@@ -79,15 +109,10 @@ def upsert_log(log: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def logged_count(count: Column) -> Column:
-    """A count in the log's 32-bit column. One that does not fit is logged as unknown and does not stop the load."""
-    return count.try_cast("int")
-
-
 def _log_rows(counts: DataFrame, now: datetime, file_url: Column) -> DataFrame:
     return counts.select(
         F.col("date").alias("processed_date"),
         wall_time(now).alias("processed_at"),
         file_url.alias("file_url"),
-        logged_count(F.col("records_loaded")).alias("records_loaded"),
+        "records_loaded",
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import calendar_days
 from shelfmark.operators import keys, load_log
-from shelfmark.operators.keys import VALID
 from shelfmark.plans.catch_up import due_rows
+from shelfmark.plans.preview import Preview, preview_backfill, preview_catch_up
 from shelfmark.replay import NOW, TODAY
 from shelfmark.schema import PRICES
 from shelfmark.sources.export import KEYLESS_PRICE, LOG_WRITES, Export
@@ -38,7 +38,8 @@ def anti_join_new_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_day(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a catch-up looks at: dated from the mark through today, and in their own month's file."""
-    return _due(Export(spark, folder)).select(PRICES.columns)
+    export = Export(spark, folder)
+    return due_rows(export.feed(), load_log.read_mark(export.log()), TODAY).select(PRICES.columns)
 
 
 def distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,40 +58,40 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_loaded_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of sound new keys that each file contributes, zeros included."""
-    export = Export(spark, folder)
-    counts = load_log.rows_per_file(_insertable(export.feed(), export))
-    return export.feed().select("file_month").distinct().join(counts, "file_month", "left").fillna(0)
+    """The rows that a backfill up to today would load from each of its files, and whether it would be accepted."""
+    preview = _backfill(Export(spark, folder))
+    files = preview.read.select("file_month").distinct()
+    counts = files.join(load_log.rows_per_file(preview.inserted), "file_month", "left").fillna(0)
+    return counts.withColumn("accepted", F.lit(preview.accepted))
 
 
 def count_loaded_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of sound new keys for each day of a catch-up, zeros included."""
+    """The rows that a catch-up would load for each of its days, and whether it would be accepted."""
     export = Export(spark, folder)
-    counts = load_log.rows_per_date(_insertable(_due(export), export), "records_loaded")
-    return calendar_days(spark, load_log.read_mark(export.log()), TODAY).join(counts, "date", "left").fillna(0)
+    preview, days = _catch_up(export), calendar_days(spark, load_log.read_mark(export.log()), TODAY)
+    counts = days.join(load_log.rows_per_date(preview.inserted, "records_loaded"), "date", "left").fillna(0)
+    return counts.withColumn("accepted", F.lit(preview.accepted))
 
 
 def total_loaded(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of sound new keys in all files together. The log cannot tell this, as it repeats file counts."""
-    export = Export(spark, folder)
-    return _insertable(export.feed(), export).agg(F.count("*").alias("total_loaded"))
+    """The rows that a backfill up to today would load in all. The log cannot tell this, as it repeats file counts."""
+    preview = _backfill(Export(spark, folder))
+    return preview.inserted.agg(F.count("*").alias("total_loaded"), F.lit(preview.accepted).alias("accepted"))
 
 
 def build_log_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The log rows that a backfill would write for the sound new keys of all files."""
-    export = Export(spark, folder)
-    return load_log.log_seen_dates(load_log.file_dates(export.feed()), _insertable(export.feed(), export), NOW)
+    """The log rows that a backfill up to today would write; none if it would be refused."""
+    return _backfill(Export(spark, folder)).logged
 
 
 def filter_loggable(spark: SparkSession, folder: str) -> DataFrame:
-    """The log rows that a catch-up would write for its sound new keys: only days that gain rows have one."""
-    export = Export(spark, folder)
-    return load_log.log_gained_days(_insertable(_due(export), export), NOW)
+    """The log rows that a catch-up would write, one for each day that gains rows; none if it would be refused."""
+    return _catch_up(Export(spark, folder)).logged
 
 
-def _due(export: Export) -> DataFrame:
-    return due_rows(export.feed(), load_log.read_mark(export.log()), TODAY)
+def _backfill(export: Export) -> Preview:
+    return preview_backfill(export.feed(), export.prices(), NOW)
 
 
-def _insertable(rows: DataFrame, export: Export) -> DataFrame:
-    return keys.unstored(keys.first_offers(rows), export.prices()).where(F.col("verdict") == VALID)
+def _catch_up(export: Export) -> Preview:
+    return preview_catch_up(export.feed(), export.prices(), NOW, load_log.read_mark(export.log()))

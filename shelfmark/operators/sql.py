@@ -15,6 +15,8 @@ from shelfmark.functions.sql import (
 )
 
 _DUE = f"due AS (SELECT * FROM feed WHERE date BETWEEN {MARK} AND {TODAY} AND {MONTH} = file_month)"
+_IN_RANGE = f"in_range AS (SELECT * FROM feed WHERE file_month BETWEEN {START} AND {TODAY})"
+_ACCEPTED = "NOT EXISTS (FROM offers WHERE verdict <> 'valid')"
 
 
 def _offers(rows: str) -> str:
@@ -27,10 +29,10 @@ def _offers(rows: str) -> str:
         GROUP BY file_month, {KEY}
         QUALIFY file_month = min(file_month) OVER (PARTITION BY {KEY})
     ),
-    insertable AS (SELECT * FROM offers WHERE verdict = 'valid'),
+    insertable AS (SELECT * FROM offers WHERE {_ACCEPTED}),
     per_file AS (
         SELECT file_month, count(verdict) AS records_loaded
-        FROM (SELECT DISTINCT file_month FROM feed) LEFT JOIN insertable USING (file_month) GROUP BY file_month
+        FROM (SELECT DISTINCT file_month FROM {rows}) LEFT JOIN insertable USING (file_month) GROUP BY file_month
     )
     """
 
@@ -61,26 +63,30 @@ SELECT {MARK} AS mark, coalesce(max(processed_date), {START}) AS mark_after_writ
 FROM (SELECT processed_date FROM data_processing_log UNION ALL SELECT processed_date FROM log_writes)
 """
 
-COUNT_LOADED_PER_FILE = f"WITH {FEED}, {_offers('feed')} SELECT * FROM per_file"
+COUNT_LOADED_PER_FILE = f"""
+WITH {FEED}, {_IN_RANGE}, {_offers("in_range")} SELECT *, {_ACCEPTED} AS accepted FROM per_file
+"""
 
 COUNT_LOADED_PER_DAY = f"""
 WITH {FEED}, {_DUE}, {_offers("due")}
-SELECT date, count(verdict) AS records_loaded
+SELECT date, count(verdict) AS records_loaded, {_ACCEPTED} AS accepted
 FROM {calendar(MARK, TODAY)} LEFT JOIN insertable USING (date) GROUP BY date
 """
 
-TOTAL_LOADED = f"WITH {FEED}, {_offers('feed')} SELECT count(*) AS total_loaded FROM insertable"
+TOTAL_LOADED = f"""
+WITH {FEED}, {_IN_RANGE}, {_offers("in_range")} SELECT count(*) AS total_loaded, {_ACCEPTED} AS accepted FROM insertable
+"""
 
 BUILD_LOG_ROWS = f"""
-WITH {FEED}, {_offers("feed")}
+WITH {FEED}, {_IN_RANGE}, {_offers("in_range")}
 SELECT date AS processed_date, {NOW} AS processed_at, {file_name("min(file_month)")} AS file_url,
-    arg_max(records_loaded, file_month)::INTEGER AS records_loaded
-FROM feed JOIN per_file USING (file_month) WHERE date IS NOT NULL GROUP BY date
+    arg_max(records_loaded, file_month) AS records_loaded
+FROM in_range JOIN per_file USING (file_month) WHERE date IS NOT NULL GROUP BY date
 """
 
 FILTER_LOGGABLE = f"""
 WITH {FEED}, {_DUE}, {_offers("due")}
 SELECT date AS processed_date, {NOW} AS processed_at, {file_name("date")} AS file_url,
-    count(*)::INTEGER AS records_loaded
+    count(*) AS records_loaded
 FROM insertable GROUP BY date
 """

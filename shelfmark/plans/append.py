@@ -15,7 +15,7 @@ from shelfmark.schema import KEY, KEYED_NOTE, PRICES
 from shelfmark.sources.conform import keyed_rows
 from shelfmark.sources.feed import read_file
 from shelfmark.storage.paths import Location
-from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
+from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class FileCheck:
     null_key_rows: int = 0
     repeated_keys: int = 0
     stored_keys: int = 0
+    invalid_code_rows: int = 0
 
     @property
     def problems(self) -> dict[str, int]:
@@ -58,27 +59,27 @@ def append_file(file: str | PathLike | Location, warehouse: Warehouse, keyed: bo
     rows = read_file(location)
     with warehouse.draft("append") as draft:
         if not draft.base.has(PRICES):
+            draft.swap(PRICES, {})
             draft.notes[KEYED_NOTE] = keyed
-        check = check_file(rows, draft.base, draft.notes.get(KEYED_NOTE, True))
+        check = check_file(rows, draft, draft.notes.get(KEYED_NOTE, True))
         if check.problems:
             raise AppendRefused(location.name, check)
         draft.append(PRICES, rows)
-        draft.commit()
+        draft.publish()
     return check
 
 
-def check_file(rows: DataFrame, snapshot: Snapshot, keyed: bool) -> FileCheck:
+def check_file(rows: DataFrame, draft: Draft, keyed: bool) -> FileCheck:
     """Count what a table would object to in conformed rows, reading only the stored months that they touch."""
     totals = rows.agg(
         F.count("*").alias("file_rows"),
-        F.count_if("bad_date").alias("invalid_dates"),
-        F.count_if("bad_price").alias("invalid_prices"),
-        F.count_if(has_null_key() & F.lit(keyed)).alias("null_keys"),
+        *(F.count_if(f"bad_{value}").alias(f"invalid_{value}_rows") for value in ("date", "code", "price")),
+        F.count_if(has_null_key() & F.lit(keyed)).alias("null_key_rows"),
         month_set().alias("months"),
     ).first()
-    check = FileCheck(totals.file_rows, totals.invalid_dates, totals.invalid_prices, totals.null_keys)
+    check = FileCheck(**{name: count for name, count in totals.asDict().items() if name != "months"})
     if not keyed:
         return check
-    keys = flag_stored(keyed_rows(rows).groupBy(*KEY).count(), snapshot.read(PRICES, totals.months))
+    keys = flag_stored(keyed_rows(rows).groupBy(*KEY).count(), draft.consult(PRICES, totals.months))
     repeated, stored = keys.agg(F.count_if(F.col("count") > 1), F.count_if("is_stored")).first()
     return replace(check, repeated_keys=repeated, stored_keys=stored)

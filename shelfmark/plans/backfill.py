@@ -9,7 +9,7 @@ from shelfmark.operators.keys import months_touched
 from shelfmark.operators.load_log import file_dates
 from shelfmark.plans.publishing import BACKFILLED_DATES, LoadResult, StagedLoad, run_load, stage_new_keys
 from shelfmark.schema import DEFAULT_START, PRICES
-from shelfmark.sources.feed import MonthlyFeed
+from shelfmark.sources.feed import MonthlyFeed, read_files
 from shelfmark.storage.warehouse import Draft, Warehouse
 
 
@@ -35,9 +35,9 @@ def backfill(
 
 def stage_backfill(draft: Draft, feed: MonthlyFeed, start: date, end: date, now: datetime) -> StagedLoad:
     """Validate and write a backfill's new rows, for all months in one plan."""
-    rows = feed.read(start, end)
+    files = feed.files(start, end)
+    rows = read_files(feed.spark, files)
     # This pass reads only the date column. It serves the log, and tells which stored months can hold rivals.
     seen_dates = draft.stage(BACKFILLED_DATES, file_dates(rows))
     months = months_touched(draft.warehouse.read_folders(BACKFILLED_DATES, seen_dates))
-    prices = stage_new_keys(draft, feed, rows, draft.base.read(PRICES, months))
-    return StagedLoad(draft.job, draft.folder.name, now.isoformat(), feed.prefix, prices, seen_dates)
+    return stage_new_keys(draft, feed, files, rows, draft.base.read(PRICES, months), months, now, seen_dates)

@@ -46,12 +46,10 @@ def stage_catch_up(
     look_back = timedelta(days=look_back_days)
     first, today = read_mark(draft.base.read(LOAD_LOG), default_start + look_back) - look_back, now.date()
     files = feed.files(first, today) if first <= today else []
-    prices = {}
-    if files:
-        rows = due_rows(read_files(feed.spark, files), first, today)
-        stored = draft.base.read(PRICES, [file.month for file in files]).where(F.col("date").between(first, today))
-        prices = stage_new_keys(draft, feed, rows, stored)
-    return StagedLoad(draft.job, draft.folder.name, now.isoformat(), feed.prefix, prices)
+    months = [str(file.month) for file in files]
+    rows = due_rows(read_files(feed.spark, files), first, today)
+    stored = draft.base.read(PRICES, months).where(F.col("date").between(first, today))
+    return stage_new_keys(draft, feed, files, rows, stored, months, now)
 
 
 def due_rows(rows: DataFrame, first: date, last: date) -> DataFrame:

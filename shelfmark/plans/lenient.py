@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.prices import has_null_key, prices_differ
+from shelfmark.functions.spelling import repair_amount, repair_date
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import CONFLICT, NULL_KEY, months_touched, unstored
 from shelfmark.plans.publishing import LOADED_PRICES
 from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICES, RAW_TYPES, Table
+from shelfmark.sources.conform import conform
 from shelfmark.sources.feed import ORIGIN, MonthlyFeed, read_files
+from shelfmark.storage.scratch import Scratch, materialize
 from shelfmark.storage.warehouse import Warehouse, retry_on_conflict
 
 BAD_VALUE = "bad_value"
+BAD_CODE = "bad_code"
 KNOWN = "known"
 LOADED = "loaded"
 
@@ -22,7 +27,9 @@ QUARANTINE = Table(
     "quarantine",
     {"file_url": "string", "file_month": "date", **RAW_TYPES, "reason": "string", "row_count": "bigint"},
     dated_by="file_month",
+    optional={"released": "boolean"},
 )
+REVIEWED_QUARANTINE = QUARANTINE.including("released")
 LAST_CONFLICTS = Table("last_load_conflicts", {"file_month": "date", **KEY_TYPES}, dated_by="date")
 
 _FILE_KEY = ["file_month", *KEY]
@@ -35,35 +42,60 @@ def load_leniently(feed: MonthlyFeed, warehouse: Warehouse, start: date = date.m
     Rows with an unreadable value, a null in the key or a rival price go to the quarantine as they were published,
     with their file, reason and number of copies. A second run adds nothing to either table.
 
-    Returns the distinct converted rows of each file with their ``outcome`` and ``row_count``.
+    Returns the distinct converted rows of each file with their ``outcome`` and ``row_count``. The files are read and
+    parsed once, into scratch space, so the result stays true when the publisher rewrites them.
     """
     files = feed.files(start, end)
-    rows = read_files(feed.spark, files).withColumn("flaw", _flaw())
+    rows = materialize(read_files(feed.spark, files)).withColumn("flaw", _flaw())
     with warehouse.draft("lenient_load") as draft:
-        stored = draft.base.read(PRICES, months_touched(rows))
+        stored = draft.consult(PRICES, months_touched(rows))
         routed = draft.stage_routed(LOADED_PRICES, _decide_keys(rows, stored), "decision")
         draft.attach(PRICES, routed.get(LOADED, {}))
         draft.swap(LAST_CONFLICTS, routed.get(CONFLICT, {}))
-        quarantined = draft.base.read(QUARANTINE, [file.month for file in files])
+        quarantined = draft.consult(QUARANTINE, [file.month for file in files])
         draft.append(QUARANTINE, _not_in(_unsound_rows(rows, draft.read(LAST_CONFLICTS)), quarantined))
-        draft.commit()
+        draft.publish()
     return _outcomes(rows, warehouse.read_routes(LOADED_PRICES, routed, "decision"))
 
 
+@retry_on_conflict
+def release_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Repair the quarantined dates and amounts that leave no doubt, load what has become sound, and return it.
+
+    The whole quarantine goes through the rules of :func:`load_leniently` again, so stored prices never change, and a
+    repaired row that has a rival stays where it is. Rows that load are marked as ``released`` in the same commit, and
+    all rows keep their raw values and reason. A second release changes nothing.
+    """
+    with warehouse.draft("release_quarantine") as draft, Scratch(warehouse.spark, "release") as scratch:
+        held = draft.base.read(REVIEWED_QUARANTINE).select("*", F.struct(*REVIEWED_QUARANTINE.columns).alias("held"))
+        held = held.withColumns({"raw_date": repair_date(held.raw_date), "raw_price": repair_amount(held.raw_price)})
+        rows = scratch.table(conform(held.select("file_month", "held", *RAW_TYPES), ["file_month", "held"]))
+        rows = rows.withColumn("bad_code", F.col("held.reason") == BAD_CODE).withColumn("flaw", _flaw())
+        decisions = _decide_keys(rows, draft.consult(PRICES, months_touched(rows)))
+        folders = draft.stage(LOADED_PRICES, decisions.where(F.col("decision") == LOADED))
+        released = warehouse.read_folders(LOADED_PRICES, folders)
+        if folders:
+            files = months_touched(released.select(F.col("file_month").alias("date")))
+            loaded = released.select(*_FILE_KEY, F.lit(True).alias("loaded"))
+            marked = lookup(rows.where(F.col("file_month").isin(files)), loaded, _FILE_KEY, "left")
+            is_released = F.coalesce("held.released", F.when(F.col("flaw").isNull(), F.col("loaded")))
+            marked = marked.select(F.col("held").withField("released", is_released).alias("held"))
+            draft.replace(REVIEWED_QUARANTINE, marked.select("held.*"), files)
+            draft.attach(PRICES, folders)
+            draft.publish()
+        return released
+
+
 def _flaw() -> Column:
     """What is wrong with a row on its own, if anything."""
-    return F.when(F.col("bad_date") | F.col("bad_price"), BAD_VALUE).when(has_null_key(), NULL_KEY)
+    unreadable = F.col("bad_date") | F.col("bad_price")
+    return F.when(F.col("bad_code"), BAD_CODE).when(unreadable, BAD_VALUE).when(has_null_key(), NULL_KEY)
 
 
 def _decide_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """For each unstored key, the files in which it conflicts up to the one from which it is loaded."""
-    # Filtering the rows instead of the groups would make Spark parse each text twice.
-    sound = F.col("flaw").isNull()
-    offers = (
-        rows.groupBy(*_FILE_KEY)
-        .agg(F.min("price").alias("price"), prices_differ(among=sound).alias("rivals"), F.bool_or(sound).alias("sound"))
-        .where(F.col("sound"))
-    )
+    sound = rows.where(F.col("flaw").isNull())
+    offers = sound.groupBy(*_FILE_KEY).agg(F.min("price").alias("price"), prices_differ().alias("rivals"))
     loaded_from = F.min(F.when(~F.col("rivals"), F.col("file_month"))).over(Window.partitionBy(JOIN_KEY))
     return (
         unstored(offers, stored)

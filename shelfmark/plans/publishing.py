@@ -1,35 +1,36 @@
 """The two steps that backfill and catch-up share: stage the new rows, then publish them with their log rows.
 
-Staging is where the time goes, so its result is worth saving. A restart publishes the rows that a stopped run
-had staged, and a run that is overtaken by another load only takes out the keys that the other one stored.
+Staging is where the time goes, so its result is worth saving. A load announces what it is about to write, and if it
+stops once that is written, the next load publishes it. A load that is overtaken, or is taken up after other jobs have
+run, only takes out the keys that have been stored since.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import LoadRefused, WriteConflict
+from shelfmark.functions.periods import month_of
 from shelfmark.operators.keys import VALID, first_offers, unstored
-from shelfmark.operators.load_log import log_gained_days, log_seen_dates, upsert_log
+from shelfmark.operators.load_log import LARGEST_LOGGED_COUNT, add_to_log, log_gained_days, log_seen_dates
 from shelfmark.schema import KEY, LOAD_LOG, PRICES, Table
-from shelfmark.sources.feed import MonthlyFeed
+from shelfmark.sources.feed import FeedFile, MonthlyFeed
 from shelfmark.storage.warehouse import MAX_ATTEMPTS, Draft, Folders, Snapshot, Warehouse, retry_on_conflict
 
 # Loaded rows carry the month of their file, so that counts per file can be taken from what was really written.
-LOADED_PRICES = PRICES.with_columns(file_month="date")
+LOADED_PRICES = PRICES.including("file_month")
 BACKFILLED_DATES = Table("backfilled_dates", {"file_month": "date", "date": "date"})
 
-HANDOVER_NAME = "staged.json"
-
 logger = logging.getLogger(__name__)
 
 
@@ -37,22 +38,30 @@ logger = logging.getLogger(__name__)
 class StagedLoad:
     """Validated new rows in storage, and all that is needed to log them.
 
-    With ``seen_dates`` every date of every file is logged; without, only the days that gain rows.
+    The rows were written to ``target``, and were new to the stored ``months`` as of the version ``checked``. With
+    ``seen_dates`` every date of every file is logged; without, only the days that gain rows.
     """
 
     job: str
     run: str
     now: str
-    prefix: str
-    prices: Folders
+    file_urls: dict[str, str]
+    checked: int
+    months: list[str]
+    target: str
     seen_dates: Folders | None = None
+    prices: Folders = field(default_factory=dict)
+
+    def url_of(self, day: str) -> Column:
+        urls = F.create_map(*map(F.lit, chain.from_iterable(self.file_urls.items()))).cast("map<string, string>")
+        return urls[month_of(day).cast("string")]
 
 
 @dataclass(frozen=True)
 class LoadResult:
     """An accepted load: the tables afterwards, the rows it ``inserted`` and the rows it offered to the log.
 
-    ``resumed`` is the load of a stopped run that this one published first, if there was one.
+    ``resumed`` is the load of a stopped run that was published just before this one, if there was one.
     """
 
     snapshot: Snapshot
@@ -64,64 +73,124 @@ class LoadResult:
     def records_loaded(self) -> int:
         return self.inserted.count()
 
+    @cached_property
+    def large_counts(self) -> int:
+        """How many of the log rows have their count in ``large_count``, because it is beyond 32 bits."""
+        if self.records_loaded <= LARGEST_LOGGED_COUNT:
+            return 0
+        return self.logged.where(F.col("records_loaded") > LARGEST_LOGGED_COUNT).count()
+
 
 @retry_on_conflict
 def run_load(warehouse: Warehouse, job: str, stage: Callable[[Draft], StagedLoad]) -> LoadResult:
-    """Finish what a stopped run has left, then stage a load on the resulting tables and publish it."""
+    """Finish what stopped runs have left, then stage a load on the resulting tables and publish it."""
     resumed = finish_interrupted(warehouse)
     with warehouse.draft(job) as draft:
         return replace(publish(draft, stage(draft)), resumed=resumed)
 
 
-def stage_new_keys(draft: Draft, feed: MonthlyFeed, rows: DataFrame, stored: DataFrame) -> Folders:
-    """Write each unstored key once, as its earliest file has it, or refuse the run if one of them is unsound."""
-    routed = draft.stage_routed(LOADED_PRICES, unstored(first_offers(rows), stored), "verdict")
+def stage_new_keys(
+    draft: Draft,
+    feed: MonthlyFeed,
+    files: Sequence[FeedFile],
+    rows: DataFrame,
+    stored: DataFrame,
+    months: Sequence[str],
+    now: datetime,
+    seen_dates: Folders | None = None,
+) -> StagedLoad:
+    """Write each key of ``rows`` that is not ``stored`` as its earliest file has it, or refuse if one is unsound."""
+    warehouse, target = draft.warehouse, draft.new_path(PRICES)
+    staged = StagedLoad(
+        job=draft.job,
+        run=draft.folder.name,
+        now=now.isoformat(),
+        file_urls={str(file.month): feed.url_of(file) for file in files},
+        checked=draft.base.version,
+        months=list(months),
+        target=warehouse.relative(target),
+        seen_dates=seen_dates,
+    )
+    if not files:
+        return staged
+    draft.announce(asdict(staged))
+    try:
+        routed = draft.stage_routed(LOADED_PRICES, unstored(first_offers(rows), stored), "verdict", target)
+    finally:
+        if not _is_written_and_sound(warehouse, staged):
+            draft.withdraw()
     accepted = routed.pop(VALID, {})
     if routed:
-        raise _refusal(feed, draft.warehouse.read_routes(LOADED_PRICES, routed, "verdict"))
-    return accepted
-
-
-def hand_over(draft: Draft, staged: StagedLoad) -> None:
-    """Record a staged load, so that the next run publishes it if this one gets no further."""
-    draft.keep()
-    (draft.folder / HANDOVER_NAME).write_json(asdict(staged))
+        raise _refusal(feed, warehouse.read_routes(LOADED_PRICES, routed, "verdict"))
+    return replace(staged, prices=accepted)
 
 
 def publish(draft: Draft, staged: StagedLoad) -> LoadResult:
     """Make a staged load's prices and log rows visible together."""
+    warehouse = draft.warehouse
     if not staged.prices and not staged.seen_dates and draft.base.has(PRICES) and draft.base.has(LOAD_LOG):
-        return LoadResult(draft.base, *_effects(draft.warehouse, staged))
-    hand_over(draft, staged)
+        draft.withdraw()
+        return LoadResult(draft.base, *_effects(warehouse, staged))
     for _ in range(MAX_ATTEMPTS - 1):
         try:
-            return _commit(draft, staged)
-        except WriteConflict as conflict:
+            return _publish_on_newest(draft, staged)
+        except _Overtaken as conflict:
             logger.warning("%s checks its rows again: %s", staged.job, conflict)
-            staged = _move_to_newest(draft, staged)
-    return _commit(draft, staged)
+    return _publish_on_newest(draft, staged)
+
+
+def stopped_loads(warehouse: Warehouse) -> Iterator[StagedLoad]:
+    """The loads whose rows are written and sound, but whose runs have not ended normally; see :func:`fate_of`."""
+    for intent in warehouse.intents():
+        try:
+            staged = StagedLoad(**intent.read_json())
+            sound = _is_written_and_sound(warehouse, staged)
+            prices = warehouse.months_in(warehouse.root / staged.target / f"verdict={VALID}")
+        except Py4JJavaError:
+            if intent.exists():
+                raise
+            continue
+        # A run takes its intent back before it removes any rows, so what was just listed is complete.
+        if sound and (prices or staged.seen_dates) and intent.exists():
+            yield replace(staged, prices=prices)
+
+
+def fate_of(staged: StagedLoad, newest: Snapshot) -> Snapshot | None:
+    """The version that published a staged load, or voided it by removing rows that it relied on. None if neither."""
+    before = newest.warehouse.snapshot(staged.checked)
+    for after in map(newest.warehouse.snapshot, range(staged.checked + 1, newest.version + 1)):
+        if after.run == staged.run or before.folders_beyond(after, PRICES, staged.months):
+            return after
+    return None
 
 
 def finish_interrupted(warehouse: Warehouse) -> LoadResult | None:
-    """Publish the load that a stopped run staged on the newest version, if there is one.
+    """Publish the loads that stopped runs have staged, and return the last of them.
 
-    If that run is in fact still going, it finds its work published and ends normally.
+    If such a run is in fact still going, it finds its work published and ends normally.
     """
-    base = warehouse.snapshot()
-    records = (run / HANDOVER_NAME for run in warehouse.runs_based_on(base.version))
-    record = next((record for record in records if record.exists()), None)
-    if record is None:
-        return None
-    try:
-        staged = StagedLoad(**record.read_json())
+    resumed = None
+    for staged in stopped_loads(warehouse):
+        if fate_of(staged, warehouse.snapshot()):
+            continue
         logger.warning("publishing the rows that run %s had staged", staged.run)
-        with Draft(base, staged.job) as draft:
-            return _commit(draft, staged)
-    except (WriteConflict, Py4JJavaError, PySparkException):
-        # Once the warehouse has moved on, the staged load is void and its owner may have removed it.
-        if warehouse.newest_version() == base.version:
-            raise
-        return None
+        try:
+            with Draft(warehouse.snapshot(staged.checked), staged.job) as draft:
+                resumed = replace(publish(draft, staged), resumed=resumed)
+        except (WriteConflict, Py4JJavaError, PySparkException):
+            # Once its fate is settled, the owner of a load may remove its files.
+            if not fate_of(staged, warehouse.snapshot()):
+                raise
+    return resumed
+
+
+class _Overtaken(WriteConflict):
+    """Another run took the next version, which need not make a staged load useless."""
+
+
+def _is_written_and_sound(warehouse: Warehouse, staged: StagedLoad) -> bool:
+    target = warehouse.root / staged.target
+    return (target / "_SUCCESS").exists() and set(target.partitions("verdict")) <= {VALID}
 
 
 def _effects(warehouse: Warehouse, staged: StagedLoad) -> tuple[DataFrame, DataFrame]:
@@ -129,28 +198,46 @@ def _effects(warehouse: Warehouse, staged: StagedLoad) -> tuple[DataFrame, DataF
     inserted = warehouse.read_folders(LOADED_PRICES, staged.prices)
     now = datetime.fromisoformat(staged.now)
     if staged.seen_dates is None:
-        return inserted, log_gained_days(inserted, now, staged.prefix)
+        return inserted, log_gained_days(inserted, now, staged.url_of)
     seen = warehouse.read_folders(BACKFILLED_DATES, staged.seen_dates)
-    return inserted, log_seen_dates(seen, inserted, now, staged.prefix)
+    return inserted, log_seen_dates(seen, inserted, now, staged.url_of)
 
 
-def _commit(draft: Draft, staged: StagedLoad) -> LoadResult:
-    inserted, logged = _effects(draft.warehouse, staged)
+def _publish_on_newest(draft: Draft, staged: StagedLoad) -> LoadResult:
+    warehouse = draft.warehouse
+    newest = warehouse.snapshot()
+    if fate := fate_of(staged, newest):
+        if fate.run != staged.run:
+            draft.withdraw()
+            raise WriteConflict("stored prices were rewritten while the load ran")
+        draft.settle(fate)
+        return _as_published(staged, fate)
+    draft.start_from(newest)
+    staged = _without_rivals(draft, staged)
+    inserted, logged = _effects(warehouse, staged)
     draft.attach(PRICES, staged.prices)
-    draft.replace(LOAD_LOG, upsert_log(draft.base.read(LOAD_LOG), logged))
+    add_to_log(draft, logged)
     if staged.seen_dates:
         draft.swap(BACKFILLED_DATES, staged.seen_dates)
-    return LoadResult(draft.commit(on_behalf_of=staged.run), inserted, logged)
+    try:
+        published = draft.commit(on_behalf_of=staged.run)
+    except WriteConflict as conflict:
+        raise _Overtaken(*conflict.args) from conflict
+    if published.folders(PRICES) != draft.folders(PRICES):
+        return _as_published(staged, published)
+    return LoadResult(published, inserted, logged)
+
 
+def _as_published(staged: StagedLoad, version: Snapshot) -> LoadResult:
+    """The result of a load that another run has published, and may have trimmed first."""
+    added = version.folders_beyond(version.warehouse.snapshot(version.version - 1), PRICES)
+    return LoadResult(version, *_effects(version.warehouse, replace(staged, prices=added)))
 
-def _move_to_newest(draft: Draft, staged: StagedLoad) -> StagedLoad:
+
+def _without_rivals(draft: Draft, staged: StagedLoad) -> StagedLoad:
     """Take the keys that other runs have stored meanwhile out of a staged load, rewriting only their months."""
-    warehouse, checked = draft.warehouse, draft.base
-    newest = warehouse.snapshot()
-    if checked.folders_beyond(newest, PRICES):
-        raise WriteConflict("stored prices were rewritten while the load ran")
-    draft.start_from(newest)
-    rivals = newest.folders_beyond(checked, PRICES, months=staged.prices)
+    warehouse = draft.warehouse
+    rivals = draft.base.folders_beyond(warehouse.snapshot(staged.checked), PRICES, months=staged.prices)
     if not rivals:
         return staged
     contested = warehouse.read_folders(LOADED_PRICES, {month: staged.prices[month] for month in rivals})

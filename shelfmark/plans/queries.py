@@ -17,15 +17,17 @@ from shelfmark.errors import LoadRefused
 from shelfmark.functions.periods import wall_time, year_month
 from shelfmark.functions.prices import price_sum
 from shelfmark.operators.load_log import read_mark, rows_per_date
+from shelfmark.plans import lenient
 from shelfmark.plans.append import AppendRefused, append_file
 from shelfmark.plans.backfill import backfill, stage_backfill
 from shelfmark.plans.catch_up import catch_up, stage_catch_up
-from shelfmark.plans.lenient import load_leniently
-from shelfmark.plans.publishing import LOADED_PRICES, LoadResult, hand_over, publish
+from shelfmark.plans.publishing import LOADED_PRICES, LoadResult, publish
 from shelfmark.replay import NOW, TODAY, Replay
-from shelfmark.schema import DEFAULT_START, LOAD_LOG, PRICES, SERIES, TOTAL_TYPE
+from shelfmark.schema import DEFAULT_START, LOAD_LOG, PRICES, SERIES, TOTAL_TYPE, VERSION
 from shelfmark.session import literal_rows, run_together, union_all
-from shelfmark.sources.export import FEED_TEXT, KEYLESS_PRICE, PRICE_FEED, STORED_PRICE
+from shelfmark.sources.export import FEED_TEXT, FEED_VERSIONS, KEYLESS_PRICE, PRICE_FEED, STORED_PRICE
+from shelfmark.sources.feed import MonthlyFeed
+from shelfmark.sources.layout import write_monthly_files
 from shelfmark.storage.warehouse import Warehouse
 
 T = TypeVar("T")
@@ -104,6 +106,24 @@ def backfill_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return runs.with_totals().withColumn("failed_month", year_month("failed_month"))
 
 
+def backfill_from_mirrors(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after a backfill through January 2023 from the newest downloads, or else from the archive of files."""
+    replay = Replay(spark, folder, STORED_PRICE, LOAD_LOG)
+    versions = replay.export.read(FEED_VERSIONS)
+    newest = versions.groupBy("file_month").agg(F.max("fetched_at").alias("fetched_at"))
+    recent, archive = replay.scratch / "recent", replay.scratch / "archive"
+    contents = {
+        recent: versions.join(newest, list(VERSION), "left_semi").drop("fetched_at"),
+        archive: replay.export.read(PRICE_FEED),
+    }
+    run_together(spark, (partial(write_monthly_files, rows, MonthlyFeed(spark, at)) for at, rows in contents.items()))
+    feed = MonthlyFeed(spark, recent, mirrors=[archive], full_addresses=True)
+    _attempt(backfill, feed, replay.warehouse, end=date(2023, 1, 31), now=NOW)
+    within_scratch = F.replace("file_url", F.lit(f"{replay.scratch.address}/")).alias("file_url")
+    log = log_with_totals(replay.warehouse.snapshot())
+    return log.select("processed_date", within_scratch, "records_loaded", "stored_rows")
+
+
 def catch_up_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every price with its log entry after a catch-up from the mark to today."""
     replay = Replay(spark, folder, PRICE_FEED, STORED_PRICE, LOAD_LOG)
@@ -124,7 +144,7 @@ def catch_up_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     def stop_before_log() -> None:
         with replay.warehouse.draft("catch_up") as draft:
-            hand_over(draft, stage_catch_up(draft, replay.feed, DEFAULT_START, NOW))
+            stage_catch_up(draft, replay.feed, DEFAULT_START, NOW)
 
     _attempt(stop_before_log)
     reopened = Warehouse(spark, replay.warehouse.root)
@@ -138,7 +158,7 @@ def catch_up_schedule(spark: SparkSession, folder: str) -> DataFrame:
     first_mark = read_mark(replay.warehouse.read(LOAD_LOG))
     runs = _Runs(replay.warehouse, "run_at timestamp_ntz", "accepted boolean")
     inserted = [literal_rows(spark, [], "run_at timestamp_ntz, date date")]
-    for download in replay.downloads(stamped=False):
+    for download in replay.downloads():
         replay.republish(download)
         outcome = _attempt(catch_up, replay.feed, replay.warehouse, now=download.fetched_at)
         runs.add(download.fetched_at, isinstance(outcome, LoadResult))
@@ -214,7 +234,23 @@ def overlapping_load_runs(spark: SparkSession, folder: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every row when the text files are loaded leniently."""
     replay = Replay(spark, folder, FEED_TEXT, STORED_PRICE)
-    return load_leniently(replay.text_feed, replay.warehouse)
+    return lenient.load_leniently(replay.text_feed, replay.warehouse)
+
+
+def release_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after a lenient load and a release of its quarantine, with the step that each row came from."""
+    replay = Replay(spark, folder, FEED_TEXT, STORED_PRICE)
+    warehouse = replay.warehouse
+    stored = warehouse.snapshot()
+    lenient.load_leniently(replay.text_feed, warehouse)
+    loaded = warehouse.snapshot()
+    lenient.release_quarantine(warehouse)
+    steps = {
+        "stored": stored.folders(PRICES),
+        "loaded": loaded.folders_beyond(stored, PRICES),
+        "released": warehouse.snapshot().folders_beyond(loaded, PRICES),
+    }
+    return warehouse.read_routes(PRICES, steps, "origin")
 
 
 def _attempt(load: Callable[..., T], *args, **kwargs) -> T | LoadRefused:

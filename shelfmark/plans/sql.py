@@ -15,8 +15,12 @@ from shelfmark.functions.sql import (
     START,
     TEXT,
     TODAY,
+    VERSIONS,
     calendar,
     file_name,
+    lenient_load,
+    parsed_text,
+    plain,
 )
 
 _APPENDED = "appended AS (SELECT * FROM feed WHERE file_month = DATE '2022-02-01')"
@@ -30,9 +34,9 @@ def _start(prices: bool = True, log: bool = True) -> str:
     """
 
 
-def _load(run: str, before: str, condition: str) -> str:
+def _load(run: str, before: str, condition: str, rows: str = "feed") -> str:
     return f"""
-    {run}_read AS (SELECT * FROM feed WHERE {condition}),
+    {run}_read AS (SELECT * FROM {rows} WHERE {condition}),
     {run}_new AS (
         SELECT DISTINCT * FROM {run}_read ANTI JOIN {before}_price USING ({KEY})
         QUALIFY file_month = min(file_month) OVER (PARTITION BY {KEY})
@@ -62,13 +66,16 @@ def _publish(run: str, onto: str, entries: str) -> str:
     """
 
 
-def _backfill(run: str, before: str, end: str = TODAY, now: str = NOW, onto: str | None = None) -> str:
-    entries = f"""
-        SELECT date, {now}, {file_name("first_file")},
-            (SELECT count(*) FROM {run}_inserted WHERE file_month = last_file)
+def _seen_dates(run: str, now: str, file_url: str) -> str:
+    return f"""
+        SELECT date, {now}, {file_url}, (SELECT count(*) FROM {run}_inserted WHERE file_month = last_file)
         FROM (SELECT date, min(file_month) AS first_file, max(file_month) AS last_file FROM {run}_read GROUP BY date)
         WHERE date IS NOT NULL AND NOT EXISTS (FROM {run}_offending)
     """
+
+
+def _backfill(run: str, before: str, end: str = TODAY, now: str = NOW, onto: str | None = None) -> str:
+    entries = _seen_dates(run, now, file_name("first_file"))
     return f"{_load(run, before, f'file_month BETWEEN {START} AND {end}')}, {_publish(run, onto or before, entries)}"
 
 
@@ -170,6 +177,19 @@ WITH {_start()}, {_backfill("first", "start", "DATE '2023-07-31'")}, {_backfill(
 {_backfill_report(1, "first")} UNION ALL {_backfill_report(2, "last")}
 """
 
+_MIRROR = "CASE WHEN first_file IN (SELECT file_month FROM recent) THEN 'recent/' ELSE 'archive/' END"
+
+BACKFILL_FROM_MIRRORS = f"""
+WITH {_start()}, {VERSIONS},
+recent AS (
+    SELECT * EXCLUDE (fetched_at) FROM versions QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY file_month)
+),
+preferred AS (FROM recent UNION ALL FROM feed ANTI JOIN recent USING (file_month)),
+{_load("last", "start", f"file_month BETWEEN {START} AND DATE '2023-01-31'", "preferred")},
+{_publish("last", "start", _seen_dates("last", NOW, f"{_MIRROR} || {file_name('first_file')}"))}
+SELECT * EXCLUDE (processed_at) FROM ({_LOG_WITH_ROWS})
+"""
+
 CATCH_UP_PRICES = f"WITH {_start()}, {_catch_up('last', 'start')} {_PRICES_WITH_LOG}"
 
 CATCH_UP_WITHOUT_LOG = f"WITH {_start(log=False)}, {_catch_up('last', 'start')} {_LOG_WITH_TOTALS}"
@@ -215,3 +235,20 @@ FROM text_rows LEFT JOIN loaded USING ({KEY})
 LEFT JOIN (SELECT {KEY}, true AS is_stored FROM stored_price) USING ({KEY})
 GROUP BY ALL
 """
+
+RELEASE_QUARANTINE = rf"""
+WITH {TEXT}, {lenient_load("loaded", "text_rows", "stored_price")},
+afterwards AS (SELECT *, 'stored' AS origin FROM stored_price UNION ALL SELECT {KEY}, price, 'loaded' FROM loaded),
+unloaded AS (
+    SELECT file_month, {plain("day_text")} AS written_day, premise, item, {plain("amount")} AS written_amount
+    FROM text_rows LEFT JOIN afterwards USING ({KEY}) WHERE origin IS NULL
+),
+repaired AS (
+    SELECT file_month, premise, item, regexp_replace(written_amount, ',([0-9][0-9]?)$', '.\1') AS amount,
+        CASE WHEN try_cast(written_day[1:2] AS INTEGER) > 12 OR written_day[1:2] = written_day[4:5]
+            THEN regexp_replace(written_day, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1') ELSE written_day END AS day_text
+    FROM unloaded
+),
+{parsed_text("repaired_rows", "repaired")}, {lenient_load("released", "repaired_rows", "afterwards")}
+FROM afterwards UNION ALL SELECT {KEY}, price, 'released' FROM released
+"""

@@ -44,9 +44,9 @@ class Replay:
         steps = [partial(self._write_files, table, feed, file_month) for table, feed in outlets if table in tables]
         run_together(spark, [*steps, partial(self._fill_warehouse, tables)])
 
-    def downloads(self, stamped: bool = True) -> list[Download]:
+    def downloads(self) -> list[Download]:
         """Write out the export's downloads, none of which has landed yet."""
-        return write_downloads(self.export.read(FEED_VERSIONS), self.scratch / "downloads", stamped)
+        return write_downloads(self.export.read(FEED_VERSIONS), self.scratch / "downloads")
 
     def republish(self, download: Download) -> None:
         """Put a download's files under their monthly names. The versions they supersede go back to the downloads."""
@@ -57,15 +57,14 @@ class Replay:
             file.rename_to(self.feed.path_of(month))
             self._published_from[month] = file
 
-    def land_with_restart(self, arrivals: Sequence[Location], start: Callable[[], Sequence[StreamingQuery]]) -> None:
+    def land_with_restart(self, arrivals: Sequence[Location], start: Callable[[], StreamingQuery]) -> None:
         """Let files land in two waves. The streams stop after the first, and resume from their checkpoint."""
         self.landing.folder.make_folder()
         half = (len(arrivals) + 1) // 2
         for wave in (arrivals[:half], arrivals[half:]):
             for arrival in wave:
                 arrival.rename_to(self.landing.folder / arrival.name)
-            for query in start():
-                query.awaitTermination()
+            start().awaitTermination()
 
     def _write_files(self, table: Table, feed: MonthlyFeed, file_month: date | None) -> None:
         rows = self.export.read(table)

@@ -12,8 +12,8 @@ from shelfmark.audits import before_load, reconciliation, stored_prices
 from shelfmark.functions.periods import read_clock
 from shelfmark.models import forecast, imputation, price_levels, recoding, reporting, trends
 from shelfmark.operators import keys
-from shelfmark.operators.load_log import read_mark
-from shelfmark.schema import LOAD_LOG, PRICES
+from shelfmark.operators.load_log import read_log, read_mark
+from shelfmark.schema import PRICES
 from shelfmark.sketches import counting
 from shelfmark.sources.feed import MonthlyFeed
 from shelfmark.storage.warehouse import Snapshot
@@ -63,8 +63,8 @@ def run_report(
         raise ValueError(f"{name} needs a feed to compare the warehouse with")
     inputs = {
         "stored": lambda: snapshot.read(PRICES),
-        "log": lambda: snapshot.read(LOAD_LOG),
-        "mark": lambda: read_mark(snapshot.read(LOAD_LOG)),
+        "log": lambda: read_log(snapshot),
+        "mark": lambda: read_mark(read_log(snapshot)),
         "today": lambda: read_clock(now).date(),
         "feed": lambda: feed.read(),
         "prefix": lambda: feed.prefix,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 SERIES = ("premise_code", "item_code")
@@ -27,11 +27,15 @@ DEFAULT_PREFIX = "feed"
 
 @dataclass(frozen=True)
 class Table:
-    """The declared shape of a table. With ``dated_by`` it is stored in one folder per month of that column."""
+    """The declared shape of a table. With ``dated_by`` it is stored in one folder per month of that column.
+
+    Every file of the table also has the ``optional`` columns. They are null unless the writing job fills them.
+    """
 
     name: str
     types: Mapping[str, str]
     dated_by: str | None = None
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -41,19 +45,39 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def with_columns(self, **types: str) -> Table:
-        """The same table with further columns, which readers of the original shape skip."""
-        return Table(self.name, {**self.types, **types}, self.dated_by)
+    def including(self, *columns: str) -> Table:
+        """The same table, for a job that reads or writes some of its optional columns."""
+        return replace(self, types={**self.types, **{column: self.optional[column] for column in columns}})
 
 
-PRICES = Table("price", {**KEY_TYPES, "price": PRICE_TYPE}, dated_by="date")
+# A price may tell the file version that it was loaded from, and how many rows a clean-up merged into it.
+PRICES = Table(
+    "price", {**KEY_TYPES, "price": PRICE_TYPE}, dated_by="date", optional={**VERSION_TYPES, "copies": "bigint"}
+)
+WHOLE_PRICES = PRICES.including(*PRICES.optional)
 
+# A count that does not fit records_loaded is in large_count. The action is that of the last repair.
 LOAD_LOG = Table(
     "data_processing_log",
     {"processed_date": "date", "processed_at": "timestamp_ntz", "file_url": "string", "records_loaded": "int"},
+    optional={"large_count": "bigint", "action": "string"},
+)
+
+# Every file that the streaming catch-up has seen: why it was refused, or else what it loaded.
+LANDED_FILES = Table(
+    "landed_files",
+    {
+        "path": "string",
+        **VERSION_TYPES,
+        "refusal": "string",
+        "last_date": "date",
+        "records_loaded": "bigint",
+        "days_logged": "bigint",
+        "price_sum": TOTAL_TYPE,
+    },
 )
 
-# The layouts that streams declare. A download is a typed file that is stamped with its time and month.
+# The usual layouts of published files. A download may be stamped with its time and month.
 TYPED_FILE = Table("typed_file", {"date": "date", "premise_code": "bigint", "item_code": "bigint", "price": "double"})
 TEXT_FILE = Table("text_file", {"day_text": "string", "premise": "string", "item": "string", "amount": "string"})
 DOWNLOADED_FILE = Table("downloaded_file", {**VERSION_TYPES, **TYPED_FILE.types})

@@ -40,7 +40,7 @@ def store_file_sketches(feed: DataFrame, warehouse: Warehouse) -> Snapshot:
             renewed = warehouse.read_folders(FILE_SKETCHES, fresh)
             draft.replace(FILE_SKETCHES, draft.base.read(FILE_SKETCHES).join(renewed, "file_month", "left_anti"))
         draft.attach(FILE_SKETCHES, fresh)
-        return draft.commit()
+        return draft.publish()
 
 
 def cardinalities(sketches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.schema import KEY, Table
+from shelfmark.schema import KEY, PRICES, Table
 from shelfmark.sources.conform import keyed_rows
 from shelfmark.storage.warehouse import Snapshot, Warehouse, retry_on_conflict
 
@@ -22,30 +22,61 @@ WORDS = ("word_0", "word_1", "word_2", "word_3")
 KEYS_PER_BLOCK = 16
 
 KEY_FILTER = Table("key_filter", {"block": "bigint", **dict.fromkeys(WORDS, "bigint")})
-BLOCKS_NOTE = "key_filter_blocks"
+
+# The warehouse note with the filter's number of blocks, and the version whose prices it covers.
+FILTER_NOTE = "key_filter"
+
+# Feed keys meet their block in lanes of about this many, however few blocks there are.
+KEYS_PER_LANE = 64
 
 
 @retry_on_conflict
-def store_key_filter(stored: DataFrame, warehouse: Warehouse) -> Snapshot:
-    """Build the filter for the keys of ``stored``. It knows nothing of rows that are loaded afterwards."""
-    blocks = stored.count() // KEYS_PER_BLOCK + 1
-    words = (F.bit_or(_bits(index)).alias(word) for index, word in enumerate(WORDS))
+def store_key_filter(warehouse: Warehouse) -> Snapshot:
+    """Build the filter for the stored keys. It is sized for them, so build it anew when they have grown by half."""
     with warehouse.draft("key_filter") as draft:
-        draft.replace(KEY_FILTER, _hashed(stored, blocks).groupBy("block").agg(*words))
-        draft.notes[BLOCKS_NOTE] = blocks
-        return draft.commit()
+        stored = draft.base.read(PRICES)
+        blocks = stored.count() // KEYS_PER_BLOCK + 1
+        draft.replace(KEY_FILTER, _merge_blocks(_blocks_of_keys(stored, blocks)))
+        draft.notes[FILTER_NOTE] = {"blocks": blocks, "version": draft.base.version}
+        return draft.publish()
 
 
 def screen_keys(feed: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The distinct keys of a feed with ``maybe_stored``, from the filter alone. False always means new."""
+    """The distinct keys of a feed with ``maybe_stored``. False always means that the key is not in the snapshot.
+
+    Only the filter is read, and those prices that were written after it. One shuffle of the feed serves both to
+    remove its repeats, most of them before the shuffle, and to bring each key to its block.
+    """
+    if FILTER_NOTE not in snapshot.notes:
+        raise LookupError("no key filter has been stored")
+    warehouse, note = snapshot.warehouse, snapshot.notes[FILTER_NOTE]
+    table, blocks = snapshot.read(KEY_FILTER), note["blocks"]
+    if uncovered := snapshot.folders_beyond(warehouse.snapshot(note["version"]), PRICES):
+        table = _merge_blocks(table.unionByName(_blocks_of_keys(warehouse.read_folders(PRICES, uncovered), blocks)))
+
+    lanes = blocks * (feed.count() // (blocks * KEYS_PER_LANE) + 1)
+    table = table.withColumn("lane", F.explode(F.sequence("block", F.lit(lanes - 1), F.lit(blocks))))
+    keys = keyed_rows(feed).groupBy(_place_among(lanes).alias("lane")).agg(F.collect_set(F.struct(*KEY)).alias("keys"))
     is_set = (F.col(word).bitwiseAND(_bits(index)).eqNullSafe(_bits(index)) for index, word in enumerate(WORDS))
-    all_set = reduce(operator.and_, is_set)
-    keys = _hashed(keyed_rows(feed).select(*KEY).distinct(), snapshot.notes[BLOCKS_NOTE])
-    return keys.join(snapshot.read(KEY_FILTER), "block", "left").select(*KEY, all_set.alias("maybe_stored"))
+    met = _with_bits(keys.join(table, "lane", "left").select(F.inline("keys"), *WORDS))
+    return met.select(*KEY, reduce(operator.and_, is_set).alias("maybe_stored"))
+
+
+def _blocks_of_keys(keys: DataFrame, blocks: int) -> DataFrame:
+    words = (_bits(index).alias(word) for index, word in enumerate(WORDS))
+    return _with_bits(keys).select(_place_among(blocks).alias("block"), *words)
+
+
+def _merge_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in WORDS))
+
+
+def _place_among(places: int) -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(places))
 
 
-def _hashed(keys: DataFrame, blocks: int) -> DataFrame:
-    return keys.withColumns({"block": F.pmod(F.xxhash64(*KEY), F.lit(blocks)), "bits": F.xxhash64(F.lit(1), *KEY)})
+def _with_bits(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("bits", F.xxhash64(F.lit(1), *KEY))
 
 
 def _bits(word: int) -> Column:

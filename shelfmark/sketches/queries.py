@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.replay import Replay
 from shelfmark.sketches.counting import FILE_SKETCHES, backlog, cardinalities, price_quantiles, store_file_sketches
 from shelfmark.sketches.key_filter import screen_keys, store_key_filter
-from shelfmark.sources.export import Export
+from shelfmark.sources.export import STORED_PRICE, Export
 
 
 def approx_feed_cardinalities(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +23,8 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Every published key sorted into surely new and possibly stored, by a stored Bloom filter."""
-    replay = Replay(spark, folder)
-    return screen_keys(replay.export.feed(), store_key_filter(replay.export.prices(), replay.warehouse))
+    replay = Replay(spark, folder, STORED_PRICE)
+    return screen_keys(replay.export.feed(), store_key_filter(replay.warehouse))
 
 
 def approx_backlog(spark: SparkSession, folder: str) -> DataFrame:

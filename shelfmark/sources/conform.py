@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.convert import to_date, to_price
+from shelfmark.functions.convert import to_code, to_date, to_price
 from shelfmark.functions.prices import has_null_key
 from shelfmark.schema import RAW_TYPES
 
@@ -19,25 +19,29 @@ from shelfmark.schema import RAW_TYPES
 def conform(published: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """Convert every row to ``date, premise_code, item_code, price``, keeping the ``origin`` columns as they are.
 
-    A value that cannot be converted becomes null and sets ``bad_date`` or ``bad_price``. The values as published
-    stay available as text in the ``raw_`` columns, which cost nothing unless they are selected.
+    A value that cannot be converted becomes null and sets ``bad_date``, ``bad_code`` or ``bad_price``. The values as
+    published stay available as text in the ``raw_`` columns, which cost nothing unless they are selected.
     """
     fields = [field for field in published.schema if field.name not in origin]
     if len(fields) != len(RAW_TYPES):
         raise ValueError(f"expected four columns, found {[field.name for field in fields]}")
     raw = [F.col("`" + field.name.replace("`", "``") + "`") for field in fields]
-    raw_date, premise, item, raw_price = raw
-    day = to_date(raw_date, fields[0].dataType)
-    price = to_price(raw_price, fields[-1].dataType)
+    converters = zip((to_date, to_code, to_code, to_price), raw, fields, strict=True)
+    day, premise, item, price = (convert(column, field.dataType) for convert, column, field in converters)
+    raw_date, raw_premise, raw_item, raw_price = (column.cast("string") for column in raw)
     return published.select(
         *origin,
         day.value.alias("date"),
-        premise.cast("string").alias("premise_code"),
-        item.cast("string").alias("item_code"),
+        premise.value.alias("premise_code"),
+        item.value.alias("item_code"),
         price.value.alias("price"),
         day.invalid.alias("bad_date"),
         price.invalid.alias("bad_price"),
-        *(column.cast("string").alias(name) for column, name in zip(raw, RAW_TYPES, strict=True)),
+        (premise.invalid | item.invalid).alias("bad_code"),
+        raw_date.alias("raw_date"),
+        F.when(premise.invalid, raw_premise).otherwise(premise.value).alias("raw_premise"),
+        F.when(item.invalid, raw_item).otherwise(item.value).alias("raw_item"),
+        raw_price.alias("raw_price"),
     )
 
 

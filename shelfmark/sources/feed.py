@@ -8,14 +8,13 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from itertools import chain
 from os import PathLike
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +24,7 @@ from shelfmark.functions.periods import calendar_months, file_name
 from shelfmark.schema import DEFAULT_PREFIX, PRICES, RAW_TYPES
 from shelfmark.session import literal_rows, run_together, strict_reader, union_all
 from shelfmark.sources.conform import conform
+from shelfmark.sources.footers import schemas_of
 from shelfmark.storage.paths import Location
 
 FILE_NAME = re.compile(r"(?P<prefix>.+)_(?P<month>(?!0000)[0-9]{4}-(0[1-9]|1[0-2]))\.parquet")
@@ -46,22 +46,40 @@ class FeedFile:
 
 
 class MonthlyFeed:
-    """The files of one publisher in a folder."""
+    """The files of one publisher in a folder. A month that it lacks is taken from the first of ``mirrors`` with it.
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike | Location, prefix: str = DEFAULT_PREFIX):
+    The log names a file by its base name, or with ``full_addresses`` by the place that it was read from.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | PathLike | Location,
+        prefix: str = DEFAULT_PREFIX,
+        mirrors: Sequence[str | PathLike | Location] = (),
+        full_addresses: bool = False,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.prefix = prefix
+        self.mirrors = [Location(spark, mirror) for mirror in mirrors]
+        self.full_addresses = full_addresses
 
     def path_of(self, month: date) -> Location:
-        """Where the file of a month is, or would be."""
+        """Where the file of a month is, or would be, in the preferred folder."""
         return self.folder / f"{self.prefix}_{month.year:04d}-{month.month:02d}.parquet"
 
+    def url_of(self, file: FeedFile) -> str:
+        """What the log calls a file."""
+        return file.location.address if self.full_addresses else file.location.name
+
     def files(self, start: date = date.min, end: date = date.max) -> list[FeedFile]:
         """The files from the month of ``start`` through ``end``, oldest first. Missing months are skipped."""
-        found = [file for file in find_files(self.folder, self.prefix) if start.replace(day=1) <= file.month <= end]
+        folders = reversed([self.folder, *self.mirrors])
+        preferred = {file.month: file for folder in folders for file in find_files(folder, self.prefix)}
+        found = [preferred[month] for month in sorted(preferred) if start.replace(day=1) <= month <= end]
         if found:
-            logger.info("found %s", ", ".join(file.location.name for file in found))
+            logger.info("found %s", ", ".join(map(self.url_of, found)))
         else:
             logger.warning("%s has no %s_YYYY-MM.parquet from %s through %s", self.folder, self.prefix, start, end)
         return found
@@ -93,29 +111,32 @@ def find_files(folder: Location, prefix: str | None = None) -> list[FeedFile]:
 
 def read_file(file: Location) -> DataFrame:
     """The conformed rows of one Parquet file with any name."""
-    return conform(strict_reader(file.spark).schema(_schema_of(file)).parquet(str(file)))
+    (layouts,) = _layouts_of(file.spark, [file], [None])
+    return union_all(conform(strict_reader(file.spark).schema(schema).parquet(*paths)) for schema, paths in layouts)
 
 
 def read_files(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """The conformed rows of monthly files, each with the ``file_url`` and ``file_month`` that it came from.
 
-    A scan has one schema, and would read a renamed column as null. So files are grouped by their own schema,
-    and the plan has one scan per layout however many months there are.
+    Files, and the parts of a file, are grouped by their own schema, so the plan has one scan per layout however many
+    months there are. A file is refused if any part of it has not exactly four columns.
     """
     if not files:
         return conform(literal_rows(spark, [], f"{PRICES.ddl}, file_url string, file_month date"), ORIGIN)
-    schemas = run_together(spark, (partial(_schema_of, file.location, file.month) for file in files))
-    layouts = defaultdict(list)
-    for file, schema in zip(files, schemas, strict=True):
-        layouts[schema, file.location.path.rpartition("_")[0]].append(file)
-    return union_all(_scan(spark, alike, schema) for (schema, _), alike in layouts.items())
-
-
-def _scan(spark: SparkSession, files: Sequence[FeedFile], schema: StructType) -> DataFrame:
-    """Read files that share a schema, and whose paths differ only in their month."""
-    rows = strict_reader(spark).schema(schema).parquet(*(str(file.location) for file in files))
-    month = F.lit(files[0].month.isoformat()[:_MONTH_LENGTH]) if len(files) == 1 else _month_in_path(rows)
-    name = F.concat(F.lit(f"{files[0].prefix}_"), month, F.lit(".parquet"))
+    scans = defaultdict(list)
+    all_layouts = _layouts_of(spark, [file.location for file in files], [file.month for file in files])
+    for file, layouts in zip(files, all_layouts, strict=True):
+        for schema, paths in layouts:
+            scans[schema, file.prefix, file.location.path.rpartition("_")[0]] += paths
+    return union_all(_scan(spark, paths, schema, prefix) for (schema, prefix, _), paths in scans.items())
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType, prefix: str) -> DataFrame:
+    """Read files that share a schema, and whose paths are the same up to their month."""
+    rows = strict_reader(spark).schema(schema).parquet(*paths)
+    months = {_MONTH_IN_PATH.fullmatch(path.encode())["month"].decode() for path in paths}
+    month = F.lit(*months) if len(months) == 1 else _month_in_path(rows)
+    name = F.concat(F.lit(f"{prefix}_"), month, F.lit(".parquet"))
     return conform(rows.select("*", name, month.cast("date")).toDF(*RAW_TYPES, *ORIGIN), ORIGIN)
 
 
@@ -127,11 +148,19 @@ def _month_in_path(rows: DataFrame) -> Column:
     return F.substring(path.cast("binary"), place + 1, _MONTH_LENGTH).cast("string")
 
 
-def _schema_of(file: Location, month: date | None = None) -> StructType:
-    try:
-        schema = strict_reader(file.spark).parquet(str(file)).schema
-    except (Py4JJavaError, PySparkException) as error:
-        raise UnreadableFile(f"{file} is not readable as Parquet") from error
-    if len(schema) != len(RAW_TYPES):
-        raise LoadRefused(file.name, {"column_count": len(schema)}, month=month)
-    return schema
+def _layouts_of(
+    spark: SparkSession, files: Sequence[Location], months: Sequence[date | None]
+) -> Iterator[list[tuple[StructType, list[str]]]]:
+    """For each file its schemas, each with the paths to read: the file itself, unless its parts differ."""
+    reader = strict_reader(spark).schema(PRICES.ddl)
+    parts = run_together(spark, (lambda file=file: reader.parquet(str(file)).inputFiles() for file in files))
+    schemas = schemas_of(spark, list(chain.from_iterable(parts)))
+    for file, month, uris in zip(files, months, parts, strict=True):
+        layouts = defaultdict(list)
+        for uri in uris:
+            layouts[schemas[uri]].append(unquote(uri))
+        if not layouts or None in layouts:
+            raise UnreadableFile(f"{file} is not readable as Parquet")
+        if widths := {len(schema) for schema in layouts} - {len(RAW_TYPES)}:
+            raise LoadRefused(file.name, {"column_count": min(widths)}, month=month)
+        yield [(schema, paths if len(layouts) > 1 else [str(file)]) for schema, paths in layouts.items()]

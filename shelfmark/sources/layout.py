@@ -10,7 +10,6 @@ from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmark.schema import VERSION
 from shelfmark.sources.feed import MonthlyFeed
@@ -31,23 +30,23 @@ def write_monthly_files(rows: DataFrame, feed: MonthlyFeed) -> None:
     with OwnFolder(feed.folder, "_writing") as working:
         written = working / "files"
         rows.hint("rebalance", "file_month").write.partitionBy("file_month").parquet(str(written))
-        for month, file in written.partitions("file_month").items():
-            file.rename_to(feed.path_of(date.fromisoformat(month)))
+        _name_files(written, feed)
 
 
-def write_downloads(versions: DataFrame, target: Location, stamped: bool) -> list[Download]:
-    """Write one file per ``fetched_at`` and ``file_month``, and return the downloads in order.
-
-    ``stamped`` files keep those two columns, as streams expect; other files hold only what was published.
-    """
-    names = {"download": F.col("fetched_at"), "file": F.col("file_month")}
-    named = versions.hint("rebalance", *VERSION).withColumns(names)
-    (named if stamped else named.drop(*VERSION)).write.partitionBy(*names).parquet(str(target))
+def write_downloads(versions: DataFrame, target: Location) -> list[Download]:
+    """Write a folder per ``fetched_at`` that holds a plain file per ``file_month``, and return them in order."""
+    versions.hint("rebalance", *VERSION).write.partitionBy(*VERSION).parquet(str(target))
     downloads = []
-    for moment, written in target.partitions("download").items():
+    for moment, written in target.partitions("fetched_at").items():
         fetched_at = datetime.fromisoformat(unquote(moment))
-        folder = target / f"{fetched_at:%Y%m%dT%H%M%S.%f}"
-        written.rename_to(folder)
-        files = {date.fromisoformat(month): file for month, file in folder.partitions("file").items()}
-        downloads.append(Download(fetched_at, folder, files))
+        feed = MonthlyFeed(target.spark, target / f"{fetched_at.year:04d}{fetched_at:%m%dT%H%M%S.%f}")
+        feed.folder.make_folder()
+        downloads.append(Download(fetched_at, feed.folder, _name_files(written, feed)))
     return sorted(downloads, key=lambda download: download.fetched_at)
+
+
+def _name_files(written: Location, feed: MonthlyFeed) -> dict[date, Location]:
+    files = {date.fromisoformat(month): file for month, file in written.partitions("file_month").items()}
+    for month, file in files.items():
+        file.rename_to(feed.path_of(month))
+    return {month: feed.path_of(month) for month in files}

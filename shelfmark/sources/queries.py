@@ -16,7 +16,7 @@ from shelfmark.sources.feed import ORIGIN, find_files, read_files
 def scan_drifting_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed and text files from one folder as a single table, with each row's file and whether it converts."""
     replay = Replay(spark, folder, PRICE_FEED, FEED_TEXT)
-    castable = ~(F.col("bad_date") | F.col("bad_price"))
+    castable = ~(F.col("bad_date") | F.col("bad_code") | F.col("bad_price"))
     rows = read_files(spark, find_files(replay.feed.folder))
     return rows.select("file_url", *PRICES.columns, castable.alias("castable"))
 
@@ -40,4 +40,4 @@ def scan_missing_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every text row bound to the price schema by position, beside its raw values and what failed to convert."""
-    return conform(Export(spark, folder).read(FEED_TEXT), ["file_month"])
+    return conform(Export(spark, folder).read(FEED_TEXT), ["file_month"]).drop("bad_code")

@@ -2,89 +2,155 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.periods import file_name
-from shelfmark.functions.prices import has_null_key
-from shelfmark.operators.keys import NULL_KEY, VALID, deciding_offers, month_set, unstored
-from shelfmark.operators.load_log import collapse_writes, logged_count, upsert_log
-from shelfmark.schema import DEFAULT_PREFIX, DOWNLOADED_FILE, LOAD_LOG, PRICES, VERSION, VERSION_TYPES, Table
-from shelfmark.session import literal_rows
-from shelfmark.storage.warehouse import Draft, Folders, Warehouse
+from shelfmark.functions.prices import has_null_key, price_sum, prices_differ
+from shelfmark.operators.joins import lookup
+from shelfmark.operators.keys import CONFLICT, INVALID_PRICE, NULL_KEY, VALID, month_set, verdict
+from shelfmark.operators.load_log import add_to_log, collapse_writes
+from shelfmark.schema import DEFAULT_PREFIX, JOIN_KEY, KEY, LANDED_FILES, PRICES, VERSION
+from shelfmark.session import literal_rows, run_together
+from shelfmark.storage.scratch import Scratch
+from shelfmark.storage.warehouse import Draft, Folders, Snapshot, Warehouse
+from shelfmark.streaming.arrivals import Arrivals, LandedFile
 from shelfmark.streaming.landing import Landing
 
-# Every version that has landed, and the reason if it was refused.
-LANDED_FILES = Table("landed_files", {**VERSION_TYPES, "refusal": "string"})
+_STREAMED_PRICES = PRICES.including(*VERSION)
+_VERSION_DDL = "fetched_at timestamp_ntz, file_month date"
 
-_STREAMED_PRICES = PRICES.with_columns(**VERSION_TYPES)
 
-
-def start_catch_up(landing: Landing, warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> StreamingQuery:
+def start_catch_up(
+    landing: Landing, warehouse: Warehouse, prefix: str = DEFAULT_PREFIX, full_addresses: bool = False
+) -> StreamingQuery:
     """Load file versions in the order of ``fetched_at`` and ``file_month``, and log the days that gain rows.
 
-    A file whose new rows break the key or the price type is recorded as refused and changes nothing, and later files
-    still load. The checkpoint takes the place of the mark, so rows behind the mark load as well.
+    A file whose layout is wrong, or whose new rows break the key or the price type, is refused and changes nothing,
+    and later files still load. ``LANDED_FILES`` accounts for each. The checkpoint takes the place of the mark, so rows
+    behind the mark load as well. With ``full_addresses`` the log names files by their path.
     """
-    return landing.feed_into(warehouse, DOWNLOADED_FILE, "catch_up_stream", partial(load_versions, prefix=prefix))
-
-
-def load_versions(draft: Draft, rows: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
-    """Load any number of versions with the same result as one after another. Versions seen before are skipped."""
-    files = sorted(
-        rows.groupBy(*VERSION)
-        .agg(F.bool_or(has_null_key()).alias("has_null_key"), month_set().alias("months"))
-        .join(draft.base.read(LANDED_FILES), list(VERSION), "left_anti")
+    update = partial(load_versions, prefix=prefix, full_addresses=full_addresses)
+    return landing.feed_files_into(warehouse, VERSION, "catch_up_stream", update)
+
+
+def load_versions(draft: Draft, arrivals: Arrivals, prefix: str = DEFAULT_PREFIX, full_addresses: bool = False) -> None:
+    """Load any number of versions with the same result as one after another. Versions read before are skipped."""
+    spark, landed = draft.warehouse.spark, draft.consult(LANDED_FILES)
+    versions = sorted(
+        arrivals.rows.groupBy(*VERSION, "path")
+        .agg(
+            F.bool_or(has_null_key()).alias("has_null_key"),
+            month_set().alias("months"),
+            F.coalesce(F.max("date"), "file_month").cast("string").alias("last_date"),
+        )
+        .join(landed.where(F.col("last_date").isNotNull()), list(VERSION), "left_anti")
         .collect()
     )
-    prices, refusals = _stage_sound_files(draft, rows, files)
-    logged = _log_rows(draft.warehouse.read_folders(_STREAMED_PRICES, prices), prefix)
-    verdicts = [(*_version(file), refusals.get(_version(file))) for file in files]
-    landed = draft.base.read(LANDED_FILES).union(literal_rows(draft.warehouse.spark, verdicts, LANDED_FILES.ddl))
+    prices, refusals = _stage_sound_versions(draft, arrivals.rows, versions)
     draft.attach(PRICES, prices)
-    draft.replace(LOAD_LOG, upsert_log(draft.base.read(LOAD_LOG), logged))
-    draft.replace(LANDED_FILES, landed.coalesce(1))
 
+    outcomes = _outcomes(arrivals, versions, refusals, landed)
+    inserted = draft.warehouse.read_folders(_STREAMED_PRICES, prices)
+    days = inserted.groupBy(*VERSION, "date").agg(F.count("*").alias("rows"), F.sum("price").alias("price"))
+    days = outcomes.join(days.withColumn("was_read", F.lit(True)), [*VERSION, "was_read"], "left")
+    file_url = F.col("path") if full_addresses else file_name("file_month", prefix)
+    landed = landed.unionByName(_totals(days)).hint("rebalance")
+    writes = [partial(add_to_log, draft, _log_rows(days, file_url)), partial(draft.replace, LANDED_FILES, landed)]
+    run_together(spark, writes)
 
-def _stage_sound_files(draft: Draft, rows: DataFrame, files: Sequence[Row]) -> tuple[Folders, dict[tuple, str]]:
-    """Stage all files in one plan, and again without those that turn out to be unsound.
 
-    Refusing a file can only expose more keys of later files, never fewer. So every file that a pass finds unsound
-    is refused for good, and the first pass that finds none is the answer.
+def file_outcomes(snapshot: Snapshot) -> DataFrame:
+    """Each landed file's ``outcome``, which is ``loaded``, ``bad_rows`` or why it was not read, and what it loaded."""
+    refusal = F.when(F.col("refusal").isin(NULL_KEY, INVALID_PRICE, CONFLICT), "bad_rows").otherwise(F.col("refusal"))
+    outcome = F.coalesce(refusal, F.lit("loaded")).alias("outcome")
+    return snapshot.read(LANDED_FILES).select("path", *VERSION, outcome, "records_loaded", "days_logged", "price_sum")
+
+
+def _stage_sound_versions(draft: Draft, rows: DataFrame, versions: Sequence[Row]) -> tuple[Folders, dict[tuple, str]]:
+    """Write the prices once, however many versions are refused, and return them with the reason for each refusal.
+
+    The batch is shuffled once, against the stored keys. What each version offers of the remaining keys is stored, and
+    the refusals are settled on that before any price is written.
     """
-    refusals = {_version(file): NULL_KEY for file in files if file.has_null_key}
-    while candidates := [file for file in files if _version(file) not in refusals]:
-        turns = [(*_version(file), turn) for turn, file in enumerate(candidates)]
-        order = literal_rows(draft.warehouse.spark, turns, "fetched_at timestamp_ntz, file_month date, turn int")
-        offers = deciding_offers(rows.join(order, list(VERSION)), F.col("turn"), VERSION)
-        stored = draft.base.read(PRICES, {month for file in candidates for month in file.months})
-        routed = draft.stage_routed(_STREAMED_PRICES, unstored(offers, stored), "verdict")
-        accepted = routed.pop(VALID, {})
-        if not routed:
-            return accepted, refusals
-        unsound = draft.warehouse.read_routes(_STREAMED_PRICES, routed, "verdict").groupBy(*VERSION)
-        refusals |= {_version(file): file.reason for file in unsound.agg(F.min("verdict").alias("reason")).collect()}
-    return {}, refusals
-
-
-def _log_rows(inserted: DataFrame, prefix: str) -> DataFrame:
-    writes = (
-        inserted.groupBy(*VERSION, "date")
-        .count()
-        .select(
-            F.struct(*VERSION).alias("write_id"),
-            F.col("date").alias("processed_date"),
-            F.col("fetched_at").alias("processed_at"),
-            file_name("file_month", prefix).alias("file_url"),
-            logged_count(F.col("count")).alias("records_loaded"),
-        )
+    spark = draft.warehouse.spark
+    refusals = {_version(file): NULL_KEY for file in versions if file.has_null_key}
+    candidates = sorted(set(map(_version, versions)) - set(refusals))
+    if not candidates:
+        return {}, refusals
+    numbered = [(*version, turn) for turn, version in enumerate(candidates)]
+    turns = literal_rows(spark, numbered, f"{_VERSION_DDL}, turn int")
+    stored = draft.consult(PRICES, {month for file in versions if not file.has_null_key for month in file.months})
+    offers = (
+        lookup(rows.join(turns, list(VERSION)), stored.select(*KEY), JOIN_KEY, "left_anti")
+        .groupBy(*JOIN_KEY, "turn")
+        .agg(F.min("price").alias("price"), verdict(F.bool_or("bad_price"), prices_differ()).alias("verdict"))
+    )
+    with Scratch(spark, "offers") as scratch:
+        offers = scratch.table(offers)
+        refused = _settle_refusals(offers, scratch)
+        prices = draft.stage(_STREAMED_PRICES, _first_offers(offers, refused, "price").join(turns, "turn"))
+    return prices, refusals | {candidates[turn]: reason for turn, reason in refused.items()}
+
+
+def _settle_refusals(offers: DataFrame, scratch: Scratch) -> dict[int, str]:
+    """The turns that are refused. Only keys with an unsound offer can refuse one, so only they are looked at.
+
+    Refusing a version can only expose more keys of later ones, never fewer. So every version that a pass finds
+    unsound is refused for good, and the first pass that finds none is the answer.
+    """
+    is_unsound, refused = F.col("verdict") != VALID, {}
+    if offers.where(is_unsound).isEmpty():
+        return refused
+    doubtful = scratch.table(offers.where(is_unsound).select(*KEY))
+    contested = scratch.table(offers.join(doubtful, JOIN_KEY, "left_semi"))
+    while True:
+        stumbling = _first_offers(contested, refused, "verdict").where(is_unsound)
+        if not (found := stumbling.groupBy("turn").agg(F.min("verdict")).collect()):
+            return refused
+        refused.update(found)
+
+
+def _first_offers(offers: DataFrame, refused: Collection[int], column: str) -> DataFrame:
+    standing = offers.where(~F.col("turn").isin(list(refused)))
+    return standing.groupBy(JOIN_KEY).agg(F.min("turn").alias("turn"), F.min_by(column, "turn").alias(column))
+
+
+def _outcomes(arrivals: Arrivals, versions: Sequence[Row], refusals: dict[tuple, str], landed: DataFrame) -> DataFrame:
+    """One row for each version that was read now, and for each new file that was refused unread or had no rows."""
+    spark, ddl = landed.sparkSession, f"path string, {_VERSION_DDL}, refusal string, last_date string, was_read boolean"
+    one_file_each = {_version(file): file for file in versions}
+    read = [(file.path, *key, refusals.get(key), file.last_date, True) for key, file in one_file_each.items()]
+    unread = [
+        (file.path, *_version(file), file.refusal, None, False)
+        for file in arrivals.files
+        if file.refusal or (all(_version(file)) and _version(file) not in one_file_each)
+    ]
+    return literal_rows(spark, unread, ddl).join(landed, "path", "left_anti").union(literal_rows(spark, read, ddl))
+
+
+def _totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("path", *VERSION, "refusal", F.col("last_date").cast("date").alias("last_date")).agg(
+        F.zeroifnull(F.sum("rows")).alias("records_loaded"),
+        F.count("date").alias("days_logged"),
+        price_sum().alias("price_sum"),
+    )
+
+
+def _log_rows(days: DataFrame, file_url: Column) -> DataFrame:
+    writes = days.where(F.col("date").isNotNull()).select(
+        F.struct(*VERSION).alias("write_id"),
+        F.col("date").alias("processed_date"),
+        F.col("fetched_at").alias("processed_at"),
+        file_url.alias("file_url"),
+        F.col("rows").alias("records_loaded"),
     )
     return collapse_writes(writes)
 
 
-def _version(file: Row) -> tuple:
+def _version(file: Row | LandedFile) -> tuple:
     return file.fetched_at, file.file_month

@@ -1,7 +1,8 @@
 """Reading a landing folder as a stream, and applying each micro-batch to a warehouse exactly once.
 
-Files must appear whole, by a rename, and each under a new name: Spark does not read a path twice. The files of one
-download land together in one folder. Micro-batches are not rate-limited, so none of them splits a file or download.
+Files must appear whole, by a rename, and each under a new path: Spark does not read a path twice, and does not see a
+file of zero bytes. The files of one download land together in one folder. Micro-batches are not rate-limited, so none
+of them splits a file or download.
 
 No row may be dropped for being late, so a watermark could never empty a state store. The jobs keep their state in
 warehouse tables instead, where a batch reads only the months it touches and batch jobs can see it too.
@@ -9,24 +10,30 @@ warehouse tables instead, where a batch reads only the months it touches and bat
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.schema import VERSION, Table
-from shelfmark.session import STRICT_READING
-from shelfmark.sources.conform import conform
+from shelfmark.schema import Table
+from shelfmark.session import STRICT_READING, literal_rows
 from shelfmark.storage.paths import Location
 from shelfmark.storage.warehouse import Draft, Warehouse, retry_on_conflict
+from shelfmark.streaming.arrivals import Arrivals, inspect_arrivals
 
-Update = Callable[[Draft, DataFrame], None]
+REFUSED_FILES = Table("refused_files", {"job": "string", "path": "string", "reason": "string"})
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default Spark passes over a file that was last modified a week before the newest one it has seen.
 _ANY_AGE = "100000d"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,26 +47,51 @@ class Landing:
     checkpoints: str | PathLike | Location
     interval: str | None = None
 
-    def read(self, layout: Table) -> DataFrame:
-        """The rows of all files as they land. Columns are found by the layout's names, and must have its types."""
-        reader = self.spark.readStream.options(**STRICT_READING, maxFileAge=_ANY_AGE).schema(layout.ddl)
-        return reader.parquet(str(self.folder), recursiveFileLookup=True)
+    def follow(self, job: str, stamps: Sequence[str], handle: Callable[[Arrivals, str, int], None]) -> StreamingQuery:
+        """Start a stream that hands each micro-batch's checked files to ``handle``, with the ids of stream and batch.
+
+        The source declares only the files' names. One schema for their rows would read a renamed column as null, and
+        fail the stream for good on a changed type, so each file is held against the price schema on its own.
+        """
+
+        def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+            arrivals = inspect_arrivals(self.spark, [part.file_path for part in batch.collect()], stamps)
+            for file in arrivals.refused:
+                logger.warning("%s refuses %s: %s", job, file.path, file.refusal)
+            handle(arrivals, self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
 
-    def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """A writer with this landing's trigger, and a checkpoint of its own under ``name``."""
+        source = self.spark.readStream.format("binaryFile").options(**STRICT_READING, maxFileAge=_ANY_AGE)
+        parts = source.schema(_FILE_LISTING).load(str(self.folder), recursiveFileLookup=True)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{self.checkpoints}/{name}").trigger(**trigger)
+        writer = parts.select("_metadata.file_path").writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.checkpoints}/{job}").foreachBatch(check_and_handle).start()
+
+    def feed_files_into(
+        self, warehouse: Warehouse, stamps: Sequence[str], job: str, update: Callable[[Draft, Arrivals], None]
+    ) -> StreamingQuery:
+        """Apply each micro-batch to a warehouse once, and note the files that it refuses in ``REFUSED_FILES``."""
+
+        def change(arrivals: Arrivals, draft: Draft) -> None:
+            update(draft, arrivals)
+            if arrivals.refused:
+                draft.append(REFUSED_FILES, refusal_rows(arrivals, job))
+
+        def handle(arrivals: Arrivals, stream_id: str, batch_id: int) -> None:
+            apply_once(warehouse, job, stream_id, batch_id, partial(change, arrivals))
+
+        return self.follow(job, stamps, handle)
 
-    def feed_into(self, warehouse: Warehouse, layout: Table, job: str, update: Update) -> StreamingQuery:
-        """Start a stream that hands the conformed rows of each micro-batch to ``update``."""
-        stamps = [column for column in VERSION if column in layout.types]
+    def feed_into(
+        self, warehouse: Warehouse, stamps: Sequence[str], job: str, update: Callable[[Draft, DataFrame], None]
+    ) -> StreamingQuery:
+        """Like :meth:`feed_files_into`, for an update that needs only the conformed rows."""
+        return self.feed_files_into(warehouse, stamps, job, lambda draft, arrivals: update(draft, arrivals.rows))
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Converting here, not in the stream, lets Spark skip the conversions that a pass over the batch ignores.
-            apply_once(warehouse, job, stream_id, batch_id, lambda draft: update(draft, conform(batch, stamps)))
 
-        return self.writer(self.read(layout), job).foreachBatch(handle).start()
+def refusal_rows(arrivals: Arrivals, job: str) -> DataFrame:
+    """The refused files of a micro-batch, in the shape of ``REFUSED_FILES``."""
+    refusals = [(job, file.path, file.refusal) for file in arrivals.refused]
+    return literal_rows(arrivals.rows.sparkSession, refusals, REFUSED_FILES.ddl)
 
 
 @retry_on_conflict
@@ -70,4 +102,4 @@ def apply_once(warehouse: Warehouse, job: str, stream_id: str, batch_id: int, ch
         if batch_id > draft.notes.get(note, -1):
             change(draft)
             draft.notes[note] = batch_id
-            draft.commit()
+            draft.publish()

@@ -42,7 +42,7 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each premise's unbroken reporting periods after all monthly files."""
     replay = Replay(spark, folder, PRICE_FEED)
     files = [file.location for file in replay.feed.files()]
-    replay.land_with_restart(files, lambda: [views.start_reporting_sessions(replay.landing, replay.warehouse)])
+    replay.land_with_restart(files, lambda: views.start_reporting_sessions(replay.landing, replay.warehouse))
     return replay.warehouse.read(views.REPORTING_SESSIONS)
 
 
@@ -57,5 +57,5 @@ def stream_text_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_downloads(replay: Replay, start: Callable[[Landing, Warehouse], StreamingQuery]) -> Snapshot:
     downloads = [download.folder for download in replay.downloads()]
-    replay.land_with_restart(downloads, lambda: [start(replay.landing, replay.warehouse)])
+    replay.land_with_restart(downloads, lambda: start(replay.landing, replay.warehouse))
     return replay.warehouse.snapshot()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.prices import has_null_key, price_sum
 from shelfmark.operators.keys import NULL_KEY
-from shelfmark.schema import PRICES, RAW_TYPES, SERIES, TEXT_FILE, Table
-from shelfmark.session import union_all
-from shelfmark.sources.conform import conform
-from shelfmark.sources.feed import ORIGIN
-from shelfmark.storage.paths import Location
-from shelfmark.streaming.landing import Landing
+from shelfmark.schema import PRICES, RAW_TYPES, SERIES, Table
+from shelfmark.session import literal_rows, run_together, strict_reader, union_all
+from shelfmark.storage.paths import Location, OwnFolder
+from shelfmark.streaming.arrivals import Arrivals
+from shelfmark.streaming.landing import REFUSED_FILES, Landing, refusal_rows
 
 _ORIGIN_TYPES = {"file_url": "string", "file_month": "date"}
 
@@ -23,24 +23,36 @@ ACCEPTED = Table("accepted", {**_ORIGIN_TYPES, **PRICES.types})
 REJECTED = Table("quarantine", {**_ORIGIN_TYPES, **RAW_TYPES, "reason": "string"})
 
 
-def start_text_validation(landing: Landing, output: str | PathLike | Location) -> list[StreamingQuery]:
+def start_text_validation(landing: Landing, output: str | PathLike | Location) -> StreamingQuery:
     """Write sound rows, typed, to ``<output>/accepted`` and the others, as published, to ``<output>/quarantine``.
 
-    Both are file sinks, whose own commit log makes them exactly-once. Nothing is shuffled and no state is kept.
+    Files that cannot be read as four columns are listed in ``<output>/refused_files``. A micro-batch's share of a
+    folder appears by a rename to a name of its own, so a repeated batch doubles nothing. Nothing is shuffled.
     """
-    rows = conform(_with_origin(landing.read(TEXT_FILE)), ORIGIN).withColumn("reason", _reason())
-    sinks = ((ACCEPTED, F.col("reason").isNull()), (REJECTED, F.col("reason").isNotNull()))
-    return [
-        landing.writer(rows.where(belongs).select(table.columns), table.name).start(f"{output}/{table.name}", "parquet")
-        for table, belongs in sinks
-    ]
+    output, job = Location(landing.spark, output), "text_validation"
+
+    def handle(arrivals: Arrivals, stream_id: str, batch_id: int) -> None:
+        rows = arrivals.rows.withColumns({"file_url": F.substring_index("path", "/", -1), "reason": _reason()})
+        shares = [(ACCEPTED, rows.where(F.col("reason").isNull())), (REJECTED, rows.where(F.col("reason").isNotNull()))]
+        if arrivals.refused:
+            shares.append((REFUSED_FILES, refusal_rows(arrivals, job)))
+        write = partial(_write_once, output, f"{stream_id}-{batch_id}")
+        run_together(landing.spark, (partial(write, *share) for share in shares))
+
+    return landing.follow(job, ["file_month"], handle)
+
+
+def read_validated(spark: SparkSession, output: str | PathLike | Location, table: Table) -> DataFrame:
+    """One of the folders of :func:`start_text_validation`. It is empty until something has been written there."""
+    folder = Location(spark, output) / table.name
+    if not folder.exists():
+        return literal_rows(spark, [], table.ddl)
+    return strict_reader(spark).schema(table.ddl).parquet(str(folder), recursiveFileLookup=True)
 
 
 def route_totals(spark: SparkSession, output: str | PathLike | Location) -> DataFrame:
     """How many rows of each file took each route, and the total of the accepted prices, from the two folders."""
-    accepted, rejected = (
-        spark.read.schema(table.ddl).parquet(f"{output}/{table.name}") for table in (ACCEPTED, REJECTED)
-    )
+    accepted, rejected = (read_validated(spark, output, table) for table in (ACCEPTED, REJECTED))
     route = F.coalesce("reason", F.lit(ACCEPTED.name)).alias("route")
     return (
         union_all([accepted, rejected])
@@ -50,15 +62,12 @@ def route_totals(spark: SparkSession, output: str | PathLike | Location) -> Data
     )
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the name and month of each row's monthly file, which is its folder if the file came in parts."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.when(F.col("file_url").like("%____-__.parquet"), F.col("file_url")).otherwise(F.col("_metadata.file_name"))
-    return rows.withColumn("file_url", folder).withColumns({"file_url": name, "file_month": _month_in(name)})
-
-
-def _month_in(name: Column) -> Column:
-    return F.substring(name, -len("YYYY-MM.parquet"), len("YYYY-MM")).try_cast("date")
+def _write_once(output: Location, batch: str, table: Table, rows: DataFrame) -> None:
+    folder = output / table.name
+    if not (folder / batch).exists():
+        with OwnFolder(folder, "_writing") as working:
+            rows.select(table.columns).write.parquet(str(working / batch))
+            (working / batch).rename_to(folder / batch)
 
 
 def _reason() -> Column:

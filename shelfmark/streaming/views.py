@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.periods import month_of
 from shelfmark.operators.keys import months_touched
 from shelfmark.operators.spans import merge_spans
-from shelfmark.schema import DOWNLOADED_FILE, JOIN_KEY, KEY, KEY_TYPES, PRICE_TYPE, SERIES, TYPED_FILE, Table
+from shelfmark.schema import JOIN_KEY, KEY, KEY_TYPES, PRICE_TYPE, SERIES, VERSION, Table
 from shelfmark.session import union_all
 from shelfmark.sources.conform import keyed_rows, usable_rows
 from shelfmark.storage.warehouse import Draft, Warehouse, each_route
@@ -47,7 +47,7 @@ REPORTING_SESSIONS = Table(
 
 def start_daily_totals(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``DAILY_TOTALS``: each date's rows and distinct keys, and when it got its first and its last new key."""
-    return landing.feed_into(warehouse, DOWNLOADED_FILE, DAILY_TOTALS.name, update_daily_totals)
+    return landing.feed_into(warehouse, VERSION, DAILY_TOTALS.name, update_daily_totals)
 
 
 def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
@@ -73,7 +73,7 @@ def update_daily_totals(draft: Draft, rows: DataFrame) -> None:
 
 def start_current_prices(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``CURRENT_PRICES``: each series' price on its latest date, as the latest download gives it."""
-    return landing.feed_into(warehouse, DOWNLOADED_FILE, CURRENT_PRICES.name, update_current_prices)
+    return landing.feed_into(warehouse, VERSION, CURRENT_PRICES.name, update_current_prices)
 
 
 def update_current_prices(draft: Draft, rows: DataFrame) -> None:
@@ -89,7 +89,7 @@ def update_current_prices(draft: Draft, rows: DataFrame) -> None:
 
 def start_correction_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Append to ``CORRECTION_ALERTS`` whenever a download changes a key's price. Downloads must land in order."""
-    return landing.feed_into(warehouse, DOWNLOADED_FILE, CORRECTION_ALERTS.name, update_correction_alerts)
+    return landing.feed_into(warehouse, VERSION, CORRECTION_ALERTS.name, update_correction_alerts)
 
 
 def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
@@ -122,7 +122,7 @@ def update_correction_alerts(draft: Draft, rows: DataFrame) -> None:
 def start_reporting_sessions(landing: Landing, warehouse: Warehouse, max_step_days: int = 14) -> StreamingQuery:
     """Keep ``REPORTING_SESSIONS``: each premise's runs of report dates that are at most ``max_step_days`` apart."""
     update = partial(update_reporting_sessions, max_step_days=max_step_days)
-    return landing.feed_into(warehouse, TYPED_FILE, REPORTING_SESSIONS.name, update)
+    return landing.feed_into(warehouse, (), REPORTING_SESSIONS.name, update)
 
 
 def update_reporting_sessions(draft: Draft, rows: DataFrame, max_step_days: int) -> None:

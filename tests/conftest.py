@@ -10,7 +10,7 @@ import pytest
 from shelfmark.session import get_session
 from shelfmark.sources.feed import MonthlyFeed
 from shelfmark.storage.warehouse import Warehouse
-from tests.exports import awkward_tables, write_export
+from tests.exports import awkward_tables, refusing_tables, write_export
 
 SMALL_INPUTS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
 
@@ -29,15 +29,20 @@ def spark():
     return session
 
 
+class Exports(dict):
+    """Export folders by name. Any name that the tests did not build is a folder under ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory):
-    """Export folders by name: the given ones, one crowded with awkward rows, and one without any rows."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{name: str(given / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": write_export(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_export(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Besides the given exports: one crowded with awkward rows, one that refuses all loads, and one without rows."""
+    built = {"awkward": awkward_tables(seed=1), "refusing": refusing_tables(seed=1), "empty": {}}
+    return Exports({name: write_export(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()})
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +54,7 @@ def running_queries(request, spark, exports):
 
     def run(query, export, **_):
         frame = query(unusual if export == "awkward" else spark, exports[export])
-        return SimpleNamespace(columns=frame.columns, rows=frame.collect())
+        return SimpleNamespace(columns=frame.dtypes, rows=frame.collect())
 
     tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -59,7 +64,7 @@ def running_queries(request, spark, exports):
 
 @pytest.fixture
 def result(request, running_queries, query, export):
-    """The ``columns`` and ``rows`` of a test's ``query`` on its ``export``."""
+    """The typed ``columns`` and the ``rows`` of a test's ``query`` on its ``export``."""
     return running_queries.pop(request.node).result()
 
 

@@ -125,3 +125,14 @@ def awkward_tables(seed):
             for write_id in [-(2**63), *chance.sample(range(999), 80)]
         ],
     }
+
+
+def refusing_tables(seed):
+    """The awkward tables, with an invalid price in the appended file, and two prices for a key that is due."""
+    tables = awkward_tables(seed)
+    tables[PRICE_FEED.name] += [
+        (date(2022, 2, 1), date(2022, 2, 2), 1, 1, math.inf),
+        (date(2023, 6, 1), date(2023, 6, 2), 1, 1, 1.0),
+        (date(2023, 6, 1), date(2023, 6, 2), 1, 1, 2.0),
+    ]
+    return tables

@@ -12,8 +12,11 @@ import duckdb
 from shelfmark.maintenance.importing import import_tables
 from shelfmark.schema import LOAD_LOG, PRICES, TYPED_FILE
 from shelfmark.session import literal_rows
+from shelfmark.storage.warehouse import Draft
 from tests.exports import TABLES, write_table
 
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def day(text):
     """A date from ``YYYY-MM-DD``, or the first of the month from ``YYYY-MM``."""
@@ -44,6 +47,13 @@ def fill(warehouse, prices=(), log=None, keyed=True):
     return import_tables(warehouse, prices_frame(spark, prices), log, keyed, verify=False)
 
 
+def append(warehouse, rows):
+    """Add rows, or a DataFrame, to the price table without any check."""
+    with warehouse.draft("test") as draft:
+        draft.append(PRICES, prices_frame(warehouse.spark, rows) if isinstance(rows, list) else rows)
+        return draft.commit()
+
+
 def rows_of(frame):
     """The rows of a DataFrame as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())
@@ -70,6 +80,20 @@ def assert_nothing_staged(warehouse):
     assert [file for file in root.rglob("*.parquet") if not published & set(file.parents)] == []
 
 
+def spy_on_price_writes(monkeypatch):
+    """A list that gets the number of rows of every write of prices by month, published or not."""
+    written, months_in = [], Draft.months_in
+
+    def counting(draft, target):
+        folders = months_in(draft, target)
+        if f"/{PRICES.name}-" in target.path:
+            written.append(draft.warehouse.read_folders(PRICES, folders).count())
+        return folders
+
+    monkeypatch.setattr(Draft, "months_in", counting)
+    return written
+
+
 @contextmanager
 def unchanged(warehouse):
     """The block may not add, alter or remove any file of the warehouse."""
@@ -94,12 +118,13 @@ def settings(spark, changes):
 
 
 def run_sql(folder, statement):
-    """The column names and rows of a DuckDB statement over the tables of an export."""
+    """The columns, with their types as Spark names them, and the rows of a DuckDB statement over an export."""
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_same_rows(actual, expected):

@@ -6,13 +6,15 @@ import pytest
 
 from shelfmark.audits.feed_files import month_manifest
 from shelfmark.errors import LoadRefused, UnreadableFile
-from shelfmark.schema import PRICES
+from shelfmark.plans.append import AppendRefused, append_file
+from shelfmark.plans.backfill import backfill
+from shelfmark.schema import PRICES, TEXT_FILE, TYPED_FILE
 from shelfmark.session import literal_rows
 from shelfmark.sources.export import PRICE_FEED
-from shelfmark.sources.feed import MonthlyFeed
+from shelfmark.sources.feed import MonthlyFeed, read_file
 from shelfmark.sources.layout import write_monthly_files
 from tests.exports import write_table
-from tests.support import day, price_row, publish_file, rows_of
+from tests.support import assert_prices, day, fill, price_row, publish_file, rows_of
 
 
 def test_only_the_feeds_own_files_in_range_are_listed(feed):
@@ -70,6 +72,44 @@ def test_a_file_needs_exactly_four_columns(feed, width):
     assert (refusal.value.month, refusal.value.problems) == (day("2022-01"), {"column_count": width})
 
 
+def publish_parts(feed, month, *parts):
+    folder = Path(str(feed.path_of(day(month))))
+    folder.mkdir(parents=True)
+    for number, (row, types) in enumerate(parts):
+        write_table(folder / f"part {number}.parquet", [row], types)
+    return feed.path_of(day(month))
+
+
+def test_each_part_of_a_file_is_bound_by_its_own_layout(feed):
+    first = day("2022-01")
+    renamed = {"date": "date", "premise_code": "bigint", "item_code": "bigint", "amount": "double"}
+    parts = [((first, 1, 1, 1.0), TYPED_FILE.types), ((first, 2, 1, 2.0), renamed)]
+    file = publish_parts(feed, "2022-01", *parts, ((str(first), "3", "1", "3"), TEXT_FILE.types))
+    publish_file(feed, "2022-02", [("2022-01", 4, 1, 4.0)])
+    months = {1: first, 2: first, 3: first, 4: day("2022-02")}
+    assert dict(feed.read().select("price", "file_month").collect()) == months
+    assert rows_of(read_file(file).select(PRICES.columns)) == Counter(price_row("2022-01", n, 1, n) for n in (1, 2, 3))
+
+
+def test_one_part_without_a_price_refuses_its_file(feed):
+    key, key_types = (day("2022-01"), 1, 1), dict(list(TYPED_FILE.types.items())[:3])
+    publish_parts(feed, "2022-01", ((*key, 1.0), TYPED_FILE.types), (key, key_types))
+    with pytest.raises(LoadRefused, match="column_count: 3"):
+        feed.read()
+
+
+def test_whole_floating_point_codes_are_the_stored_ones_and_others_are_refused(feed, warehouse):
+    as_doubles = {"date": "date", "premise_code": "double", "item_code": "double", "price": "double"}
+    fill(warehouse, [("2022-01", 2, 1, 1)], keyed=False)
+    rows = [(day("2022-01"), premise, 1.0, 5.0) for premise in (2.0, 12345678.0, 2.5)]
+    write_table(feed.path_of(day("2022-01")), rows[:2], as_doubles)
+    backfill(feed, warehouse)
+    assert_prices(warehouse, [("2022-01", 2, 1, 1), ("2022-01", 12345678, 1, 5)])
+    write_table(feed.path_of(day("2022-01")), rows, as_doubles)
+    with pytest.raises(AppendRefused, match="invalid_code_rows: 1"):
+        append_file(feed.path_of(day("2022-01")), warehouse)
+
+
 def test_the_manifest_tells_a_missing_file_from_an_unreadable_one(feed):
     publish_file(feed, "2022-01", [("2022-02-01", 1, 1, 1.0), ("2022-01-09", 1, 1, 1.0), (None, 1, 1, 1.0)])
     assert rows_of(month_manifest(feed, day("2022-01-15"), day("2022-02-01"))) == Counter(

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from shelfmark.maintenance.housekeeping import history, restore, unused_folders
 from shelfmark.maintenance.log import REPAIRED_LOG, apply_log_writes, repair_log
 from shelfmark.maintenance.migration import MIGRATION_QUARANTINE, add_primary_key
 from shelfmark.maintenance.queries import compact_price_table
+from shelfmark.maintenance.respelling import DISPLACED_SPELLINGS, unify_code_spellings
 from shelfmark.maintenance.rewind import rewind
+from shelfmark.maintenance.sql import MONTHLY_TABLE_FIGURES
 from shelfmark.maintenance.summary import MONTHLY_SUMMARY, refresh_summary, summarise
 from shelfmark.plans.append import AppendRefused, append_file
 from shelfmark.plans.backfill import backfill
@@ -25,6 +28,7 @@ from shelfmark.sources.conform import conform
 from shelfmark.sources.export import FEED_VERSIONS, LOG_WRITES
 from shelfmark.sources.layout import write_monthly_files
 from tests.support import (
+    append,
     assert_nothing_staged,
     assert_prices,
     assert_same_rows,
@@ -36,6 +40,7 @@ from tests.support import (
     publish_file,
     rows_of,
     run_sql,
+    spy_on_price_writes,
     unchanged,
 )
 
@@ -43,17 +48,11 @@ EARLIER, NOW = datetime(2022, 4, 1), datetime(2022, 5, 1)
 JANUARY, FEBRUARY, MARCH = ("2022-01-10", 1, 1, 1.0), ("2022-02-10", 1, 1, 2.0), ("2022-03-10", 1, 1, 3.0)
 
 
-def append(warehouse, rows):
-    with warehouse.draft("test") as draft:
-        draft.append(PRICES, prices_frame(warehouse.spark, rows) if isinstance(rows, list) else rows)
-        return draft.commit()
-
-
 def rewritten_months(before, warehouse, table=PRICES):
     return sorted(before.folders_beyond(warehouse.snapshot(), table))
 
 
-def test_merging_applies_the_latest_file_and_rewrites_only_corrected_months(feed, warehouse):
+def test_merging_applies_the_latest_file_and_rewrites_only_corrected_months(feed, warehouse, monkeypatch):
     before = fill(warehouse, [JANUARY, FEBRUARY, MARCH])
     added, withdrawn = ("2022-01-11", 1, 1, 1.1), (*FEBRUARY[:3], None)
     publish_file(feed, "2022-02", [JANUARY, added, (*FEBRUARY[:3], 2.5)])
@@ -63,9 +62,10 @@ def test_merging_applies_the_latest_file_and_rewrites_only_corrected_months(feed
     assert_prices(warehouse, [JANUARY, added, withdrawn, MARCH])
     assert rewritten_months(before, warehouse) == ["2022-02-01"]
 
-    merged = warehouse.snapshot()
+    merged, written = warehouse.snapshot(), spy_on_price_writes(monkeypatch)
     assert rows_of(merge_corrections(feed, warehouse).select("action")) == {("kept",): 4}
     assert warehouse.snapshot().folders(PRICES) == merged.folders(PRICES)
+    assert written == [warehouse.read(MERGE_QUARANTINE).count()]
     assert rows_of(warehouse.read(MERGE_QUARANTINE)) == {(day("2022-03"), day("2022-03-10"), "1", "1"): 1}
     assert_nothing_staged(warehouse)
 
@@ -98,6 +98,37 @@ def test_migration_sets_aside_what_breaks_the_key_and_then_enforces_it(feed, war
         append_file(publish_file(feed, "2022-01", [JANUARY]), warehouse)
 
 
+def test_respelling_keeps_the_regular_row_or_else_the_first_and_sets_the_others_aside(warehouse):
+    huge = "1" + "0" * 50
+    displaced = [("2022-01-10", "01", 1, 7), ("2022-01-10", 1, "１.00", 8), ("2022-01-11", "2.0", 1, 9)]
+    respelled = [("2022-01-11", " 2", "01", None), ("2022-01-11", f"0{huge}.0", "000", 4)]
+    untouched = [("2022-01-11", code, 1, 5) for code in ("2.5", "-2", "2.", " A2 ", "2\n", "")]
+    before = fill(warehouse, [JANUARY, FEBRUARY, *displaced, *respelled, *untouched])
+    copies = unify_code_spellings(warehouse).read(PRICES.including("copies")).select("premise_code", "copies").dropna()
+    assert dict(copies.collect()) == {"1": 3, "2": 2, huge: 1}
+    assert_prices(warehouse, [JANUARY, FEBRUARY, ("2022-01-11", 2, 1, None), ("2022-01-11", huge, 0, 4), *untouched])
+    assert rows_of(warehouse.read(DISPLACED_SPELLINGS)) == Counter(price_row(*row) for row in displaced)
+    assert rewritten_months(before, warehouse) == ["2022-01-01"]
+    with unchanged(warehouse):
+        unify_code_spellings(warehouse)
+
+
+def test_the_files_of_all_jobs_have_one_schema_that_compaction_keeps(feed, warehouse):
+    def read_elsewhere():
+        files = [f"{path}/*.parquet" for path in warehouse.paths_of(warehouse.snapshot().folders(PRICES))]
+        return duckdb.read_parquet(files).select("price, file_month, copies").order("price").fetchall()
+
+    fill(warehouse, [JANUARY, JANUARY], keyed=False)
+    add_primary_key(warehouse)
+    publish_file(feed, "2022-02", [("2022-01-11", 1, 1, 2.0)])
+    backfill(feed, warehouse, now=NOW)
+    append(warehouse, [MARCH])
+    expected = [(1, None, 2), (2, day("2022-02"), None), (3, None, None)]
+    assert read_elsewhere() == expected
+    compact(warehouse)
+    assert read_elsewhere() == expected
+
+
 def test_log_writes_take_effect_in_the_order_of_their_ids(spark, warehouse):
     fill(warehouse, log=[(day("2022-01-01"), EARLIER, None, 5)])
     undated = (4, None, NOW, "d", 1)
@@ -233,12 +264,6 @@ def test_verification_sees_a_changed_value_and_a_moved_null(spark, altered):
 
 @pytest.mark.parametrize("export", ["sf0.001", "awkward", "empty"])
 def test_compacting_an_export_changes_no_figure(spark, exports, export):
-    _, expected = run_sql(
-        exports[export],
-        """
-        SELECT strftime(date, '%Y-%m'), count(*), count(DISTINCT date), count(*) - count(price),
-            coalesce(sum(price), 0), count(DISTINCT date) AS files_before, 1 AS files_after
-        FROM stored_price GROUP BY 1
-        """,
-    )
+    _, figures = run_sql(exports[export], MONTHLY_TABLE_FIGURES)
+    expected = [(month, rows, dates, *prices, dates, 1) for month, rows, dates, *prices in figures]
     assert_same_rows(compact_price_table(spark, exports[export]).collect(), expected)

@@ -7,12 +7,10 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmark.operators.components import connected_components
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import first_offers, last_offers
-from shelfmark.operators.load_log import logged_count
 from shelfmark.operators.median import median_prices
 from shelfmark.operators.spans import merge_spans
 from shelfmark.session import literal_rows
@@ -79,8 +77,3 @@ def test_a_lookup_returns_what_a_plain_join_does(spark, how):
     rows = literal_rows(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)], "code string, number int")
     table = literal_rows(spark, [("a", "x"), ("c", "y"), (None, "z")], "code string, label string")
     assert rows_of(lookup(rows, table, ["code"], how)) == rows_of(rows.join(table, "code", how))
-
-
-def test_a_count_beyond_the_log_column_is_logged_as_unknown(spark):
-    counts = spark.range(2**31 - 1, 2**31 + 1).select(logged_count(F.col("id")))
-    assert rows_of(counts) == {(2**31 - 1,): 1, (None,): 1}

@@ -10,16 +10,18 @@ from tests.support import assert_same_rows, run_sql
 PACKAGES = ("sources", "operators", "plans", "audits", "maintenance", "streaming", "analytics", "models")
 
 
-def queries_with_sql():
-    for package in PACKAGES:
+def cases(export, packages):
+    for package in packages:
         queries, statements = (import_module(f"shelfmark.{package}.{module}") for module in ("queries", "sql"))
         for name, query in getmembers(queries, isfunction):
             if query.__module__ == queries.__name__ and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield pytest.param(export, query, getattr(statements, name.upper()), id=f"{export}-{name}")
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-@pytest.mark.parametrize("export", ["sf0.01", "awkward", "empty"])
+CASES = [case for export in ("sf0.01", "awkward", "empty") for case in cases(export, PACKAGES)]
+
+
+@pytest.mark.parametrize(("export", "query", "statement"), [*CASES, *cases("refusing", ["plans"])])
 def test_query_matches_its_sql(result, exports, export, statement):
     columns, rows = run_sql(exports[export], statement)
     assert result.columns == columns

@@ -1,20 +1,24 @@
 """Audits and reports on examples small enough to work out by hand, chosen to sit on their boundaries."""
 
+import math
 from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from shelfmark.analytics.items import chained_price_index, cheapest_premises, rolling_item_prices
-from shelfmark.analytics.series import fill_daily, price_spells
-from shelfmark.audits.before_load import incoming_price_jumps
-from shelfmark.audits.stored_prices import daily_volume_alerts, price_outliers
+from shelfmark.analytics.series import fill_daily, latest_prices, price_spells
+from shelfmark.audits.before_load import incoming_price_jumps, row_fates
+from shelfmark.audits.feed_files import cast_failures, profile_files
+from shelfmark.audits.reconciliation import coverage_gaps, reconcile, rows_missed_by_catch_up
+from shelfmark.audits.stored_prices import audit_log, daily_volume_alerts, premise_freshness, price_outliers
 from shelfmark.audits.versions import late_arrivals, revision_history, version_changes
 from shelfmark.models.recoding import recoded_premise_groups
 from shelfmark.models.trends import item_price_trends
-from shelfmark.schema import DOWNLOADED_FILE, VERSION
+from shelfmark.schema import DOWNLOADED_FILE, LOAD_LOG, VERSION
 from shelfmark.session import literal_rows
 from shelfmark.sources.conform import conform
+from shelfmark.sources.export import FEED_TEXT, PRICE_FEED
 from tests.support import day, prices_frame, rows_of
 
 
@@ -30,13 +34,31 @@ def in_order(frame, order, *columns):
 def downloads(spark, *versions):
     """Successive versions of one file, fetched an hour apart, from (day offset, premise, price)."""
     rows = [
-        (datetime(2022, 2, 1, hour), day("2022-01"), day(on(offset)), premise, 1, price)
+        (datetime(2022, 2, 1) + timedelta(hours=hour), day("2022-01"), day(on(offset)), premise, 1, price)
         for hour, version in enumerate(versions)
         for offset, premise, price in version
     ]
     return conform(literal_rows(spark, rows, DOWNLOADED_FILE.ddl), VERSION)
 
 
+def published(spark, *files):
+    """The files of successive months from January 2022, from (day offset, premise, price)."""
+    rows = [
+        (date(2022, month, 1), day(on(offset)), premise, 1, price)
+        for month, file in enumerate(files, start=1)
+        for offset, premise, price in file
+    ]
+    return literal_rows(spark, rows, PRICE_FEED.ddl)
+
+
+def feed_of(spark, *files):
+    return conform(published(spark, *files), ["file_month"])
+
+
+def log_frame(spark, counts):
+    return literal_rows(spark, [(day(on(offset)), None, None, count) for offset, count in counts.items()], LOAD_LOG.ddl)
+
+
 def test_a_spell_outlasts_silence_and_null_prices_and_a_returning_price_starts_anew(spark):
     series = prices_frame(spark, [(on(n), 1, 1, price) for n, price in [(0, 2), (1, None), (90, 2), (91, 3), (92, 2)]])
     spells = in_order(price_spells(series), "first_date", "price", "observations", "price_change")
@@ -118,3 +140,80 @@ def test_only_whole_equal_reports_of_five_pairs_link_premises(spark):
     rows = [(on(offset), premise, item, 1) for offset, premise, items in reports for item in range(items)]
     groups = in_order(recoded_premise_groups(prices_frame(spark, rows)), "premise_code", "group_code", "group_size")
     assert groups == [("a", 3)] * 3 + [("more", 1), ("short", 1)]
+
+
+def test_versions_are_compared_also_where_their_bit_masks_end(spark):
+    versions = [[(0, 1, 1.0), (0, 2, float(hour // 2)), *[(0, 3, 1.0)] * (hour % 2)] for hour in range(130)]
+    changes = version_changes(downloads(spark, *versions))
+    expected = [(2, 0, 0, 0), *((1, 0, 0, 2) if hour % 2 else (0, 1, 1, 1) for hour in range(1, 130))]
+    assert in_order(changes, "fetched_at", "added", "removed", "changed", "unchanged") == expected
+
+
+def test_each_row_meets_the_first_fate_that_applies(spark):
+    january = [(0, None, math.nan), (0, 1, math.nan), (0, 2, math.nan), (0, 2, 1.0), (0, 2, 1.004)]
+    january += [(0, 3, 1.0), (0, 3, None), (0, 4, math.inf)]
+    feed = feed_of(spark, january, [(0, 1, 1.0), (0, 3, 1.0), (0, 4, 1.0), (0, 5, None)])
+    fates = row_fates(feed, prices_frame(spark, [(on(0), 1, 1, 9)])).collect()
+    assert {(month.month, fate): rows for month, fate, rows in fates} == {
+        **{(1, fate): 1 for fate in ("null_key", "stored", "new", "repeat")},
+        **{(1, "invalid_price"): 2, (1, "conflict"): 2, (2, "stored"): 1, (2, "earlier_file"): 2, (2, "new"): 1},
+    }
+
+
+def test_gaps_reach_from_the_start_through_the_mark_and_no_further(spark):
+    feed = feed_of(spark, [(0, 1, math.nan), (0, 1, 2.0), (1, None, 1.0), (2, 2, 1.0), (5, 1, 1.0)], [(1, 1, 1.0)])
+    gaps = coverage_gaps(feed, prices_frame(spark, [(on(2), 1, 1, None)]), log_frame(spark, {2: 1, 4: 0}))
+    assert rows_of(gaps) == Counter([(day(on(0)), day(on(1)), 2, 2, 0), (day(on(3)), day(on(4)), 2, 0, 1)])
+
+
+def test_each_status_of_the_log_audit(spark):
+    stored = prices_frame(spark, [(on(offset), 1, 1, None) for offset in (0, 2, 3, 4, 5, 6)])
+    audit = audit_log(stored, log_frame(spark, {1: None, 2: None, 3: -1, 4: 1, 5: 2, 6: 0}))
+    statuses = ["unlogged", "no_rows", "no_count", "no_count", "match", "over", "under"]
+    assert in_order(audit, "date", "status", "stored_rows") == [(status, status != "no_rows") for status in statuses]
+
+
+def test_silence_lies_strictly_between_reports_and_a_premise_can_be_ahead_of_the_mark(spark):
+    rows = [(on(0), 1, 1, 1), (on(1), 1, 1, 1), (on(1), 1, 2, None), (on(5), 1, 1, 1), (on(9), "01", 1, 1)]
+    freshness = premise_freshness(prices_frame(spark, rows), day(on(7)))
+    assert in_order(freshness, "premise_code", *freshness.columns[3:]) == [(1, 1, 0, -2), (3, 2, 3, 2)]
+
+
+def test_a_profile_counts_raw_values(spark):
+    prices = [math.nan, math.nan, 0.0, -0.0, None, 1.001, 1.002, 99999999.994, -99999999.995]
+    files = published(spark, [*((30, 1, price) for price in prices), (-1, None, 1.0), (31, 2, 1.0)])
+    assert rows_of(profile_files(files)) == {(day(on(0)), 11, 9, 1, 1, 3, 2, 1, 1, 2, 1, day(on(-1)), day(on(31))): 1}
+
+
+def test_cast_failures_tell_a_wrong_shape_from_a_wrong_size(spark):
+    # These values are broken on purpose.
+    values = [("2023-02-29", "99999999.995"), (" 2024-02-29 ", "99999999.994"), ("", "1,5"), (None, "1,5")]
+    text = literal_rows(spark, [(day(on(0)), dated, "", "", amount) for dated, amount in values], FEED_TEXT.ddl)
+    assert set(cast_failures(text).drop("file_month").collect()) == {
+        ("day_text", "2023-02-29", "out_of_range", 1),
+        ("day_text", "", "malformed", 1),
+        ("amount", "99999999.995", "out_of_range", 1),
+        ("amount", "1,5", "malformed", 2),
+    }
+
+
+def test_a_key_matches_only_if_every_valid_feed_price_is_the_stored_one(spark):
+    stored = [(on(0), 1, 1, None), (on(0), 2, 1, 2), *((on(1), premise, 1, 1) for premise in (1, 2, "03"))]
+    january = [(0, 1, None), (0, 2, 2.004), (0, 2, math.nan), (1, 1, 1.0), (1, 2, math.inf), (1, 3, 1.0)]
+    result = reconcile(feed_of(spark, january, [(1, 1, None)]), prices_frame(spark, stored))
+    assert in_order(result, "date", *result.columns[1:]) == [(0, 0, 2, 0, True), (1, 2, 0, 1, False)]
+
+
+def test_a_catch_up_misses_the_day_before_the_mark_and_keys_that_are_only_misfiled(spark):
+    feed = feed_of(spark, [(4, 1, 1.0), (4, 2, math.nan), (5, 3, 1.0), (40, 4, 1.0), (40, 5, 1.0)], [(40, 5, 1.0)])
+    missed = rows_missed_by_catch_up(feed, prices_frame(spark, [(on(4), 1, 1, 9)]), day(on(5)))
+    assert in_order(missed, "premise_code", "premise_code", "reason") == [("2", "before_mark"), ("4", "wrong_file")]
+
+
+def test_the_latest_price_skips_nulls_but_not_zeros_or_repeats(spark):
+    rows = [(on(0), 1, 1, 5), (on(1), 1, 1, 0), (on(2), 1, 1, 0), (on(3), 1, 1, None), (on(0), 2, 1, -1)]
+    latest = latest_prices(prices_frame(spark, [*rows, (on(0), 3, 1, None)]))
+    assert in_order(latest, "premise_code", *latest.columns[2:]) == [
+        (day(on(2)), 0, day(on(1)), 0, 3),
+        (day(on(0)), -1, None, None, 1),
+    ]

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.maintenance.importing import import_tables
 from shelfmark.sketches import queries
 from shelfmark.sketches.counting import FILE_SKETCHES, QUANTILES, cardinalities, sketch_files, store_file_sketches
-from shelfmark.sketches.key_filter import KEY_FILTER, store_key_filter
+from shelfmark.sketches.key_filter import KEY_FILTER, screen_keys, store_key_filter
 from shelfmark.sources.export import PRICE_FEED, STORED_PRICE, Export
 from tests.exports import read_table
-from tests.support import day, rows_of
+from tests.support import append, day, fill, prices_frame, rows_of
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"], scope="module")
@@ -86,10 +87,19 @@ def test_the_screen_misses_no_stored_key_and_holds_up_few_new_ones(spark, folder
 
 def test_the_filter_takes_under_three_bytes_per_key(spark, exports, warehouse):
     prices = Export(spark, exports["sf0.1"]).prices()
-    (path,) = warehouse.paths_of(store_key_filter(prices, warehouse).folders(KEY_FILTER))
+    import_tables(warehouse, prices, verify=False)
+    (path,) = warehouse.paths_of(store_key_filter(warehouse).folders(KEY_FILTER))
     assert sum(file.stat().st_size for file in Path(path).iterdir()) < 3 * prices.count()
 
 
+def test_keys_that_were_loaded_after_the_filter_was_built_are_not_called_new(spark, warehouse):
+    rows = [("2022-01-01", premise, 1, 1) for premise in range(3)]
+    fill(warehouse, rows[:1])
+    store_key_filter(warehouse)
+    screened = screen_keys(prices_frame(spark, rows * 100), append(warehouse, rows[1:2]))
+    assert sorted(screened.select("premise_code", "maybe_stored").collect()) == [("0", True), ("1", True), ("2", False)]
+
+
 def test_sketching_a_file_again_replaces_its_sketch_and_keeps_the_others(spark, exports, warehouse):
     feed = Export(spark, exports["awkward"]).feed()
     store_file_sketches(feed.where(F.col("file_month") <= day("2022-09")), warehouse)

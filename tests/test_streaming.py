@@ -3,20 +3,22 @@ import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark.schema import DOWNLOADED_FILE, LOAD_LOG, TEXT_FILE, TYPED_FILE
+from shelfmark.maintenance.housekeeping import restore
+from shelfmark.maintenance.rewind import rewind
+from shelfmark.schema import DOWNLOADED_FILE, LANDED_FILES, LOAD_LOG, PRICES, TEXT_FILE, TYPED_FILE
 from shelfmark.storage.warehouse import Draft
 from shelfmark.streaming import views
-from shelfmark.streaming.catch_up import LANDED_FILES, start_catch_up
-from shelfmark.streaming.landing import Landing
-from shelfmark.streaming.validation import start_text_validation
+from shelfmark.streaming.catch_up import file_outcomes, start_catch_up
+from shelfmark.streaming.landing import REFUSED_FILES, Landing
+from shelfmark.streaming.validation import ACCEPTED, REJECTED, read_validated, start_text_validation
 from tests.exports import write_table
-from tests.support import assert_nothing_staged, assert_prices, day, fill, price_row, rows_of
+from tests.support import assert_nothing_staged, assert_prices, day, fill, price_row, rows_of, spy_on_price_writes
 
 A, B, C = ("2022-01-05", 1, 1), ("2022-01-05", 2, 1), ("2022-01-06", 1, 1)
 
@@ -29,8 +31,8 @@ def hour(number):
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    (tmp_path / "landing").mkdir()
-    return Landing(spark, tmp_path / "landing", tmp_path / "checkpoints")
+    (tmp_path / "landing é").mkdir()
+    return Landing(spark, tmp_path / "landing é", tmp_path / "checkpoints")
 
 
 def land(landing, fetched, rows):
@@ -40,6 +42,94 @@ def land(landing, fetched, rows):
     return file
 
 
+def land_plain(landing, fetched, rows, types=TYPED_FILE.types):
+    """The publisher's own file, in a folder that is named for the download."""
+    file = landing.folder / f"{hour(fetched):%Y%m%dT%H%M%S}" / "feed_2022-01.parquet"
+    file.parent.mkdir()
+    write_table(file, rows, types)
+    return file
+
+
+def land_every_layout(landing):
+    """Three files that can be read, each with a higher price for one key. Returns the others with their faults."""
+    key, key_types = (day(A[0]), 1, 1), dict(list(TYPED_FILE.types.items())[:3])
+    land_plain(landing, 1, [(*key, 1.0)], {**key_types, "amount": "double"})
+    land_plain(landing, 2, [(A[0], "1", "1", "2")], TEXT_FILE.types)
+    missing = land_plain(landing, 3, [key], key_types)
+    extra = land_plain(landing, 4, [(*key, 4.0, "kg")], {**TYPED_FILE.types, "unit": "string"})
+    # A download that was cut short, made up for the test.
+    (truncated := land_plain(landing, 5, [])).write_bytes(b"PAR1")
+    land_plain(landing, 6, [(*key, 6.0)])
+    write_table(nameless := landing.folder / "prices.parquet", [(None, None, None, 7.0)], TYPED_FILE.types)
+    faults = {missing: "bad_layout", extra: "bad_layout", truncated: "unreadable", nameless: "unstamped"}
+    return {f"file:{path}": reason for path, reason in faults.items()}
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "column", "expected"),
+    [
+        (start_catch_up, PRICES, "price", [1]),
+        (views.start_daily_totals, views.DAILY_TOTALS, "rows_seen", [3]),
+        (views.start_current_prices, views.CURRENT_PRICES, "price", [6]),
+        (views.start_correction_alerts, views.CORRECTION_ALERTS, "old_price", [1, 2]),
+        (views.start_reporting_sessions, views.REPORTING_SESSIONS, "row_count", [3]),
+    ],
+)
+def test_a_file_loads_by_position_or_is_refused_with_its_path(landing, warehouse, start, table, column, expected):
+    faults = land_every_layout(landing)
+    if start is views.start_reporting_sessions:
+        faults = {path: reason for path, reason in faults.items() if reason != "unstamped"}
+    start(landing, warehouse).awaitTermination()
+    assert sorted(row[column] for row in warehouse.read(table).collect()) == expected
+    assert dict(warehouse.read(REFUSED_FILES).drop("job").collect()) == faults
+
+
+def test_text_validation_checks_layouts_in_the_same_way(spark, landing, tmp_path):
+    faults = land_every_layout(landing)
+    start_text_validation(landing, tmp_path).awaitTermination()
+    assert sorted(row.price for row in read_validated(spark, tmp_path, ACCEPTED).collect()) == [1, 2, 6]
+    assert dict(read_validated(spark, tmp_path, REFUSED_FILES).drop("job").collect()) == faults
+
+
+def test_every_file_is_accounted_for_once_even_after_the_checkpoint_is_lost(spark, landing, warehouse, tmp_path):
+    loaded = land_plain(landing, 1, [(day(A[0]), 1, 1, 1.5), (day(C[0]), 1, 1, None)])
+    land_plain(landing, 2, [])
+    land_plain(landing, 3, [(None, 1, 1, 1.0)])
+    land_plain(landing, 4, [(1,)], {"only": "int"})
+    write_table(landing.folder / "blank.parquet", [(None, None, day(B[0]), 2, 1, 1.0)], DOWNLOADED_FILE.types)
+    for checkpoints in ("first", "second"):
+        afresh = Landing(spark, landing.folder, tmp_path / checkpoints)
+        start_catch_up(afresh, warehouse, full_addresses=True).awaitTermination()
+    assert rows_of(file_outcomes(warehouse.snapshot()).drop("path", "file_month")) == {
+        (hour(1), "loaded", 2, 2, 1.5): 1,
+        (hour(2), "loaded", 0, 0, 0): 1,
+        (hour(3), "bad_rows", 0, 0, 0): 1,
+        (hour(4), "bad_layout", 0, 0, 0): 1,
+        (None, "unstamped", 0, 0, 0): 1,
+    }
+    assert rows_of(warehouse.read(LOAD_LOG).select("file_url")) == {(f"file:{loaded}",): 2}
+
+
+def test_prices_are_written_once_after_three_chained_refusals(landing, warehouse, monkeypatch):
+    chain = [[(*A, math.nan), (*B, 1.0)], [(*B, math.nan), (*C, 2.0)], [(*C, math.nan)], [(*A, 4.0), (*C, 4.0)]]
+    for fetched, rows in enumerate(chain):
+        land(landing, fetched, rows)
+    written = spy_on_price_writes(monkeypatch)
+    start_catch_up(landing, warehouse).awaitTermination()
+    assert written == [2]
+    assert_prices(warehouse, chain[-1])
+
+
+@pytest.mark.parametrize("undo", [partial(restore, version=1), partial(rewind, cut_off=day(A[0]))])
+def test_rows_that_were_undone_can_be_streamed_again(landing, warehouse, undo):
+    fill(warehouse, [(*A, 1.0)])
+    for _ in range(2):
+        land(landing, 1, [(*A, 1.0), (*C, 2.0)])
+        start_catch_up(landing, warehouse).awaitTermination()
+        assert_prices(warehouse, [(*A, 1.0), (*C, 2.0)])
+        assert_prices(undo(warehouse), [(*A, 1.0)])
+
+
 @pytest.mark.parametrize("one_at_a_time", [False, True])
 def test_a_refusal_can_expose_a_later_file_however_files_are_batched(landing, warehouse, one_at_a_time):
     versions = {
@@ -135,9 +225,8 @@ def test_text_rows_reach_one_of_two_folders_exactly_once(spark, landing, tmp_pat
     rows = [(" 2022-01-05", "007", "", "1.005"), ("2022-01-05", "7", "1", "1,50")]
     for month in ("2022-01", "2022-02"):
         write_table(landing.folder / f"text_{month}.parquet", rows, TEXT_FILE.types)
-        for query in start_text_validation(landing, tmp_path):
-            query.awaitTermination()
+        start_text_validation(landing, tmp_path).awaitTermination()
     origins = [(f"text_{month}.parquet", day(month)) for month in ("2022-01", "2022-02")]
-    accepted, rejected = (rows_of(spark.read.parquet(str(Path(tmp_path, name)))) for name in ("accepted", "quarantine"))
+    accepted, rejected = (rows_of(read_validated(spark, tmp_path, table)) for table in (ACCEPTED, REJECTED))
     assert accepted == Counter((*origin, *price_row("2022-01-05", "007", "", 1.01)) for origin in origins)
     assert rejected == Counter((*origin, *rows[1], "bad_price") for origin in origins)
