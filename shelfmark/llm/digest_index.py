@@ -8,14 +8,14 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.documents import document, keep_once, text_or_empty
+from shelfmark.llm.documents import DOCUMENT_TYPE, document, keep_once, text_or_empty
 from shelfmark.llm.tables import BucketedFolder
 from shelfmark.llm.tasks import per_row, shuffle_partitions
 from shelfmark.operators.joins import lookup
 from shelfmark.storage.paths import Location
 from shelfmark.storage.scratch import Scratch, materialize
 
-ENTRY = "digest binary, keeper struct<doc_id: bigint, content: bigint>"
+ENTRY = f"digest binary, keeper {DOCUMENT_TYPE}"
 
 
 class DigestIndex:

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DOCUMENT_TYPE = "struct<doc_id: bigint, content: bigint>"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -22,8 +24,11 @@ def doc_id() -> Column:
 
 
 def document(*also: Column) -> Column:
-    """A document's key. It is never null, and copies under different ids spread over all partitions."""
-    return F.struct(doc_id(), F.xxhash64(text_or_empty(), *also).alias("content")).alias("document")
+    """A document's key. It is never null, and copies under different ids spread over all partitions.
+
+    It has the very type that a stored key has, so that a join on it leaves its partitioning usable for what follows.
+    """
+    return F.struct(doc_id(), F.xxhash64(text_or_empty(), *also)).cast(DOCUMENT_TYPE).alias("document")
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
