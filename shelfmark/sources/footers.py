@@ -32,7 +32,7 @@ def schemas_of(spark: SparkSession, uris: Sequence[str]) -> dict[str, StructType
 
     def describe(uri: str) -> str:
         try:
-            file_system, path = FileSystem.from_uri(uri)
+            file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             return repr([(field.name, str(field.type)) for field in read_schema(path, filesystem=file_system)])
         except (OSError, pa.ArrowException):
             return uri

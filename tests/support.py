@@ -117,11 +117,11 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
-def run_sql(folder, statement):
+def run_sql(folder, statement, names=tuple(table.name for table in TABLES)):
     """The columns, with their types as Spark names them, and the rows of a DuckDB statement over an export."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
+        for name in names:
+            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = connection.sql(statement)
         types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
         return list(zip(result.columns, types, strict=True)), result.fetchall()

@@ -13,7 +13,7 @@ from shelfmark.maintenance.housekeeping import restore
 from shelfmark.maintenance.rewind import rewind
 from shelfmark.schema import DOWNLOADED_FILE, LANDED_FILES, LOAD_LOG, PRICES, TEXT_FILE, TYPED_FILE
 from shelfmark.storage.warehouse import Draft
-from shelfmark.streaming import views
+from shelfmark.streaming import validation, views
 from shelfmark.streaming.catch_up import file_outcomes, start_catch_up
 from shelfmark.streaming.landing import REFUSED_FILES, Landing
 from shelfmark.streaming.validation import ACCEPTED, REJECTED, read_validated, start_text_validation
@@ -220,6 +220,22 @@ def test_a_late_report_joins_two_sessions_in_a_stream_that_keeps_running(spark,
     assert rows_of(warehouse.read(views.REPORTING_SESSIONS)) == {("7", day("2022-01-01"), day("2022-01-29"), 4): 1}
 
 
+def test_a_text_batch_that_failed_half_way_is_completed_and_not_doubled(spark, landing, tmp_path, monkeypatch):
+    write_once = validation._write_once
+
+    def only_accepted(output, batch, table, rows):
+        if table is not ACCEPTED:
+            raise ConnectionError
+        write_once(output, batch, table, rows)
+
+    write_table(landing.folder / "text_2022-01.parquet", [(A[0], "1", "1", "1"), (None,) * 4], TEXT_FILE.types)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(validation, "_write_once", only_accepted)
+        start_text_validation(landing, tmp_path).awaitTermination()
+    start_text_validation(landing, tmp_path).awaitTermination()
+    assert [read_validated(spark, tmp_path, table).count() for table in (ACCEPTED, REJECTED)] == [1, 1]
+
+
 def test_text_rows_reach_one_of_two_folders_exactly_once(spark, landing, tmp_path):
     # The second row is malformed on purpose.
     rows = [(" 2022-01-05", "007", "", "1.005"), ("2022-01-05", "7", "1", "1,50")]
