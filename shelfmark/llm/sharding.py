@@ -61,7 +61,7 @@ def write_shuffled_shards(
         shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
         shuffled = shuffled.applyInArrow(lambda records, start: _shuffle(records, start, seed), schema)
         result = put_back(shuffled, docs, _shard_and_slot(max(total, 1), shards))
-        result.write.partitionBy("shard").parquet(str(path), compression="zstd")
+        result.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(str(path), compression="zstd")
     return strict_reader(spark).schema(result.schema).parquet(str(path))
 
 
