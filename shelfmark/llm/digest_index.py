@@ -52,6 +52,7 @@ class DigestIndex:
         a null id is the smallest. The columns are ``doc_id``, ``keep_id``, ``group_size`` (the delivery's rows with
         that text), ``kept`` and ``text_sha256``. Repeated rows get the same decision, and other columns are ignored.
         Ingesting a delivery again, for instance after a crash in the middle of the append, decides the same.
+        Texts of any length are read whole. An empty delivery adds nothing and returns no rows.
         """
         return self._decide(docs).select(
             "document.doc_id",

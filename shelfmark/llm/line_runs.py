@@ -25,7 +25,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     text. ``removed_lines`` counts the lines that went, and ``removed_runs`` the maximal runs that they formed.
 
     Null and empty texts stay as they are. Repeated rows are one document and come back repeated. Texts of any length
-    are read whole, and a given column that has the name of a result is replaced.
+    are read whole, and a given column that has the name of a result is replaced. An empty table stays empty.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")

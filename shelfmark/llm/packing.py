@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     Sequences are numbered from 0, and filled from offset 0 without gaps. Pieces of one length are ranked by
     ``doc_id`` and ``start`` within salted stripes, so one length may hold any share of them. Repeated rows and rows
     with null ids each get a place of their own. A length that is null or does not fit is refused. Other columns are
-    carried along, and one that has the name of a result is replaced.
+    carried along, and one that has the name of a result is replaced. An empty table stays empty.
     """
     spark = pieces.sparkSession
     rows = materialize(set_aside(pieces, length=F.col("length").cast("bigint"), piece=F.struct("doc_id", "start")))

@@ -48,6 +48,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 
     A null text stays null, measures as empty and is rejected. Null hosts form one host. Repeated rows come back
     repeated, texts of any length are read whole, and a given column that has the name of a result is replaced.
+    An empty table stays empty.
     """
     host_key = F.xxhash64(F.col(host).cast("string"))
     with Scratch(docs.sparkSession, "quality") as scratch:

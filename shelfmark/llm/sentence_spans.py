@@ -46,7 +46,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     the line break between its neighbours. ``removed_sentences`` and ``removed_chars`` tell what went.
 
     Null and empty texts stay as they are. Repeated rows are one document and come back repeated. Texts of any length
-    are read whole, and a given column that has the name of a result is replaced.
+    are read whole, and a given column that has the name of a result is replaced. An empty table stays empty.
     """
     with Scratch(docs.sparkSession, "spans") as scratch:
         spans_of = per_row(partial(_spans, size=size), "array<struct<digest binary, start int, stop int>>")

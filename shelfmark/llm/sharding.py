@@ -35,6 +35,7 @@ def write_shuffled_shards(
 
     Every row is written once and as it came, null ids and texts included. Repeated rows scatter like different ones.
     A text larger than a bucket makes its bucket larger. Given columns named ``shard`` or ``slot`` are replaced.
+    Shards without rows, and so all shards of an empty table, get no folder.
     """
     if shards < 1 or bucket_bytes < 1 or seed < 0:
         raise ValueError("shards and bucket_bytes must be positive, and the seed must not be negative")

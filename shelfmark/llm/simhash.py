@@ -46,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Null and empty texts link like any
     others. Null ids are passed over, unless a group has no other. Repeated rows come back repeated, texts of any
-    length are read whole, and other columns are ignored.
+    length are read whole, and other columns are ignored. An empty table has no groups.
     """
     prints, classes = _classify(docs, shingle_words, max_distance)
     grouped = lookup(prints, classes, ["fingerprint"])

@@ -1,4 +1,4 @@
-"""Table idioms that several operators share: prefix sums over huge groups, and bucketed folders."""
+"""Table idioms that several operators share: prefix sums over huge groups, samples, and bucketed folders."""
 
 from __future__ import annotations
 
@@ -32,6 +32,12 @@ def _sum_before(groups: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum("addend").over(so_far) - F.col("addend")
 
 
+def draw_at_most(rows: DataFrame, total: int, most: int, *key: str) -> DataFrame:
+    """A repeatable sample out of ``total`` rows, by a hash of their ``key``. They are thinned out where they lie."""
+    draw = F.xxhash64(*key)
+    return rows.where(F.pmod(draw, F.lit(max(total // most, 1))) == 0).orderBy(draw).limit(most)
+
+
 class BucketedFolder:
     """Parquet files bucketed and sorted by one column, so that joins and groupings on it need not shuffle them.
 

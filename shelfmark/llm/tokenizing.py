@@ -29,7 +29,7 @@ def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYT
 
     The model must mark the start of every word, and none of its pieces may reach across a marker; other models are
     refused. Null and empty texts have no ids. Rows are encoded one for one, whatever their ids, and other columns
-    are ignored.
+    are ignored. Texts may be of any length, and an empty table gives no rows.
     """
     model = PieceModel(_read(docs.sparkSession, model_path))
     model.require_word_pieces()

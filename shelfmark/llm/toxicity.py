@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import doc_id, named, put_back, set_aside, text_or_empty
+from shelfmark.llm.tables import draw_at_most
 from shelfmark.llm.tasks import arrow_schema, batch_of, per_row, rows_of
 from shelfmark.storage.scratch import materialize
 
@@ -63,8 +64,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     """
     given = labels.select(doc_id(), F.col(label).cast("int").alias("grade")).dropna()
     grades = given.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = grades.join(docs.select(doc_id()), "doc_id", "left_semi")
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    usable = grades.join(docs.select(doc_id()), "doc_id", "left_semi")
+    drawn = draw_at_most(usable, usable.count(), max_examples, "doc_id")
     examples = docs.select(doc_id(), text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     return materialize(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")).select("text", "grade"))
 
@@ -117,7 +118,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``expected_severity``, ``toxic_probability``, the median ``grade``, and ``toxic`` if that is above 0.
 
     Every row is scored on its own and on its whole text; a null text is empty. A given column that has the name of a
-    result is replaced.
+    result is replaced. Repeated rows come back repeated, and an empty table stays empty.
     """
     scored = set_aside(docs, prediction=per_row(model.predict, PREDICTION)(text_or_empty()))
     outputs = named("prediction.expected_severity", "prediction.toxic_probability", "prediction.grade")

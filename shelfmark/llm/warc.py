@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import text_or_empty
+from shelfmark.llm.tables import draw_at_most
 from shelfmark.llm.tasks import ROWS_AT_A_TIME, arrow_schema, batch_of, rows_of, shuffle_partitions
 from shelfmark.llm.warc_format import (
     BLANK_LINE,
@@ -69,7 +70,8 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id, null first, is a ``response``, and
     the others are ``revisit`` records that refer to it. A null ``html`` is empty. A missing ``url`` becomes
     ``about:blank``, and characters that a URI cannot hold are percent-encoded. Rows that agree in all three columns
-    give identical records. Pages of any length are written whole, and other columns are ignored.
+    give identical records. Pages of any length are written whole, and other columns are ignored. An empty table
+    gives a manifest without files.
 
     Pages are dealt by hash to files of at most about ``archive_bytes`` before compression. A file appears under its
     name only when it is complete, and a retried task writes the same bytes again. The manifest is written last. The
@@ -135,9 +137,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 def _train_dictionary(captures: DataFrame, records: int, date: str) -> bytes:
     """Train on a sample that is drawn by hash. Too few records for the trainer are given to it repeatedly."""
-    draw = F.xxhash64("page", "digest")
-    drawn = captures.where(F.pmod(draw, F.lit(max(records // SAMPLE_RECORDS, 1))) == 0)
-    drawn = drawn.select("page", "digest", F.substring("payload", 1, SAMPLE_BYTES)).orderBy(draw).limit(SAMPLE_RECORDS)
+    beginnings = captures.select("page", "digest", F.substring("payload", 1, SAMPLE_BYTES))
+    drawn = draw_at_most(beginnings, records, SAMPLE_RECORDS, "page", "digest")
     samples = [_record(page.asDict(), digest, bytes(payload), None, date) for page, digest, payload in drawn.collect()]
     if not samples:
         return b""
