@@ -50,16 +50,21 @@ class Segmenter(Protocol):
 
 
 def encode_by_chunks(
-    docs: DataFrame, segmenter: Segmenter, as_bytes: bool = False, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    segmenter: Segmenter,
+    columns: str = "ids array<int>",
+    finish: Callable[[Segmenter, pa.ListArray], list[pa.Array]] = lambda segmenter, ids: [ids],
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row of ``doc_id`` and token ``ids`` for each row of ``docs``. A null text is empty.
 
-    The ids are an array, or with ``as_bytes`` little-endian 32-bit integers. The table has as many shards as the
+    ``finish`` may turn the ids into other ``columns`` before they leave the task. The table has as many shards as the
     session has shuffle partitions. The segmenter is broadcast; it is as large as a vocabulary, whatever the corpus.
     """
     spark = docs.sparkSession
     shared, shards = share(spark, segmenter), shuffle_partitions(spark)
-    result = f"doc_id bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    result = f"doc_id bigint, {columns}"
+    result_schema = arrow_schema(result)
     block_row, answer = (partial(batch_of, arrow_schema(ddl)) for ddl in (BLOCK_ROW, ANSWER))
 
     def read_blocks(batches):
@@ -69,7 +74,8 @@ def encode_by_chunks(
         return _answers(rows_of(batches), shared.value, answer)
 
     def join_ids(texts, answers):
-        return pa.Table.from_batches(_encoded(texts, answers, as_bytes))
+        parts = ([doc_ids, *finish(shared.value, ids)] for doc_ids, ids in _encoded(texts, answers))
+        return pa.Table.from_batches(pa.record_batch(part, result_schema) for part in parts)
 
     folder = BucketedFolder(scratch_folder(spark, "blocks"), BLOCK_ROW, "block", shards)
     folder.append(docs.select(doc_id(), text_or_empty().alias("text")).mapInArrow(read_blocks, BLOCK_ROW))
@@ -119,7 +125,7 @@ def _answers(parcels: Iterator[tuple], segmenter: Segmenter, batch: Callable) ->
     for shard, block, parcel in parcels:
         if shard != current or size > SHARD_BYTES:
             table, size, current = {}, 0, shard
-        chunks = _as_bytes(_unpack(parcel, np.uint8)).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        chunks = as_bytes(_unpack(parcel, np.uint8)).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         fresh = [chunk for chunk in chunks if chunk not in table]
         for chunk, ids in zip(fresh, segmenter.segment(fresh), strict=True):
             table[chunk] = array("i", ids).tobytes()
@@ -129,14 +135,13 @@ def _answers(parcels: Iterator[tuple], segmenter: Segmenter, batch: Callable) ->
         yield batch(block=[block], shard=[shard], ids=[reply])
 
 
-def _encoded(texts: pa.Table, answers: pa.Table, as_bytes: bool) -> Iterator[pa.RecordBatch]:
+def _encoded(texts: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     parcels = (_unpack(parcel, np.int32) for parcel in answers.sort_by("shard")["ids"].to_pylist())
     table = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parcels])
     for _, doc_ids, packed in rows_of(texts.to_batches()):
         slots = _unpack(packed, np.int32)
         chunks = table.take(slots.values)
-        ids = pa.ListArray.from_arrays(chunks.offsets.take(slots.offsets), chunks.values)
-        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": _as_bytes(ids) if as_bytes else ids})
+        yield pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(chunks.offsets.take(slots.offsets), chunks.values)
 
 
 def _pack(lengths: np.ndarray, values: np.ndarray) -> bytes:
@@ -157,6 +162,7 @@ def _unpack(packed: bytes, value_type: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)
 
 
-def _as_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+def as_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of numbers as its bytes, without copying them."""
     offsets = pa.py_buffer(lists.offsets.to_numpy() * lists.type.value_type.byte_width)
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, lists.values.buffers()[1]])

@@ -18,7 +18,7 @@ from shelfmark.llm.quality import MEASURES, apply_quality_rules
 from shelfmark.llm.sentence_spans import remove_repeated_spans
 from shelfmark.llm.sharding import write_shuffled_shards
 from shelfmark.llm.simhash import near_duplicate_groups
-from shelfmark.llm.tokenizing import decode_pieces, encode_pieces, encode_tokens
+from shelfmark.llm.tokenizing import encode_and_decode_pieces, encode_tokens
 from shelfmark.llm.toxicity import fit_severity, grade_flags, labelled_examples, score_severity
 from shelfmark.llm.warc import read_archives, resolve_revisits, write_archives
 from shelfmark.storage.scratch import scratch_folder
@@ -95,8 +95,7 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of pieces, and digests of its ids and of the text that they decode to."""
-    model = _vocabulary(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    decoded = encode_and_decode_pieces(read_table(spark, folder, "documents"), _vocabulary(PIECE_MODEL))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfmark.llm.chunk_table import BLOCK_BYTES, encode_by_chunks
+from shelfmark.llm.chunk_table import BLOCK_BYTES, as_bytes, encode_by_chunks
 from shelfmark.llm.documents import put_back, set_aside
 from shelfmark.llm.tasks import per_row, share
 from shelfmark.storage.paths import Location
@@ -31,9 +31,16 @@ def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYT
     refused. Null and empty texts have no ids. Rows are encoded one for one, whatever their ids, and other columns
     are ignored. Texts may be of any length, and an empty table gives no rows.
     """
-    model = PieceModel(_read(docs.sparkSession, model_path))
-    model.require_word_pieces()
-    return encode_by_chunks(docs, model, block_bytes=block_bytes)
+    return encode_by_chunks(docs, _word_model(docs.sparkSession, model_path), block_bytes=block_bytes)
+
+
+def encode_and_decode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """:func:`encode_pieces` and :func:`decode_pieces` in one task, to see each ``text`` as a model will get it."""
+
+    def with_text(model: PieceModel, ids: pa.ListArray) -> list[pa.Array]:
+        return [ids, pa.array(map(model.decode, _id_lists(ids)), pa.string())]
+
+    return encode_by_chunks(docs, _word_model(docs.sparkSession, model_path), "ids array<int>, text string", with_text)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -48,7 +55,8 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     They are little-endian 32-bit integers, as training loaders read them. No special tokens are added.
     """
-    return encode_by_chunks(docs, TokenizerFile(_read(docs.sparkSession, tokenizer_path)), as_bytes=True)
+    tokenizer = TokenizerFile(_read(docs.sparkSession, tokenizer_path))
+    return encode_by_chunks(docs, tokenizer, "ids binary", lambda _, ids: [as_bytes(ids)])
 
 
 class VocabularyFile:
@@ -118,6 +126,12 @@ class TokenizerFile(VocabularyFile):
             yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
 
+def _word_model(spark: SparkSession, path: str) -> PieceModel:
+    model = PieceModel(_read(spark, path))
+    model.require_word_pieces()
+    return model
+
+
 def _id_lists(column: pa.ListArray) -> Iterator[list[int] | None]:
     """By way of NumPy, which converts a whole list at once where Arrow would make an object of each id."""
     return (ids.values.to_numpy().tolist() if ids.is_valid else None for ids in column)

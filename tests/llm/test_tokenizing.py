@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from shelfmark.llm import queries
 from shelfmark.llm.chunk_table import encode_by_chunks
-from shelfmark.llm.tokenizing import decode_pieces, encode_pieces, encode_tokens
+from shelfmark.llm.tokenizing import decode_pieces, encode_and_decode_pieces, encode_pieces, encode_tokens
 from shelfmark.session import literal_rows
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, corpus, given_rows, with_clashing_columns
 from tests.support import rows_of
@@ -39,11 +39,11 @@ def test_the_given_corpus_equals_the_library(spark, folder, library):
 def test_odd_rows_in_many_blocks_equal_the_library(spark, model, library):
     rows = [*ODD_ROWS, *((width, f"a{' ' * width}b{' ' * width}") for width in range(40)), *[(7, None)] * 900]
     docs = with_clashing_columns(corpus(spark, rows), "ids", "block")
-    result = decode_pieces(encode_pieces(docs, model, block_bytes=500), model).collect()
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
-    assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in result) == Counter(
-        (doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in expected
-    )
+    for result in (decode_pieces(encode_pieces(docs, model, 500), model), encode_and_decode_pieces(docs, model)):
+        assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in result.collect()) == Counter(
+            (doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in expected
+        )
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
