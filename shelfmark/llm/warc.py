@@ -98,7 +98,8 @@ def write_archives(
         archive = F.pmod(F.xxhash64("page", "digest"), F.lit(archives))
         dealt = marked.select(archive.alias("archive"), *captures.columns, "original")
         compress = partial(_frames, date=date, dictionary=dictionary, batch=partial(batch_of, arrow_schema(FRAME)))
-        frames = dealt.mapInArrow(compress, FRAME).repartition(archives, "archive")
+        frames = dealt.mapInArrow(compress, FRAME)
+        frames = frames.repartitionById(archives, F.col("archive").cast("int"))
         folder.make_folder()
         entry = partial(batch_of, arrow_schema(MANIFEST_ROW))
         write = partial(_write_files, address=folder.address, dictionary=dictionary, batch=entry)
