@@ -53,7 +53,7 @@ class SuffixArray:
         ranks = self.scratch.table(self.suffixes().groupBy("rank").agg(F.count("*").alias("copies"), first))
         before = ranks.select((F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("before"))
         neighbours = self.scratch.table(ranks.join(before, "rank", "left"))
-        return self.scratch.table(self._measure(neighbours).drop("before"))
+        return self._measure(neighbours).drop("before")
 
     def earlier_matches(self, stretch_ranks: int = STRETCH_RANKS) -> DataFrame:
         """Each ``document`` and ``position`` where symbols repeat from an earlier place, and the most ``matched``.
@@ -92,18 +92,25 @@ class SuffixArray:
     def _measure(self, neighbours: DataFrame) -> DataFrame:
         """Build up each common prefix from powers of two, widest first: equal ranks at a width mean equal symbols."""
         most = F.least("first.remaining", F.coalesce("before.remaining", F.lit(0)))
-        waiting, pairs = neighbours.withColumn("shared", F.lit(0)), []
+        waiting, pairs = neighbours.withColumn("shared", F.lit(0)), None
         for width, level in sorted(self.levels.items(), reverse=True):
-            active = union_all([*pairs, waiting.where(most >= width)])
-            waiting = waiting.where(most < width)
-            blocks = level.where(F.col("remaining") >= width)
-            for side in ("first", "before"):
-                place = {"document": F.col(side)["document"], "position": F.col(side)["position"] + F.col("shared")}
-                names = blocks.select(*place, F.col("rank").alias(f"{side}_rank"))
-                active = active.withColumns(place).join(names, list(place), "left").drop(*place)
-            step = F.when(F.col("first_rank") == F.col("before_rank"), width).otherwise(0)
-            pairs = [active.withColumn("shared", F.col("shared") + step).drop("first_rank", "before_rank")]
-        return union_all([*pairs, waiting])
+            active, waiting = waiting.where(most >= width), waiting.where(most < width)
+            if pairs is None:
+                pairs = self.scratch.table(_extend(active, level, width))
+            else:
+                pairs = self.scratch.replace(pairs, _extend(pairs.unionByName(active), level, width))
+        return pairs.unionByName(waiting)
+
+
+def _extend(pairs: DataFrame, level: DataFrame, width: int) -> DataFrame:
+    """Add ``width`` to what each pair has ``shared`` so far, if its next that many symbols are equal too."""
+    blocks = level.where(F.col("remaining") >= width)
+    for side in ("first", "before"):
+        place = {"document": F.col(side)["document"], "position": F.col(side)["position"] + F.col("shared")}
+        ranks = blocks.select(*place, F.col("rank").alias(f"{side}_rank"))
+        pairs = pairs.withColumns(place).join(ranks, list(place), "left").drop(*place)
+    step = F.when(F.col("first_rank") == F.col("before_rank"), width).otherwise(0)
+    return pairs.withColumn("shared", F.col("shared") + step).drop("first_rank", "before_rank")
 
 
 def _close_intervals(ranks: DataFrame, stretch_ranks: int, whole: bool) -> DataFrame:
