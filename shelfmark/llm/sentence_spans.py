@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -20,6 +21,9 @@ from shelfmark.storage.scratch import Scratch, materialize
 # A sentence ends at a line break, at a full stop of East Asian scripts, or at closing punctuation before white space.
 SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？\n]\s*""")
 
+# Among a trillion spans, two different ones share a digest of this size with a chance below one in 100,000.
+DIGEST_BYTES = 12
+
 
 @dataclass(frozen=True)
 class SpanSize:
@@ -41,9 +45,10 @@ class SpanSize:
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Return every row without the sentences that lie in a span which also stands earlier in the corpus.
 
-    A span starts at every sentence, and spans are compared word for word, whatever the white space. Earlier means a
-    smaller ``doc_id``, null first, or a place further up in the same text. All else stays as it was, and a cut keeps
-    the line break between its neighbours. ``removed_sentences`` and ``removed_chars`` tell what went.
+    A span starts and a span ends at every sentence, so a repeated run of sentences that holds one goes as a whole.
+    Spans are compared word for word, whatever the white space. Earlier means a smaller ``doc_id``, null first, or a
+    place further up in the same text. All else stays as it was, and a cut keeps the line break between its neighbours.
+    ``removed_sentences`` and ``removed_chars`` tell what went.
 
     Null and empty texts stay as they are. Repeated rows are one document and come back repeated. Texts of any length
     are read whole, and a given column that has the name of a result is replaced. An empty table stays empty.
@@ -86,16 +91,28 @@ def _gather(places: DataFrame) -> DataFrame:
 
 def _spans(text: str, size: SpanSize) -> list[tuple[bytes, int, int]]:
     sentences = [sentence.split() for sentence in split_sentences(text)]
-    words_before = [0, *accumulate(map(len, sentences))]
     normal = [" ".join(words).encode() for words in sentences]
-    spans = []
-    for start, words in enumerate(sentences):
-        shortest = bisect_left(words_before, words_before[start] + size.min_words)
-        longest = bisect_left(words_before, words_before[start] + size.enough_words)
-        stop = min(max(start + size.sentences, shortest), longest)
-        if words and stop <= len(sentences):
-            spans.append((xxh3_128_digest(b" ".join(normal[start:stop])), start, stop))
-    return spans
+    return [
+        (xxh3_128_digest(b" ".join(normal[start:stop]))[:DIGEST_BYTES], start, stop)
+        for start, stop in _bounds([0, *accumulate(map(len, sentences))], size)
+        if normal[start]
+    ]
+
+
+def _bounds(words_before: list[int], size: SpanSize) -> Iterator[tuple[int, int]]:
+    """The shortest span that starts at each sentence, and the shortest that ends at each. Most are both.
+
+    The latter are the former, drawn out over the sentences that lie before the end of the next one.
+    """
+    stops = []
+    for start, words in enumerate(words_before):
+        shortest = bisect_left(words_before, words + size.min_words)
+        longest = bisect_left(words_before, words + size.enough_words)
+        stops.append(min(max(start + size.sentences, shortest), longest))
+    for start, (stop, next_stop) in enumerate(pairwise(stops)):
+        if stop < len(words_before):
+            for end in range(stop, max(stop + 1, next_stop)):
+                yield start, end
 
 
 def _without_sentences(text: str | None, numbers: list[int] | None) -> str | None:

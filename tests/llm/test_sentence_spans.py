@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import chain, combinations, islice
 
 import pytest
 
@@ -18,19 +19,34 @@ from tests.llm.corpora import (
 )
 
 
-def plain_survivors(rows, size):
+def long_enough(run, size):
+    return sum(map(len, run)) >= (size.min_words if len(run) >= size.sentences else size.enough_words)
+
+
+def all_runs(sentences, size):
+    return [(a, b) for a, b in combinations(range(len(sentences) + 1), 2) if long_enough(sentences[a:b], size)]
+
+
+def shortest_runs(sentences, size):
+    """From every sentence boundary, the first run that is long enough in each direction."""
+    runs = set()
+    for edge in range(len(sentences) + 1):
+        onward = ((edge, stop) for stop in range(edge + 1, len(sentences) + 1))
+        backward = ((start, edge) for start in reversed(range(edge)))
+        for growing in (onward, backward):
+            runs.update(islice(((a, b) for a, b in growing if long_enough(sentences[a:b], size)), 1))
+    return sorted(runs)
+
+
+def plain_survivors(rows, size, runs_of):
     """The words that each document keeps, reading the corpus from start to end."""
     seen = set()
     for doc_id, text in sorted(rows):
         sentences, cut = [part.split() for part in split_sentences(text)], set()
-        for start in range(len(sentences)):
-            span = ()
-            for stop in range(start, len(sentences)):
-                span += tuple(sentences[stop])
-                if len(span) >= (size.min_words if stop - start + 1 >= size.sentences else size.enough_words):
-                    cut.update(range(start, stop + 1) if span in seen else ())
-                    seen.add(span)
-                    break
+        for start, stop in runs_of(sentences, size):
+            run = tuple(chain.from_iterable(sentences[start:stop]))
+            cut.update(range(start, stop) if run in seen else ())
+            seen.add(run)
         yield doc_id, [word for number, part in enumerate(sentences) if number not in cut for word in part]
 
 
@@ -45,7 +61,7 @@ def test_sentences_end_at_punctuation_before_space_and_at_line_breaks():
 
 
 def test_the_given_corpus_equals_brute_force(spark, folder):
-    expected = dict(plain_survivors(given_rows(folder, "documents", "doc_id", "text"), SpanSize()))
+    expected = dict(plain_survivors(given_rows(folder, "documents", "doc_id", "text"), SpanSize(), shortest_runs))
     assert {row.doc_id: row.text.split() for row in queries.repeated_span_removal(spark, folder).collect()} == expected
 
 
@@ -55,7 +71,7 @@ def test_a_corpus_of_few_different_sentences_equals_brute_force(spark, size):
     stock = [sentence(length, length) for length in (1, 2, 4, 7, 13)]
     rows = [(doc_id, " ".join(chance.choices(stock, k=chance.randrange(12)))) for doc_id in range(60)]
     result = texts_after(spark, rows, size=size)
-    assert {doc_id: text.split() for doc_id, text in result.items()} == dict(plain_survivors(rows, size))
+    assert {doc_id: text.split() for doc_id, text in result.items()} == dict(plain_survivors(rows, size, all_runs))
 
 
 def test_a_shared_passage_stays_only_at_its_first_place(spark):
@@ -69,6 +85,14 @@ def test_a_shared_passage_stays_only_at_its_first_place(spark):
     assert texts_after(spark, rows) == {1: f"{passage} {one}", 2: f"{two}\n{sentence(2)}", 3: sentence(3), 4: ""}
 
 
+def test_a_shared_passage_goes_whole_whatever_the_lengths_of_its_sentences(spark):
+    shapes = [(40, 12), (12, 40), (10, 10, 30, 3, 3, 3, 3), (1, 1, 1, 50, 1, 1, 1), (2,) * 26]
+    passages = [" ".join(sentence(f"{shape}/{n}", words) for n, words in enumerate(shape)) for shape in shapes]
+    rows = [(n, f"{sentence(n)} {passage} {sentence(n + 100)}") for n, passage in enumerate(passages * 2)]
+    expected = {n: text if n < len(shapes) else f"{sentence(n)} {sentence(n + 100)}" for n, text in rows}
+    assert texts_after(spark, rows) == expected
+
+
 def test_short_sentences_may_repeat_but_one_very_long_sentence_may_not(spark):
     rows = [(n, f"{sentence(n)} Yes. No. Maybe. {sentence(n + 9)} {sentence('long', 55)}") for n in (1, 2)]
     assert texts_after(spark, rows) == {1: rows[0][1], 2: f"{sentence(2)} Yes. No. Maybe. {sentence(11)}"}
