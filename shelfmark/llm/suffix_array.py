@@ -3,7 +3,8 @@
 A suffix is a row with its ``document``, its ``position`` there, the symbols ``remaining`` from it to the end of its
 sequence, and that sequence's ``length``. Its ``rank`` at a width is the number of suffixes that sort before it by
 their first *width* symbols. A rank stays valid when other suffixes are told apart, so each doubling only orders the
-suffixes within a rank, and sequences drop out once the width has passed their length.
+suffixes within a rank, and sequences drop out once the width has passed their length. A doubling that tells no
+suffixes apart is the last, because no later one could.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from shelfmark.storage.scratch import Scratch
 
 END = -1
 
+# Common prefixes are measured one digit of this base at a time. It must be a power of two.
+RADIX = 16
+
 # Intervals are closed within stretches of this many ranks, then in ever larger groups of what those leave open.
 STRETCH_RANKS = 50_000
 FAN_IN = 64
@@ -38,9 +42,15 @@ class SuffixArray:
         self.scratch = scratch
         self.size, longest = symbols.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
         leading_bytes = F.substring("symbol", 1, 1 + self.size.bit_length() // 24)
-        self.levels = {1: self._refine(symbols.withColumn("rank", F.lit(0)), "symbol", leading_bytes)}
-        while (width := max(self.levels)) < longest:
-            self.levels[2 * width] = self._double(self.levels[width], width)
+        self.levels: dict[int, DataFrame] = {}
+        ranked, width = _refine(symbols.withColumn("rank", F.lit(0)), "symbol", leading_bytes), 1
+        while True:
+            level = scratch.table(_look_ahead(ranked, width))
+            self.levels[width] = level.drop("ahead", "smaller")
+            if width >= longest or (width > 1 and level.where(F.col("smaller") > 0).isEmpty()):
+                break
+            unfinished = level.where(F.col("length") >= width).drop("smaller")
+            ranked, width = _refine(unfinished, "ahead", F.floor(F.col("ahead") / math.isqrt(self.size))), 2 * width
 
     def suffixes(self) -> DataFrame:
         """Every suffix with its final ``rank``. Equal suffixes share the first of their places in the array."""
@@ -74,43 +84,45 @@ class SuffixArray:
                 return union_all(matches)
             undecided, stretch_ranks = closed.where(F.col("matched").isNull()), stretch_ranks * FAN_IN
 
-    def _double(self, level: DataFrame, width: int) -> DataFrame:
-        ahead = F.lead("rank", width).over(Window.partitionBy("document").orderBy("position"))
-        second_half = F.when(F.col("remaining") > width, ahead).otherwise(END)
-        paired = self.scratch.table(level.where(F.col("length") >= width).withColumn("ahead", second_half))
-        doubled = self._refine(paired, "ahead", F.floor(F.col("ahead") / math.isqrt(self.size)))
-        self.scratch.release(paired)
-        return doubled
-
-    def _refine(self, suffixes: DataFrame, key: str, stripe: Column) -> DataFrame:
-        """Raise each rank by the number of suffixes that have the same rank and a smaller ``key``."""
-        counts = suffixes.groupBy("rank", key).count()
-        steps = with_sum_before(counts, "smaller", F.col("count"), ["rank"], stripe, [key]).drop("count")
-        raised = lookup(suffixes, steps, ["rank", key]).withColumn("rank", F.col("rank") + F.col("smaller"))
-        return self.scratch.table(raised.drop(key, "smaller"))
-
     def _measure(self, neighbours: DataFrame) -> DataFrame:
-        """Build up each common prefix from powers of two, widest first: equal ranks at a width mean equal symbols."""
+        """Build up each common prefix from powers of ``RADIX``, widest first. It is shorter than the last width."""
         most = F.least("first.remaining", F.coalesce("before.remaining", F.lit(0)))
-        waiting, pairs = neighbours.withColumn("shared", F.lit(0)), None
-        for width, level in sorted(self.levels.items(), reverse=True):
+        waiting, pairs = neighbours.withColumn("shared", F.lit(0)), []
+        for width in reversed(list(self.levels)[: -1 : int(math.log2(RADIX))]):
             active, waiting = waiting.where(most >= width), waiting.where(most < width)
-            if pairs is None:
-                pairs = self.scratch.table(_extend(active, level, width))
-            else:
-                pairs = self.scratch.replace(pairs, _extend(pairs.unionByName(active), level, width))
-        return pairs.unionByName(waiting)
+            extended = _extend(union_all([*pairs, active]), self.levels[width], width)
+            pairs = [self.scratch.replace(*pairs, extended) if pairs else self.scratch.table(extended)]
+        return union_all([*pairs, waiting])
+
+
+def _rank_after(steps: int) -> Column:
+    return F.lead("rank", steps).over(Window.partitionBy("document").orderBy("position"))
+
+
+def _look_ahead(suffixes: DataFrame, width: int) -> DataFrame:
+    """Add the rank of the symbols that follow each suffix's first ``width``."""
+    return suffixes.withColumn("ahead", F.when(F.col("remaining") > width, _rank_after(width)).otherwise(END))
+
+
+def _refine(suffixes: DataFrame, key: str, stripe: Column) -> DataFrame:
+    """Raise each rank by the number of suffixes that have the same rank and a ``smaller`` key."""
+    counts = suffixes.groupBy("rank", key).count()
+    steps = with_sum_before(counts, "smaller", F.col("count"), ["rank"], stripe, [key]).drop("count")
+    return lookup(suffixes, steps, ["rank", key]).withColumn("rank", F.col("rank") + F.col("smaller")).drop(key)
 
 
 def _extend(pairs: DataFrame, level: DataFrame, width: int) -> DataFrame:
-    """Add ``width`` to what each pair has ``shared`` so far, if its next that many symbols are equal too."""
-    blocks = level.where(F.col("remaining") >= width)
+    """Add to what each pair has ``shared`` the blocks of ``width`` symbols that follow, while their ranks agree."""
+    following = F.array("rank", *(_rank_after(block * width) for block in range(1, RADIX - 1)))
+    whole_blocks = F.slice(following, 1, F.floor(F.col("remaining") / width).cast("int"))
+    blocks = level.where(F.col("remaining") >= width).withColumn("ranks", whole_blocks)
     for side in ("first", "before"):
         place = {"document": F.col(side)["document"], "position": F.col(side)["position"] + F.col("shared")}
-        ranks = blocks.select(*place, F.col("rank").alias(f"{side}_rank"))
+        ranks = blocks.select(*place, F.col("ranks").alias(f"{side}_ranks"))
         pairs = pairs.withColumns(place).join(ranks, list(place), "left").drop(*place)
-    step = F.when(F.col("first_rank") == F.col("before_rank"), width).otherwise(0)
-    return pairs.withColumn("shared", F.col("shared") + step).drop("first_rank", "before_rank")
+    agree = F.zip_with("first_ranks", "before_ranks", lambda first, before: first.eqNullSafe(before))
+    equal_blocks = F.zeroifnull(F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    return pairs.withColumn("shared", F.col("shared") + equal_blocks * width).drop("first_ranks", "before_ranks")
 
 
 def _close_intervals(ranks: DataFrame, stretch_ranks: int, whole: bool) -> DataFrame:
