@@ -116,11 +116,16 @@ def read_manifest(spark: SparkSession, path: str | PathLike | Location) -> DataF
 def read_archives(spark: SparkSession, path: str | PathLike | Location) -> DataFrame:
     """One row per record of the ``.warc.zst`` files in a folder, with the offset and size of its frame.
 
-    Only a response has a ``payload``; see :func:`resolve_revisits`. A damaged or truncated file is an error.
+    Only a response has a ``payload``; see :func:`resolve_revisits`. A damaged or truncated file is an error. So is,
+    in a folder with a manifest, a listed file that is missing or has another size.
     """
     files = strict_reader(spark).format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(str(path))
-    parse = partial(_records, schema=arrow_schema(RECORD))
-    return files.select(F.substring_index("path", "/", -1).alias("name"), "content").mapInArrow(parse, RECORD)
+    files = files.select(F.substring_index("path", "/", -1), "length", "content").toDF("archive", "bytes", "content")
+    if (Location(spark, path) / MANIFEST).exists():
+        lost = read_manifest(spark, path).join(files.drop("content"), ["archive", "bytes"], "left_anti").first()
+        if lost:
+            raise OSError(f"{lost.archive} in {path} is missing, or has not the {lost.bytes} bytes that were written")
+    return files.drop("bytes").mapInArrow(partial(_records, schema=arrow_schema(RECORD)), RECORD)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -184,7 +189,7 @@ def _frames(batches: Iterator, date: str, dictionary: bytes, batch: Callable) ->
 
 
 def _write_files(batches: Iterator, address: str, dictionary: bytes, batch: Callable) -> Iterator:
-    file_system, folder = FileSystem.from_uri(quote(address, "/:@"))
+    file_system, folder = FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), "/:@"))
     for number, frames in groupby(rows_of(batches), itemgetter(0)):
         name, attempt, records = f"pages-{number:06d}.warc.zst", f"{folder}/.attempt-{uuid.uuid4().hex}", 0
         with file_system.open_output_stream(attempt, compression=None) as file:

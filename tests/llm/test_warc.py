@@ -91,6 +91,19 @@ def test_too_few_pages_to_learn_from_are_archived_all_the_same(spark, tmp_path,
     assert resolve_revisits(read_archives(spark, tmp_path / "archives"), "payload").count() == len(rows)
 
 
+def test_a_file_that_is_lost_or_ends_between_two_records_is_an_error(spark, tmp_path):
+    pages = pages_frame(spark, [(number, f"http://a.test/{number}", f"<p>{number}</p>") for number in range(600)])
+    write_archives(pages, tmp_path / "archives")
+    last = read_archives(spark, tmp_path / "archives").orderBy("offset", ascending=False).first()
+    file = tmp_path / "archives" / last.archive
+    file.write_bytes(file.read_bytes()[: last.offset])
+    with pytest.raises(OSError, match=last.archive):
+        read_archives(spark, tmp_path / "archives")
+    file.unlink()
+    with pytest.raises(OSError, match=last.archive):
+        read_archives(spark, tmp_path / "archives")
+
+
 def test_damage_is_an_error_and_not_a_shorter_archive():
     record = format_record({"WARC-Type": "resource"}, b"block")
     archive = dictionary_frame(b"") + zstandard.compress(record)
