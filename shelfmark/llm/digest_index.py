@@ -66,6 +66,14 @@ class DigestIndex:
         """Ingest a delivery and return the rows that stay, with all their columns. Of repeated rows, one stays."""
         return keep_once(docs, self._add(_digests(docs)).select(F.col("keeper").alias("document")))
 
+    def absorb(self, other: DigestIndex) -> None:
+        """Add the entries of another index, which stays as it is. A text that both know keeps its document here.
+
+        Every delivery adds a file to each bucket. So when an index has too many files or has outgrown its buckets,
+        let a new one absorb it: that leaves one sorted file per bucket. After a crash, absorb it again.
+        """
+        self._entries.append(self.unseen(other.entries().repartition(self.buckets, "digest")))
+
     def _decide(self, docs: DataFrame) -> DataFrame:
         digests = materialize(_digests(docs))
         return lookup(digests, self._add(digests), ["digest"])

@@ -75,6 +75,19 @@ def test_the_index_is_sorted_and_is_merged_without_being_shuffled(spark, index,
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [4, 6])
+def test_a_new_index_absorbs_an_old_one_into_one_file_per_bucket(spark, index, tmp_path, buckets):
+    for delivery in (range(100), range(100, 200)):
+        index.ingest(corpus(spark, [(number, f"text {number}") for number in delivery]))
+    successor = DigestIndex(spark, tmp_path / "successor", buckets)
+    successor.absorb(index)
+    assert len(list((tmp_path / "successor").rglob("*.parquet"))) == buckets
+    successor.absorb(index)
+    assert successor.entries().count() == index.entries().count() == 200
+    decisions = successor.ingest(corpus(spark, [(number + 1000, f"text {number}") for number in range(201)]))
+    assert sorted(row.keep_id for row in decisions.collect()) == [*range(200), 1200]
+
+
 def test_dropping_leaves_one_row_per_new_text(spark, index):
     index.ingest(corpus(spark, [(0, "seen")]))
     rows = [(1, "Seen"), (2, "a"), (3, "A"), (3, "A"), (4, None), (5, ""), (None, "b")]
