@@ -1,22 +1,27 @@
-"""Substring deduplication by sliding spans of sentences (after Raffel et al., JMLR 2020)."""
+"""Substring deduplication by sliding spans of sentences (after Raffel et al., JMLR 2020).
+
+Equal spans are joined twice over: within each batch of documents where it is read, and then across the corpus, in one
+shuffle by digest. Only the first of a batch takes part in that, so a passage that stands in every document sends its
+task one row per batch of thousands.
+"""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfmark.llm.documents import document, put_back, set_aside, text_or_empty
-from shelfmark.llm.tasks import per_row
-from shelfmark.operators.joins import lookup
-from shelfmark.storage.scratch import Scratch, materialize
+from shelfmark.llm.tasks import ROWS_AT_A_TIME, arrow_schema, batch_of, per_row, rows_of
+from shelfmark.storage.scratch import materialize
 
 # A sentence ends at a line break, at a full stop of East Asian scripts, or at closing punctuation before white space.
 SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？\n]\s*""")
@@ -24,6 +29,8 @@ SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？\n]\s*""")
 # Among a trillion spans, two different ones share a digest of this size with a chance below one in 100,000.
 DIGEST_BYTES = 12
 
+HASHED = "doc_id bigint, content bigint, spans array<struct<digest binary, start int, stop int>>"
+
 
 @dataclass(frozen=True)
 class SpanSize:
@@ -53,13 +60,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     Null and empty texts stay as they are. Repeated rows are one document and come back repeated. Texts of any length
     are read whole, and a given column that has the name of a result is replaced. An empty table stays empty.
     """
-    with Scratch(docs.sparkSession, "spans") as scratch:
-        spans_of = per_row(partial(_spans, size=size), "array<struct<digest binary, start int, stop int>>")
-        hashed = scratch.table(docs.select(document(), spans_of(text_or_empty()).alias("spans")))
-        spans = hashed.select("document", F.inline("spans"))
-        spans = spans.select("digest", F.struct("document", "start", "stop").alias("place"))
-        cuts = materialize(_gather(_later_copies(spans, scratch)))
-
+    cuts = materialize(_gather(later_copies(hashed_spans(docs, size))))
     marked = set_aside(docs, document=document(), text=F.col("text")).join(cuts, "document", "left")
     cut = per_row(_without_sentences, "string")(F.when(F.col("cut").isNotNull(), F.col("text")), "cut")
     outputs = {
@@ -76,17 +77,48 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:stop] for start, stop in pairwise(bounds) if start < stop]
 
 
-def _later_copies(spans: DataFrame, scratch: Scratch) -> DataFrame:
-    """The place of every span but the first with its digest. Copies are reduced within each task before a shuffle."""
-    digests = spans.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = scratch.table(digests.where(F.col("copies") > 1).drop("copies"))
-    return lookup(spans, repeated, ["digest"]).where(F.col("place") != F.col("first")).select("place.*")
+def hashed_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
+    """Every span's ``start`` and ``stop`` in its document, and its ``digest``: null if its batch has it earlier."""
+    texts = docs.select(document(), text_or_empty().alias("text")).select("document.*", "text")
+    hash_batches = partial(_hash_batches, size=size, batch=partial(batch_of, arrow_schema(HASHED)))
+    return texts.mapInArrow(hash_batches, HASHED).select("doc_id", "content", F.inline("spans"))
 
 
-def _gather(places: DataFrame) -> DataFrame:
+def later_copies(spans: DataFrame) -> DataFrame:
+    """All :func:`hashed_spans` but the first with each digest. Those already settled are dealt out by document."""
+    settled = F.col("digest").isNull()
+    equal_spans = Window.partitionBy("digest", F.when(settled, F.hash("doc_id", "content")))
+    turn = F.rank().over(equal_spans.orderBy("doc_id", "content", "start", "stop"))
+    return spans.withColumn("turn", turn).where(settled | (F.col("turn") > 1)).drop("digest", "turn")
+
+
+def _gather(spans: DataFrame) -> DataFrame:
     """For each document the set of sentences to ``cut``, which the length of its text bounds."""
-    covered = places.select("document", F.explode(F.sequence("start", F.col("stop") - 1)).alias("sentence"))
-    return covered.groupBy("document").agg(F.collect_set("sentence").alias("cut"))
+    bounds = F.collect_set(F.struct("start", "stop"))
+    covered = F.flatten(F.transform(bounds, lambda span: F.sequence(span["start"], span["stop"] - 1)))
+    return spans.groupBy(F.struct("doc_id", "content").alias("document")).agg(F.array_distinct(covered).alias("cut"))
+
+
+def _hash_batches(batches: Iterator, size: SpanSize, batch: Callable) -> Iterator:
+    for texts in batches:
+        seen: set[bytes] = set()
+        for numbers in batched(_in_document_order(texts), ROWS_AT_A_TIME):
+            spans = [list(_forget_seen(_spans(texts["text"][number].as_py(), size), seen)) for number in numbers]
+            keys = texts.drop_columns("text").take(list(numbers))
+            yield batch(doc_id=keys["doc_id"], content=keys["content"], spans=spans)
+
+
+def _in_document_order(texts: pa.RecordBatch) -> list[int]:
+    """The number of one row for each document, earliest first."""
+    keys = enumerate(rows_of([texts.drop_columns("text")]))
+    row_of = {(doc_id is not None, doc_id, content): number for number, (doc_id, content) in keys}
+    return [row_of[key] for key in sorted(row_of)]
+
+
+def _forget_seen(spans: Iterable[tuple], seen: set[bytes]) -> Iterator[tuple]:
+    for digest, start, stop in spans:
+        yield None if digest in seen else digest, start, stop
+        seen.add(digest)
 
 
 def _spans(text: str, size: SpanSize) -> list[tuple[bytes, int, int]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.digest_index import DigestIndex
 from shelfmark.llm.line_runs import remove_repeated_lines
-from shelfmark.llm.sentence_spans import remove_repeated_spans
+from shelfmark.llm.sentence_spans import hashed_spans, later_copies, remove_repeated_spans
 from shelfmark.llm.simhash import near_duplicate_groups
 from shelfmark.llm.tables import with_sum_before
 from shelfmark.storage.scratch import materialize
@@ -53,6 +53,13 @@ def test_cuts_reach_the_copies_by_document_and_not_by_text(spark, skewed, capsys
     assert emptied.count() == ROWS // 3 - 1
 
 
+def test_spans_are_shuffled_once_and_a_hot_one_only_once_per_batch(skewed, capsys):
+    spans = hashed_spans(skewed)
+    hottest = spans.dropna(subset="digest").groupBy("digest").count().agg(F.max("count")).first()[0]
+    assert 1 < hottest <= 16
+    assert final_plan(later_copies(spans), capsys).count("Exchange") == 1
+
+
 def test_dropping_copies_shuffles_the_texts_once(spark, skewed, tmp_path, capsys):
     kept = DigestIndex(spark, tmp_path).drop_duplicates(skewed)
     with settings(spark, SMALL_PARTITIONS):
