@@ -36,7 +36,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         lines = lines.select("document", "position", "line.*")
         repeated = scratch.table(lines.groupBy("symbol").count().where(F.col("count") > 1).drop("count"))
         stretches = _stretches(lookup(lines, repeated, ["symbol"], "left_semi"), min_lines, min_chars)
-        matches = SuffixArray(scratch.table(stretches), scratch).earlier_matches()
+        originals, copies = _separate_copies(scratch.table(stretches), scratch)
+        matches = SuffixArray(originals, scratch).earlier_matches().unionByName(copies)
         runs = F.collect_list(F.struct("position", "matched")).alias("runs")
         cuts = materialize(matches.where(F.col("matched") >= min_lines).groupBy("document").agg(runs))
 
@@ -51,17 +52,38 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     return put_back(marked, docs, outputs)
 
 
+def _separate_copies(stretches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The lines of the first stretch with each ``content``, and one match for the whole of every later one.
+
+    No suffix of a later copy can be the earliest of its kind. So a page enters the array once, however often it is
+    copied, and all other suffixes find the matches that they would have found anyway.
+    """
+    place = F.struct("document", (F.col("position") + F.col("remaining")).alias("stop"))
+    is_start = F.col("remaining") == F.col("length")
+    firsts = scratch.table(stretches.where(is_start).groupBy("content").agg(F.min(place).alias("first")))
+    marked = lookup(stretches, firsts, ["content"]).withColumn("is_first", place == F.col("first"))
+    marked = scratch.table(marked.where(F.col("is_first") | is_start).drop("content", "first"))
+    copies = marked.where(~F.col("is_first")).select("document", "position", F.col("length").alias("matched"))
+    return marked.where("is_first").drop("is_first"), copies
+
+
 def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The unbroken stretches of repeated lines that are long enough to hold a run. No run crosses a unique line."""
+    """The unbroken stretches of repeated lines that are long enough to hold a run. No run crosses a unique line.
+
+    A stretch's ``content`` is a 128-bit hash of its lines and their order.
+    """
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     stretch = Window.partitionBy("document", "gaps")
+    halves = (F.xxhash64(F.substring("symbol", start, 8), "offset") for start in (1, 9))
     measures = {
         "length": F.count("*").over(stretch),
         "remaining": F.max("position").over(stretch) - F.col("position") + 1,
         "chars": F.sum("chars").over(stretch),
+        "content": F.array(*(F.bit_xor(half).over(stretch) for half in halves)),
     }
-    measured = lines.withColumn("gaps", gaps).withColumns(measures)
-    return measured.where((F.col("length") >= min_lines) & (F.col("chars") >= min_chars)).drop("gaps", "chars")
+    numbered = lines.withColumn("gaps", gaps).withColumn("offset", F.col("position") - F.min("position").over(stretch))
+    long_enough = (F.col("length") >= min_lines) & (F.col("chars") >= min_chars)
+    return numbered.withColumns(measures).where(long_enough).drop("gaps", "offset", "chars")
 
 
 def _line_ids(text: str) -> list[tuple[bytes, int]]:
