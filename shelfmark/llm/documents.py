@@ -57,6 +57,14 @@ def named(*names: str) -> dict[str, Column]:
     return {name.rpartition(".")[2]: F.col(name) for name in names}
 
 
+def with_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each row set aside, with its ``text`` and what ``cuts`` holds for its ``document``, or else nulls.
+
+    Cuts are never broadcast. They grow with the corpus, and their lists take far more memory than their files suggest.
+    """
+    return set_aside(docs, document=document(), text=F.col("text")).join(cuts.hint("merge"), "document", "left")
+
+
 def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``document`` in ``keepers``; of repeated rows, any one."""
     kept = set_aside(docs, document=document()).join(keepers.select("document"), "document", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfmark.llm.documents import document, put_back, set_aside, text_or_empty
+from shelfmark.llm.documents import document, put_back, text_or_empty, with_cuts
 from shelfmark.llm.suffix_array import SuffixArray
 from shelfmark.llm.tasks import per_row
 from shelfmark.operators.joins import lookup
@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         runs = F.collect_list(F.struct("position", "matched")).alias("runs")
         cuts = materialize(matches.where(F.col("matched") >= min_lines).groupBy("document").agg(runs))
 
-    marked = set_aside(docs, document=document(), text=F.col("text")).join(cuts, "document", "left")
+    marked = with_cuts(docs, cuts)
     cut = per_row(partial(_without_runs, min_chars=min_chars), "text string, lines bigint, runs bigint")
     marked = marked.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), F.col("text")), "runs"))
     outputs = {

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfmark.llm.documents import document, put_back, set_aside, text_or_empty
+from shelfmark.llm.documents import document, put_back, text_or_empty, with_cuts
 from shelfmark.llm.tasks import ROWS_AT_A_TIME, arrow_schema, batch_of, per_row, rows_of
 from shelfmark.storage.scratch import materialize
 
@@ -61,7 +61,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     are read whole, and a given column that has the name of a result is replaced. An empty table stays empty.
     """
     cuts = materialize(_gather(later_copies(hashed_spans(docs, size))))
-    marked = set_aside(docs, document=document(), text=F.col("text")).join(cuts, "document", "left")
+    marked = with_cuts(docs, cuts)
     cut = per_row(_without_sentences, "string")(F.when(F.col("cut").isNotNull(), F.col("text")), "cut")
     outputs = {
         "text": F.col("rest"),

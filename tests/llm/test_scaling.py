@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm.digest_index import DigestIndex
+from shelfmark.llm.documents import document, with_cuts
 from shelfmark.llm.line_runs import remove_repeated_lines
 from shelfmark.llm.sentence_spans import hashed_spans, later_copies, remove_repeated_spans
 from shelfmark.llm.simhash import near_duplicate_groups
@@ -53,6 +54,11 @@ def test_cuts_reach_the_copies_by_document_and_not_by_text(spark, skewed, capsys
     assert emptied.count() == ROWS // 3 - 1
 
 
+def test_cuts_are_not_broadcast_however_small_their_files(skewed, capsys):
+    cuts = materialize(skewed.where(F.col("doc_id") == 1).select(document(), F.lit([0]).alias("cut")))
+    assert "Broadcast" not in final_plan(with_cuts(skewed, cuts).select("cut"), capsys)
+
+
 def test_spans_are_shuffled_once_and_a_hot_one_only_once_per_batch(skewed, capsys):
     spans = hashed_spans(skewed)
     hottest = spans.dropna(subset="digest").groupBy("digest").count().agg(F.max("count")).first()[0]
