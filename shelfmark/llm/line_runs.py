@@ -16,11 +16,11 @@ from shelfmark.operators.joins import lookup
 from shelfmark.storage.scratch import Scratch, materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 100) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Return every row without the runs of lines that also start earlier in the corpus.
 
-    A run counts if it has ``min_lines`` lines and ``min_chars`` characters: by default one paragraph, or as many short
-    lines as make up one. Lines are compared without outer white space. Blank lines neither count nor break a run, and
+    A run counts if it has ``min_lines`` lines and ``min_chars`` characters. By default all do, as the commonest repeats
+    are short lines. Lines are compared without outer white space. Blank lines neither count nor break a run, and
     go with the run around them. Earlier means a smaller ``doc_id``, null first, or a place further up in the same
     text. ``removed_lines`` counts the lines that went, and ``removed_runs`` the maximal runs that they formed.
 
