@@ -36,12 +36,12 @@ HASHED = "doc_id bigint, content bigint, spans array<struct<digest binary, start
 class SpanSize:
     """A span has ``sentences`` sentences.
 
-    It takes in further ones until it has ``min_words``, because short sentences repeat by chance. It ends early once
-    it has ``enough_words``, so that a passage of a few long sentences is not missed.
+    It takes in further ones until it has ``min_words``; by default every run counts, however short its sentences. It
+    ends early once it has ``enough_words``, so that a passage of a few long sentences is not missed.
     """
 
     sentences: int = 3
-    min_words: int = 25
+    min_words: int = 1
     enough_words: int = 35
 
     def __post_init__(self) -> None:

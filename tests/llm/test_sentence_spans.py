@@ -93,9 +93,19 @@ def test_a_shared_passage_goes_whole_whatever_the_lengths_of_its_sentences(spark
     assert texts_after(spark, rows) == expected
 
 
-def test_short_sentences_may_repeat_but_one_very_long_sentence_may_not(spark):
+def test_three_short_sentences_go_from_a_passage_that_starts_and_ends_inside_a_sentence(spark):
+    shapes = [(1, 1, 1), (3, 4, 4), (8, 8, 8), (3,) * 6, (8, 8)]
+    runs = [" ".join(sentence(f"{shape}/{n}", words) for n, words in enumerate(shape)) for shape in shapes]
+    rows = [(n, f"Text {n} opens alike. {run} Alike closes text {n}.") for n, run in enumerate(runs * 2)]
+    cut = {n: f"Text {n} opens alike. Alike closes text {n}." for n in range(5, 9)}
+    assert texts_after(spark, rows) == dict(rows) | cut
+
+
+def test_short_sentences_may_repeat_only_on_request_and_one_very_long_sentence_never(spark):
     rows = [(n, f"{sentence(n)} Yes. No. Maybe. {sentence(n + 9)} {sentence('long', 55)}") for n in (1, 2)]
-    assert texts_after(spark, rows) == {1: rows[0][1], 2: f"{sentence(2)} Yes. No. Maybe. {sentence(11)}"}
+    assert texts_after(spark, rows) == {1: rows[0][1], 2: f"{sentence(2)} {sentence(11)}"}
+    spared = texts_after(spark, rows, size=SpanSize(min_words=25))
+    assert spared == {1: rows[0][1], 2: f"{sentence(2)} Yes. No. Maybe. {sentence(11)}"}
 
 
 def test_odd_rows_lose_only_what_stands_earlier(spark):
