@@ -31,6 +31,7 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_percent: float = 1.0
     max_removed_percent: int = 50
+    line_documents_ceiling: int = 100
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -38,7 +39,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 
     Lines are compared in lower case, with all digits alike and white space collapsed. A line is boilerplate on a host
     if it stands in more than ``max_line_documents`` of the host's documents, and in more than ``max_line_percent`` of
-    them. Documents with equal texts count as one, so that a much-copied page is left to deduplication, not erased.
+    them. In more than ``line_documents_ceiling`` it is boilerplate whatever its share, so a large host cannot hide it.
+    Documents with equal texts count as one, so that a much-copied page is left to deduplication, not erased.
 
     Words are separated by ASCII white space. The measures describe the text as it came: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in
@@ -70,10 +72,11 @@ def _count_documents(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, hosts: DataFrame, limits: QualityLimits) -> DataFrame:
-    repeated = _count_documents(lines, "host", "line").where(F.col("documents") > limits.max_line_documents)
+    tolerated = min(limits.max_line_documents, limits.line_documents_ceiling)
+    repeated = _count_documents(lines, "host", "line").where(F.col("documents") > tolerated)
     sized = lookup(repeated, hosts.withColumnRenamed("documents", "host_documents"), ["host"])
     frequent = 100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
-    return sized.where(frequent).select("host", "line")
+    return sized.where(frequent | (F.col("documents") > limits.line_documents_ceiling)).select("host", "line")
 
 
 def _verdicts(profiles: DataFrame, cut_lines: DataFrame, limits: QualityLimits) -> DataFrame:

@@ -44,7 +44,9 @@ lines AS (
     WHERE normal <> []
 ),
 judged AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) > greatest(5, on_host / 100) AS goes FROM lines
+    SELECT *,
+        count(DISTINCT content) OVER (PARTITION BY source, normal) > least(100, greatest(5, on_host / 100)) AS goes
+    FROM lines
 ),
 by_line AS (
     SELECT doc_id, count(line) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (goes) AS removed_lines,

@@ -39,7 +39,8 @@ def plain_verdicts(rows):
     counts = Counter((source, line) for source, text in distinct for line in set(normal_lines(text)))
     for doc_id, text, source in rows:
         measures = plain_measures(text or "")
-        cut = [line for line in normal_lines(text or "") if counts[source, line] > max(5, host_sizes[source] / 100)]
+        tolerated = min(100, max(5, host_sizes[source] / 100))
+        cut = [line for line in normal_lines(text or "") if counts[source, line] > tolerated]
         failed = measures[0] < 50 or 100 * measures[-1] > 50 * measures[0]
         yield doc_id, *measures, failed, not failed and 2 * sum(map(len, cut)) <= measures[0], len(cut)
 
@@ -70,6 +71,12 @@ def test_on_a_large_host_a_line_must_also_reach_a_share_of_the_documents(spark):
     assert result[0].text == prose(0) + "\nIn ten"
 
 
+def test_on_a_hot_host_a_line_in_over_a_hundred_documents_goes_whatever_its_share(spark):
+    rows = [(n, prose(n, 1) + "\nAt the ceiling" * (n < 100) + "\nAbove it" * (n < 101)) for n in range(12_000)]
+    result = by_id(corpus(spark, rows))
+    assert {n: row.text for n, row in result.items()} == {n: text.removesuffix("\nAbove it") for n, text in rows}
+
+
 def test_a_document_is_depleted_once_over_half_of_its_words_go(spark):
     notice = " ".join(words("notice", 40))
     result = by_id(corpus(spark, [(own, f"{notice}\n{' '.join(words(own, own))}") for own in range(37, 44)]))

@@ -24,3 +24,10 @@ def test_query_matches_its_sql(spark, tables, query):
     result = query(spark, tables)
     assert result.dtypes == columns
     assert_same_rows(result.collect(), rows)
+
+
+def test_quality_verdicts_match_their_sql_on_a_hot_host(spark, tmp_path):
+    rows = [(n, prose(n, 1) + "\nAt the ceiling" * (n < 100) + "\nAbove it" * (n < 101), "hot") for n in range(12_000)]
+    write_table(tmp_path / "documents.parquet", rows, {"doc_id": "bigint", "text": "string", "source": "string"})
+    _, expected = run_sql(str(tmp_path), sql.QUALITY_VERDICTS, ["documents"])
+    assert_same_rows(queries.quality_verdicts(spark, str(tmp_path)).collect(), expected)
