@@ -1,7 +1,7 @@
 """Deduplication and primary key checks.
 
-Every aggregation here reduces copies with a partial aggregate before they are shuffled, and keeps a fixed amount
-of state per group. A key that makes up a third of a file therefore reaches its reducer as one row per task.
+Every aggregation here reduces a hot key's copies with a partial aggregate before they are shuffled, and keeps a fixed
+amount of state per group. A key that makes up a third of a large file thus reaches its reducer as one row per task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import VerificationFailed
 from shelfmark.functions.periods import month_of
 from shelfmark.functions.prices import NO_PRICE_CENTS, comparable_cents, has_null_key, prices_differ
+from shelfmark.operators.grouping import aggregate
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import JOIN_KEY, KEY
 
@@ -54,7 +55,9 @@ def new_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def file_offers(rows: DataFrame) -> DataFrame:
     """What each file says about each key: ``row_count``, ``invalid_rows`` and whether the others are ``rivals``."""
-    return rows.groupBy("file_month", *KEY).agg(
+    return aggregate(
+        rows,
+        ["file_month", *KEY],
         F.count("*").alias("row_count"),
         F.count_if("bad_price").alias("invalid_rows"),
         prices_differ(among=~F.col("bad_price")).alias("rivals"),
