@@ -30,7 +30,7 @@ _FILE_STRIDE = 10 * NO_PRICE_CENTS
 
 def distinct_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per key and price (per value of the ``within`` columns), with its number of ``copies``."""
-    return rows.groupBy(*within, *KEY, "price").agg(F.count("*").alias("copies"))
+    return aggregate(rows, [*within, *KEY, "price"], F.count("*").alias("copies"))
 
 
 def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:

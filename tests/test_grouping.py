@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.audits import before_load
 from shelfmark.operators import grouping
+from shelfmark.operators.keys import distinct_rows
 from shelfmark.schema import PRICES
 from shelfmark.sources.conform import conform
 from tests.support import day, rows_of, settings
@@ -79,3 +80,10 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, capsys, hot):
 def test_blockers_are_found_in_bounded_tasks(spark, run_dealt, copies):
     blockers = before_load.backfill_blockers(feed_of(spark, copies), stored_of(spark, 900, 1200))
     assert run_dealt(blockers) == Counter([(JANUARY, SECOND, "0", "7", "conflict", copies + 1)])
+
+
+@with_and_without_hot_key
+def test_copies_are_counted_in_bounded_tasks(spark, run_dealt, copies):
+    single = [(JANUARY, SECOND, str(premise), "7", 1, 1) for premise in range(1000)]
+    distinct = distinct_rows(feed_of(spark, copies), within=["file_month"])
+    assert run_dealt(distinct) == Counter([*single, (JANUARY, SECOND, "0", "7", 5, copies)])
