@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import calendar_days, in_own_file
 from shelfmark.functions.prices import comparable_cents
+from shelfmark.operators.grouping import aggregate
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import unstored
 from shelfmark.operators.load_log import read_mark, rows_per_date
@@ -54,8 +55,8 @@ def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
             stored.select(*KEY, comparable_cents().alias("kept")),
         ]
     )
-    keys = both.groupBy(*KEY).agg(
-        F.min("offered").alias("lowest"), F.max("offered").alias("highest"), F.max("kept").alias("kept")
+    keys = aggregate(
+        both, KEY, F.min("offered").alias("lowest"), F.max("offered").alias("highest"), F.max("kept").alias("kept")
     )
     equal = (F.col("lowest") == F.col("kept")) & (F.col("highest") == F.col("kept"))
     return keys.groupBy("date").agg(

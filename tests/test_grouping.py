@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.audits import before_load
+from shelfmark.audits.reconciliation import reconcile
 from shelfmark.operators import grouping
 from shelfmark.operators.keys import distinct_rows
 from shelfmark.schema import PRICES
@@ -87,3 +88,9 @@ def test_copies_are_counted_in_bounded_tasks(spark, run_dealt, copies):
     single = [(JANUARY, SECOND, str(premise), "7", 1, 1) for premise in range(1000)]
     distinct = distinct_rows(feed_of(spark, copies), within=["file_month"])
     assert run_dealt(distinct) == Counter([*single, (JANUARY, SECOND, "0", "7", 5, copies)])
+
+
+@with_and_without_hot_key
+def test_both_sides_are_reconciled_in_bounded_tasks(spark, run_dealt, copies):
+    days = reconcile(feed_of(spark, copies), stored_of(spark, -50, 300))
+    assert run_dealt(days) == Counter([(SECOND, 700, 50, 299, 1, False)])
