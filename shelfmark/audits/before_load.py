@@ -41,11 +41,21 @@ def backfill_blockers(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def row_fates(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Account for every row of every file: how many are new, and how many are passed over for each reason."""
+    """Account for every row of every file: how many are new, and how many are passed over for each reason.
+
+    The stored keys are grouped as one more file, so the number of tasks follows the size of both tables.
+    """
+    sightings = union_all(
+        [
+            feed.select("file_month", *KEY, "price", "bad_price", F.lit(False).alias("is_stored")),
+            stored.select(*KEY, F.lit(True).alias("is_stored")),
+        ]
+    )
+    same_key = Window.partitionBy(JOIN_KEY)
     passed_over = (
         F.when(has_null_key(), NULL_KEY)
-        .when(F.col("is_stored"), "stored")
-        .when(F.col("file_month") > F.min("file_month").over(Window.partitionBy(JOIN_KEY)), "earlier_file")
+        .when(F.bool_or("is_stored").over(same_key), "stored")
+        .when(F.col("file_month") > F.min("file_month").over(same_key), "earlier_file")
     )
     examined, rivals = F.col("passed_over").isNull(), F.col("rivals")
     new_keys = F.count_if(examined & ~rivals & (F.col("valid_rows") > 0))
@@ -57,8 +67,9 @@ def row_fates(feed: DataFrame, stored: DataFrame) -> DataFrame:
         "repeat": sum_where(examined & ~rivals, "valid_rows") - new_keys,
     }
     return (
-        flag_stored(file_offers(feed), stored)
+        file_offers(sightings, ["file_month", "is_stored"])
         .withColumns({"passed_over": passed_over, "valid_rows": F.col("row_count") - F.col("invalid_rows")})
+        .where(~F.col("is_stored"))
         .groupBy("file_month")
         .agg(*(rows.alias(fate) for fate, rows in fates.items()))
         .unpivot("file_month", list(fates), "fate", "row_count")

@@ -53,14 +53,18 @@ def new_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(offered, stored.select(*KEY), JOIN_KEY, "left_anti").select(*KEY, "price").distinct()
 
 
-def file_offers(rows: DataFrame) -> DataFrame:
-    """What each file says about each key: ``row_count``, ``invalid_rows`` and whether the others are ``rivals``."""
+def file_offers(rows: DataFrame, origin: Sequence[str] = ("file_month",)) -> DataFrame:
+    """What each file says about each key: ``row_count``, ``invalid_rows`` and whether the others are ``rivals``.
+
+    The ``origin`` columns tell the files apart. Rows are dealt by the key alone, which suits a window by key.
+    """
     return aggregate(
         rows,
-        ["file_month", *KEY],
+        [*origin, *KEY],
         F.count("*").alias("row_count"),
         F.count_if("bad_price").alias("invalid_rows"),
         prices_differ(among=~F.col("bad_price")).alias("rivals"),
+        together=JOIN_KEY,
     )
 
 

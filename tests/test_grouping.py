@@ -94,3 +94,15 @@ def test_copies_are_counted_in_bounded_tasks(spark, run_dealt, copies):
 def test_both_sides_are_reconciled_in_bounded_tasks(spark, run_dealt, copies):
     days = reconcile(feed_of(spark, copies), stored_of(spark, -50, 300))
     assert run_dealt(days) == Counter([(SECOND, 700, 50, 299, 1, False)])
+
+
+@with_and_without_hot_key
+def test_fates_are_decided_in_bounded_tasks(spark, run_dealt, copies):
+    fates = before_load.row_fates(feed_of(spark, copies), stored_of(spark, 900, 1200))
+    expected = {"stored": 100, "new": 899, "conflict": copies + 1}
+    assert run_dealt(fates) == Counter((JANUARY, *fate) for fate in expected.items())
+
+
+def test_fates_take_one_shuffle_by_key_that_is_wide_enough_for_the_stored_keys_too(spark, capsys):
+    before_load.row_fates(feed_of(spark, 0), stored_of(spark, 0, 199_000)).explain()
+    assert re.findall(r"Exchange hashpartitioning\(.*premise_code.*, (\d+)\)", capsys.readouterr().out) == ["1000"]
