@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import calendar_days, file_name, in_own_file, month_of
 from shelfmark.functions.prices import has_null_key, sum_where
+from shelfmark.operators.grouping import aggregate
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.keys import CONFLICT, INVALID_PRICE, NULL_KEY, VALID, file_offers, flag_stored, verdict
 from shelfmark.schema import DEFAULT_PREFIX, JOIN_KEY, KEY, SERIES
@@ -111,8 +112,16 @@ def incoming_price_jumps(feed: DataFrame, stored: DataFrame, factor: int = 3) ->
     part with its extreme prices only; its other prices are fetched afterwards, and only if one of those jumps.
     """
     incoming = keyed_rows(feed).where(F.col("price") > 0).select(*KEY, "price")
-    extremes = incoming.groupBy(*KEY).agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
     history = stored.select(*KEY, "price", F.col("date").alias("stored_date"))
+    days = aggregate(
+        union_all([history, incoming.withColumnRenamed("price", "offered")]),
+        KEY,
+        F.min("offered").alias("lowest"),
+        F.max("offered").alias("highest"),
+        F.max("price").alias("price"),
+        F.max("stored_date").alias("stored_date"),
+        together=SERIES,
+    )
     so_far = Window.partitionBy(*SERIES).orderBy("date")
     priced = F.when(F.col("price") > 0, F.col("stored_date"))
     previous = F.col("previous_price")
@@ -121,8 +130,7 @@ def incoming_price_jumps(feed: DataFrame, stored: DataFrame, factor: int = 3) ->
         return (F.col(high) >= previous * factor) | (F.col(low) * factor <= previous)
 
     suspects = (
-        union_all([history, extremes])
-        .withColumns(
+        days.withColumns(
             {
                 "last_stored": F.max("stored_date").over(so_far),
                 "previous_date": F.max(priced).over(so_far),

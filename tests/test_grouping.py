@@ -106,3 +106,9 @@ def test_fates_are_decided_in_bounded_tasks(spark, run_dealt, copies):
 def test_fates_take_one_shuffle_by_key_that_is_wide_enough_for_the_stored_keys_too(spark, capsys):
     before_load.row_fates(feed_of(spark, 0), stored_of(spark, 0, 199_000)).explain()
     assert re.findall(r"Exchange hashpartitioning\(.*premise_code.*, (\d+)\)", capsys.readouterr().out) == ["1000"]
+
+
+@with_and_without_hot_key
+def test_jumps_are_found_in_bounded_tasks(spark, run_dealt, copies):
+    jumps = before_load.incoming_price_jumps(feed_of(spark, copies), stored_of(spark, 0, 300, JANUARY))
+    assert run_dealt(jumps) == Counter([(SECOND, "0", "7", 5, JANUARY, 1, 5.0)])
